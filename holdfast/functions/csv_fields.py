@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import decimal_value, is_integer_text
+from holdfast.functions.text import text_array
 
 # The spellings of "no value" that spreadsheets and dataframe libraries write into CSV files.
 MISSING_TOKENS = (
@@ -38,8 +39,7 @@ def _unquoted(field: Column) -> Column:
 
 def null_if_missing(field: Column) -> Column:
     """The field's text, or null if it is one of :data:`MISSING_TOKENS`."""
-    tokens = F.split(F.lit(",".join(MISSING_TOKENS)), ",")
-    return F.when(~F.array_contains(tokens, field), field)
+    return F.when(~F.array_contains(text_array(MISSING_TOKENS), field), field)
 
 
 def inferred_type(field: Column) -> Column:
@@ -54,4 +54,4 @@ def inferred_type(field: Column) -> Column:
         .when(field.isNull() | value.isNotNull(), 1)
         .otherwise(2)
     )
-    return F.get(F.lit(list(_TYPES_BY_WIDTH)), F.max(width))
+    return F.get(text_array(_TYPES_BY_WIDTH), F.max(width))

@@ -7,35 +7,30 @@ from holdfast.functions.numbers import decimal_value, finite
 
 
 def parse_strict(text: Column) -> Column:
-    """The one JSON value that ``text`` consists of, or null if it is not strict JSON."""
+    """A document for :func:`read`, or null unless ``text`` is exactly one value of strict JSON."""
     # Spark stops reading after the first value and would accept ``{} junk``. So the text is read
     # as the first element of an array whose second element, a checksum, must be reached intact.
     checksum = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    intact = F.filter(F.array(as_array(wrapped)), lambda pair: F.get(pair, 1).cast("string") == checksum)
-    return F.get(F.get(intact, 0), 0)
+    intact = F.filter(F.array(wrapped), lambda document: F.try_variant_get(document, "$[1]", "string") == checksum)
+    return F.get(intact, 0)
 
 
-def as_object(value: Column) -> Column:
-    """A JSON object as a map of its members; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+def read(document: Column, data_type: str, member: str | None = None) -> Column:
+    """The document's value, or one ``member`` of it, as ``data_type``; null where it has another shape.
 
-
-def as_array(value: Column) -> Column:
-    """A JSON array as an array of its elements; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    As type ``variant``, only an absent member is null, which tells it apart from a JSON null.
+    """
+    return F.try_variant_get(document, f"$[0].{member}" if member else "$[0]", data_type)
 
 
 def as_text(value: Column) -> Column:
     """The content of a JSON string; null for any other value."""
-    return F.when(_is_string(value), value.cast("string"))
+    # Every value can be cast to a string, but only strings to binary.
+    return F.try_variant_get(value, "$", "binary").cast("string")
 
 
 def as_double(value: Column) -> Column:
     """The value of a finite number, a string of decimal text, or true/false; otherwise null."""
-    from_text = decimal_value(value.cast("string"))
-    return F.when(_is_string(value), from_text).otherwise(finite(F.try_variant_get(value, "$", "double")))
-
-
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+    text = as_text(value)
+    return F.when(text.isNull(), finite(F.try_variant_get(value, "$", "double"))).otherwise(decimal_value(text))

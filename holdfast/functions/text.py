@@ -1,6 +1,8 @@
 """Text comparison that forgives case and padding. White space means all Unicode white space."""
 
+import json
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts. Unlike ``lit``, it takes no call into the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def padded(pattern: str) -> str:
     """A regular expression for whole texts that match ``pattern`` once trimmed."""
     return rf"\A{_SPACE}*+({pattern}){_SPACE}*+\z"
@@ -29,8 +36,11 @@ def is_blank(text: Column) -> Column:
 
 
 def folds_to(text: Column, *words: str) -> Column:
-    """Whether the text, trimmed and lower-cased, is one of ``words``."""
-    return F.lower(text).rlike(padded("|".join(re.escape(word) for word in words)))
+    """Whether the text, trimmed and lower-cased, is one of the lower-case ASCII ``words``."""
+    # Ignoring ASCII case spares a lower-cased copy of every value. The Kelvin sign is the only
+    # other character whose lower case is an ASCII letter.
+    alternatives = "|".join(re.escape(word).replace("k", "[k\N{KELVIN SIGN}]") for word in words)
+    return text.rlike("(?i)" + padded(alternatives))
 
 
 def standard_name(name: Column) -> Column:

@@ -32,6 +32,8 @@ def score_campaigns(
     result columns. A campaign with unusable settings gets nulls and never stops the others.
     """
     require_threshold(default_threshold)
+    if "campaign_id" not in rows.columns:
+        rows = rows.withColumn("campaign_id", F.lit(None).cast("bigint"))
     settings = campaigns.select("campaign_id", F.lit(True).alias("is_listed"), "model_name", "threshold")
     threshold = F.coalesce("threshold", F.lit(default_threshold))
     is_valid = threshold.between(0, 1)
@@ -68,7 +70,7 @@ def outreach_list(scored: DataFrame) -> DataFrame:
     """Each campaign's customers whose latest row is flagged, numbered from the highest risk."""
     flagged = _latest_per_customer(scored).where(F.col("churn_prediction") == 1)
     calls = flagged.select("campaign_id", CUSTOMER_ID, "row_id", "churn_probability")
-    return numbered(calls, ["campaign_id"], [F.desc("churn_probability"), CUSTOMER_ID], "priority")
+    return numbered(calls, ["campaign_id"], [F.negative("churn_probability"), CUSTOMER_ID], "priority")
 
 
 def hit_rates(scored: DataFrame, labels: DataFrame) -> DataFrame:

@@ -14,14 +14,13 @@ from holdfast.functions.text import column, folds_to, is_blank, quoted, standard
 from holdfast.operators.statistics import long_form
 from holdfast.operators.validation import require_columns
 from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
-from holdfast.session import checkpoint
+from holdfast.session import stage
 
 
 @dataclass(frozen=True)
 class Customers:
-    """A raw table without repeats: ``labelled`` rows are typed, ``unlabelled`` ones still raw."""
+    """A raw table without repeats: ``labelled`` rows are typed and stored, ``unlabelled`` ones still raw."""
 
-    distinct: DataFrame
     labelled: DataFrame
     unlabelled: DataFrame
 
@@ -30,10 +29,9 @@ def prepare_customers(raw: DataFrame, target: str = LABEL) -> Customers:
     """Standardise names, count identical rows once, and set rows without a label aside."""
     named = standardise_columns(raw)
     require_columns(named, [target])
-    distinct = checkpoint(named.distinct())
-    label = label_of(distinct.schema[target])
-    labelled = cast_features(distinct.where(label.isNotNull()), exclude=[target]).withColumn(target, label)
-    return Customers(distinct, labelled, distinct.where(label.isNull()))
+    label = label_of(named.schema[target])
+    labelled = cast_features(named.where(label.isNotNull()).distinct(), exclude=[target]).withColumn(target, label)
+    return Customers(stage(labelled), named.where(label.isNull()).distinct())
 
 
 def standardise_columns(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.csv_fields import inferred_type, null_if_missing, split_record
 from holdfast.functions.features import FEATURE_INPUTS, REQUIRED_INPUTS, derived_features
 from holdfast.functions.numbers import decimal_value, round_half_even, whole_number
-from holdfast.functions.text import is_blank, standard_name
+from holdfast.functions.text import is_blank, quoted, standard_name, text_array
 from holdfast.operators.cleaning import cast_features
 from holdfast.operators.joins import lookup
 from holdfast.schema import CUSTOMER_ID, FEATURES, REQUIRED_NAMES, WHOLE_FEATURES
@@ -51,7 +51,7 @@ class Deliveries:
         """
         header = F.col("header")
         names = F.transform(header, standard_name) if standardise else header
-        missing = F.array_except(F.lit(list(required)).cast("array<string>"), "names")
+        missing = F.array_except(text_array(required), "names")
         outcome = (
             F.when(F.isnull("header_line_no"), NOT_FOUND)
             .when(~F.col("is_readable"), MALFORMED)
@@ -93,14 +93,10 @@ class Deliveries:
 
     def columns(self, names: Sequence[str], **per_file: Column) -> DataFrame:
         """The named fields of every data line as text columns, null where missing or absent."""
-        positions = F.transform(F.lit(list(names)), _position)
-        return self.data_lines(positions=positions, **per_file).select(
-            *LINE_KEY,
-            *per_file,
-            *(
-                null_if_missing(F.expr(f"get(fields, positions[{index}])")).alias(name.lower())
-                for index, name in enumerate(names)
-            ),
+        lines = self.data_lines(positions=F.transform(text_array(names), _position), **per_file)
+        picked = F.transform("positions", lambda position: null_if_missing(F.get("fields", position)))
+        return lines.withColumn("picked", picked).selectExpr(
+            *LINE_KEY, *per_file, *(f"picked[{index}] AS {quoted(name.lower())}" for index, name in enumerate(names))
         )
 
 
@@ -137,7 +133,7 @@ def audit(deliveries: Deliveries, keep: Sequence[str] = ()) -> DataFrame:
     churn = F.col("churn")
     number = decimal_value(churn)
     rate = F.when(F.count(number) == F.count(churn), F.try_divide(100 * F.sum(number), F.count(number)))
-    rate = rate.otherwise(100 * F.count_if(F.lower(churn) == "yes") / F.count("*"))
+    rate = rate.otherwise(100 * F.count_if(churn.rlike(r"(?i)\Ayes\z")) / F.count("*"))
     contents = lines.groupBy("file_id").agg(
         F.sum("n_present").alias("n_present"), round_half_even(rate, 2).alias("churn_rate_pct")
     )
@@ -171,7 +167,7 @@ def derived_per_file(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The derived features of every readable file's lines; null where the file lacks the inputs."""
 
     def is_derivable(feature: str) -> Column:
-        groups = (F.arrays_overlap("names", F.lit(list(group))) for group in REQUIRED_INPUTS[feature])
+        groups = (F.arrays_overlap("names", text_array(group)) for group in REQUIRED_INPUTS[feature])
         return reduce(operator.and_, groups)
 
     deliveries = Deliveries.judge(files, lines, required=(), standardise=True)
@@ -228,7 +224,7 @@ def standard_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def scoring_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per readable header, the features that it lacks and the names that are no features."""
-    features = F.lit(list(FEATURES))
+    features = text_array(FEATURES)
     missing = F.array_except(features, "standard")
     return _headers(files, lines).select(
         "file_id",

@@ -46,10 +46,12 @@ def ranking(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``n_churned`` and ``n_stayed`` count the rows at the score, ``churned_so_far`` and
     ``stayed_so_far`` those at or above it, and ``churned_total`` and ``stayed_total`` all.
+    ``scored`` is read more than once, so store it first if it is costly to compute.
     """
-    counts = scored.where(is_usable()).groupBy(*keys, "score").agg(*_class_counts())
+    usable = scored.where(is_usable())
+    counts = usable.groupBy(*keys, "score").agg(*_class_counts())
     amounts = {"churned": F.col("n_churned"), "stayed": F.col("n_stayed"), "points": F.lit(1)}
-    ranked = running_totals(counts, keys, [F.desc("score")], amounts)
+    ranked = running_totals(counts, keys, [F.negative("score")], amounts, source=usable)
     return ranked.withColumnRenamed("points_so_far", "point_no").drop("points_total")
 
 
@@ -216,8 +218,8 @@ def approximate_ranking_metrics(
     close, crowded = estimates.where(is_close).drop("error_bound"), estimates.where(~is_close).select(key)
     if crowded.isEmpty():
         return close
-    exact = ranking(lookup(usable, crowded, key, "inner"), [key]).groupBy(key).agg(*_ranking_summary())
-    return close.unionByName(exact)
+    crowded_rows = checkpoint(lookup(usable.select(key, "churned", "score"), crowded, key, "inner"))
+    return close.unionByName(ranking(crowded_rows, [key]).groupBy(key).agg(*_ranking_summary()))
 
 
 def _binned_metrics(usable: DataFrame, key: str, n_bins: int) -> DataFrame:

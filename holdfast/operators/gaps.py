@@ -6,18 +6,18 @@ The input is typed (see ``cleaning.cast_features``), so a value is missing exact
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import defaults
 from holdfast.errors import InvalidInputError
 from holdfast.functions.numbers import ratio
-from holdfast.functions.text import column, quoted
+from holdfast.functions.text import quoted
 from holdfast.operators.cleaning import column_types
 from holdfast.operators.joins import lookup
 from holdfast.operators.statistics import numeric_statistics, text_statistics
 from holdfast.schema import CUSTOMER_ID, LABEL
-from holdfast.session import checkpoint
+from holdfast.session import checkpoint, run_together
 
 NUMERIC_STRATEGIES = ("median", "mean", "zero")
 TEXT_STRATEGIES = ("most_frequent", "unknown")
@@ -33,7 +33,7 @@ class Fills:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Drop and fill; present values stay as they are."""
-        filled = {name: F.coalesce(column(name), F.lit(value)) for name, value in self.values.items()}
+        filled = {name: F.coalesce(quoted(name), F.lit(value)) for name, value in self.values.items()}
         return rows.drop(*self.dropped).withColumns(filled)
 
 
@@ -44,27 +44,21 @@ def choose_fills(
     max_missing_share: float = defaults.MAX_MISSING_SHARE,
     exclude: Sequence[str] = (CUSTOMER_ID, LABEL),
 ) -> Fills:
-    """Work out a table's fills.
-
-    Gaps are counted first, so that medians and modes are only paid for where they are needed.
-    """
+    """Work out which of a table's columns are dropped, and the fill values of the others."""
     if numeric_strategy not in NUMERIC_STRATEGIES or text_strategy not in TEXT_STRATEGIES:
         raise InvalidInputError(
             f"Numbers are filled by one of {NUMERIC_STRATEGIES} and text by one of {TEXT_STRATEGIES}."
         )
+    # Gaps are counted first, so that values are only shuffled for the columns that get filled.
     shares = missing_shares(rows.drop(*exclude))
     gappy = [name for name, share in shares.items() if 0 < share <= max_missing_share]
     numeric, text = column_types(rows.select(*map(quoted, gappy)), exclude=())
-
-    values = dict.fromkeys(numeric, 0.0) | dict.fromkeys(text, "unknown")
-    if numeric and numeric_strategy == "mean":
-        values.update(zip(numeric, rows.agg(*(F.avg(column(name)) for name in numeric)).first()))
-    by_median = numeric if numeric_strategy == "median" else []
-    by_mode = text if text_strategy == "most_frequent" else []
-    if by_median or by_mode:
-        for entry in fill_plan(rows, by_median, by_mode, max_missing_share=max_missing_share).collect():
-            values[entry.column_name] = entry.mode_fill if entry.column_name in text else entry.median_fill
-    return Fills(values, [name for name, share in shares.items() if share > max_missing_share])
+    for_numbers, for_text = run_together(
+        rows.sparkSession,
+        lambda: _numeric_fills(rows, numeric, numeric_strategy),
+        lambda: _text_fills(rows, text, text_strategy),
+    )
+    return Fills(for_numbers | for_text, [name for name, share in shares.items() if share > max_missing_share])
 
 
 def missing_shares(rows: DataFrame) -> dict[str, float]:
@@ -103,23 +97,28 @@ def fill_within_groups(rows: DataFrame, key: str, numeric: Sequence[str], text:
 
     A column that is mostly empty in a group is null throughout that group.
     """
-    # Wrapped in an array, a null key equals itself in the join below.
-    grouped = rows.withColumn("_group", F.to_json(F.array(key)))
-    entry = F.struct("column_name", F.struct("median_fill", "mode_fill"))
-    fills = (
-        fill_plan(rows, numeric, text, by=[key])
-        .where(F.col("treatment") != DROP)
-        .groupBy(F.to_json(F.array(key)).alias("_group"))
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("fills"))
-        .selectExpr(
-            "_group",
-            *(f"fills['{name}'].median_fill AS _fill_{name}" for name in numeric),
-            *(f"fills['{name}'].mode_fill AS _fill_{name}" for name in text),
+    # As JSON text, a null key equals itself in the lookup.
+    group = F.to_json(F.array(key)).alias("_group")
+    strategies = dict.fromkeys(numeric, "median_fill") | dict.fromkeys(text, "mode_fill")
+    fills = fill_plan(rows, numeric, text, by=[key]).groupBy(group).agg(
+        *(
+            F.expr(f"max({fill}) FILTER (WHERE column_name = '{name}') AS _fill_{name}")
+            for name, fill in strategies.items()
         )
     )
+    filled = {name: F.expr(f"if(_fill_{name} IS NULL, NULL, coalesce({name}, _fill_{name}))") for name in strategies}
+    return lookup(rows.select("*", group), checkpoint(fills), "_group").withColumns(filled).select(*rows.columns)
+
+
+def _numeric_fills(rows: DataFrame, columns: Sequence[str], strategy: str) -> dict[str, float]:
+    if not columns or strategy == "zero":
+        return dict.fromkeys(columns, 0.0)
+    if strategy == "mean":
+        return dict(zip(columns, rows.agg(*(F.avg(quoted(name)) for name in columns)).first()))
+    return dict(numeric_statistics(rows, columns).select("column_name", "median").collect())
 
-    def filled(name: str) -> Column:
-        return F.when(F.isnotnull(f"_fill_{name}"), F.coalesce(name, f"_fill_{name}"))
 
-    joined = lookup(grouped, checkpoint(fills), "_group")
-    return joined.withColumns({name: filled(name) for name in (*numeric, *text)}).select(*rows.columns)
+def _text_fills(rows: DataFrame, columns: Sequence[str], strategy: str) -> dict[str, str]:
+    if not columns or strategy == "unknown":
+        return dict.fromkeys(columns, "unknown")
+    return dict(text_statistics(rows, columns).select("column_name", "mode").collect())

@@ -100,7 +100,8 @@ def daily_input_quality(rows: DataFrame) -> DataFrame:
     for name in FEATURES:
         if name in NUMERIC_FEATURES:
             number = as_number(rows.schema[name])
-            faults += [F.lit(name), F.isnull(number), never, F.isnotnull(range_error(number, FEATURE_MAXIMUM.get(name)))]
+            is_out_of_range = F.isnotnull(range_error(number, FEATURE_MAXIMUM.get(name)))
+            faults += [F.lit(name), F.isnull(number), never, is_out_of_range]
         else:
             faults += [F.lit(name), F.isnull(name), is_blank(F.col(name)), never]
     kinds = ("missing", "blank", "out_of_range")

@@ -1,8 +1,9 @@
 """Running totals and ranks in groups of any size.
 
-A window partitioned by the group would sort the largest group in one task. Here the rows are
-range-partitioned on group and order together, so a large group is cut into slices of ordinary
-size. Each slice sums its own rows, starting from what the slices before it add up to.
+A window partitioned by the group would sort the largest group in one task. So large groups are
+first cut into slices, at points of their order that a sample suggests. Each slice sums its own
+rows, starting from what the slices before it add up to. The sample steers only the partitioning:
+every choice of cuts gives the same result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,10 +11,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast import defaults
+from holdfast.operators.search import SortedRows
 from holdfast.session import checkpoint
 
-_SLICE = "_slice"
-_IS_CARRY = "_is_carry"
+SLICE_ROWS_SETTING = "spark.holdfast.ordering.sliceRows"
+DEFAULT_SLICE_ROWS = 50_000
+
+# In a table that would give more slices than this, the slices grow instead.
+_MAX_SLICES = 32_768
+_SAMPLED_PER_SLICE = 40
+_GROUP, _SLICE = "_group", "_slice"
 
 
 def running_totals(
@@ -21,55 +29,36 @@ def running_totals(
     keys: Sequence[str],
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<name>_so_far``, up to and including the row, and ``<name>_total`` for each amount.
 
-    ``order`` must tell the rows of a group apart: aggregate ties first, or end it with an id.
-    Null keys form a group like any other.
+    ``order`` ascends with nulls first and must tell the rows of a group apart; amounts are never
+    null. Null keys form a group like any other. The cuts are sampled from ``rows``, which should
+    therefore be stored, or from the stored ``source`` that they are aggregated from.
     """
-    own = {name: f"_{name}" for name in amounts}
-    # The range bounds come from a sample; the checkpoint pins them for the two readers below.
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {_SLICE: F.spark_partition_id(), **{own[name]: amounts[name] for name in amounts}}
-        )
-    )
+    place = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("order"))
+    cuts = _choose_cuts(rows if source is None else source, place)
+    if cuts is None:
+        return _window_totals(rows, keys, order, amounts)
 
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(*(F.sum(amount).alias(amount) for amount in own.values()))
-        .select(
-            *keys,
-            _SLICE,
-            F.lit(True).alias(_IS_CARRY),
-            *(F.sum(own[name]).over(all_slices).alias(f"{name}_total") for name in amounts),
-            *(F.sum(amount).over(earlier_slices).alias(amount) for amount in own.values()),
-        )
-    )
+    group = F.struct(*keys)
+    sliced = rows.withColumns({_GROUP: group, _SLICE: cuts.count_leading(lambda cut: cut <= place)})
+    is_cut = cuts.at(cuts.count_leading(lambda cut: cut["group"] < group))["group"] == group
+    # A group with k cuts has k + 1 slices, so there are at most two carries per cut.
+    carries = F.broadcast(_carries(sliced.where(is_cut), amounts))
 
-    # The carry goes in front of its slice as one more row, which saves a join and its sort.
-    so_far = (
-        Window.partitionBy(*keys, _SLICE)
-        .orderBy(F.desc(_IS_CARRY), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        sliced.unionByName(carries, allowMissingColumns=True)
-        .withColumns(
-            {f"{name}_so_far": F.sum(own[name]).over(so_far) for name in amounts}
-            | {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in amounts}
-        )
-        .where(F.isnull(_IS_CARRY))
-        .drop(_SLICE, _IS_CARRY, *own.values())
-    )
+    totals = {}
+    for name in amounts:
+        totals[f"{name}_so_far"] = F.expr(f"{name}_so_far + coalesce(_before.{name}, 0)")
+        totals[f"{name}_total"] = F.expr(f"coalesce(_whole.{name}, {name}_total)")
+    within_slices = _window_totals(sliced, [_GROUP, _SLICE], order, amounts)
+    return within_slices.join(carries, [_GROUP, _SLICE], "left").withColumns(totals).drop(*carries.columns)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add column ``name``, counting 1, 2, 3 and so on through each group in the given order."""
-    counted = running_totals(rows, keys, order, {name: F.lit(1)})
+    """Add column ``name``, counting 1, 2, 3 and so on through each group in ascending ``order``."""
+    counted = running_totals(checkpoint(rows), keys, order, {name: F.lit(1)})
     return counted.withColumnRenamed(f"{name}_so_far", name).drop(f"{name}_total")
 
 
@@ -81,3 +70,43 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     values = F.struct(*(name for name in rows.columns if name not in keys))
     winners = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_winner"))
     return winners.select(*keys, "_winner.*")
+
+
+def _choose_cuts(rows: DataFrame, place: Column) -> SortedRows | None:
+    """The places at which to cut the groups that are larger than a slice; ``None`` if there are none."""
+    n_rows = rows.count()
+    configured = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = max(configured, n_rows // _MAX_SLICES)
+    if n_rows < 2 * slice_rows:
+        return None
+    per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
+    sample = rows.select(place.alias("place")).select("place.*").sample(per_slice / slice_rows, defaults.SEED)
+    ends_slice = F.row_number().over(Window.partitionBy("group").orderBy("order")) % per_slice == 0
+    cuts = SortedRows.of(sample.withColumn("is_cut", ends_slice).where("is_cut").drop("is_cut"), "cuts")
+    return cuts if cuts.size else None
+
+
+def _window_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {f"{name}_so_far": F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        | {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
+    )
+
+
+def _carries(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Per slice, the sums of its group's earlier slices (``_before``) and of all of them (``_whole``)."""
+    sums = sliced.groupBy(_GROUP, _SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
+
+    def summed_until(last: int) -> Column:
+        frame = slices.rowsBetween(Window.unboundedPreceding, last)
+        return F.struct(*(F.sum(name).over(frame).alias(name) for name in amounts))
+
+    return sums.select(
+        _GROUP, _SLICE, summed_until(-1).alias("_before"), summed_until(Window.unboundedFollowing).alias("_whole")
+    )

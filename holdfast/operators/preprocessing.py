@@ -13,12 +13,13 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from holdfast import defaults
 from holdfast.errors import InvalidInputError
 from holdfast.functions.features import derived_features
 from holdfast.functions.numbers import as_number, finite
-from holdfast.functions.text import column, quoted
+from holdfast.functions.text import column, quoted, text_array
 from holdfast.operators.cleaning import cast_features, column_types
 from holdfast.operators.gaps import missing_shares
 from holdfast.operators.ordering import numbered
@@ -31,7 +32,7 @@ from holdfast.session import checkpoint, run_together
 VECTOR = "features"
 
 # Larger vocabularies are encoded by a loop instead of one generated comparison per category.
-_MAX_INLINE_CATEGORIES = 64
+_MAX_INLINE_SLOTS = 64
 
 
 class Scaler(NamedTuple):
@@ -88,6 +89,11 @@ class PreprocessorModel(Model, _DeriveParam, DefaultParamsReadable, DefaultParam
         """The encoders in slot order."""
         return [Encoder(*values) for values in self.getOrDefault(self.encoderValues)]
 
+    @property
+    def derives(self) -> bool:
+        """Whether the derived features are worked out from the filled values, instead of being read."""
+        return self.getOrDefault(self.derive)
+
     @property
     def slot_names(self) -> list[str]:
         """A scaled feature's name or ``feature=category`` for each slot of the vector."""
@@ -96,21 +102,25 @@ class PreprocessorModel(Model, _DeriveParam, DefaultParamsReadable, DefaultParam
 
     def inputs(self, rows: DataFrame) -> dict[str, Column]:
         """The filled and derived values of ``rows``, before scaling and encoding."""
-        derive = self.getOrDefault(self.derive)
         fills = {feature: F.lit(fill) for feature, fill, *_ in (*self.scalers, *self.encoders)}
-        read = [name for name in fills if not (derive and name in DERIVED_TYPES)]
+        read = [name for name in fills if not (self.derives and name in DERIVED_TYPES)]
         require_columns(rows, read)
         numeric = {scaler.feature for scaler in self.scalers}
-        values = {name: as_number(rows.schema[name]) if name in numeric else column(name) for name in read}
-        return model_inputs(values, fills, derive)
+        values = {name: (as_number if name in numeric else _as_text)(rows.schema[name]) for name in read}
+        return model_inputs(values, fills, self.derives)
 
     def to_arrays(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` as an array of doubles; ``transform`` gives it as an MLlib vector."""
-        inputs = {f"_{name}": value for name, value in self.inputs(rows).items()}
-        scaled = [(column(f"_{feature}") - center) / spread for feature, _, center, spread in self.scalers]
-        one_hot = [_one_hot(column(f"_{feature}"), categories[1:]) for feature, _, categories in self.encoders]
+        inputs = self.inputs(rows)
+        scaled = [(inputs[feature] - center) / spread for feature, _, center, spread in self.scalers]
+        # Each text is looked up once; its slots then only compare the position that was found.
+        positions = {
+            f"_position_{index}": F.array_position(text_array(encoder.categories[1:]), inputs[encoder.feature])
+            for index, encoder in enumerate(self.encoders)
+        }
+        one_hot = [_one_hot(name, len(encoder.categories) - 1) for name, encoder in zip(positions, self.encoders)]
         slots = F.concat(F.array(*scaled).cast("array<double>"), *one_hot)
-        return rows.withColumns(inputs).withColumn(VECTOR, slots).drop(*inputs)
+        return rows.withColumns(positions).withColumn(VECTOR, slots).drop(*positions)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vector = array_to_vector(F.col(VECTOR))
@@ -174,7 +184,7 @@ def scaler_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     spread = F.sqrt(F.try_divide(F.col("squares") + gap * gap * n_values * filled_share, n_rows))
     return numeric_statistics(rows, features).select(
         F.col("column_name").alias("feature"),
-        (F.array_position(F.lit(list(features)), F.col("column_name")) - 1).cast("int").alias("slot_no"),
+        (F.array_position(text_array(features), F.col("column_name")) - 1).cast("int").alias("slot_no"),
         (n_rows - n_values).alias("n_filled"),
         median.alias("fill_number"),
         (F.col("mean") + gap * filled_share).alias("center"),
@@ -230,7 +240,12 @@ def _fit_encoders(rows: DataFrame, features: Sequence[str], max_categories: int)
     ]
 
 
-def _one_hot(text: Column, categories: Sequence[str]) -> Column:
-    if len(categories) > _MAX_INLINE_CATEGORIES:
-        return F.transform(F.lit(categories), lambda category: (category == text).cast("double"))
-    return F.array(*(text == category for category in categories)).cast("array<double>")
+def _as_text(field: StructField) -> Column:
+    return column(field.name) if isinstance(field.dataType, StringType) else column(field.name).cast("string")
+
+
+def _one_hot(position: str, n_slots: int) -> Column:
+    """``n_slots`` doubles with a 1 at the place, counting from 1, that column ``position`` holds."""
+    if n_slots > _MAX_INLINE_SLOTS:
+        return F.expr(f"transform(sequence(1, {n_slots}), slot -> double(slot = {position}))")
+    return F.expr(f"array({', '.join(f'double({position} = {slot + 1})' for slot in range(n_slots))})")

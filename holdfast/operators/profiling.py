@@ -1,6 +1,6 @@
 """Exploring a raw table before any cleaning: gaps, distributions, categories and class balance.
 
-Windows without a partition appear here only over results with one row per column or class.
+Windows without a partition appear here only over a preview or over one row per column or class.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField
 
 from holdfast.functions.numbers import as_number, ratio, round_half_even
-from holdfast.functions.text import column, is_blank, quoted
+from holdfast.functions.text import column, is_blank, quoted, text_array
 from holdfast.operators.cleaning import column_types, label_of
 from holdfast.operators.statistics import QUARTILES, long_form, numeric_statistics, text_statistics
 from holdfast.schema import LABEL, NUMERIC_FEATURES
-from holdfast.session import checkpoint
-from holdfast.sources.tables import local_table
+from holdfast.session import checkpoint, local_table, run_together
 
 CONTINUOUS_FEATURES = ("tenure", "monthlycharges", "totalcharges")
 
@@ -31,6 +30,9 @@ MODERATE_IMBALANCE, SEVERE_IMBALANCE = 3, 10
 
 WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
+_WHISKER_COLUMNS = ("whisker_low", "whisker_high", "n_low_outliers", "n_high_outliers")
+# Per-task results are combined in this many lanes first, so that no one task receives them all.
+_LANES = 1024
 _KINDS = {IntegralType: "integer", FractionalType: "float", StringType: "text"}
 
 
@@ -45,7 +47,7 @@ def dataset_summary(raw: DataFrame) -> DataFrame:
         F.lit(len(raw.columns)).alias("n_cols"),
         sum(F.count_if(_is_null(field)) for field in raw.schema).alias("n_missing"),
         round_half_even(100 * F.avg(labels[0]), 2).alias("churn_rate_pct"),
-        F.lit(raw.columns).alias("source_columns"),
+        text_array(raw.columns).alias("source_columns"),
     )
 
 
@@ -60,9 +62,9 @@ def profile_columns(raw: DataFrame) -> DataFrame:
         "n_rows", f"stack({len(raw.columns)}, {stacked}) AS (column_no, n_null, n_blank)"
     )
     return per_column.select(
-        F.try_element_at(F.lit(raw.columns), "column_no").alias("column_name"),
+        F.try_element_at(text_array(raw.columns), "column_no").alias("column_name"),
         "column_no",
-        F.try_element_at(F.lit([_kind(field) for field in raw.schema]), "column_no").alias("column_kind"),
+        F.try_element_at(text_array(map(_kind, raw.schema)), "column_no").alias("column_kind"),
         (F.col("n_rows") - F.col("n_null")).alias("n_present"),
         "n_null",
         "n_blank",
@@ -91,16 +93,21 @@ def approximate_quantiles(
     raw: DataFrame,
     features: Sequence[str] = NUMERIC_FEATURES,
     percents: Sequence[int] = (1, 25, 50, 75, 99),
-    accuracy: int = 4_000,
+    rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Quantiles from a mergeable sketch, whose rank error is about the row count over ``accuracy``."""
-    sketched = _number_rows(raw, features).groupBy("feature").agg(
-        F.count("*").alias("n_values"),
-        F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("estimates"),
-    )
-    return sketched.select("*", F.posexplode("estimates").alias("position", "estimate")).select(
-        "feature", F.get(F.lit(list(percents)), "position").alias("quantile_pct"), "n_values", "estimate"
+    """Quantiles whose rank is off by at most ``rank_error`` of the values, from sketches merged in a tree."""
+    numbers = _numbers(raw, features)
+    n_values, estimates = run_together(
+        raw.sparkSession,
+        lambda: numbers.agg(*(F.count(quoted(name)) for name in features)).first(),
+        lambda: numbers.approxQuantile(list(features), [percent / 100 for percent in percents], rank_error),
     )
+    rows = [
+        (feature, percent, n, estimate)
+        for feature, n, own_estimates in zip(features, n_values, estimates)
+        for percent, estimate in zip(percents, own_estimates)
+    ]
+    return local_table(raw.sparkSession, rows, "feature string, quantile_pct int, n_values bigint, estimate double")
 
 
 def histograms(raw: DataFrame, features: Sequence[str] = CONTINUOUS_FEATURES, n_bins: int = 30) -> DataFrame:
@@ -144,11 +151,13 @@ def boxplots(raw: DataFrame, features: Sequence[str] = CONTINUOUS_FEATURES) -> D
         .join(F.broadcast(quartiles), keys)
         .groupBy(F.col("column_name").alias("feature"), LABEL, *QUARTILES)
         .agg(
+            F.count("*").alias("n_values"),
             F.least(F.min(inside), q25).alias("whisker_low"),
             F.greatest(F.max(inside), q75).alias("whisker_high"),
             F.count_if(is_low).alias("n_low_outliers"),
             F.count_if(is_high).alias("n_high_outliers"),
         )
+        .select("feature", LABEL, "n_values", *QUARTILES, *_WHISKER_COLUMNS)
     )
 
 
@@ -159,7 +168,9 @@ def correlations(raw: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) ->
     values = _numbers(raw, features).selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair_no, a, b)").dropna()
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    measured = values.groupBy("pair_no").agg(F.count("*").alias("n_pairs"), F.when(varies, pearson).alias("correlation"))
+    measured = values.groupBy("pair_no").agg(
+        F.count("*").alias("n_pairs"), F.when(varies, pearson).alias("correlation")
+    )
 
     numbered_pairs = [(number, *pair) for number, pair in enumerate(pairs)]
     names = local_table(raw.sparkSession, numbered_pairs, "pair_no int, feature_a string, feature_b string")
@@ -174,7 +185,7 @@ def correlations(raw: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) ->
 def categorical_summary(raw: DataFrame) -> DataFrame:
     """Per text column: distinct values, and the most frequent one with its share."""
     _, text = column_types(raw)
-    table_order = F.array_position(F.lit(text), F.col("column_name"))
+    table_order = F.array_position(text_array(text), F.col("column_name"))
     return text_statistics(raw, text).select(
         "column_name",
         "n_distinct",
@@ -185,12 +196,23 @@ def categorical_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def approximate_cardinality(raw: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per text column, a HyperLogLog estimate of its distinct values; only sketches are shuffled."""
+def approximate_cardinality(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per text column, an estimate of its distinct values; only sketches are shuffled.
+
+    A theta sketch keeps the ``2 ** sketch_bits`` smallest hashes. It is exact up to that many
+    values, errs by under 1% beyond, and depends neither on the order of rows nor on repeats.
+    """
     _, text = column_types(raw)
     every_column = local_table(raw.sparkSession, [(name, None) for name in text], "column_name string, value string")
-    estimates = long_form(raw, text).unionByName(every_column).groupBy("column_name").agg(
-        F.count("value").alias("n_present"), F.approx_count_distinct("value", relative_error).alias("approx_distinct")
+    # The sketch skips empty text, so it is given a hash of the value.
+    hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
+    values = long_form(raw, text).unionByName(every_column).withColumn("lane", F.spark_partition_id() % _LANES)
+    lanes = values.groupBy("column_name", "lane").agg(
+        F.count("value").alias("n_present"), F.theta_sketch_agg(hashed, sketch_bits).alias("sketch")
+    )
+    estimates = lanes.groupBy("column_name").agg(
+        F.sum("n_present").alias("n_present"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", sketch_bits)).alias("approx_distinct"),
     )
     return estimates.withColumn("high_cardinality", F.col("approx_distinct") > HIGH_CARDINALITY)
 
@@ -276,15 +298,15 @@ def checklist(columns: DataFrame, numeric: DataFrame, categories: DataFrame, cla
 def preview(raw: DataFrame, key: str, n_rows: int = 5) -> DataFrame:
     """The rows with the smallest keys, once each and numbered by ``place``.
 
-    The keys are found on their own, so that the wide rows are only read through a pushed-down filter.
+    A pass over the keys alone takes the smallest of each hash lane, which bounds the wanted keys
+    from above. The wide rows are then read through a pushed-down filter, and nothing large is sorted.
     """
-    smallest = [row[key] for row in raw.select(key).dropna().distinct().orderBy(key).take(n_rows)]
-    keys = F.lit(smallest).cast(f"array<{raw.schema[key].dataType.simpleString()}>")
-    return raw.where(F.col(key).isin(smallest)).dropDuplicates([key]).select(
-        key,
-        F.array_position(keys, F.col(key)).cast("int").alias("place"),
-        *(quoted(name) for name in raw.columns if name != key),
-    )
+    lane_minima = raw.dropna(subset=[key]).groupBy(F.xxhash64(key) % _LANES).agg(F.min(key).alias(key))
+    smallest = lane_minima.orderBy(key).take(n_rows)
+    candidates = raw.where(F.col(key) <= smallest[-1][key] if len(smallest) == n_rows else F.isnotnull(key))
+    place = F.row_number().over(Window.orderBy(key)).alias("place")
+    others = (quoted(name) for name in raw.columns if name != key)
+    return candidates.dropDuplicates([key]).orderBy(key).limit(n_rows).select(key, place, *others)
 
 
 def _kind(field: StructField) -> str:

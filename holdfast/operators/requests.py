@@ -1,4 +1,4 @@
-"""Validating and answering logged calls to the scoring service.
+"""Validating logged calls to the scoring service, and reading their records.
 
 A request is parsed and checked inside its own row, so this needs no shuffle and runs unchanged on
 a stream. Only the records of valid requests become rows of their own.
@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from holdfast import defaults
 from holdfast.functions import json_values
-from holdfast.functions.decisions import decide
 from holdfast.functions.numbers import decimal_value, whole_number
-from holdfast.operators.scoring import Scorer, with_probability
+from holdfast.functions.text import text_array
+from holdfast.operators.projection import compute_once
 from holdfast.operators.validation import MISSING, TOO_LARGE, TOO_SMALL, range_error
-from holdfast.schema import FEATURE_MAXIMUM, FEATURE_TYPES, PROBABILITY
+from holdfast.schema import FEATURE_MAXIMUM, FEATURE_TYPES, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, WHOLE_FEATURES
 
 SINGLE, BATCH = "/predict", "/predict-batch"
-ANSWERED, REJECTED, UNAVAILABLE = 200, 422, 503
 PATH_SEPARATOR = " → "
-ANSWER_COLUMNS = ("churn", "probability", "label", "threshold")
 
 JSON_INVALID, WRONG_TYPE, TOO_SHORT = "json_invalid", "wrong_type", "too_short"
 MESSAGES = {
@@ -30,6 +28,11 @@ MESSAGES = {
     TOO_LARGE: "The number must be at most 1.",
 }
 
+_SENT_RECORD = f"struct<{', '.join(f'{name} variant' for name in FEATURES)}>"
+_GROUP_BY_KIND = f"""transform(_sent, record -> if(record IS NULL, NULL, named_struct(
+    'texts', array({', '.join(f'record.{name}' for name in TEXT_FEATURES)}),
+    'numbers', array({', '.join(f'record.{name}' for name in NUMERIC_FEATURES)}))))"""
+
 
 def scoring_calls(log: DataFrame, *endpoints: str) -> DataFrame:
     """The log rows of the given endpoints, by default of both that score."""
@@ -42,30 +45,33 @@ def distinct_calls(log: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def validate(calls: DataFrame) -> DataFrame:
-    """Add each request's field ``errors`` and, if it has none, its ``threshold`` and ``records``.
+    """Add each request's field ``errors``; one without any trades its payload for ``threshold`` and ``records``.
 
     Makes the session accept JSON objects that repeat a key, of which the last then counts.
     """
     calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body, members = F.col("_body"), F.col("_members")
-    is_batch = F.col("endpoint") == BATCH
-    items = F.when(is_batch, F.transform(json_values.as_array(members["customers"]), json_values.as_object))
-    items = items.when(members.isNotNull(), F.array(members))
-
-    has_threshold = F.when(is_batch, members["threshold"].isNotNull()).otherwise(F.isnotnull("threshold_param"))
+    document, is_batch = F.col("_document"), F.col("endpoint") == BATCH
+    body = json_values.read(document, "struct<threshold variant>")
+    sent = (
+        F.when(is_batch, json_values.read(document, f"array<{_SENT_RECORD}>", "customers"))
+        .when(body.isNotNull(), F.array(json_values.read(document, _SENT_RECORD)))
+    )
     threshold = (
-        F.when(~has_threshold, defaults.THRESHOLD)
-        .when(is_batch, json_values.as_double(members["threshold"]))
-        .otherwise(decimal_value(F.col("threshold_param")))
+        F.when(is_batch & body["threshold"].isNotNull(), json_values.as_double(body["threshold"]))
+        .when(~is_batch & F.isnotnull("threshold_param"), decimal_value(F.col("threshold_param")))
+        .otherwise(defaults.THRESHOLD)
     )
-
-    parsed = _compute_once(calls, _body=json_values.parse_strict(F.col("payload")))
-    parsed = _compute_once(parsed, _members=json_values.as_object(body))
-    parsed = _compute_once(parsed, records=F.transform(items, _checked_record), threshold=threshold)
-    checked = _compute_once(parsed, errors=F.concat(_request_errors(body, members), _record_errors()))
+    parsed = (
+        calls.withColumn("_document", json_values.parse_strict(F.col("payload")))
+        .withColumns({"_sent": sent, "threshold": threshold})
+        .withColumn("_sent", F.expr(_GROUP_BY_KIND))
+        .withColumn("records", F.transform("_sent", _typed_record))
+    )
+    errors = F.concat(_request_errors(document, body, is_batch), _record_errors(is_batch))
     is_valid = F.size("errors") == 0
-    valid_only = {name: F.when(is_valid, F.col(name)) for name in ("threshold", "records")}
-    return checked.withColumns(valid_only).drop("_body", "_members")
+    kept = {"threshold": is_valid, "records": is_valid, "payload": ~is_valid}
+    checked = compute_once(parsed, "errors", errors).drop("_document", "_sent")
+    return checked.withColumns({name: F.when(condition, F.col(name)) for name, condition in kept.items()})
 
 
 def field_errors(validated: DataFrame) -> DataFrame:
@@ -84,14 +90,14 @@ def items(validated: DataFrame) -> DataFrame:
     A rejected request keeps one row without features, which has ``n_errors`` above 0.
     """
     request_columns = [name for name in validated.columns if name not in ("payload", "records", "errors")]
-    exploded = validated.selectExpr(*request_columns, "size(errors) AS n_errors", "records").selectExpr(
-        *request_columns, "n_errors", "posexplode_outer(records) AS (position, record)"
+    values = {name: f"record.texts[{index}]" for index, name in enumerate(TEXT_FEATURES)}
+    values |= {name: f"record.numbers[{index}]" for index, name in enumerate(NUMERIC_FEATURES)}
+    features = (f"cast({values[name]} AS {data_type}) AS {name}" for name, data_type in FEATURE_TYPES.items())
+    return (
+        validated.selectExpr(*request_columns, "size(errors) AS n_errors", "records")
+        .selectExpr(*request_columns, "n_errors", "posexplode_outer(records) AS (position, record)")
+        .selectExpr(*request_columns, "n_errors", "coalesce(position, 0) AS item_no", *features)
     )
-    features = (
-        f"cast(record[{index}].{'text' if data_type == 'string' else 'number'} AS {data_type}) AS {name}"
-        for index, (name, data_type) in enumerate(FEATURE_TYPES.items())
-    )
-    return exploded.selectExpr(*request_columns, "n_errors", "coalesce(position, 0) AS item_no", *features)
 
 
 def records(validated: DataFrame) -> DataFrame:
@@ -99,40 +105,6 @@ def records(validated: DataFrame) -> DataFrame:
     return items(validated).where(F.col("n_errors") == 0)
 
 
-def answer(validated: DataFrame, model: Scorer | None) -> DataFrame:
-    """The :func:`answers` of one model to all requests; without a model, valid ones get 503."""
-    return answers(with_probability(items(validated), model))
-
-
-def answers(scored_items: DataFrame) -> DataFrame:
-    """Add ``http_status`` and the :data:`ANSWER_COLUMNS` to items that a model, if any, has scored.
-
-    Everything that comes from the model is null unless the status is 200.
-    """
-    is_valid = F.col("n_errors") == 0
-    scored = scored_items.withColumns({name: F.when(is_valid, F.col(name)) for name in (PROBABILITY, "model_id")})
-    is_answered = F.isnotnull(PROBABILITY)
-    return scored.withColumns(
-        {
-            "http_status": F.when(is_answered, ANSWERED).when(is_valid, UNAVAILABLE).otherwise(REJECTED),
-            "threshold": F.when(is_answered, F.col("threshold")),
-            **decide(F.col(PROBABILITY), F.col("threshold"))._asdict(),
-        }
-    )
-
-
-def envelopes(answered: DataFrame) -> DataFrame:
-    """One row per request, with its predictions in input order. A list is as long as one payload."""
-    entries = F.collect_list(F.struct("item_no", F.struct(*ANSWER_COLUMNS).alias("prediction")))
-    is_answered = F.max("http_status") == ANSWERED
-    return answered.groupBy("request_id").agg(
-        F.max("http_status").alias("http_status"),
-        F.max("n_errors").alias("n_errors"),
-        F.when(is_answered, F.count("*")).cast("int").alias("scored"),
-        F.when(is_answered, F.sort_array(entries)["prediction"]).alias("predictions"),
-    )
-
-
 def caller_errors(validated: DataFrame) -> DataFrame:
     """Per caller: requests, rejections, accepted records, and the most frequent field error."""
     n_records = F.coalesce(F.array_size("records"), F.lit(0))
@@ -157,99 +129,70 @@ def caller_errors(validated: DataFrame) -> DataFrame:
     )
 
 
-def hourly_health(answered: DataFrame) -> DataFrame:
-    """Per endpoint and hour of receipt: requests, rejections, and records scored and flagged."""
-    hour = (F.to_date("received_at").alias("request_day"), F.hour("received_at").alias("request_hour"))
-    return answered.groupBy(*hour, "endpoint").agg(
-        F.count_if(F.col("item_no") == 0).alias("n_requests"),
-        F.count_if(F.col("n_errors") > 0).alias("n_rejected"),
-        F.count(PROBABILITY).alias("n_scored"),
-        F.count_if(F.col("churn") == 1).alias("n_flagged"),
-        F.avg(PROBABILITY).alias("mean_probability"),
-    )
-
-
-def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator.
-
-    After a plain projection, Catalyst would copy these costly expressions into every filter on them.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
-def _checked_record(members: Column) -> Column:
-    """For each feature its ``name``, ``text``, ``number`` and ``error_type``; null for a non-object."""
-    rules = ", ".join(
-        f"('{name}' AS name, '{data_type}' AS type, double({FEATURE_MAXIMUM.get(name, 'null')}) AS maximum)"
-        for name, data_type in FEATURE_TYPES.items()
+def _typed_record(sent: Column) -> Column:
+    """A record's values as text and doubles, each null if it is absent or of another type."""
+    return F.struct(
+        F.transform(sent["texts"], json_values.as_text).alias("texts"),
+        F.transform(sent["numbers"], json_values.as_double).alias("numbers"),
     )
 
-    def read(rule: Column) -> Column:
-        value, is_text = members[rule["name"]], rule["type"] == "string"
-        return F.struct(
-            rule.alias("rule"),
-            value.isNull().alias("is_absent"),
-            F.when(is_text, json_values.as_text(value)).alias("text"),
-            F.when(~is_text, json_values.as_double(value)).alias("number"),
-        )
-
-    def check(field: Column) -> Column:
-        rule, text, number = field["rule"], field["text"], field["number"]
-        typed_number = F.when(rule["type"] == "int", whole_number(number)).otherwise(number)
-        error_type = (
-            F.when(text.isNotNull(), None)
-            .when(field["is_absent"], MISSING)
-            .when(typed_number.isNull(), WRONG_TYPE)
-            .otherwise(range_error(number, rule["maximum"]))
-        )
-        return F.struct(
-            rule["name"].alias("name"), text.alias("text"), number.alias("number"), error_type.alias("error_type")
-        )
-
-    return F.when(members.isNotNull(), F.transform(F.transform(F.expr(f"array({rules})"), read), check))
-
 
-def _request_errors(body: Column, members: Column) -> Column:
+def _request_errors(document: Column, body: Column, is_batch: Column) -> Column:
     """What is wrong with the body as a whole, with the list of customers and with the threshold."""
-    is_batch, threshold = F.col("endpoint") == BATCH, F.col("threshold")
     in_body = (
         F.when(F.isnull("payload") | (F.col("payload") == ""), MISSING)
-        .when(body.isNull(), JSON_INVALID)
-        .when(members.isNull(), WRONG_TYPE)
+        .when(document.isNull(), JSON_INVALID)
+        .when(body.isNull(), WRONG_TYPE)
     )
     in_customers = (
-        F.when(~is_batch | members.isNull(), None)
-        .when(members["customers"].isNull(), MISSING)
-        .when(F.isnull("records"), WRONG_TYPE)
-        .when(F.size("records") == 0, TOO_SHORT)
+        F.when(~is_batch | body.isNull() | (F.array_size("records") > 0), None)
+        .when(F.isnotnull("records"), TOO_SHORT)
+        .when(json_values.read(document, "variant", "customers").isNull(), MISSING)
+        .otherwise(WRONG_TYPE)
     )
-    in_threshold = F.when(threshold.isNull(), WRONG_TYPE).otherwise(range_error(threshold, 1.0))
-    threshold_source = F.when(is_batch, "body").otherwise("query")
+    in_threshold = F.when(F.isnull("threshold"), WRONG_TYPE).otherwise(range_error(F.col("threshold"), 1.0))
     return F.array_compact(
         F.array(
             _error(in_body, "body"),
             _error(in_customers, "body", "customers"),
-            _error(in_threshold, threshold_source, "threshold"),
+            _error(in_threshold, F.when(is_batch, "body").otherwise("query"), "threshold"),
         )
     )
 
 
-def _record_errors() -> Column:
-    def errors_of(record: Column, position: Column) -> Column:
-        place = F.when(F.col("endpoint") == BATCH, _path("body", "customers", position)).otherwise("body")
-        faulty = F.filter(record, lambda field: field["error_type"].isNotNull())
-        in_fields = F.transform(faulty, lambda field: _error(field["error_type"], place, field["name"]))
-        return F.coalesce(in_fields, F.array(_error(F.lit(WRONG_TYPE), place)))
+def _record_errors(is_batch: Column) -> Column:
+    """What is wrong with the records: each is either no object, or is checked field by field."""
+    names = text_array([*TEXT_FEATURES, *NUMERIC_FEATURES])
+
+    def errors_of(sent: Column, position: Column) -> Column:
+        place = F.when(is_batch, _path("body", "customers", position)).otherwise("body")
+        error_types = _field_error_types(sent, F.get("records", position))
+        in_fields = F.transform(error_types, lambda error_type, index: _error(error_type, place, F.get(names, index)))
+        return F.when(sent.isNull(), F.array(_error(F.lit(WRONG_TYPE), place))).otherwise(F.array_compact(in_fields))
+
+    return F.coalesce(F.flatten(F.transform("_sent", errors_of)), F.array())
+
 
-    return F.coalesce(F.flatten(F.transform("records", errors_of)), F.array())
+def _field_error_types(sent: Column, typed: Column) -> Column:
+    """The error type, or null, of each text feature and then of each numeric feature."""
+
+    def type_error(sent_value: Column, value: Column) -> Column:
+        return F.when(F.isnull(sent_value), MISSING).when(F.isnull(value), WRONG_TYPE)
+
+    def number_error(index: int, name: str) -> Column:
+        number = F.get(typed["numbers"], index)
+        value = whole_number(number) if name in WHOLE_FEATURES else number
+        unreadable = type_error(F.get(sent["numbers"], index), value)
+        return unreadable.otherwise(range_error(number, FEATURE_MAXIMUM.get(name)))
+
+    in_numbers = F.array(*(number_error(index, name) for index, name in enumerate(NUMERIC_FEATURES)))
+    return F.concat(F.zip_with(sent["texts"], typed["texts"], type_error), in_numbers)
 
 
 def _error(error_type: Column, *steps: Column | str) -> Column:
-    messages = F.create_map(*(F.lit(text) for entry in MESSAGES.items() for text in entry))
-    error = F.struct(
-        _path(*steps).alias("field"), error_type.alias("error_type"), messages[error_type].alias("message")
-    )
-    return F.when(error_type.isNotNull(), error)
+    messages = F.map_from_arrays(text_array(MESSAGES), text_array(MESSAGES.values()))
+    error = F.struct(_path(*steps), error_type, messages[error_type])
+    return F.when(F.isnotnull(error_type), error.cast("struct<field string, error_type string, message string>"))
 
 
 def _path(*steps: Column | str) -> Column:

@@ -7,21 +7,19 @@ scorecard is a constant or is joined on per row from many models.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast import defaults
-from holdfast.errors import InvalidInputError
 from holdfast.functions.numbers import as_number
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import greatest_per_key
 from holdfast.operators.preprocessing import PreprocessorModel, model_inputs
+from holdfast.operators.projection import compute_once
+from holdfast.operators.search import SortedRows
 from holdfast.operators.validation import require_columns
 from holdfast.schema import ENCODED_INPUTS, FEATURES, NUMERIC_FEATURES, PROBABILITY, SCALED_INPUTS
 
-# Model ids are put into query plans, which takes a catalogue rather than a data table.
-MAX_CATALOGUE_SIZE = 10_000
-
 _SCORECARD = "_scorecard"
 _SCORECARD_TYPE = """struct<
     intercept double,
@@ -78,11 +76,9 @@ def apply_scorecards(rows: DataFrame) -> DataFrame:
     terms = [f"{_SCORECARD}.intercept"]
     terms += [f"(_{name} - {scaler}.center) * {scaler}.weight" for name, scaler in scalers.items()]
     terms += [f"coalesce({encoder}.weights[_{name}], 0)" for name, encoder in encoders.items()]
-    return (
-        rows.withColumns({f"_{name}": value for name, value in inputs.items()})
-        .withColumn(PROBABILITY, F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))"))
-        .drop(_SCORECARD, *(f"_{name}" for name in inputs))
-    )
+    with_inputs = rows.withColumns({f"_{name}": value for name, value in inputs.items()})
+    scored = compute_once(with_inputs, PROBABILITY, F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))"))
+    return scored.drop(_SCORECARD, *(f"_{name}" for name in inputs))
 
 
 def score_by_model_id(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
@@ -93,18 +89,18 @@ def score_by_model_id(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
 
 def score_with_each(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
     """One row per input row and saved model, with ``model_id``, from a single pass over the input."""
-    ids = [model.model_id for model in _catalogue(saved_models)]
-    fanned_out = rows.withColumn("model_id", F.explode(F.lit(ids).cast("array<bigint>")))
-    return score_by_model_id(fanned_out, saved_models)
+    models = SortedRows.of(saved_models.select("model_id"), "saved models")
+    return score_by_model_id(rows.withColumn("model_id", F.explode(models.array["model_id"])), saved_models)
 
 
-def model_id_at(saved_models: DataFrame, time: Column, name: str = defaults.SERVED_MODEL) -> Column:
-    """The id of the model that ``name`` served at ``time``; null before the first was saved."""
-    history = _catalogue(saved_models.where(F.col("model_name") == name))
-    newest_first = [
-        F.when(time >= F.lit(model.saved_at).cast("timestamp_ntz"), model.model_id) for model in reversed(history)
-    ]
-    return F.coalesce(*newest_first, F.lit(None)).cast("bigint")
+def model_id_at(
+    saved_models: DataFrame, time: Column, name: str = defaults.SERVED_MODEL, or_first: bool = False
+) -> Column:
+    """The id of the model that ``name`` served at ``time``; before any was saved null, ``or_first``."""
+    versions = saved_models.where(F.col("model_name") == name).select("saved_at", "model_id")
+    history = SortedRows.of(versions, f"versions of {name}")
+    latest = history.count_leading(lambda version: version["saved_at"] <= time) - 1
+    return history.at(F.greatest(latest, F.lit(0)) if or_first else latest)["model_id"]
 
 
 def inventory(saved_models: DataFrame) -> DataFrame:
@@ -125,12 +121,3 @@ def inventory(saved_models: DataFrame) -> DataFrame:
         F.size(slot_names).alias("n_slots"),
         slot_names.alias("slot_names"),
     )
-
-
-def _catalogue(saved_models: DataFrame) -> list[Row]:
-    """``model_id`` and ``saved_at`` (as text) of the models, oldest first."""
-    oldest_first = saved_models.orderBy("saved_at", "model_id").selectExpr("model_id", "string(saved_at) AS saved_at")
-    models = oldest_first.take(MAX_CATALOGUE_SIZE + 1)
-    if len(models) > MAX_CATALOGUE_SIZE:
-        raise InvalidInputError(f"More than {MAX_CATALOGUE_SIZE} saved models were given; select the ones to use.")
-    return models

@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import quoted
+from holdfast.functions.text import quoted, text_array
 from holdfast.operators.ordering import running_totals
+from holdfast.session import checkpoint
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -44,16 +45,16 @@ def numeric_statistics(
     value, n = F.col("value"), F.col("n")
     counts = value_counts(rows, columns, by).withColumn("value", value.cast("double"))
     ranked = running_totals(
-        counts if by else _with_every_column(counts, columns),
+        checkpoint(counts if by else _with_every_column(counts, columns)),
         keys,
         ["value"],
-        {"values": F.when(value.isNotNull(), n).otherwise(0), "sum": n * value},
+        {"present": F.when(value.isNotNull(), n).otherwise(0), "sum": F.coalesce(n * value, F.lit(0.0))},
     )
-    mean = F.try_divide("sum_total", "values_total")
+    mean = F.try_divide("sum_total", "present_total")
     deviation = value - mean
     return ranked.groupBy(*keys).agg(
         F.sum(n).alias("n_rows"),
-        F.max("values_total").alias("n_values"),
+        F.max("present_total").alias("n_values"),
         F.min(value).alias("minimum"),
         F.max(value).alias("maximum"),
         # Summing can push the mean of a constant column an ulp outside its range.
@@ -87,8 +88,8 @@ def summarise_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a count of zero nulls per column, so that an empty table still lists its columns."""
-    names = F.lit(list(columns)).cast("array<string>")
-    zeros = counts.sparkSession.range(0, 1, 1, 1).select(F.explode(names).alias("column_name"), F.lit(0).alias("n"))
+    names = F.explode(text_array(columns)).alias("column_name")
+    zeros = counts.sparkSession.range(0, 1, 1, 1).select(names, F.lit(0).alias("n"))
     return counts.unionByName(zeros, allowMissingColumns=True)
 
 
@@ -98,9 +99,9 @@ def _zero_if_constant(moment: Column) -> Column:
 
 def _quantile(share: float) -> Column:
     """Aggregate the value at position ``share * (n - 1)`` of the sorted values."""
-    position = (F.col("values_total") - 1) * share
+    position = (F.col("present_total") - 1) * share
     below, above = (
-        F.min(F.when(F.col("values_so_far") > rank, F.col("value")))
+        F.min(F.when(F.col("present_so_far") > rank, F.col("value")))
         for rank in (F.floor(position), F.ceil(position))
     )
     fraction = F.max(position) % 1

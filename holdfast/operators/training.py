@@ -22,6 +22,7 @@ from holdfast import defaults
 from holdfast.errors import InvalidInputError
 from holdfast.operators import evaluation
 from holdfast.operators.preprocessing import VECTOR, Preprocessor, PreprocessorModel
+from holdfast.operators.projection import compute_once
 from holdfast.operators.splitting import balanced_weight, class_sizes
 from holdfast.schema import FEATURES, LABEL, PROBABILITY
 from holdfast.session import checkpoint, run_together
@@ -114,8 +115,9 @@ class TrainedModel:
         read = [name for name in FEATURES if name in rows.columns]
         vectors = self.preprocessor.transform(rows.select(F.struct("*").alias(original), *read))
         outputs = {self.classifier.predictionCol: "", self.classifier.rawPredictionCol: ""}
-        scored = self.classifier.transform(vectors, outputs)
-        return scored.select(f"{original}.*", vector_to_array(F.col("probability"))[1].alias(PROBABILITY))
+        probability = vector_to_array(F.col("probability"))[1]
+        scored = compute_once(self.classifier.transform(vectors, outputs), PROBABILITY, probability)
+        return scored.select(f"{original}.*", PROBABILITY)
 
 
 @dataclass(frozen=True)
@@ -146,15 +148,19 @@ class TrainingSet:
 
     def fit_all(self, candidates: Sequence[Candidate], seed: int = defaults.SEED) -> list[TrainedModel]:
         """Fit the candidates side by side."""
-        return run_together(self.vectors.sparkSession, *(partial(self.fit, candidate, seed) for candidate in candidates))
+        fits = (partial(self.fit, candidate, seed) for candidate in candidates)
+        return run_together(self.vectors.sparkSession, *fits)
 
 
 def rank_models(models: Sequence[TrainedModel], held_back: DataFrame) -> DataFrame:
     """The evaluation ranking of every model on the same rows, keyed by its position ``model_no``."""
-    scored = (
-        model.score(held_back).selectExpr(f"{model_no} AS model_no", f"{LABEL} AS churned", f"{PROBABILITY} AS score")
-        for model_no, model in enumerate(models)
-    )
+
+    def outcomes(model_no: int) -> DataFrame:
+        scored = models[model_no].score(held_back).withColumn("model_no", F.lit(model_no))
+        return checkpoint(scored.selectExpr("model_no", f"{LABEL} AS churned", f"{PROBABILITY} AS score"))
+
+    # A job of its own per model keeps a large forest out of the other models' tasks.
+    scored = run_together(held_back.sparkSession, *(partial(outcomes, model_no) for model_no in range(len(models))))
     return evaluation.ranking(reduce(DataFrame.unionByName, scored), ["model_no"])
 
 

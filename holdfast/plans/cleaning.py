@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from holdfast.operators import cleaning, gaps, validation
 from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
-from holdfast.session import checkpoint
+from holdfast.session import local_table, run_together, stage, write_parquet
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.outputs import publish
-from holdfast.sources.tables import local_table, read_table
+from holdfast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_REPORT_SCHEMA = "n_repeats_removed bigint, dropped_columns array<string>"
+
 
 def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One typed row without gaps per labelled subscriber; a dropped feature comes back all null.
@@ -44,13 +46,14 @@ def clean_table(
     fills = gaps.choose_fills(labelled, numeric_strategy, text_strategy)
     cleaned = fills.apply(labelled)
 
-    n_repeats = raw.count() - customers.distinct.count()
-    log.info("Removed %d repeated rows and dropped the columns %s.", n_repeats, fills.dropped)
-    report = local_table(spark, [(n_repeats, fills.dropped)], "n_repeats_removed bigint, dropped_columns array<string>")
+    def write_removals(folder: str) -> None:
+        unlabelled = write_parquet(customers.unlabelled, f"{folder}/unlabelled")
+        n_repeats = raw.count() - labelled.count() - unlabelled.count()
+        log.info("Removed %d repeated rows and dropped the columns %s.", n_repeats, fills.dropped)
+        local_table(spark, [(n_repeats, fills.dropped)], _REPORT_SCHEMA).write.json(f"{folder}/report")
+
     with publish(spark, output_dir, "clean_customers") as folder:
-        write_csv(cleaned, f"{folder}/processed")
-        customers.unlabelled.write.parquet(f"{folder}/unlabelled")
-        report.write.json(f"{folder}/report")
+        run_together(spark, lambda: write_csv(cleaned, f"{folder}/processed"), lambda: write_removals(folder))
     return cleaned
 
 
@@ -58,11 +61,12 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the exact duplicates in the training, scoring and evaluation inputs."""
     # A snapshot that is sent again gets a new id and load time, so those are not compared.
     not_compared = {"subscribers": (), "campaign_rows": ("row_id", "loaded_at"), "holdout_scores": ()}
-    reports = (
-        cleaning.duplicate_counts(read_table(spark, data_dir, name).drop(*columns)).selectExpr(f"'{name}' AS dataset", "*")
-        for name, columns in not_compared.items()
-    )
-    return reduce(DataFrame.unionByName, reports)
+
+    def report(name: str) -> DataFrame:
+        counts = cleaning.duplicate_counts(read_table(spark, data_dir, name).drop(*not_compared[name]))
+        return counts.select(F.lit(name).alias("dataset"), "*")
+
+    return reduce(DataFrame.unionByName, map(report, not_compared))
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +83,11 @@ def missing_value_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_with_other_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber twice, with numbers filled by the mean and by zero, and text by ``unknown``."""
     subscribers = read_table(spark, data_dir, "subscribers").select(CUSTOMER_ID, *FEATURES)
-    customers = checkpoint(cleaning.cast_features(subscribers.distinct()))
+    customers = stage(cleaning.cast_features(subscribers.distinct()))
 
     def filled_by(strategy: str) -> DataFrame:
-        filled = gaps.choose_fills(customers, strategy, "unknown").apply(customers)
-        return cleaning.with_all_features(filled).select(CUSTOMER_ID, F.lit(strategy).alias("numeric_strategy"), *FEATURES)
+        filled = cleaning.with_all_features(gaps.choose_fills(customers, strategy, "unknown").apply(customers))
+        return filled.select(CUSTOMER_ID, F.lit(strategy).alias("numeric_strategy"), *FEATURES)
 
     return filled_by("mean").unionByName(filled_by("zero"))
 

@@ -11,7 +11,7 @@ from holdfast.operators.joins import lookup
 from holdfast.operators.saved_models import score_with_each
 from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_ID, LABEL, PROBABILITY
-from holdfast.session import checkpoint, run_together
+from holdfast.session import checkpoint, run_together, stage
 from holdfast.sources.outputs import publish
 from holdfast.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def evaluate_scores(
     With ``enforce``, a model that misses the gate raises an error once the report is written.
     """
     spark, keys = scored.sparkSession, [key]
-    ranked = checkpoint(evaluation.ranking(scored, keys))
+    ranked = stage(evaluation.ranking(scored, keys))
     report = checkpoint(evaluation.report(ranked, keys, gate))
     with publish(spark, output_dir, "evaluation") as folder:
         run_together(
@@ -67,7 +67,7 @@ def evaluate_saved_models(
     """
     saved_models = read_table(spark, data_dir, "saved_models")
     scored = score_with_each(inputs.labelled_customers(spark, data_dir), saved_models)
-    outcomes = scored.selectExpr("model_id", f"{LABEL} AS churned", f"{PROBABILITY} AS score")
+    outcomes = stage(scored.selectExpr("model_id", f"{LABEL} AS churned", f"{PROBABILITY} AS score"))
     evaluated = evaluation.evaluate(outcomes, ["model_id"], gate)
     report = checkpoint(saved_models.select("model_id", "model_name").join(evaluated, "model_id"))
     with publish(spark, output_dir, "saved_model_metrics") as folder:
@@ -77,8 +77,12 @@ def evaluate_saved_models(
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model run, precision, recall and F1 of each class, with accuracy and two averages."""
-    usable = read_table(spark, data_dir, "holdout_scores").where(evaluation.is_usable())
-    return evaluation.class_report(usable.groupBy(*_RUN).agg(*evaluation.row_confusion()), _RUN)
+    return evaluation.class_report(_run_cells(spark, data_dir), _RUN)
+
+
+def confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model run's confusion matrix as four rows, the data of a heat map; empty cells are listed."""
+    return evaluation.confusion_listing(_run_cells(spark, data_dir), _RUN)
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +125,16 @@ def metrics_by_tenure_group(spark: SparkSession, data_dir: str) -> DataFrame:
     subscribers = read_table(spark, data_dir, "subscribers")
     segments = checkpoint(subscribers.select(CUSTOMER_ID, tenure_group(F.col("tenure")).alias("segment")).distinct())
     usable = read_table(spark, data_dir, "holdout_scores").where(evaluation.is_usable())
-    segmented = lookup(usable, segments, CUSTOMER_ID).fillna({"segment": "unmatched"})
+    segmented = stage(lookup(usable, segments, CUSTOMER_ID).fillna({"segment": "unmatched"}).drop(CUSTOMER_ID))
     keys = [*_RUN, "segment"]
     by_segment = evaluation.metrics(evaluation.ranking(segmented, keys), keys)
     return by_segment.select(*keys, "n_rows", *CELLS, "recall", "roc_auc")
 
 
+def _run_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    usable = read_table(spark, data_dir, "holdout_scores").where(evaluation.is_usable())
+    return usable.groupBy(*_RUN).agg(*evaluation.row_confusion())
+
+
 def _write_metrics(report: DataFrame, key: str, path: str, *keep: str) -> None:
     evaluation.metric_records(report, key, [*keep, "gate"]).write.json(path, ignoreNullFields=False)

@@ -9,9 +9,9 @@ from holdfast.operators import profiling
 from holdfast.operators.cleaning import standardise_columns
 from holdfast.operators.validation import require_columns
 from holdfast.schema import CUSTOMER_ID, LABEL, NUMERIC_FEATURES
-from holdfast.session import run_together
+from holdfast.session import run_together, write_parquet
 from holdfast.sources.outputs import publish
-from holdfast.sources.tables import read_table, write_parquet
+from holdfast.sources.tables import read_table
 
 REPORT_SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "numeric": profiling.describe_numeric,
@@ -44,6 +44,11 @@ def explore_table(raw: DataFrame, output_dir: str | None = None) -> DataFrame:
         return write_parquet(findings, f"{folder}/checklist")
 
 
+def summarise_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's size, missing values and churn rate in one row, to keep beside a training run."""
+    return profiling.dataset_summary(_subscribers(spark, data_dir))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's stored type, present and missing counts, and nulls hidden as blank text."""
     return profiling.profile_columns(_subscribers(spark, data_dir))

@@ -6,8 +6,9 @@ from holdfast.functions.features import FEATURE_INPUTS
 from holdfast.operators import cleaning, deliveries, features, gaps
 from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_COLUMNS, DERIVED_FEATURES
+from holdfast.session import write_parquet
 from holdfast.sources.outputs import publish
-from holdfast.sources.tables import read_table, write_parquet
+from holdfast.sources.tables import read_table
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

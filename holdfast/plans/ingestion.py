@@ -10,10 +10,10 @@ from holdfast.operators import deliveries, merging
 from holdfast.operators.deliveries import Deliveries
 from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_ID, REQUIRED_NAMES
-from holdfast.session import checkpoint
+from holdfast.session import run_together, stage, write_parquet
 from holdfast.sources import csv_files
 from holdfast.sources.outputs import VersionedFolder, output_folder, publish
-from holdfast.sources.tables import read_table, write_parquet
+from holdfast.sources.tables import read_table
 
 
 def ingest_extracts(
@@ -67,16 +67,19 @@ def upsert_customer_table(spark: SparkSession, data_dir: str, output_dir: str |
     """
     store = VersionedFolder(spark, output_folder(spark, output_dir, "customer_table"))
     judged = Deliveries.judge(*inputs.extracts(spark, data_dir))
-    delivered = checkpoint(deliveries.raw_customers(judged, keep=["exported_at"]))
+    delivered = stage(deliveries.raw_customers(judged, keep=["exported_at"]))
     with store.new_version() as folder:
         if store.versions():
             table = spark.read.parquet(f"{store.latest()}/customers")
         else:
             table = merging.as_customer_table(read_table(spark, data_dir, "subscribers"))
         merged = merging.merge_customers(table, delivered.dropna(subset=[CUSTOMER_ID]))
-        customers = write_parquet(merged, f"{folder}/customers")
-        delivered.where(F.isnull(CUSTOMER_ID)).write.parquet(f"{folder}/rows_without_id")
-        judged.refused().write.parquet(f"{folder}/refused_files")
+        customers, *_ = run_together(
+            spark,
+            lambda: write_parquet(merged, f"{folder}/customers"),
+            lambda: delivered.where(F.isnull(CUSTOMER_ID)).write.parquet(f"{folder}/rows_without_id"),
+            lambda: judged.refused().write.parquet(f"{folder}/refused_files"),
+        )
     return merging.with_change_kind(customers)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import monitoring, saved_models
 from holdfast.plans import inputs
-from holdfast.sources.tables import local_table, read_table
+from holdfast.session import local_table, over_all_cores
+from holdfast.sources.tables import read_table
 
 
 def model_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         return local_table(spark, [], monitoring.DISAGREEMENT_SCHEMA)
     rows, models = (read_table(spark, data_dir, name) for name in ("campaign_rows", "saved_models"))
-    return monitoring.model_disagreement(rows, model, models)
+    return monitoring.model_disagreement(over_all_cores(rows), model, models)
 
 
 def serving_skew_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,10 @@ from holdfast.schema import (
     SCALED_INPUTS,
     TEXT_FEATURES,
 )
-from holdfast.session import checkpoint
-from holdfast.sources.model_store import load_preprocessor
+from holdfast.session import checkpoint, local_table
+from holdfast.sources.model_store import load_preprocessor, save_preprocessor
 from holdfast.sources.outputs import publish
-from holdfast.sources.tables import local_table, read_table
+from holdfast.sources.tables import read_table
 
 
 def stratified_split(
@@ -94,5 +94,5 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _save_and_reload(spark: SparkSession, fitted: PreprocessorModel, output_dir: str | None) -> PreprocessorModel:
     with publish(spark, output_dir, "preprocessor") as folder:
-        fitted.save(folder)
+        save_preprocessor(spark, fitted, folder)
     return load_preprocessor(spark, folder)

@@ -8,10 +8,10 @@ from holdfast.operators.cleaning import customer_labels
 from holdfast.operators.scoring import RESULT_COLUMNS, Scorer
 from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_ID, PROBABILITY
-from holdfast.session import checkpoint
+from holdfast.session import checkpoint, write_parquet
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.outputs import publish
-from holdfast.sources.tables import read_table, write_parquet
+from holdfast.sources.tables import read_table
 
 
 def score_batch(
@@ -71,7 +71,8 @@ def campaign_outreach_list(spark: SparkSession, data_dir: str, output_dir: str |
     """Each campaign's flagged customers, once each and in order of risk; writes a folder per campaign."""
     calls = campaigns.outreach_list(_scored_rows(spark, data_dir))
     with publish(spark, output_dir, "outreach") as folder:
-        return write_parquet(calls, folder, partition_by=["campaign_id"]).select(*calls.columns)
+        calls.sortWithinPartitions("campaign_id", "priority").write.partitionBy("campaign_id").parquet(folder)
+    return calls
 
 
 def campaign_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import requests, saved_models
-from holdfast.operators.requests import ANSWER_COLUMNS, ANSWERED, BATCH, SINGLE
+from holdfast.operators import answers, requests, saved_models
+from holdfast.operators.answers import ANSWER_COLUMNS, ANSWERED, STATUS_ENDPOINTS
+from holdfast.operators.requests import BATCH, SINGLE
 from holdfast.operators.scoring import Scorer
 from holdfast.plans import inputs
 from holdfast.schema import FEATURES
@@ -21,7 +22,7 @@ def answer_single_requests(
     Writes ``responses`` as JSON lines, and ``rejects`` with their payload and field errors.
     """
     validated = checkpoint(_validated(spark, data_dir, SINGLE))
-    answered = requests.answer(validated, model or inputs.served_model(spark, data_dir))
+    answered = answers.answer(validated, model or inputs.served_model(spark, data_dir))
     responses = answered.select("request_id", "http_status", "n_errors", *ANSWER_COLUMNS)
     return _deliver(responses, validated, output_dir)
 
@@ -34,8 +35,15 @@ def answer_batch_requests(
     Writes one JSON envelope per accepted request as ``responses``, and the others as ``rejects``.
     """
     validated = checkpoint(_validated(spark, data_dir, BATCH))
-    answered = requests.answer(validated, model or inputs.served_model(spark, data_dir))
-    return _deliver(requests.envelopes(answered), validated, output_dir)
+    answered = answers.answer(validated, model or inputs.served_model(spark, data_dir))
+    return _deliver(answers.envelopes(answered), validated, output_dir)
+
+
+def answer_status_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every health and model-info probe with the model, if any, that was served when it came."""
+    probes = requests.distinct_calls(read_table(spark, data_dir, "score_requests"), *STATUS_ENDPOINTS)
+    served = saved_models.model_id_at(read_table(spark, data_dir, "saved_models"), F.col("received_at"))
+    return answers.status_answers(probes.withColumn("model_id", served))
 
 
 def parse_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +66,7 @@ def replay_with_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct past answers, scoring each valid request with the model that was live when it came."""
     models = read_table(spark, data_dir, "saved_models")
     dated = _validated(spark, data_dir).withColumn("model_id", saved_models.model_id_at(models, F.col("received_at")))
-    answered = requests.answers(saved_models.score_by_model_id(requests.records(dated), models))
+    answered = answers.with_answers(saved_models.score_by_model_id(requests.records(dated), models))
     return answered.select("request_id", "item_no", "http_status", "model_id", "probability", "churn")
 
 

@@ -1,22 +1,27 @@
-"""The Spark session, its shared folder, and running independent Spark jobs side by side."""
+"""The Spark session, its shared folder, and keeping intermediate results there."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from holdfast.errors import ConfigurationError
+from holdfast.sources import filesystem
 
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_JOBS = 8
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,11 +30,23 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+QUERY_DEFAULTS = {
+    # The JVM never compiles a longer method, which makes a wide projection some ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(app_name: str = "holdfast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings; master and sizing are left to spark-submit."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**STARTUP_SETTINGS, **QUERY_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_DEFAULTS) -> None:
+    """Give a session that was started elsewhere those of the settings that it has not chosen itself."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,19 +62,52 @@ def shared_folder(spark: SparkSession) -> str:
             context.setCheckpointDir(configured)
     elif current is None:
         if not context.master.startswith("local"):
-            raise ConfigurationError(
-                f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach."
-            )
+            raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
     return context.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint` but as Parquet, for wide rows of which later passes read a few columns.
+
+    The new folder is removed when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, "staged")
+    staged = write_parquet(rows, folder)
+    filesystem.remove_at_exit(rows.sparkSession, folder)
+    return staged
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as stored, so they are not computed again."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as settings or fitted values, as a DataFrame that needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def over_all_cores(stored: DataFrame) -> DataFrame:
+    """Spread a stored table that has fewer partitions than there are cores; a large one is not moved."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that their short stages share the cluster."""
     shared_folder(spark)

@@ -1,11 +1,9 @@
 """Customer CSV files on a file system."""
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.errors import InvalidInputError, NotFoundError
 from holdfast.functions.csv_fields import inferred_type, null_if_missing
 from holdfast.functions.numbers import decimal_value, integer_value
 from holdfast.functions.text import column, standard_column_name
@@ -13,8 +11,8 @@ from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import numbered
 from holdfast.operators.validation import require_rows
 from holdfast.schema import CUSTOMER_ID, TEXT_FEATURES
-from holdfast.session import checkpoint
-from holdfast.sources.tables import local_table
+from holdfast.session import checkpoint, local_table
+from holdfast.sources.tables import load
 
 # A quote that stays open for more lines than this is taken as stray, which makes its file malformed.
 MAX_LINES_PER_RECORD = 10_000
@@ -80,18 +78,6 @@ def read_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     return files.select(F.xxhash64("file_path").alias("file_id"), "file_path"), without_line_end
 
 
-def load(reader: DataFrameReader, path: str) -> DataFrame:
-    """``reader.load`` with this library's errors for a path that is absent or holds nothing."""
-    try:
-        return reader.load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise NotFoundError(f"Dataset not found: {path}") from error
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise InvalidInputError(f"There are zero rows in {path}.") from error
-        raise
-
-
 def _number_lines(physical: DataFrame) -> DataFrame:
     """Number each file's lines from 1; positions are consecutive within a block."""
     blocks = physical.groupBy("file_id", "block").agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.errors import InvalidInputError, NotFoundError
 from holdfast.operators.validation import require_columns, require_rows
 from holdfast.schema import REQUIRED_NAMES
-from holdfast.sources.csv_files import load, read_csv
-from holdfast.sources.tables import local_table
+from holdfast.session import local_table
+from holdfast.sources.csv_files import read_csv
+from holdfast.sources.tables import load
 
 FORMATS = ("csv", "multiline-csv", "json", "parquet", "orc", "table")
 _FORMAT_BY_SUFFIX = {"json": "json", "jsonl": "json", "parquet": "parquet", "orc": "orc"}

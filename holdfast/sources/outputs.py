@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from holdfast.errors import ConcurrentWriteError, NotFoundError
-from holdfast.session import shared_folder
+from holdfast.session import new_folder
 from holdfast.sources import filesystem
 
 _VERSION = "_version"
+_SNAPSHOT_EVERY = 16
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
-    return output_dir or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    return output_dir or new_folder(spark, job)
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,15 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """The folders of the committed versions by number, oldest first."""
-        names = filesystem.list_names(self.spark, f"{self.path}/_committed")
-        return {int(name[1:].split("-")[0]): f"{self.path}/{name}" for name in names}
+        return {int(name[1:].split("-")[0]): f"{self.path}/{name}" for name in self._markers("v*")}
+
+    def has_version(self, number: int) -> bool:
+        """Whether the version with this number is committed."""
+        return bool(self._markers(f"v{number:08d}-*"))
+
+    def next_number(self) -> int:
+        """The number after that of the newest version; the first is 0."""
+        return max(self.versions(), default=-1) + 1
 
     def latest(self) -> str:
         """The newest version: the content of an output that every run replaces."""
@@ -66,14 +74,16 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give a folder to write into, and commit it if the block ends without an error."""
-        if number is None:
-            number = max(self.versions(), default=-1) + 1
+        number = self.next_number() if number is None else number
         name = f"v{number:08d}-{uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        if number in self.versions():
+        if self.has_version(number):
             raise ConcurrentWriteError(f"Version {number} of {self.path} was written by another job.")
         filesystem.create_empty_file(self.spark, f"{self.path}/_committed/{name}")
 
+    def _markers(self, pattern: str) -> list[str]:
+        return filesystem.list_names(self.spark, f"{self.path}/_committed", pattern)
+
 
 @contextmanager
 def publish(spark: SparkSession, output_dir: str | None, job: str = "output") -> Iterator[str]:
@@ -82,37 +92,41 @@ def publish(spark: SparkSession, output_dir: str | None, job: str = "output") ->
         yield folder
 
 
+def published(spark: SparkSession, output_dir: str) -> str:
+    """The folder with the files of the last run that finished writing to ``output_dir``."""
+    return VersionedFolder(spark, output_dir).latest()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, in which later rows replace earlier ones.
 
-    An upsert writes only the rows that changed. Every ``snapshot_every``-th version holds the
-    whole table again, which bounds both the folders to read and the rows to compare per key.
+    An upsert writes only the rows that changed. Every sixteenth version holds the whole table
+    again, which bounds both the folders to read and the rows to compare per key.
     """
 
     folder: VersionedFolder
     keys: Sequence[str]
-    snapshot_every = 16
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key once."""
+        """Insert or replace ``rows``, which hold each key once, as the next version."""
+        number = self.folder.next_number() if number is None else number
+        rows = rows.withColumn(_VERSION, F.lit(number).cast("long"))
+        if number and number % _SNAPSHOT_EVERY == 0:
+            rows = self._newest(rows.unionByName(self.folder.read_parts(self._since_snapshot(), rows.schema)))
         with self.folder.new_version(number) as path:
-            n_versions = len(self.folder.versions())
-            rows = rows.withColumn(_VERSION, F.lit(n_versions).cast("long"))
-            if n_versions and n_versions % self.snapshot_every == 0:
-                rows = self._newest(rows.unionByName(self._since_snapshot(rows.schema)))
             rows.write.parquet(path)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. With a ``schema``, a table that has no version yet reads as empty."""
-        stored = self._since_snapshot(schema and StructType([*schema, StructField(_VERSION, LongType())]))
-        is_snapshot = len(self.folder.versions()) % self.snapshot_every == 1
-        return (stored if is_snapshot else self._newest(stored)).drop(_VERSION)
-
-    def _since_snapshot(self, schema: StructType | None) -> DataFrame:
-        paths = list(self.folder.versions().values())
-        snapshot = max(len(paths) - 1, 0) // self.snapshot_every * self.snapshot_every
-        return self.folder.read_parts(paths[snapshot:], schema)
+        paths = self._since_snapshot()
+        stored = self.folder.read_parts(paths, schema and StructType([*schema, StructField(_VERSION, LongType())]))
+        return (self._newest(stored) if len(paths) > 1 else stored).drop(_VERSION)
+
+    def _since_snapshot(self) -> list[str]:
+        versions = self.folder.versions()
+        snapshot = max(versions, default=0) // _SNAPSHOT_EVERY * _SNAPSHOT_EVERY
+        return [path for number, path in versions.items() if number >= snapshot]
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))

@@ -1,14 +1,13 @@
 """The input tables of the data folder, each ``<name>.parquet``, and their declared schemas."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from holdfast.errors import NotFoundError
+from holdfast.errors import InvalidInputError, NotFoundError
 from holdfast.schema import FEATURE_TYPES
+from holdfast.session import apply_defaults
 from holdfast.sources import filesystem
 
 
@@ -19,16 +18,18 @@ def _ddl(types: Mapping[str, str]) -> str:
 # Raw totals stay text, because billing writes a blank for customers who have had no bill yet.
 _RAW_FEATURES = _ddl({**FEATURE_TYPES, "totalcharges": "string"})
 
+FITTED_VALUES = """
+    scalers array<struct<feature string, fill_number double, center double, spread double>>,
+    encoders array<struct<feature string, fill_text string, categories array<string>>>"""
+
 SCHEMAS = {
     "subscribers": f"customerid string, {_RAW_FEATURES}, churn string, agent_note string",
     "extract_files": """
         file_id bigint, file_path string, feed string,
         exported_at timestamp_ntz, landed_at timestamp_ntz""",
     "extract_lines": "file_id bigint, line_no bigint, line_text string",
-    "saved_models": """
-        model_id bigint, model_name string, saved_at timestamp_ntz,
-        scalers array<struct<feature string, fill_number double, center double, spread double>>,
-        encoders array<struct<feature string, fill_text string, categories array<string>>>,
+    "saved_models": f"""
+        model_id bigint, model_name string, saved_at timestamp_ntz, {FITTED_VALUES},
         weights array<double>, intercept double""",
     "campaigns": "campaign_id bigint, campaign_name string, model_name string, threshold double",
     "campaign_rows": f"""
@@ -52,7 +53,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return load(spark.read.format("parquet").schema(SCHEMAS[name]), table_path(data_dir, name))
 
 
 def stream_table(
@@ -62,6 +63,7 @@ def stream_table(
     path = table_path(data_dir, name)
     if not filesystem.exists(spark, path):
         raise NotFoundError(f"Dataset not found: {path}")
+    apply_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -71,14 +73,15 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as settings or fitted values, as a DataFrame that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` to a new folder and return them as stored, so they are not computed again."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def load(reader: DataFrameReader, path: str) -> DataFrame:
+    """``reader.load`` with this library's query defaults, and its errors for a path without data."""
+    try:
+        rows = reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise NotFoundError(f"Dataset not found: {path}") from error
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise InvalidInputError(f"There are zero rows in {path}.") from error
+        raise
+    apply_defaults(rows.sparkSession)
+    return rows

@@ -7,8 +7,9 @@ from holdfast.functions.metrics import confusion_metrics
 from holdfast.operators import evaluation, monitoring, scoring
 from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_ID, PROBABILITY
+from holdfast.session import local_table
 from holdfast.sources.outputs import output_folder
-from holdfast.sources.tables import local_table, stream_table
+from holdfast.sources.tables import stream_table
 from holdfast.streaming.sinks import Pace, run_upserts
 
 _RISK_SCHEMA = """

@@ -6,7 +6,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import requests, saved_models
+from holdfast.operators import answers, requests, saved_models
 from holdfast.operators.scoring import Scorer
 from holdfast.plans import inputs
 from holdfast.sources.model_store import ModelStore
@@ -37,7 +37,7 @@ def stream_score_requests(
     """
     model = model or inputs.served_model(spark, data_dir)
     folder = output_folder(spark, output_dir, "answers")
-    return _serve(_first_arrivals(spark, data_dir, pace), lambda batch: requests.answer(batch, model), folder, pace)
+    return _serve(_first_arrivals(spark, data_dir, pace), lambda batch: answers.answer(batch, model), folder, pace)
 
 
 def stream_live_model_reload(
@@ -59,14 +59,14 @@ def stream_live_model_reload(
         models = read_table(spark, data_dir, "saved_models")
         live = saved_models.model_id_at(models, F.col("logged_at"), or_first=True)
         items = requests.items(batch.withColumn("model_id", live))
-        return requests.answers(saved_models.score_by_model_id(items, models))
+        return answers.with_answers(saved_models.score_by_model_id(items, models))
 
     @lru_cache(maxsize=1)
     def stored_model(version: int | None) -> Scorer | None:
         return None if version is None else store.load()
 
     def from_store(batch: DataFrame) -> DataFrame:
-        return requests.answer(batch, stored_model(store.current_version()))
+        return answers.answer(batch, stored_model(store.current_version()))
 
     folder = output_folder(spark, output_dir, "live_answers")
     return _serve(_first_arrivals(spark, data_dir, pace), from_store if store else from_saved_models, folder, pace)
@@ -77,7 +77,7 @@ def stream_service_health(
 ) -> DataFrame:
     """Keep per hour and endpoint the calls, rejections, records scored and customers flagged."""
     validated = requests.validate(_first_arrivals(spark, data_dir, pace))
-    health = requests.hourly_health(requests.answer(validated, inputs.served_model(spark, data_dir)))
+    health = answers.hourly_health(answers.answer(validated, inputs.served_model(spark, data_dir)))
     keys = ["request_day", "request_hour", "endpoint"]
     return run_upserts(health, keys, output_folder(spark, output_dir, "service_health"), pace)
 
@@ -95,12 +95,14 @@ def _first_arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame
 
 def _serve(calls: DataFrame, answer: Callable[[DataFrame], DataFrame], folder: str, pace: Pace) -> DataFrame:
     output = VersionedFolder(calls.sparkSession, folder)
+    # A request that is not answered gets one row, however many records it has.
+    is_delivered = (F.col("http_status") == answers.ANSWERED) | (F.col("item_no") == 0)
 
     def commit(validated: DataFrame, batch_id: int) -> None:
         validated.persist()
         try:
             with output.new_version(batch_id) as path:
-                answer(validated).select(*ANSWER_TYPES).write.parquet(f"{path}/answers")
+                answer(validated).where(is_delivered).select(*ANSWER_TYPES).write.parquet(f"{path}/answers")
                 requests.rejects(validated).write.parquet(f"{path}/rejects")
         finally:
             validated.unpersist()

@@ -3,13 +3,17 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from holdfast.session import apply_defaults
 from holdfast.sources.outputs import KeyedTable, VersionedFolder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -29,13 +33,13 @@ def run_batches(
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in output.versions():
+        if output.has_version(batch_id):
             # The batch must still be computed, since that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
             commit(batch, batch_id)
 
-    _keep_state_on_disk(stream.sparkSession)
+    apply_defaults(stream.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output.path}/_checkpoint")
     writer.foreachBatch(commit_once).trigger(**trigger).start().awaitTermination()
@@ -46,10 +50,3 @@ def run_upserts(updates: DataFrame, keys: Sequence[str], output_dir: str, pace:
     table = KeyedTable(VersionedFolder(updates.sparkSession, output_dir), keys)
     run_batches(updates, table.folder, table.upsert, pace)
     return table.read(updates.schema)
-
-
-def _keep_state_on_disk(spark: SparkSession) -> None:
-    """Choose RocksDB for streaming state, unless the session has made its own choice."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        spark.conf.set(_CHANGELOG_SETTING, "true")
