@@ -39,7 +39,7 @@ def _unquoted(field: Column) -> Column:
 
 def null_if_missing(field: Column) -> Column:
     """The field's text, or null if it is one of :data:`MISSING_TOKENS`."""
-    return F.when(~F.array_contains(text_array(MISSING_TOKENS), field), field)
+    return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def inferred_type(field: Column) -> Column:

@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import decimal_value, finite
 
+# Every JSON value can be read as a string, but only JSON strings can be read as this type.
+STRING_ONLY = "binary"
+
+_ROOT = "$[0]"
+
 
 def parse_strict(text: Column) -> Column:
     """A document for :func:`read`, or null unless ``text`` is exactly one value of strict JSON."""
@@ -16,21 +21,17 @@ def parse_strict(text: Column) -> Column:
     return F.get(intact, 0)
 
 
-def read(document: Column, data_type: str, member: str | None = None) -> Column:
-    """The document's value, or one ``member`` of it, as ``data_type``; null where it has another shape.
-
-    As type ``variant``, only an absent member is null, which tells it apart from a JSON null.
-    """
-    return F.try_variant_get(document, f"$[0].{member}" if member else "$[0]", data_type)
+def read(document: Column, data_type: str, path: str = "") -> Column:
+    """The value at a ``path`` such as ``.customers`` as ``data_type``; null wherever it has another shape."""
+    return F.try_variant_get(document, _ROOT + path, data_type)
 
 
-def as_text(value: Column) -> Column:
-    """The content of a JSON string; null for any other value."""
-    # Every value can be cast to a string, but only strings to binary.
-    return F.try_variant_get(value, "$", "binary").cast("string")
+def has_value(document: Column, path: Column) -> Column:
+    """Whether there is any value at the path, be it JSON null."""
+    return F.isnotnull(F.try_variant_get(document, F.concat(F.lit(_ROOT), path), "variant"))
 
 
 def as_double(value: Column) -> Column:
     """The value of a finite number, a string of decimal text, or true/false; otherwise null."""
-    text = as_text(value)
+    text = F.try_variant_get(value, "$", STRING_ONLY).cast("string")
     return F.when(text.isNull(), finite(F.try_variant_get(value, "$", "double"))).otherwise(decimal_value(text))

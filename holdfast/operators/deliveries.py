@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.csv_fields import inferred_type, null_if_missing, split_record
 from holdfast.functions.features import FEATURE_INPUTS, REQUIRED_INPUTS, derived_features
 from holdfast.functions.numbers import decimal_value, round_half_even, whole_number
-from holdfast.functions.text import is_blank, quoted, standard_name, text_array
+from holdfast.functions.text import folds_to, is_blank, quoted, standard_name, text_array
 from holdfast.operators.cleaning import cast_features
 from holdfast.operators.joins import lookup
-from holdfast.schema import CUSTOMER_ID, FEATURES, REQUIRED_NAMES, WHOLE_FEATURES
+from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL, REQUIRED_NAMES, WHOLE_FEATURES
 from holdfast.session import checkpoint
 
 OK, NOT_FOUND, MALFORMED, EMPTY, MISSING_COLUMNS = "ok", "not_found", "malformed", "empty", "missing_columns"
@@ -194,7 +194,7 @@ def column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     names = deliveries.accepted().select("file_id", F.posexplode("names").alias("position", "column_name"))
     role = (
-        F.when(standard_name(F.col("column_name")) == "churn", "target")
+        F.when(folds_to(F.col("column_name"), LABEL), "target")
         .when(F.col("inferred_type") == "text", "categorical")
         .otherwise("numeric")
     )

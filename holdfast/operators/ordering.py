@@ -16,12 +16,12 @@ from holdfast.operators.search import SortedRows
 from holdfast.session import checkpoint
 
 SLICE_ROWS_SETTING = "spark.holdfast.ordering.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 100_000
 
 # In a table that would give more slices than this, the slices grow instead.
 _MAX_SLICES = 32_768
 _SAMPLED_PER_SLICE = 40
-_GROUP, _SLICE = "_group", "_slice"
+_GROUP, _PLACE, _SLICE = "_group", "_place", "_slice"
 
 
 def running_totals(
@@ -42,9 +42,10 @@ def running_totals(
     if cuts is None:
         return _window_totals(rows, keys, order, amounts)
 
-    group = F.struct(*keys)
-    sliced = rows.withColumns({_GROUP: group, _SLICE: cuts.count_leading(lambda cut: cut <= place)})
-    is_cut = cuts.at(cuts.count_leading(lambda cut: cut["group"] < group))["group"] == group
+    placed = rows.withColumn(_PLACE, place).withColumn(_GROUP, F.struct(*keys))
+    sliced = cuts.count_leading(placed, _SLICE, lambda cut: cut <= F.col(_PLACE)).drop(_PLACE)
+    cut_before, cut_after = cuts.at(F.col(_SLICE) - 1), cuts.at(F.col(_SLICE))
+    is_cut = (cut_before["group"] == F.col(_GROUP)) | (cut_after["group"] == F.col(_GROUP))
     # A group with k cuts has k + 1 slices, so there are at most two carries per cut.
     carries = F.broadcast(_carries(sliced.where(is_cut), amounts))
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a one-row generator, which a filter on that column cannot be pushed past.
+    """Add a column and pass it through a one-row generator, which no filter on it can be pushed past.
 
     After a plain projection, Catalyst copies the whole expression into every filter on it. That
     repeats the work, and for a model's score it can exhaust the optimizer's memory.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -13,7 +13,7 @@ from holdfast.functions.numbers import decimal_value, whole_number
 from holdfast.functions.text import text_array
 from holdfast.operators.projection import compute_once
 from holdfast.operators.validation import MISSING, TOO_LARGE, TOO_SMALL, range_error
-from holdfast.schema import FEATURE_MAXIMUM, FEATURE_TYPES, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, WHOLE_FEATURES
+from holdfast.schema import FEATURE_MAXIMUM, FEATURE_TYPES, NUMERIC_FEATURES, TEXT_FEATURES, WHOLE_FEATURES
 
 SINGLE, BATCH = "/predict", "/predict-batch"
 PATH_SEPARATOR = " → "
@@ -28,10 +28,9 @@ MESSAGES = {
     TOO_LARGE: "The number must be at most 1.",
 }
 
-_SENT_RECORD = f"struct<{', '.join(f'{name} variant' for name in FEATURES)}>"
-_GROUP_BY_KIND = f"""transform(_sent, record -> if(record IS NULL, NULL, named_struct(
-    'texts', array({', '.join(f'record.{name}' for name in TEXT_FEATURES)}),
-    'numbers', array({', '.join(f'record.{name}' for name in NUMERIC_FEATURES)}))))"""
+_UNREADABLE = "unreadable"
+_SENT_TYPES = dict.fromkeys(TEXT_FEATURES, json_values.STRING_ONLY) | dict.fromkeys(NUMERIC_FEATURES, "variant")
+_SENT_RECORD = f"struct<{', '.join(f'{name} {data_type}' for name, data_type in _SENT_TYPES.items())}>"
 
 
 def scoring_calls(log: DataFrame, *endpoints: str) -> DataFrame:
@@ -53,7 +52,7 @@ def validate(calls: DataFrame) -> DataFrame:
     document, is_batch = F.col("_document"), F.col("endpoint") == BATCH
     body = json_values.read(document, "struct<threshold variant>")
     sent = (
-        F.when(is_batch, json_values.read(document, f"array<{_SENT_RECORD}>", "customers"))
+        F.when(is_batch, json_values.read(document, f"array<{_SENT_RECORD}>", ".customers"))
         .when(body.isNotNull(), F.array(json_values.read(document, _SENT_RECORD)))
     )
     threshold = (
@@ -61,16 +60,12 @@ def validate(calls: DataFrame) -> DataFrame:
         .when(~is_batch & F.isnotnull("threshold_param"), decimal_value(F.col("threshold_param")))
         .otherwise(defaults.THRESHOLD)
     )
-    parsed = (
-        calls.withColumn("_document", json_values.parse_strict(F.col("payload")))
-        .withColumns({"_sent": sent, "threshold": threshold})
-        .withColumn("_sent", F.expr(_GROUP_BY_KIND))
-        .withColumn("records", F.transform("_sent", _typed_record))
-    )
-    errors = F.concat(_request_errors(document, body, is_batch), _record_errors(is_batch))
+    parsed = calls.withColumn("_document", json_values.parse_strict(F.col("payload")))
+    typed = parsed.withColumns({"records": F.transform(sent, _typed_record), "threshold": threshold})
+    errors = F.concat(_request_errors(document, body, is_batch), _record_errors(document, is_batch))
     is_valid = F.size("errors") == 0
     kept = {"threshold": is_valid, "records": is_valid, "payload": ~is_valid}
-    checked = compute_once(parsed, "errors", errors).drop("_document", "_sent")
+    checked = compute_once(typed, "errors", errors).drop("_document")
     return checked.withColumns({name: F.when(condition, F.col(name)) for name, condition in kept.items()})
 
 
@@ -130,11 +125,10 @@ def caller_errors(validated: DataFrame) -> DataFrame:
 
 
 def _typed_record(sent: Column) -> Column:
-    """A record's values as text and doubles, each null if it is absent or of another type."""
-    return F.struct(
-        F.transform(sent["texts"], json_values.as_text).alias("texts"),
-        F.transform(sent["numbers"], json_values.as_double).alias("numbers"),
-    )
+    """A record's ``texts`` and ``numbers``, each null if it is absent or of another type; null for a non-object."""
+    texts = F.array(*(sent[name] for name in TEXT_FEATURES)).cast("array<string>")
+    numbers = F.transform(F.array(*(sent[name] for name in NUMERIC_FEATURES)), json_values.as_double)
+    return F.when(F.isnotnull(sent), F.struct(texts.alias("texts"), numbers.alias("numbers")))
 
 
 def _request_errors(document: Column, body: Column, is_batch: Column) -> Column:
@@ -147,8 +141,7 @@ def _request_errors(document: Column, body: Column, is_batch: Column) -> Column:
     in_customers = (
         F.when(~is_batch | body.isNull() | (F.array_size("records") > 0), None)
         .when(F.isnotnull("records"), TOO_SHORT)
-        .when(json_values.read(document, "variant", "customers").isNull(), MISSING)
-        .otherwise(WRONG_TYPE)
+        .otherwise(_why_unreadable(document, F.lit(".customers")))
     )
     in_threshold = F.when(F.isnull("threshold"), WRONG_TYPE).otherwise(range_error(F.col("threshold"), 1.0))
     return F.array_compact(
@@ -160,33 +153,39 @@ def _request_errors(document: Column, body: Column, is_batch: Column) -> Column:
     )
 
 
-def _record_errors(is_batch: Column) -> Column:
+def _record_errors(document: Column, is_batch: Column) -> Column:
     """What is wrong with the records: each is either no object, or is checked field by field."""
     names = text_array([*TEXT_FEATURES, *NUMERIC_FEATURES])
 
-    def errors_of(sent: Column, position: Column) -> Column:
+    def errors_of(record: Column, position: Column) -> Column:
         place = F.when(is_batch, _path("body", "customers", position)).otherwise("body")
-        error_types = _field_error_types(sent, F.get("records", position))
-        in_fields = F.transform(error_types, lambda error_type, index: _error(error_type, place, F.get(names, index)))
-        return F.when(sent.isNull(), F.array(_error(F.lit(WRONG_TYPE), place))).otherwise(F.array_compact(in_fields))
+        json_path = F.when(is_batch, F.format_string(".customers[%d].", position)).otherwise(".")
+
+        def field_error(fault: Column, index: Column) -> Column:
+            name = F.get(names, index)
+            why = F.when(fault == _UNREADABLE, _why_unreadable(document, F.concat(json_path, name))).otherwise(fault)
+            return F.when(F.isnotnull(fault), _error(why, place, name))
 
-    return F.coalesce(F.flatten(F.transform("_sent", errors_of)), F.array())
+        in_fields = F.array_compact(F.transform(_field_faults(record), field_error))
+        return F.when(F.isnull(record), F.array(_error(F.lit(WRONG_TYPE), place))).otherwise(in_fields)
 
+    return F.coalesce(F.flatten(F.transform("records", errors_of)), F.array())
 
-def _field_error_types(sent: Column, typed: Column) -> Column:
-    """The error type, or null, of each text feature and then of each numeric feature."""
 
-    def type_error(sent_value: Column, value: Column) -> Column:
-        return F.when(F.isnull(sent_value), MISSING).when(F.isnull(value), WRONG_TYPE)
+def _field_faults(record: Column) -> Column:
+    """Per text feature and then per numeric feature: whether it is unreadable or out of range, else null."""
 
-    def number_error(index: int, name: str) -> Column:
-        number = F.get(typed["numbers"], index)
+    def number_fault(index: int, name: str) -> Column:
+        number = F.get(record["numbers"], index)
         value = whole_number(number) if name in WHOLE_FEATURES else number
-        unreadable = type_error(F.get(sent["numbers"], index), value)
-        return unreadable.otherwise(range_error(number, FEATURE_MAXIMUM.get(name)))
+        return F.when(F.isnull(value), _UNREADABLE).otherwise(range_error(number, FEATURE_MAXIMUM.get(name)))
+
+    in_texts = F.transform(record["texts"], lambda text: F.when(F.isnull(text), _UNREADABLE))
+    return F.concat(in_texts, F.array(*(number_fault(index, name) for index, name in enumerate(NUMERIC_FEATURES))))
+
 
-    in_numbers = F.array(*(number_error(index, name) for index, name in enumerate(NUMERIC_FEATURES)))
-    return F.concat(F.zip_with(sent["texts"], typed["texts"], type_error), in_numbers)
+def _why_unreadable(document: Column, json_path: Column) -> Column:
+    return F.when(json_values.has_value(document, json_path), WRONG_TYPE).otherwise(MISSING)
 
 
 def _error(error_type: Column, *steps: Column | str) -> Column:

@@ -7,7 +7,7 @@ scorecard is a constant or is joined on per row from many models.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast import defaults
@@ -93,14 +93,15 @@ def score_with_each(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
     return score_by_model_id(rows.withColumn("model_id", F.explode(models.array["model_id"])), saved_models)
 
 
-def model_id_at(
-    saved_models: DataFrame, time: Column, name: str = defaults.SERVED_MODEL, or_first: bool = False
-) -> Column:
-    """The id of the model that ``name`` served at ``time``; before any was saved null, ``or_first``."""
+def with_model_at(
+    rows: DataFrame, saved_models: DataFrame, time: str, name: str = defaults.SERVED_MODEL, or_first: bool = False
+) -> DataFrame:
+    """Add the ``model_id`` that ``name`` served at each row's ``time``; before any was saved null, ``or_first``."""
     versions = saved_models.where(F.col("model_name") == name).select("saved_at", "model_id")
     history = SortedRows.of(versions, f"versions of {name}")
-    latest = history.count_leading(lambda version: version["saved_at"] <= time) - 1
-    return history.at(F.greatest(latest, F.lit(0)) if or_first else latest)["model_id"]
+    dated = history.count_leading(rows, "_n_saved", lambda version: version["saved_at"] <= F.col(time))
+    n_saved = F.greatest("_n_saved", F.lit(1)) if or_first else F.col("_n_saved")
+    return dated.withColumn("model_id", history.at(n_saved - 1)["model_id"]).drop("_n_saved")
 
 
 def inventory(saved_models: DataFrame) -> DataFrame:

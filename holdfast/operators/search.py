@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from holdfast.errors import InvalidInputError
+from holdfast.operators.projection import compute_once
 
 MAX_ROWS = 100_000
 
@@ -19,7 +20,7 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class SortedRows:
-    """``size`` rows as an ``array`` of structs, sorted by all their columns with nulls first."""
+    """``size`` entries as an ``array`` of structs, sorted by all their columns with nulls first."""
 
     array: Column
     size: int
@@ -34,10 +35,17 @@ class SortedRows:
         return cls(F.sort_array(F.from_json(as_json, ArrayType(rows.schema), _EXACT_TIMES)), len(found))
 
     def at(self, index: Column) -> Column:
-        """The row at ``index``, counting from 0; null outside the table."""
+        """The entry at ``index``, counting from 0; null outside the table."""
         return F.get(self.array, index)
 
-    def count_leading(self, holds: Callable[[Column], Column]) -> Column:
-        """By bisection, the number of rows that meet a condition which holds up to some row and then no more."""
-        steps = F.lit([2**power for power in reversed(range(self.size.bit_length()))]).cast("array<int>")
-        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(holds(self.at(n + step - 1)), n + step).otherwise(n))
+    def count_leading(self, rows: DataFrame, name: str, holds: Callable[[Column], Column]) -> DataFrame:
+        """Add to ``rows`` how many entries meet a condition that holds up to some entry and then no more.
+
+        This is a bisection with one projection per step, since a lambda would not be compiled.
+        """
+        found = F.col(name)
+        searched = rows.withColumn(name, F.lit(0))
+        for power in reversed(range(self.size.bit_length())):
+            step = 2**power
+            searched = searched.withColumn(name, found + F.when(holds(self.at(found + (step - 1))), step).otherwise(0))
+        return compute_once(searched, name, found)

@@ -13,7 +13,7 @@ from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, FEATURES, NUMERIC_FEA
 from holdfast.session import local_table, run_together, stage, write_parquet
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.outputs import publish
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_as_stored, read_table
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     See :func:`clean_table` for what is written.
     """
-    cleaned = clean_table(read_table(spark, data_dir, "subscribers"), output_dir)
+    cleaned = clean_table(read_as_stored(spark, data_dir, "subscribers"), output_dir)
     return cleaning.with_all_features(cleaned).select(*CUSTOMER_COLUMNS)
 
 

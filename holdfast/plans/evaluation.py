@@ -9,6 +9,7 @@ from holdfast.functions.metrics import CELLS, QualityGate
 from holdfast.operators import evaluation
 from holdfast.operators.joins import lookup
 from holdfast.operators.saved_models import score_with_each
+from holdfast.operators.validation import require_columns
 from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_ID, LABEL, PROBABILITY
 from holdfast.session import checkpoint, run_together, stage
@@ -41,6 +42,7 @@ def evaluate_scores(
     With ``enforce``, a model that misses the gate raises an error once the report is written.
     """
     spark, keys = scored.sparkSession, [key]
+    require_columns(scored, [key, "churned", "score"])
     ranked = stage(evaluation.ranking(scored, keys))
     report = checkpoint(evaluation.report(ranked, keys, gate))
     with publish(spark, output_dir, "evaluation") as folder:

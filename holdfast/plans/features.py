@@ -17,13 +17,18 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
     The written table lacks the columns that cleaning dropped and the features that need them. The
     result always has the full schema, treating those columns as null.
     """
-    customers = inputs.labelled_customers(spark, data_dir)
-    featured = features.derive_features(gaps.choose_fills(customers).apply(customers))
-    with publish(spark, output_dir, "feature_table") as folder:
-        stored = write_parquet(featured, folder)
+    stored = feature_table(read_table(spark, data_dir, "subscribers").select(*CUSTOMER_COLUMNS), output_dir)
     return features.derive_features(cleaning.with_all_features(stored)).select(*CUSTOMER_COLUMNS, *DERIVED_FEATURES)
 
 
+def feature_table(raw: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Clean any raw customer table, add the features that its columns allow, and write it as Parquet."""
+    customers = cleaning.prepare_customers(raw).labelled
+    featured = features.derive_features(gaps.choose_fills(customers).apply(customers))
+    with publish(raw.sparkSession, output_dir, "feature_table") as folder:
+        return write_parquet(featured, folder)
+
+
 def derive_features_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the five features row by row on uncleaned scoring input, without any fitted state."""
     rows = cleaning.cast_features(read_table(spark, data_dir, "campaign_rows"))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from holdfast import defaults
 from holdfast.functions.features import FEATURE_INPUTS
 from holdfast.operators import preprocessing, splitting
-from holdfast.operators.cleaning import customer_labels
+from holdfast.operators.cleaning import customer_labels, prepare_customers, standardise_columns
 from holdfast.operators.preprocessing import VECTOR, Preprocessor, PreprocessorModel
 from holdfast.operators.splitting import SUBSET, TRAIN
 from holdfast.plans import inputs
 from holdfast.schema import (
+    CUSTOMER_COLUMNS,
     CUSTOMER_ID,
     ENCODED_INPUTS,
     FEATURES,
@@ -22,7 +23,7 @@ from holdfast.schema import (
 from holdfast.session import checkpoint, local_table
 from holdfast.sources.model_store import load_preprocessor, save_preprocessor
 from holdfast.sources.outputs import publish
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_as_stored, read_table
 
 
 def stratified_split(
@@ -63,13 +64,20 @@ def fit_category_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save a preprocessor of the 19 features on all labelled customers, and return their vectors.
+    """The labelled subscribers' 19 features as model-ready vectors; see :func:`preprocess_table`."""
+    subscribers = standardise_columns(read_as_stored(spark, data_dir, "subscribers"))
+    known = subscribers.select(*(name for name in CUSTOMER_COLUMNS if name in subscribers.columns))
+    return preprocess_table(known, output_dir).select(CUSTOMER_ID, LABEL, VECTOR)
+
+
+def preprocess_table(raw: DataFrame, output_dir: str | None = None, target: str = LABEL) -> DataFrame:
+    """Fit and save a preprocessor on any raw table's labelled rows, and return them with their vectors.
 
     The preprocessor drops and fills as cleaning does, so cleaning takes no pass of its own.
     """
-    customers = inputs.labelled_customers(spark, data_dir)
-    saved = _save_and_reload(spark, Preprocessor(FEATURES, derive=False).fit(customers), output_dir)
-    return saved.to_arrays(customers).select(CUSTOMER_ID, LABEL, VECTOR)
+    customers = prepare_customers(raw, target).labelled
+    fitted = Preprocessor(derive=False).fit(customers.drop(target))
+    return _save_and_reload(raw.sparkSession, fitted, output_dir).to_arrays(customers)
 
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

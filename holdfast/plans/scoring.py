@@ -10,6 +10,7 @@ from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_ID, PROBABILITY
 from holdfast.session import checkpoint, write_parquet
 from holdfast.sources.csv_files import write_csv
+from holdfast.sources.datasets import Records, from_records
 from holdfast.sources.outputs import publish
 from holdfast.sources.tables import read_table
 
@@ -48,6 +49,18 @@ def score_table(
         return write_parquet(scored, folder)
 
 
+def predict(
+    spark: SparkSession, customers: Records, model: Scorer, threshold: float = defaults.THRESHOLD
+) -> list[dict[str, object]]:
+    """The service's answers, in input order, for one customer or a few that the caller holds as dicts."""
+    rows = scoring.check_input(from_records(spark, customers))
+    scored = scoring.score_rows(rows, model, threshold).select(*RESULT_COLUMNS).collect()
+    return [
+        {"churn": churn, "probability": probability, "label": label, "threshold": threshold}
+        for probability, churn, label in scored
+    ]
+
+
 def score_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score delivered files with the served model, whatever the case and order of their columns.
 

@@ -42,8 +42,8 @@ def answer_batch_requests(
 def answer_status_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every health and model-info probe with the model, if any, that was served when it came."""
     probes = requests.distinct_calls(read_table(spark, data_dir, "score_requests"), *STATUS_ENDPOINTS)
-    served = saved_models.model_id_at(read_table(spark, data_dir, "saved_models"), F.col("received_at"))
-    return answers.status_answers(probes.withColumn("model_id", served))
+    models = read_table(spark, data_dir, "saved_models")
+    return answers.status_answers(saved_models.with_model_at(probes, models, "received_at"))
 
 
 def parse_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def caller_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_with_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct past answers, scoring each valid request with the model that was live when it came."""
     models = read_table(spark, data_dir, "saved_models")
-    dated = _validated(spark, data_dir).withColumn("model_id", saved_models.model_id_at(models, F.col("received_at")))
-    answered = answers.with_answers(saved_models.score_by_model_id(requests.records(dated), models))
+    dated = saved_models.with_model_at(requests.records(_validated(spark, data_dir)), models, "received_at")
+    answered = answers.with_answers(saved_models.score_by_model_id(dated, models))
     return answered.select("request_id", "item_no", "http_status", "model_id", "probability", "churn")
 
 

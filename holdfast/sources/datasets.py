@@ -12,6 +12,8 @@ from holdfast.session import local_table
 from holdfast.sources.csv_files import read_csv
 from holdfast.sources.tables import load
 
+Records = Mapping[str, Any] | Sequence[Mapping[str, Any]]
+
 FORMATS = ("csv", "multiline-csv", "json", "parquet", "orc", "table")
 _FORMAT_BY_SUFFIX = {"json": "json", "jsonl": "json", "parquet": "parquet", "orc": "orc"}
 
@@ -43,7 +45,7 @@ def ingest(
     return rows
 
 
-def from_records(spark: SparkSession, records: Mapping[str, Any] | Sequence[Mapping[str, Any]]) -> DataFrame:
+def from_records(spark: SparkSession, records: Records) -> DataFrame:
     """One customer or a list of them, given as dicts, as rows of text that scoring can read."""
     records = [records] if isinstance(records, Mapping) else records
     if not isinstance(records, Sequence) or not all(isinstance(record, Mapping) for record in records):

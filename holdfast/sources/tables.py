@@ -52,10 +52,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema; a column that the files lack is null."""
     return load(spark.read.format("parquet").schema(SCHEMAS[name]), table_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table with the columns that it really has, for jobs that check or keep them."""
+    return load(spark.read.format("parquet"), table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import answers, requests, saved_models
 from holdfast.operators.scoring import Scorer
 from holdfast.plans import inputs
-from holdfast.sources.model_store import ModelStore
+from holdfast.sources.model_store import ModelInfo, ModelStore
 from holdfast.sources.outputs import VersionedFolder, output_folder
 from holdfast.sources.tables import read_table, stream_table
 from holdfast.streaming.sinks import Pace, run_batches, run_upserts
@@ -57,16 +57,15 @@ def stream_live_model_reload(
 
     def from_saved_models(batch: DataFrame) -> DataFrame:
         models = read_table(spark, data_dir, "saved_models")
-        live = saved_models.model_id_at(models, F.col("logged_at"), or_first=True)
-        items = requests.items(batch.withColumn("model_id", live))
+        items = saved_models.with_model_at(requests.items(batch), models, "logged_at", or_first=True)
         return answers.with_answers(saved_models.score_by_model_id(items, models))
 
     @lru_cache(maxsize=1)
-    def stored_model(version: int | None) -> Scorer | None:
-        return None if version is None else store.load()
+    def stored_model(newest: ModelInfo | None) -> Scorer | None:
+        return newest and store.load()
 
     def from_store(batch: DataFrame) -> DataFrame:
-        return answers.answer(batch, stored_model(store.current_version()))
+        return answers.answer(batch, stored_model(store.info()))
 
     folder = output_folder(spark, output_dir, "live_answers")
     return _serve(_first_arrivals(spark, data_dir, pace), from_store if store else from_saved_models, folder, pace)
