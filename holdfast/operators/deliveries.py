@@ -86,7 +86,7 @@ class Deliveries:
             "file_id", "header_line_no", *(value.alias(name) for name, value in per_file.items())
         )
         return (
-            lookup(_meaningful(self.lines), layout, "file_id", "inner")
+            _meaningful(lookup(self.lines, layout, "file_id", "inner"))
             .where(F.col("line_no") > F.col("header_line_no"))
             .select(*LINE_KEY, *per_file, split_record(F.col("line_text")).alias("fields"))
         )
@@ -100,6 +100,12 @@ class Deliveries:
         )
 
 
+def lines_in_range(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines within the files' range of ids, as a filter that lets the scan skip older deliveries."""
+    first_id, last_id = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines.where(F.col("file_id").between(first_id, last_id))
+
+
 def layouts(lines: DataFrame) -> DataFrame:
     """Per file with content: ``header``, ``header_line_no``, ``n_rows`` and ``is_readable``.
 

@@ -48,10 +48,9 @@ def ranking(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``stayed_so_far`` those at or above it, and ``churned_total`` and ``stayed_total`` all.
     ``scored`` is read more than once, so store it first if it is costly to compute.
     """
-    usable = scored.where(is_usable())
-    counts = usable.groupBy(*keys, "score").agg(*_class_counts())
+    counts = scored.where(is_usable()).groupBy(*keys, "score").agg(*_class_counts())
     amounts = {"churned": F.col("n_churned"), "stayed": F.col("n_stayed"), "points": F.lit(1)}
-    ranked = running_totals(counts, keys, [F.negative("score")], amounts, source=usable)
+    ranked = running_totals(counts, keys, [F.negative("score")], amounts, source=scored)
     return ranked.withColumnRenamed("points_so_far", "point_no").drop("points_total")
 
 

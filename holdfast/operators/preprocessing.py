@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField
 from holdfast import defaults
 from holdfast.errors import InvalidInputError
 from holdfast.functions.features import derived_features
-from holdfast.functions.numbers import as_number, finite
+from holdfast.functions.numbers import as_number, finite, ratio
 from holdfast.functions.text import column, quoted, text_array
 from holdfast.operators.cleaning import cast_features, column_types
 from holdfast.operators.gaps import missing_shares
@@ -165,24 +165,23 @@ class Preprocessor(Estimator, _DeriveParam, DefaultParamsReadable, DefaultParams
 
     def _fit_columns(self, rows: DataFrame) -> list[list]:
         limit = self.getOrDefault(self.maxMissingShare)
-        sparse = [name for name, share in missing_shares(rows).items() if share > limit]
-        numeric, text = column_types(rows, exclude=sparse)
+        numeric, text = column_types(rows, exclude=())
         return run_together(
             rows.sparkSession,
-            lambda: _fit_scalers(rows, numeric),
-            lambda: _fit_encoders(rows, text, self.getOrDefault(self.maxCategories)),
+            lambda: _fit_scalers(rows, numeric, limit),
+            lambda: _fit_encoders(rows, text, limit, self.getOrDefault(self.maxCategories)),
         )
 
 
-def scaler_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature, the median, and the mean and population deviation once gaps take that median."""
+def scaler_table(rows: DataFrame, features: Sequence[str], max_missing_share: float = 1.0) -> DataFrame:
+    """Per feature with enough values: the median, and the mean and population deviation once gaps take it."""
     n_rows, n_values, median = F.col("n_rows"), F.col("n_values"), F.col("median")
     # The filled column is the present values plus a group of copies of the median, so its moments
     # follow from those of the present values without another pass.
-    filled_share = F.try_divide(n_rows - n_values, n_rows)
+    filled_share = ratio(n_rows - n_values, n_rows)
     gap = median - F.col("mean")
     spread = F.sqrt(F.try_divide(F.col("squares") + gap * gap * n_values * filled_share, n_rows))
-    return numeric_statistics(rows, features).select(
+    return numeric_statistics(rows, features).where(filled_share <= max_missing_share).select(
         F.col("column_name").alias("feature"),
         (F.array_position(text_array(features), F.col("column_name")) - 1).cast("int").alias("slot_no"),
         (n_rows - n_values).alias("n_filled"),
@@ -216,14 +215,16 @@ def encoder_table(rows: DataFrame, features: Sequence[str], first_slot: int, rar
     )
 
 
-def _fit_scalers(rows: DataFrame, features: Sequence[str]) -> list[Scaler]:
+def _fit_scalers(rows: DataFrame, features: Sequence[str], max_missing_share: float) -> list[Scaler]:
     if not features:
         return []
-    fitted = sorted(scaler_table(rows, features).dropna().collect(), key=lambda row: row.slot_no)
+    fitted = sorted(scaler_table(rows, features, max_missing_share).dropna().collect(), key=lambda row: row.slot_no)
     return [Scaler(row.feature, row.fill_number, row.center, row.spread) for row in fitted]
 
 
-def _fit_encoders(rows: DataFrame, features: Sequence[str], max_categories: int) -> list[Encoder]:
+def _fit_encoders(rows: DataFrame, text: Sequence[str], max_missing_share: float, max_categories: int) -> list[Encoder]:
+    shares = missing_shares(rows.select(*map(quoted, text)))
+    features = [name for name in text if shares[name] <= max_missing_share]
     counts = value_counts(rows, features).dropna().take(max_categories + 1)
     if len(counts) > max_categories:
         raise InvalidInputError(

@@ -36,7 +36,7 @@ CLASSIFIERS = {
 
 _WEIGHT = "class_weight"
 # A fit runs hundreds of short stages, which smaller partitions would spend on scheduling.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 

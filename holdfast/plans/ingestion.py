@@ -10,7 +10,7 @@ from holdfast.operators import deliveries, merging
 from holdfast.operators.deliveries import Deliveries
 from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_ID, REQUIRED_NAMES
-from holdfast.session import run_together, stage, write_parquet
+from holdfast.session import checkpoint, run_together, stage, write_parquet
 from holdfast.sources import csv_files
 from holdfast.sources.outputs import VersionedFolder, output_folder, publish
 from holdfast.sources.tables import read_table
@@ -51,8 +51,10 @@ def load_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None = N
     zone = VersionedFolder(spark, output_folder(spark, output_dir, "raw_zone"))
     files, lines = inputs.extracts(spark, data_dir)
     with zone.new_version() as folder:
-        new_files = files.join(zone.read_all("loaded_files", "file_id bigint"), "file_id", "left_anti")
-        judged = Deliveries.judge(new_files, lines)
+        if zone.versions():
+            files = checkpoint(files.join(zone.read_all("loaded_files"), "file_id", "left_anti"))
+            lines = deliveries.lines_in_range(files, lines)
+        judged = Deliveries.judge(files, lines)
         rows = deliveries.raw_customers(judged)
         rows.write.parquet(f"{folder}/rows")
         judged.accepted().select("file_id").write.parquet(f"{folder}/loaded_files")
@@ -107,6 +109,11 @@ def export_customers_csv(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _write_audit(judged: Deliveries, output_dir: str | None, keep: Sequence[str] = ()) -> DataFrame:
-    with publish(judged.lines.sparkSession, output_dir, "ingestion") as folder:
-        judged.refused().write.parquet(f"{folder}/refused_files")
-        return write_parquet(deliveries.audit(judged, keep), f"{folder}/audit")
+    spark = judged.lines.sparkSession
+    with publish(spark, output_dir, "ingestion") as folder:
+        audit, _ = run_together(
+            spark,
+            lambda: write_parquet(deliveries.audit(judged, keep), f"{folder}/audit"),
+            lambda: judged.refused().write.parquet(f"{folder}/refused_files"),
+        )
+    return audit

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast import defaults
 from holdfast.operators import evaluation
 from holdfast.operators.cleaning import prepare_customers, with_all_features
+from holdfast.operators.deliveries import LINE_KEY
 from holdfast.operators.features import derive_features
 from holdfast.operators.gaps import choose_fills
 from holdfast.operators.saved_models import SavedModel, load_current
@@ -17,7 +18,12 @@ from holdfast.sources.tables import read_table
 
 def extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The announced CSV deliveries and their lines."""
-    return read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_lines")
+    return read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_lines", LINE_KEY)
+
+
+def campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer snapshots that were sent for scoring."""
+    return read_table(spark, data_dir, "campaign_rows", spread_by=["row_id"])
 
 
 def labelled_customers(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import monitoring, saved_models
 from holdfast.plans import inputs
-from holdfast.session import local_table, over_all_cores
+from holdfast.session import local_table
 from holdfast.sources.tables import read_table
 
 
@@ -18,8 +18,8 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.served_model(spark, data_dir)
     if model is None:
         return local_table(spark, [], monitoring.DISAGREEMENT_SCHEMA)
-    rows, models = (read_table(spark, data_dir, name) for name in ("campaign_rows", "saved_models"))
-    return monitoring.model_disagreement(over_all_cores(rows), model, models)
+    models = read_table(spark, data_dir, "saved_models")
+    return monitoring.model_disagreement(inputs.campaign_rows(spark, data_dir), model, models)
 
 
 def serving_skew_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.served_model(spark, data_dir)
     if model is None:
         return local_table(spark, [], f"row_id bigint, model_id bigint, {VECTOR} array<double>")
-    vectors = model.preprocessor.to_arrays(read_table(spark, data_dir, "campaign_rows"))
+    vectors = model.preprocessor.to_arrays(inputs.campaign_rows(spark, data_dir))
     return vectors.select("row_id", F.lit(model.model_id).cast("bigint").alias("model_id"), VECTOR)
 
 

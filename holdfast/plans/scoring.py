@@ -28,9 +28,8 @@ def score_batch(
     Writes all input columns with the results appended. ``rows`` are scored instead of the stored
     campaign rows if given, and are refused if they are empty or lack features.
     """
-    rows = read_table(spark, data_dir, "campaign_rows") if rows is None else scoring.check_input(rows)
-    settings, saved_models = (read_table(spark, data_dir, name) for name in ("campaigns", "saved_models"))
-    scored = campaigns.score_campaigns(rows, settings, saved_models, default_model, default_threshold)
+    rows = inputs.campaign_rows(spark, data_dir) if rows is None else scoring.check_input(rows)
+    scored = campaigns.score_campaigns(rows, *_settings_and_models(spark, data_dir), default_model, default_threshold)
     results = ["outcome", "model_id", "threshold", *RESULT_COLUMNS]
     with publish(spark, output_dir, "scored_batch") as folder:
         stored = write_parquet(scored.select(*rows.columns, *results), folder)
@@ -100,5 +99,8 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = (read_table(spark, data_dir, name) for name in ("campaign_rows", "campaigns", "saved_models"))
-    return campaigns.score_campaigns(*tables)
+    return campaigns.score_campaigns(inputs.campaign_rows(spark, data_dir), *_settings_and_models(spark, data_dir))
+
+
+def _settings_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "campaigns"), read_table(spark, data_dir, "saved_models")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import answers, requests, saved_models
-from holdfast.operators.answers import ANSWER_COLUMNS, ANSWERED, STATUS_ENDPOINTS
+from holdfast.operators.answers import ANSWER_COLUMNS, REJECTED, STATUS_ENDPOINTS
 from holdfast.operators.requests import BATCH, SINGLE
 from holdfast.operators.scoring import Scorer
 from holdfast.plans import inputs
 from holdfast.schema import FEATURES
-from holdfast.session import checkpoint
+from holdfast.session import checkpoint, run_together
 from holdfast.sources.outputs import publish
 from holdfast.sources.tables import read_table
 
@@ -75,9 +75,12 @@ def _validated(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame
 
 
 def _deliver(responses: DataFrame, validated: DataFrame, output_dir: str | None) -> DataFrame:
-    responses = checkpoint(responses)
-    with publish(responses.sparkSession, output_dir, "responses") as folder:
-        accepted = responses.where(F.col("http_status") == ANSWERED)
-        accepted.drop("http_status", "n_errors").write.json(f"{folder}/responses")
-        requests.rejects(validated).write.parquet(f"{folder}/rejects")
+    spark, responses = responses.sparkSession, checkpoint(responses)
+    accepted = responses.where(F.col("http_status") != REJECTED).drop("n_errors")
+    with publish(spark, output_dir, "responses") as folder:
+        run_together(
+            spark,
+            lambda: accepted.write.json(f"{folder}/responses"),
+            lambda: requests.rejects(validated).write.parquet(f"{folder}/rejects"),
+        )
     return responses

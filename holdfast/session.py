@@ -102,12 +102,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def over_all_cores(stored: DataFrame) -> DataFrame:
-    """Spread a stored table that has fewer partitions than there are cores; a large one is not moved."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that their short stages share the cluster."""
     shared_folder(spark)

@@ -9,10 +9,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at ``path``."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length in bytes of the file at ``path``; ``None`` if there is a folder or nothing."""
     file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:

@@ -1,6 +1,6 @@
 """The input tables of the data folder, each ``<name>.parquet``, and their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -10,6 +10,9 @@ from holdfast.schema import FEATURE_TYPES
 from holdfast.session import apply_defaults
 from holdfast.sources import filesystem
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_BYTES_PER_SPREAD_TASK = 300 * 1024
+
 
 def _ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
@@ -51,9 +54,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema; a column that the files lack is null."""
-    return load(spark.read.format("parquet").schema(SCHEMAS[name]), table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Read one input table with its declared schema; a column that the files lack is null.
+
+    Jobs that work hard on each row name columns to ``spread_by``, in case the table is one small file.
+    """
+    path = table_path(data_dir, name)
+    return _spread(load(spark.read.format("parquet").schema(SCHEMAS[name]), path), path, spread_by)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,9 +69,9 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Read one input table as a stream of the files that are, and will be, put there."""
+    """:func:`read_table` as a stream of the files that are, and will be, put there."""
     path = table_path(data_dir, name)
     if not filesystem.exists(spark, path):
         raise NotFoundError(f"Dataset not found: {path}")
@@ -72,10 +79,10 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if filesystem.is_folder(spark, path):
+    if filesystem.file_size(spark, path) is None:
         return reader.parquet(path)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), path, spread_by)
 
 
 def load(reader: DataFrameReader, path: str) -> DataFrame:
@@ -90,3 +97,12 @@ def load(reader: DataFrameReader, path: str) -> DataFrame:
         raise
     apply_defaults(rows.sparkSession)
     return rows
+
+
+def _spread(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """Share out a file that is likely one row group, and so one task; larger tables are not shuffled."""
+    size = filesystem.file_size(rows.sparkSession, path) if columns else None
+    if size is None or size > _ROW_GROUP_BYTES:
+        return rows
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_SPREAD_TASK)
+    return rows.repartition(n_tasks, *columns) if n_tasks > 1 else rows

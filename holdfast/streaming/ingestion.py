@@ -25,10 +25,8 @@ def stream_ingest_extracts(
 
     def commit(announced: DataFrame, batch_id: int) -> None:
         files = checkpoint(announced)
-        first_id, last_id = files.agg(F.min("file_id"), F.max("file_id")).first()
-        # The id range is pushed into the scan, so that a batch skips the lines of older deliveries.
-        lines = read_table(spark, data_dir, "extract_lines").where(F.col("file_id").between(first_id, last_id))
-        judged = deliveries.Deliveries.judge(files, lines)
+        lines = read_table(spark, data_dir, "extract_lines", deliveries.LINE_KEY)
+        judged = deliveries.Deliveries.judge(files, deliveries.lines_in_range(files, lines))
         with zone.new_version(batch_id) as folder:
             run_together(
                 spark,

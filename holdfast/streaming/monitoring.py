@@ -27,8 +27,8 @@ def stream_latest_risk(
     model = inputs.served_model(spark, data_dir)
     if model is None:
         return local_table(spark, [], _RISK_SCHEMA)
-    snapshots = stream_table(spark, data_dir, "campaign_rows", pace.files_per_batch).dropna(subset=[CUSTOMER_ID])
-    latest = model.score(snapshots).groupBy(CUSTOMER_ID).agg(
+    snapshots = stream_table(spark, data_dir, "campaign_rows", pace.files_per_batch, spread_by=["row_id"])
+    latest = model.score(snapshots.dropna(subset=[CUSTOMER_ID])).groupBy(CUSTOMER_ID).agg(
         F.count("*").alias("n_snapshots"), F.max(F.struct("snapshot_at", "row_id", PROBABILITY)).alias("latest")
     )
     risk = scoring.with_decision(latest.select(CUSTOMER_ID, "n_snapshots", "latest.*")).drop("snapshot_at", PROBABILITY)

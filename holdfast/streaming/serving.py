@@ -93,9 +93,11 @@ def _first_arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame
 
 
 def _serve(calls: DataFrame, answer: Callable[[DataFrame], DataFrame], folder: str, pace: Pace) -> DataFrame:
+    """Store each batch's answers and rejects, and return both as one table."""
     output = VersionedFolder(calls.sparkSession, folder)
-    # A request that is not answered gets one row, however many records it has.
-    is_delivered = (F.col("http_status") == answers.ANSWERED) | (F.col("item_no") == 0)
+    status = F.col("http_status")
+    # A valid request that finds no model gets one row, however many records it has.
+    is_delivered = (status == answers.ANSWERED) | ((status == answers.UNAVAILABLE) & (F.col("item_no") == 0))
 
     def commit(validated: DataFrame, batch_id: int) -> None:
         validated.persist()
@@ -107,4 +109,8 @@ def _serve(calls: DataFrame, answer: Callable[[DataFrame], DataFrame], folder: s
             validated.unpersist()
 
     run_batches(requests.validate(calls), output, commit, pace)
-    return output.read_all("answers", ", ".join(f"{name} {data_type}" for name, data_type in ANSWER_TYPES.items()))
+    answered = output.read_all("answers", ", ".join(f"{name} {data_type}" for name, data_type in ANSWER_TYPES.items()))
+    rejected = output.read_all("rejects", "request_id bigint").withColumns(
+        {"item_no": F.lit(0), "http_status": F.lit(answers.REJECTED)}
+    )
+    return answered.unionByName(rejected, allowMissingColumns=True)

@@ -10,11 +10,20 @@ from holdfast.operators.ordering import SLICE_ROWS_SETTING
 from holdfast.session import SHARED_FOLDER_SETTING, apply_defaults, build_session, shared_folder
 from tests import made_up
 
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Tiny tables never repay large buffers or the JVM's optimising compiler.
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("holdfast-tests", settings)
+    session = build_session("holdfast-tests", SETTINGS)
     apply_defaults(session, {SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared"))})
     shared_folder(session)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,6 +1,7 @@
 """Trained models against an exact solver and on held-out customers, and how they are released."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,23 @@ SELECT (SELECT count(*) FROM loaded), count({inputs_sql.LABEL}) AS n_labelled, (
 FROM (SELECT DISTINCT * FROM loaded)"""
 
 
+@pytest.fixture(scope="module")
+def outcome(spark, small_dir, medium_dir, tmp_path_factory):
+    """Give a slow job's result and output folder. Fits on small tables mostly wait, so they all start at once."""
+    data_dirs = {
+        selection.train_and_select: small_dir,
+        selection.tune_hyperparameters: small_dir,
+        training.train_logistic_regression: medium_dir,
+        training.train_random_forest: small_dir,
+        training.train_boosted_trees: small_dir,
+        training.retrain_and_rescore: small_dir,
+    }
+    folders = {job: str(tmp_path_factory.mktemp(job.__name__)) for job in data_dirs}
+    with ThreadPoolExecutor(len(data_dirs)) as pool:
+        futures = {job: pool.submit(job, spark, data_dirs[job], folders[job]) for job in data_dirs}
+        yield lambda job: (futures[job].result(), folders[job])
+
+
 @pytest.fixture(scope="module")
 def split(spark, small_dir):
     return inputs.split_customers(spark, small_dir)
@@ -77,9 +95,10 @@ def exact_minimiser(slots: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return coefficients
 
 
-def test_logistic_probabilities_are_those_of_the_exact_minimiser(spark, medium_dir):
+def test_logistic_probabilities_are_those_of_the_exact_minimiser(outcome, medium_dir):
+    result, _ = outcome(training.train_logistic_regression)
     matrix = run_sql(preprocessing_sql.TRAINING_MATRIX, medium_dir).to_pandas()
-    scored = matrix.merge(training.train_logistic_regression(spark, medium_dir).toPandas())
+    scored = matrix.merge(result.toPandas())
     assert len(scored) == len(matrix)
     slots, is_train = with_intercept(scored.features), (scored.subset == "train").to_numpy()
     exact = 1 / (1 + np.exp(-slots @ exact_minimiser(slots[is_train], scored.churn.to_numpy()[is_train])))
@@ -101,13 +120,6 @@ def test_the_listed_coefficients_reach_the_minimum(spark, request, folder):
     assert reached == pytest.approx(objective(slots, labels, exact_minimiser(slots, labels)), rel=1e-4)
 
 
-def test_the_forest_ranks_held_out_customers(spark, small_dir, tmp_path):
-    scored = training.train_random_forest(spark, small_dir, str(tmp_path)).toPandas()
-    test = scored[scored.subset == "test"]
-    assert scored.probability.between(0, 1).all() and roc_auc(test.churn, test.probability) >= 0.75
-    assert ModelStore(spark, f"{tmp_path}/models").load(RANDOM_FOREST).classifier.getNumTrees == 200
-
-
 def test_the_loss_curve_ends_at_the_loss_of_the_whole_boosted_model(spark, small_dir):
     candidate = FEW_TREES[GRADIENT_BOOSTING]
     curve = training.boosting_loss_curve(spark, small_dir, candidate).orderBy("round_no").toPandas()
@@ -117,28 +129,6 @@ def test_the_loss_curve_ends_at_the_loss_of_the_whole_boosted_model(spark, small
         assert curve[f"{subset}_loss"].iloc[-1] == pytest.approx(log_loss(rows.churn, rows.probability))
 
 
-def test_the_best_of_three_models_is_tracked_saved_and_registered(spark, small_dir, split, tmp_path):
-    results = selection.train_and_select(spark, small_dir, str(tmp_path)).collect()
-    (best,) = (result for result in results if result.is_best)
-    assert {result.model_kind for result in results} == set(CANDIDATES)
-    assert all(0.75 <= result.roc_auc <= best.roc_auc for result in results)
-    assert all(result.tn + result.fp + result.fn + result.tp == result.n_test for result in results)
-
-    store = ModelStore(spark, f"{tmp_path}/models")
-    test = store.load().score(split.where("subset = 'test'")).toPandas()
-    assert (store.info().kind, len(test)) == (best.model_kind, best.n_test)
-    assert roc_auc(test.churn, test[PROBABILITY]) == pytest.approx(best.roc_auc, abs=5e-5)
-
-    tracking = TrackingStore(spark, f"{tmp_path}/tracking")
-    runs = {run.run_name: run for run in tracking.runs().collect()}
-    session = runs.pop("training_session")
-    assert (session.tags, session.metrics["best_roc_auc"]) == ({"best_model": best.model_kind}, best.roc_auc)
-    assert {run.parent_run_id for run in runs.values()} == {session.run_id}
-    assert dict(runs[GRADIENT_BOOSTING].params) == {"n_trees": "200", "max_depth": "4", "learning_rate": "0.05"}
-    registered = tracking.registry().select("run_id", "model_version", "model_path").collect()
-    assert registered == [(runs[best.model_kind].run_id, 1, store.info().folder)]
-
-
 def test_a_winner_that_misses_the_gate_is_logged_but_not_released(spark, small_dir, tmp_path):
     raw = read_table(spark, small_dir, "subscribers")
     with pytest.raises(QualityGateError, match="recall"):
@@ -159,18 +149,20 @@ def test_a_release_from_deliveries_always_writes_metrics(spark, request, tmp_pat
     assert result.registered == is_saved == n_versions == (verdict == "passed")
 
 
-def test_only_the_winner_of_a_search_sees_the_test_rows(spark, small_dir, tmp_path):
-    results = selection.tune_hyperparameters(spark, small_dir, str(tmp_path)).collect()
+def test_only_the_winner_of_a_search_sees_the_test_rows(spark, outcome):
+    report, folder = outcome(selection.tune_hyperparameters)
+    results = report.collect()
     (best,) = (result for result in results if result.is_best or result.test_roc_auc is not None)
     assert best.validation_roc_auc == max(result.validation_roc_auc for result in results)
     assert best.test_roc_auc >= 0.75 and json.loads(best.settings)
     assert sorted(result.model_kind for result in results) == sorted([*CANDIDATES] * 2)
-    assert TrackingStore(spark, f"{tmp_path}/tracking").runs().count() == len(results) + 1
-    assert ModelStore(spark, f"{tmp_path}/models").info().kind == best.model_kind
+    assert TrackingStore(spark, f"{folder}/tracking").runs().count() == len(results) + 1
+    assert ModelStore(spark, f"{folder}/models").info().kind == best.model_kind
 
 
-def test_a_retrained_model_ranks_the_campaign_rows(spark, small_dir):
-    scored = training.retrain_and_rescore(spark, small_dir).toPandas()
+def test_a_retrained_model_ranks_the_campaign_rows(spark, outcome, small_dir):
+    result, _ = outcome(training.retrain_and_rescore)
+    scored = result.toPandas()
     assert len(scored) == read_table(spark, small_dir, "campaign_rows").count()
     assert scored.churn_probability.between(0, 1).all()
     known = scored.merge(run_sql(inputs_sql.LABELLED_CUSTOMERS, small_dir).to_pandas(), on="customerid")
@@ -209,3 +201,42 @@ def test_a_save_that_stops_midway_leaves_the_earlier_pair_usable(spark, train, t
 def test_training_needs_both_classes(split):
     with pytest.raises(MissingClassError):
         TrainingSet.prepare(split.where("churn = 0"))
+
+
+@pytest.mark.parametrize(
+    ("job", "kind"), [(training.train_random_forest, RANDOM_FOREST), (training.train_boosted_trees, GRADIENT_BOOSTING)]
+)
+def test_two_hundred_trees_rank_held_out_customers(spark, outcome, job, kind):
+    result, folder = outcome(job)
+    test = result.where("subset = 'test'").toPandas()
+    assert test.probability.between(0, 1).all() and roc_auc(test.churn, test.probability) >= 0.75
+    assert ModelStore(spark, f"{folder}/models").load(kind).classifier.getNumTrees == 200
+
+
+def test_unweighted_boosting_keeps_the_churn_rate(outcome):
+    result, _ = outcome(training.train_boosted_trees)
+    fitted = result.where("subset = 'train'").toPandas()
+    assert fitted.probability.mean() == pytest.approx(fitted.churn.mean(), abs=0.05)
+
+
+def test_the_best_of_three_models_is_tracked_saved_and_registered(spark, outcome, split):
+    report, folder = outcome(selection.train_and_select)
+    results = report.collect()
+    (best,) = (result for result in results if result.is_best)
+    assert {result.model_kind for result in results} == set(CANDIDATES)
+    assert all(0.75 <= result.roc_auc <= best.roc_auc for result in results)
+    assert all(result.tn + result.fp + result.fn + result.tp == result.n_test for result in results)
+
+    store = ModelStore(spark, f"{folder}/models")
+    test = store.load().score(split.where("subset = 'test'")).toPandas()
+    assert (store.info().kind, len(test)) == (best.model_kind, best.n_test)
+    assert roc_auc(test.churn, test[PROBABILITY]) == pytest.approx(best.roc_auc, abs=5e-5)
+
+    tracking = TrackingStore(spark, f"{folder}/tracking")
+    runs = {run.run_name: run for run in tracking.runs().collect()}
+    session = runs.pop("training_session")
+    assert (session.tags, session.metrics["best_roc_auc"]) == ({"best_model": best.model_kind}, best.roc_auc)
+    assert {run.parent_run_id for run in runs.values()} == {session.run_id}
+    assert dict(runs[GRADIENT_BOOSTING].params) == {"n_trees": "200", "max_depth": "4", "learning_rate": "0.05"}
+    registered = tracking.registry().select("run_id", "model_version", "model_path").collect()
+    assert registered == [(runs[best.model_kind].run_id, 1, store.info().folder)]
