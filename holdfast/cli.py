@@ -92,7 +92,10 @@ def _release(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the evaluation report of a table with the columns churned and score."""
+    """Write the evaluation report of a trained model, or of a table with the columns churned and score."""
+    if args.models:
+        model, rows = ModelStore(spark, args.models).load(args.model_name), _source(spark, args)
+        return evaluation.evaluate_model(rows, model, args.output, _gate(args), args.enforce, args.model_name)
     return evaluation.evaluate_scores(_source(spark, args), args.key, args.output, _gate(args), args.enforce)
 
 
@@ -132,7 +135,12 @@ def _gate(args: Namespace) -> QualityGate:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="holdfast", description="Subscription-churn analytics on Spark.")
+    parser = ArgumentParser(
+        prog="holdfast",
+        description="Subscription-churn analytics on Spark.",
+        epilog="@FILE reads further arguments from a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the jobs for run and stream.").set_defaults(command=None)
 
@@ -169,7 +177,9 @@ def _parser() -> ArgumentParser:
     release.add_argument("--kinds", nargs="+", choices=CANDIDATES, default=[LOGISTIC_REGRESSION])
 
     evaluate = add("evaluate", _evaluate, _add_source, _add_gate)
-    evaluate.add_argument("--key", default="run_id", help="the column that tells the models apart")
+    evaluate.add_argument("--models", help="a models folder, if the source holds labelled customers")
+    evaluate.add_argument("--model-name", default=defaults.SERVED_MODEL)
+    evaluate.add_argument("--key", default="run_id", help="in a table of scores, the column that names the model")
     evaluate.add_argument("--enforce", action="store_true", help="fail if a model misses the gate")
 
     score = add("score", _score, _add_source, _add_decision)

@@ -17,6 +17,7 @@ from holdfast.functions.metrics import CELLS, PASSED, QualityGate, confusion_cou
 from holdfast.functions.numbers import ratio, round_half_even
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import running_totals
+from holdfast.schema import LABEL, PROBABILITY
 from holdfast.session import checkpoint
 
 THRESHOLD_METRICS = ("accuracy", "precision", "recall", "f1")
@@ -25,6 +26,11 @@ METRIC_DECIMALS = 4
 CLASS_NAMES = ("No Churn (0)", "Churn (1)")
 
 
+def outcomes(scored_customers: DataFrame, key: str) -> DataFrame:
+    """Labelled customers that a model has scored, as the input rows of this module."""
+    return scored_customers.select(key, F.col(LABEL).alias("churned"), F.col(PROBABILITY).alias("score"))
+
+
 def is_usable() -> Column:
     """Whether a row has a 0/1 outcome and a score from 0 to 1."""
     return F.col("churned").isin(0, 1) & F.col("score").between(0, 1)

@@ -27,6 +27,8 @@ UNSEEN_SCHEMA = """
     feature string, category string, n_rows bigint, row_share double, n_customers bigint,
     first_day date, last_day date"""
 
+_FEATURE_COUNTS = "struct<feature string, n_present bigint, n_blank bigint, n_out_of_range bigint>"
+
 
 def model_disagreement(rows: DataFrame, current: SavedModel, saved_models: DataFrame) -> DataFrame:
     """How far each other saved model's scores and decisions on ``rows`` are from the current one's."""
@@ -95,19 +97,16 @@ def unseen_categories(rows: DataFrame, preprocessor: PreprocessorModel) -> DataF
 
 def daily_input_quality(rows: DataFrame) -> DataFrame:
     """Per snapshot day and feature, the missing, blank and out-of-range values. Works on streams too."""
-    never = F.lit(False)
-    faults = []
+    counts, never = [], F.lit(0).cast("long")
     for name in FEATURES:
         if name in NUMERIC_FEATURES:
             number = as_number(rows.schema[name])
-            is_out_of_range = F.isnotnull(range_error(number, FEATURE_MAXIMUM.get(name)))
-            faults += [F.lit(name), F.isnull(number), never, is_out_of_range]
+            own = (F.count(number), never, F.count(range_error(number, FEATURE_MAXIMUM.get(name))))
         else:
-            faults += [F.lit(name), F.isnull(name), is_blank(F.col(name)), never]
-    kinds = ("missing", "blank", "out_of_range")
-    return (
-        rows.withColumn("snapshot_day", F.to_date(F.coalesce("snapshot_at", "loaded_at")))
-        .select("snapshot_day", F.stack(F.lit(len(FEATURES)), *faults).alias("feature", *kinds))
-        .groupBy("snapshot_day", "feature")
-        .agg(F.count("*").alias("n_rows"), *(F.count_if(kind).alias(f"n_{kind}") for kind in kinds))
+            own = (F.count(name), F.count_if(is_blank(F.col(name))), never)
+        counts.append(F.struct(F.lit(name), *own).cast(_FEATURE_COUNTS))
+    day = F.to_date(F.coalesce("snapshot_at", "loaded_at")).alias("snapshot_day")
+    days = rows.groupBy(day).agg(F.count("*").alias("n_rows"), F.array(*counts).alias("counts"))
+    return days.select("snapshot_day", "n_rows", F.inline("counts")).selectExpr(
+        "snapshot_day", "feature", "n_rows", "n_rows - n_present AS n_missing", "n_blank", "n_out_of_range"
     )

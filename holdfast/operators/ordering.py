@@ -37,23 +37,25 @@ def running_totals(
     null. Null keys form a group like any other. The cuts are sampled from ``rows``, which should
     therefore be stored, or from the stored ``source`` that they are aggregated from.
     """
-    place = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("order"))
+    group = F.struct(*keys)
+    place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
     cuts = _choose_cuts(rows if source is None else source, place)
     if cuts is None:
         return _window_totals(rows, keys, order, amounts)
 
-    placed = rows.withColumn(_PLACE, place).withColumn(_GROUP, F.struct(*keys))
+    placed = rows.withColumn(_PLACE, place)
     sliced = cuts.count_leading(placed, _SLICE, lambda cut: cut <= F.col(_PLACE)).drop(_PLACE)
     cut_before, cut_after = cuts.at(F.col(_SLICE) - 1), cuts.at(F.col(_SLICE))
-    is_cut = (cut_before["group"] == F.col(_GROUP)) | (cut_after["group"] == F.col(_GROUP))
+    in_cut_group = sliced.where((cut_before["group"] == group) | (cut_after["group"] == group))
     # A group with k cuts has k + 1 slices, so there are at most two carries per cut.
-    carries = F.broadcast(_carries(sliced.where(is_cut), amounts))
+    carries = F.broadcast(_carries(in_cut_group, keys, amounts).withColumn(_GROUP, group).drop(*keys))
 
     totals = {}
     for name in amounts:
         totals[f"{name}_so_far"] = F.expr(f"{name}_so_far + coalesce(_before.{name}, 0)")
         totals[f"{name}_total"] = F.expr(f"coalesce(_whole.{name}, {name}_total)")
-    within_slices = _window_totals(sliced, [_GROUP, _SLICE], order, amounts)
+    # Inside a struct, a null key equals itself in the join.
+    within_slices = _window_totals(sliced, [*keys, _SLICE], order, amounts).withColumn(_GROUP, group)
     return within_slices.join(carries, [_GROUP, _SLICE], "left").withColumns(totals).drop(*carries.columns)
 
 
@@ -99,15 +101,15 @@ def _window_totals(
     )
 
 
-def _carries(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+def _carries(sliced: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
     """Per slice, the sums of its group's earlier slices (``_before``) and of all of them (``_whole``)."""
-    sums = sliced.groupBy(_GROUP, _SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
+    sums = sliced.groupBy(*keys, _SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    slices = Window.partitionBy(*keys).orderBy(_SLICE)
 
     def summed_until(last: int) -> Column:
         frame = slices.rowsBetween(Window.unboundedPreceding, last)
         return F.struct(*(F.sum(name).over(frame).alias(name) for name in amounts))
 
     return sums.select(
-        _GROUP, _SLICE, summed_until(-1).alias("_before"), summed_until(Window.unboundedFollowing).alias("_whole")
+        *keys, _SLICE, summed_until(-1).alias("_before"), summed_until(Window.unboundedFollowing).alias("_whole")
     )

@@ -203,16 +203,19 @@ def approximate_cardinality(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
     values, errs by under 1% beyond, and depends neither on the order of rows nor on repeats.
     """
     _, text = column_types(raw)
-    every_column = local_table(raw.sparkSession, [(name, None) for name in text], "column_name string, value string")
-    # The sketch skips empty text, so it is given a hash of the value.
-    hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
-    values = long_form(raw, text).unionByName(every_column).withColumn("lane", F.spark_partition_id() % _LANES)
-    lanes = values.groupBy("column_name", "lane").agg(
-        F.count("value").alias("n_present"), F.theta_sketch_agg(hashed, sketch_bits).alias("sketch")
-    )
-    estimates = lanes.groupBy("column_name").agg(
-        F.sum("n_present").alias("n_present"),
-        F.theta_sketch_estimate(F.theta_union_agg("sketch", sketch_bits)).alias("approx_distinct"),
+
+    def sketched(name: str) -> Column:
+        # The sketch skips empty text, so it is given a hash of the value.
+        sketch = F.theta_sketch_agg(F.when(F.isnotnull(quoted(name)), F.xxhash64(quoted(name))), sketch_bits)
+        return F.struct(F.count(quoted(name)).alias("n"), sketch.alias("sketch")).alias(name)
+
+    def merged(name: str) -> Column:
+        estimate = F.theta_sketch_estimate(F.theta_union_agg(f"{quoted(name)}.sketch", sketch_bits))
+        return F.struct(F.lit(name), F.coalesce(F.sum(f"{quoted(name)}.n"), F.lit(0)), estimate)
+
+    lanes = raw.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy("_lane").agg(*map(sketched, text))
+    estimates = lanes.agg(F.array(*map(merged, text)).alias("estimates")).select(
+        F.inline("estimates").alias("column_name", "n_present", "approx_distinct")
     )
     return estimates.withColumn("high_cardinality", F.col("approx_distinct") > HIGH_CARDINALITY)
 

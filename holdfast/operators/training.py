@@ -36,7 +36,7 @@ CLASSIFIERS = {
 
 _WEIGHT = "class_weight"
 # A fit runs hundreds of short stages, which smaller partitions would spend on scheduling.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -88,6 +88,7 @@ class Candidate:
         raise InvalidInputError(f"Unknown kind of model: {self.kind}")
 
 
+# The three models that a training session compares, with their usual settings.
 CANDIDATES = {
     LOGISTIC_REGRESSION: Candidate(LOGISTIC_REGRESSION, {"C": 1.0, "max_iter": 1000}),
     RANDOM_FOREST: Candidate(RANDOM_FOREST, {"n_trees": 200, "max_depth": 10}),
@@ -157,7 +158,7 @@ def rank_models(models: Sequence[TrainedModel], held_back: DataFrame) -> DataFra
 
     def outcomes(model_no: int) -> DataFrame:
         scored = models[model_no].score(held_back).withColumn("model_no", F.lit(model_no))
-        return checkpoint(scored.selectExpr("model_no", f"{LABEL} AS churned", f"{PROBABILITY} AS score"))
+        return checkpoint(evaluation.outcomes(scored, "model_no"))
 
     # A job of its own per model keeps a large forest out of the other models' tasks.
     scored = run_together(held_back.sparkSession, *(partial(outcomes, model_no) for model_no in range(len(models))))

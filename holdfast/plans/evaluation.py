@@ -7,11 +7,13 @@ from holdfast import defaults
 from holdfast.functions.features import tenure_group
 from holdfast.functions.metrics import CELLS, QualityGate
 from holdfast.operators import evaluation
+from holdfast.operators.cleaning import prepare_customers
 from holdfast.operators.joins import lookup
 from holdfast.operators.saved_models import score_with_each
+from holdfast.operators.scoring import Scorer
 from holdfast.operators.validation import require_columns
 from holdfast.plans import inputs
-from holdfast.schema import CUSTOMER_ID, LABEL, PROBABILITY
+from holdfast.schema import CUSTOMER_ID
 from holdfast.session import checkpoint, run_together, stage
 from holdfast.sources.outputs import publish
 from holdfast.sources.tables import read_table
@@ -60,6 +62,19 @@ def evaluate_scores(
     return report
 
 
+def evaluate_model(
+    raw: DataFrame,
+    model: Scorer,
+    output_dir: str | None = None,
+    gate: QualityGate = QualityGate(),
+    enforce: bool = False,
+    name: str = defaults.SERVED_MODEL,
+) -> DataFrame:
+    """:func:`evaluate_scores` for one model on the labelled customers of any raw table."""
+    scored = model.score(prepare_customers(raw).labelled).withColumn("model_name", F.lit(name))
+    return evaluate_scores(stage(evaluation.outcomes(scored, "model_name")), "model_name", output_dir, gate, enforce)
+
+
 def evaluate_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, gate: QualityGate = QualityGate()
 ) -> DataFrame:
@@ -69,8 +84,7 @@ def evaluate_saved_models(
     """
     saved_models = read_table(spark, data_dir, "saved_models")
     scored = score_with_each(inputs.labelled_customers(spark, data_dir), saved_models)
-    outcomes = stage(scored.selectExpr("model_id", f"{LABEL} AS churned", f"{PROBABILITY} AS score"))
-    evaluated = evaluation.evaluate(outcomes, ["model_id"], gate)
+    evaluated = evaluation.evaluate(stage(evaluation.outcomes(scored, "model_id")), ["model_id"], gate)
     report = checkpoint(saved_models.select("model_id", "model_name").join(evaluated, "model_id"))
     with publish(spark, output_dir, "saved_model_metrics") as folder:
         _write_metrics(report, "model_id", folder, "model_name")
@@ -89,17 +103,17 @@ def confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC curve of every model run."""
-    return evaluation.roc_points(inputs.run_ranking(spark, data_dir), _RUN)
+    return evaluation.roc_points(_run_ranking(spark, data_dir), _RUN)
 
 
 def thinned_roc_curve(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """For every model run with both classes, a ROC curve that is small enough to plot."""
-    return evaluation.thinned_roc_points(inputs.run_ranking(spark, data_dir), _RUN, tolerance)
+    return evaluation.thinned_roc_points(_run_ranking(spark, data_dir), _RUN, tolerance)
 
 
 def pr_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full precision-recall curve of every model run, with the churn prevalence as its baseline."""
-    return evaluation.pr_points(inputs.run_ranking(spark, data_dir), _RUN)
+    return evaluation.pr_points(_run_ranking(spark, data_dir), _RUN)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, step_pct: int = 5) -> DataFrame:
@@ -109,12 +123,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str, step_pct: int = 5) -> Da
 
 def threshold_for_recall(spark: SparkSession, data_dir: str, recall: float = defaults.MIN_RECALL) -> DataFrame:
     """Per model run, the highest threshold that still catches the churners that the gate demands."""
-    return evaluation.threshold_for_recall(inputs.run_ranking(spark, data_dir), _RUN, recall)
+    return evaluation.threshold_for_recall(_run_ranking(spark, data_dir), _RUN, recall)
 
 
 def gain_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many churners a team reaches by working down each model run's ranking, a tenth at a time."""
-    return evaluation.gain_deciles(inputs.run_ranking(spark, data_dir), _RUN)
+    return evaluation.gain_deciles(_run_ranking(spark, data_dir), _RUN)
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
@@ -133,6 +147,10 @@ def metrics_by_tenure_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_segment.select(*keys, "n_rows", *CELLS, "recall", "roc_auc")
 
 
+def _run_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.ranking(read_table(spark, data_dir, "holdout_scores"), _RUN)
+
+
 def _run_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = read_table(spark, data_dir, "holdout_scores").where(evaluation.is_usable())
     return usable.groupBy(*_RUN).agg(*evaluation.row_confusion())

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import defaults
-from holdfast.operators import evaluation
 from holdfast.operators.cleaning import prepare_customers, with_all_features
 from holdfast.operators.deliveries import LINE_KEY
 from holdfast.operators.features import derive_features
@@ -50,8 +49,3 @@ def split_customers(
 def served_model(spark: SparkSession, data_dir: str) -> SavedModel | None:
     """The model that is being served, or ``None`` if none is saved."""
     return load_current(read_table(spark, data_dir, "saved_models"))
-
-
-def run_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evaluation ranking of every tracked model run's holdout scores."""
-    return evaluation.ranking(read_table(spark, data_dir, "holdout_scores"), ["run_id"])

@@ -59,3 +59,8 @@ SELECT campaign_id, count(*) AS n_customers, count(*) - count(churn) AS n_unknow
     {cells('churn_prediction = 1', 'churn')}, {cell_metrics('precision', 'recall')}
 FROM ({_LATEST}) LEFT JOIN (SELECT customerid, churn FROM ({LABELLED_CUSTOMERS})) USING (customerid)
 GROUP BY campaign_id"""
+
+EXACT_REACH = f"""
+SELECT campaign_id, date_trunc('month', loaded_at)::DATE AS load_month, count(*) AS n_scored,
+    count(DISTINCT customerid) AS n_customers, count(DISTINCT customerid) FILTER (churn_prediction = 1) AS n_flagged
+FROM ({_DECIDED}) SEMI JOIN campaigns USING (campaign_id) WHERE outcome = 'scored' GROUP BY ALL"""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import PASSED, QualityGate
 from holdfast.operators import evaluation, runs
-from holdfast.plans import inputs
 from holdfast.session import checkpoint
 from holdfast.sources.outputs import output_folder
 from holdfast.sources.tables import read_table
@@ -52,5 +51,5 @@ def register_best_models(
 def _evaluated_runs(
     spark: SparkSession, data_dir: str, gate: QualityGate = QualityGate()
 ) -> tuple[DataFrame, DataFrame]:
-    report = evaluation.report(inputs.run_ranking(spark, data_dir), ["run_id"], gate)
+    report = evaluation.evaluate(read_table(spark, data_dir, "holdout_scores"), ["run_id"], gate)
     return read_table(spark, data_dir, "tracked_runs"), report

@@ -42,11 +42,12 @@ def build_session(app_name: str = "holdfast", settings: Mapping[str, str] | None
     return builder.config(map={**STARTUP_SETTINGS, **QUERY_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_DEFAULTS) -> None:
-    """Give a session that was started elsewhere those of the settings that it has not chosen itself."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_DEFAULTS) -> list[str]:
+    """Give a session those of the settings that it has not chosen itself, and return their names."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    return unchosen
 
 
 def shared_folder(spark: SparkSession) -> str:

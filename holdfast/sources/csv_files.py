@@ -24,6 +24,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left to itself, the reader takes NUL characters inside quotes for escapes and drops them.
+_READING = _DIALECT | {"charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -35,16 +37,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only empty fields are null, so the text ``NA`` survives."""
-    return spark.read.schema(schema).options(**_DIALECT).csv(path, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return spark.read.schema(schema).options(**_READING).csv(path, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, inferring types from all values.
 
     The usual spellings of "no value" become null. Ids stay text, so they keep leading zeros.
-    ``multiline`` allows line breaks inside quotes, at the price of reading each file in one task.
+    Damaged lines are read as well as possible; :func:`read_deliveries` is the way to notice them.
     """
-    text = load(spark.read.format("csv").options(**_DIALECT, multiLine=multiline, enforceSchema=False), path)
+    # Allowing line breaks inside quotes makes Spark read each file in one task, so look for them first.
+    has_breaks = not _unbalanced(load(spark.read.format("text"), path), "value").isEmpty()
+    text = load(spark.read.format("csv").options(**_READING, multiLine=has_breaks, enforceSchema=False), path)
     fields = text.select(*(null_if_missing(column(name)).alias(name) for name in text.columns))
     require_rows(fields, path)
     open_columns = [name for name in text.columns if standard_column_name(name) not in (CUSTOMER_ID, *TEXT_FEATURES)]
@@ -78,6 +82,11 @@ def read_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     return files.select(F.xxhash64("file_path").alias("file_id"), "file_path"), without_line_end
 
 
+def _unbalanced(lines: DataFrame, text: str) -> DataFrame:
+    """The lines that leave a quote open, or close one from an earlier line."""
+    return lines.where(~F.col(text).rlike(r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+\z'))
+
+
 def _number_lines(physical: DataFrame) -> DataFrame:
     """Number each file's lines from 1; positions are consecutive within a block."""
     blocks = physical.groupBy("file_id", "block").agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
@@ -94,7 +103,7 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     Such a record begins and ends with a line that has an odd number of quotes, so within a file
     those lines pair up in order.
     """
-    unbalanced = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select("file_id", "line_no")
+    unbalanced = _unbalanced(lines, "line_text").select("file_id", "line_no")
     if unbalanced.isEmpty():
         return lines
     spans = (

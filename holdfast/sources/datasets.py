@@ -14,7 +14,7 @@ from holdfast.sources.tables import load
 
 Records = Mapping[str, Any] | Sequence[Mapping[str, Any]]
 
-FORMATS = ("csv", "multiline-csv", "json", "parquet", "orc", "table")
+FORMATS = ("csv", "json", "parquet", "orc", "table")
 _FORMAT_BY_SUFFIX = {"json": "json", "jsonl": "json", "parquet": "parquet", "orc": "orc"}
 
 
@@ -30,8 +30,8 @@ def read_dataset(spark: SparkSession, source: str, file_format: str | None = Non
         if not spark.catalog.tableExists(source):
             raise NotFoundError(f"Dataset not found: {source}")
         return spark.table(source)
-    if file_format.endswith("csv"):
-        return read_csv(spark, source, multiline=file_format == "multiline-csv")
+    if file_format == "csv":
+        return read_csv(spark, source)
     return load(spark.read.format(file_format), source)
 
 

@@ -39,10 +39,16 @@ def run_batches(
         else:
             commit(batch, batch_id)
 
-    apply_defaults(stream.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output.path}/_checkpoint")
-    writer.foreachBatch(commit_once).trigger(**trigger).start().awaitTermination()
+    # A stream copies the session's settings as it starts, so other streams need not share these.
+    applied = apply_defaults(stream.sparkSession, STATE_DEFAULTS)
+    try:
+        query = writer.foreachBatch(commit_once).trigger(**trigger).start()
+    finally:
+        for name in applied:
+            stream.sparkSession.conf.unset(name)
+    query.awaitTermination()
 
 
 def run_upserts(updates: DataFrame, keys: Sequence[str], output_dir: str, pace: Pace) -> DataFrame:

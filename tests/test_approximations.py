@@ -93,16 +93,10 @@ def test_the_fast_split_has_about_a_fifth_of_each_class_in_test(spark, data_dir)
 
 
 def test_campaign_reach_is_within_five_percent_or_two(spark, data_dir):
-    statement = f"""
-        SELECT campaign_id, date_trunc('month', loaded_at)::DATE AS load_month, count(*) AS n_scored,
-            count(DISTINCT customerid) AS approx_customers,
-            count(DISTINCT customerid) FILTER (churn_prediction = 1) AS approx_flagged
-        FROM ({scoring_sql.SCORED_BATCH}) JOIN (SELECT row_id, loaded_at FROM campaign_rows) USING (row_id)
-        SEMI JOIN campaigns USING (campaign_id) WHERE outcome = 'scored' GROUP BY ALL"""
-    exact = by_key(run_sql(statement, data_dir), "campaign_id", "load_month")
+    exact = by_key(run_sql(scoring_sql.EXACT_REACH, data_dir), "campaign_id", "load_month")
     estimates = by_key(scoring.approx_campaign_reach(spark, data_dir).toArrow(), "campaign_id", "load_month")
     assert estimates.keys() == exact.keys()
     for key, row in estimates.items():
         assert row["n_scored"] == exact[key]["n_scored"]
-        for name in ("approx_customers", "approx_flagged"):
-            assert row[name] == pytest.approx(exact[key][name], rel=0.05, abs=2)
+        for name in ("customers", "flagged"):
+            assert row[f"approx_{name}"] == pytest.approx(exact[key][f"n_{name}"], rel=0.05, abs=2)

@@ -24,7 +24,7 @@ def run(*arguments) -> int:
     return main([str(argument) for argument in arguments])
 
 
-def test_a_model_trained_from_csv_scores_csv(spark, small_dir, export, tmp_path):
+def test_a_model_trained_from_csv_scores_and_is_evaluated(spark, small_dir, export, tmp_path):
     options = ("--kinds", "logistic_regression", "--experiment", "spring", "--tracking", tmp_path / "log")
     assert run("train", export, "--output", tmp_path, *options) == 0
     assert {row.experiment for row in TrackingStore(spark, f"{tmp_path}/log").runs().collect()} == {"spring"}
@@ -35,6 +35,9 @@ def test_a_model_trained_from_csv_scores_csv(spark, small_dir, export, tmp_path)
     assert scored.dropna(subset=["churn_label"]).count() == read_table(spark, small_dir, "subscribers").count()
     assert scored.where("churn_probability BETWEEN 0.36 AND 0.49").first().churn_prediction == 1
 
+    assert run("evaluate", export, "--models", tmp_path / "models", "--output", tmp_path / "report", "--enforce") == 0
+    assert spark.read.json(f"{published(spark, f'{tmp_path}/report')}/metrics").first().model == "best_model"
+
 
 def test_exploring_writes_every_section_to_one_folder(spark, export, tmp_path):
     assert run("explore", export, "--output", tmp_path) == 0

@@ -1,13 +1,16 @@
 """Reading customers from files, tables and dicts. The files, also the damaged ones, are made up."""
 
+from itertools import product
+
 import pytest
 
 from holdfast.errors import InvalidInputError, MissingColumnsError, NotFoundError
 from holdfast.operators.profiling import dataset_summary
 from holdfast.plans.ingestion import ingest_path
 from holdfast.schema import REQUIRED_NAMES
+from holdfast.session import local_table
 from holdfast.sources import datasets
-from holdfast.sources.csv_files import read_csv, read_deliveries
+from holdfast.sources.csv_files import read_csv, read_deliveries, read_written_csv, write_csv
 from holdfast.sources.outputs import published
 from holdfast.sources.tables import read_table
 
@@ -39,8 +42,8 @@ def test_ingest_infers_types_but_keeps_ids_and_blank_totals_as_text(spark, csv_f
     assert dataset_summary(rows).first() == (2, 21, 0, 50.0, list(REQUIRED_NAMES))
 
 
-def test_spellings_of_no_value_become_null(spark, csv_file):
-    rows = read_csv(spark, csv_file('a.b,note\n1,NA\nnull,"x, ""y""\nz"\n'), multiline=True)
+def test_quoted_line_breaks_and_spellings_of_no_value_are_understood(spark, csv_file):
+    rows = read_csv(spark, csv_file('a.b,note\n1,NA\nnull,"x, ""y""\nz"\n'))
     assert rows.dtypes == [("a.b", "double"), ("note", "string")]
     assert rows.collect() == [(1.0, None), (None, 'x, "y"\nz')]
     assert dataset_summary(rows).first()[2:4] == (2, None)
@@ -95,6 +98,13 @@ def test_a_file_that_is_read_in_many_blocks_keeps_its_records_in_order(spark, cs
     assert [line.line_text for line in lines.orderBy("line_no").collect()] == records
 
 
+def test_every_short_text_survives_a_csv_round_trip(spark, tmp_path):
+    texts = ["".join(letters) for length in range(1, 5) for letters in product('a,"\\\n\r \0#', repeat=length)]
+    rows = local_table(spark, [(text, number, text) for number, text in enumerate(texts)], "a string, n int, b string")
+    write_csv(rows, str(tmp_path / "out"))
+    assert read_written_csv(spark, str(tmp_path / "out"), rows.schema).orderBy("n").collect() == rows.collect()
+
+
 @pytest.mark.parametrize("suffix", ["json", "parquet", "orc"])
 def test_the_suffix_chooses_the_format(spark, tmp_path, suffix):
     spark.range(3).write.format(suffix).save(str(tmp_path / f"rows.{suffix}"))

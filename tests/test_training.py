@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from holdfast.errors import NotFoundError, QualityGateError
 from holdfast.functions.metrics import QualityGate
+from holdfast.operators.saved_models import load_current
 from holdfast.operators.training import (
     CANDIDATES,
     GRADIENT_BOOSTING,
@@ -18,9 +20,9 @@ from holdfast.operators.training import (
     TrainedModel,
     TrainingSet,
 )
-from holdfast.plans import ingestion_sql, inputs, inputs_sql, preprocessing_sql, selection, training
+from holdfast.plans import inputs, inputs_sql, preprocessing_sql, selection, selection_sql, training
 from holdfast.schema import PROBABILITY
-from holdfast.sources.model_store import ModelStore
+from holdfast.sources.model_store import ModelStore, as_saved_model
 from holdfast.sources.outputs import published
 from holdfast.sources.tables import read_table
 from holdfast.sources.tracking import TrackingStore
@@ -28,10 +30,6 @@ from tests.comparison import run_sql
 
 BASELINE = CANDIDATES[LOGISTIC_REGRESSION]
 FEW_TREES = {kind: CANDIDATES[kind].varied(n_trees=12) for kind in (RANDOM_FOREST, GRADIENT_BOOSTING)}
-RELEASE_COUNTS = f"""
-WITH loaded AS (SELECT * EXCLUDE (file_id, line_no) FROM ({ingestion_sql.RAW_ZONE}))
-SELECT (SELECT count(*) FROM loaded), count({inputs_sql.LABEL}) AS n_labelled, (n_labelled + 4) // 5
-FROM (SELECT DISTINCT * FROM loaded)"""
 
 
 @pytest.fixture(scope="module")
@@ -142,7 +140,7 @@ def test_a_winner_that_misses_the_gate_is_logged_but_not_released(spark, small_d
 def test_a_release_from_deliveries_always_writes_metrics(spark, request, tmp_path, folder, verdict):
     data_dir = request.getfixturevalue(folder)
     result = selection.gated_release_from_extracts(spark, data_dir, str(tmp_path)).first()
-    assert result[:3] == tuple(run_sql(RELEASE_COUNTS, data_dir).to_pylist()[0].values())
+    assert result[:3] == tuple(run_sql(selection_sql.RELEASE_COUNTS, data_dir).to_pylist()[0].values())
     assert spark.read.json(published(spark, f"{tmp_path}/metrics")).first().gate == result.gate == verdict
     is_saved = ModelStore(spark, f"{tmp_path}/models").info() is not None
     n_versions = TrackingStore(spark, f"{tmp_path}/tracking").latest_version()
@@ -179,6 +177,13 @@ def test_a_loaded_pair_scores_exactly_like_the_saved_one(spark, split, train, tm
     assert scored.collect() == fitted.score(rows).collect()
 
 
+def test_a_logistic_model_scores_alike_as_a_row_of_the_saved_models(spark, split, train):
+    fitted = train.fit(BASELINE.varied(max_iter=5))
+    served = load_current(as_saved_model(spark, fitted, model_id=1, saved_at=datetime(2026, 7, 1)))
+    expected, found = (model.score(split).toPandas()[PROBABILITY] for model in (fitted, served))
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
+
+
 def test_a_save_that_stops_midway_leaves_the_earlier_pair_usable(spark, train, tmp_path, monkeypatch):
     store, fitted = ModelStore(spark, str(tmp_path)), train.fit(BASELINE.varied(max_iter=2))
     with pytest.raises(NotFoundError, match="Model"):
