@@ -12,6 +12,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key that is not among this many most frequent ones holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
+# A hot key's table row is copied to every lane.
+_MAX_LANES = 8_192
 # How many rows of a key that is just hot are expected in the sample.
 _SAMPLED_PER_HOT_KEY = 100
 _LANE = "_lane"
@@ -35,7 +37,7 @@ def _size_in_bytes(table: DataFrame) -> int:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-    n_lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_lanes = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_LANES)
     is_hot = F.col(key).isin(_hot_keys(rows, key))
     # The lane follows from the task that holds the row. That also separates identical rows, and
     # unlike a random number it comes out the same when the task is run again.

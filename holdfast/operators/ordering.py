@@ -19,7 +19,7 @@ SLICE_ROWS_SETTING = "spark.holdfast.ordering.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
 # In a table that would give more slices than this, the slices grow instead.
-_MAX_SLICES = 32_768
+_MAX_SLICES = 16_384
 _SAMPLED_PER_SLICE = 40
 _GROUP, _PLACE, _SLICE = "_group", "_place", "_slice"
 
@@ -45,8 +45,8 @@ def running_totals(
 
     placed = rows.withColumn(_PLACE, place)
     sliced = cuts.count_leading(placed, _SLICE, lambda cut: cut <= F.col(_PLACE)).drop(_PLACE)
-    cut_before, cut_after = cuts.at(F.col(_SLICE) - 1), cuts.at(F.col(_SLICE))
-    in_cut_group = sliced.where((cut_before["group"] == group) | (cut_after["group"] == group))
+    cut_before, cut_after = (F.get(cuts.column("group"), F.col(_SLICE) + offset) for offset in (-1, 0))
+    in_cut_group = sliced.where((cut_before == group) | (cut_after == group))
     # A group with k cuts has k + 1 slices, so there are at most two carries per cut.
     carries = F.broadcast(_carries(in_cut_group, keys, amounts).withColumn(_GROUP, group).drop(*keys))
 
@@ -86,7 +86,7 @@ def _choose_cuts(rows: DataFrame, place: Column) -> SortedRows | None:
     sample = rows.select(place.alias("place")).select("place.*").sample(per_slice / slice_rows, defaults.SEED)
     ends_slice = F.row_number().over(Window.partitionBy("group").orderBy("order")) % per_slice == 0
     cuts = SortedRows.of(sample.withColumn("is_cut", ends_slice).where("is_cut").drop("is_cut"), "cuts")
-    return cuts if cuts.size else None
+    return cuts if cuts.entries else None
 
 
 def _window_totals(

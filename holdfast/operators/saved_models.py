@@ -90,7 +90,7 @@ def score_by_model_id(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
 def score_with_each(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
     """One row per input row and saved model, with ``model_id``, from a single pass over the input."""
     models = SortedRows.of(saved_models.select("model_id"), "saved models")
-    return score_by_model_id(rows.withColumn("model_id", F.explode(models.array["model_id"])), saved_models)
+    return score_by_model_id(rows.withColumn("model_id", F.explode(models.column("model_id"))), saved_models)
 
 
 def with_model_at(
@@ -101,7 +101,7 @@ def with_model_at(
     history = SortedRows.of(versions, f"versions of {name}")
     dated = history.count_leading(rows, "_n_saved", lambda version: version["saved_at"] <= F.col(time))
     n_saved = F.greatest("_n_saved", F.lit(1)) if or_first else F.col("_n_saved")
-    return dated.withColumn("model_id", history.at(n_saved - 1)["model_id"]).drop("_n_saved")
+    return dated.withColumn("model_id", F.get(history.column("model_id"), n_saved - 1)).drop("_n_saved")
 
 
 def inventory(saved_models: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """A short sorted table as a constant of the query plan, which every row can search without a join."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from holdfast.errors import InvalidInputError
 from holdfast.operators.projection import compute_once
@@ -20,32 +20,35 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class SortedRows:
-    """``size`` entries as an ``array`` of structs, sorted by all their columns with nulls first."""
+    """The ``entries`` of a table as JSON, sorted by all their columns with nulls first."""
 
-    array: Column
-    size: int
+    entries: Sequence[str]
+    schema: StructType
 
     @classmethod
     def of(cls, rows: DataFrame, what: str) -> "SortedRows":
         """Read ``rows``, and fail, calling them ``what``, if there are more than :data:`MAX_ROWS`."""
-        found = rows.select(F.to_json(F.struct("*"), _EXACT_TIMES)).take(MAX_ROWS + 1)
+        found = rows.orderBy(*rows.columns).select(F.to_json(F.struct("*"), _EXACT_TIMES)).take(MAX_ROWS + 1)
         if len(found) > MAX_ROWS:
             raise InvalidInputError(f"There are more than {MAX_ROWS} {what}; select the ones to use.")
-        as_json = F.lit(f"[{','.join(row[0] for row in found)}]")
-        return cls(F.sort_array(F.from_json(as_json, ArrayType(rows.schema), _EXACT_TIMES)), len(found))
+        return cls([entry for (entry,) in found], rows.schema)
 
-    def at(self, index: Column) -> Column:
-        """The entry at ``index``, counting from 0; null outside the table."""
-        return F.get(self.array, index)
+    def column(self, name: str) -> Column:
+        """One column of all entries as an array."""
+        return self._array(self.entries)[name]
 
     def count_leading(self, rows: DataFrame, name: str, holds: Callable[[Column], Column]) -> DataFrame:
         """Add to ``rows`` how many entries meet a condition that holds up to some entry and then no more.
 
-        This is a bisection with one projection per step, since a lambda would not be compiled.
+        A bisection finds the count bit by bit. Each step is a projection, since a lambda would not
+        be compiled, and carries only the entries that it can reach, so the plan holds each entry once.
         """
-        found = F.col(name)
+        high_bits = F.col(name)
         searched = rows.withColumn(name, F.lit(0))
-        for power in reversed(range(self.size.bit_length())):
-            step = 2**power
-            searched = searched.withColumn(name, found + F.when(holds(self.at(found + (step - 1))), step).otherwise(0))
-        return compute_once(searched, name, found)
+        for bit in reversed(range(len(self.entries).bit_length())):
+            midpoint = F.get(self._array(self.entries[2**bit - 1 :: 2 ** (bit + 1)]), high_bits)
+            searched = searched.withColumn(name, 2 * high_bits + F.when(holds(midpoint), 1).otherwise(0))
+        return compute_once(searched, name, F.col(name))
+
+    def _array(self, entries: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(self.schema), _EXACT_TIMES)

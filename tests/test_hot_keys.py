@@ -65,6 +65,11 @@ def test_a_hot_group_is_ranked_in_many_tasks(skewed):
     assert ranked.where("key = 0 AND place = id / 2 + 1").count() == 30_000
 
 
+def test_the_largest_number_of_slices_still_gives_a_workable_plan(cramped_spark):
+    rows = cramped_spark.range(100_000).selectExpr("id", "0 AS key")
+    assert numbered(rows, ["key"], ["id"], "place").where("place = id + 1").count() == 100_000
+
+
 def test_a_hot_key_is_looked_up_in_many_tasks(skewed):
     table = skewed.sparkSession.range(990).selectExpr("id AS key", "-id AS found")
     joined = lookup(skewed, table, "key")
