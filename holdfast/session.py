@@ -28,6 +28,9 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader and a larger cache, code is generated once for all jobs and micro-batches.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 QUERY_DEFAULTS = {
