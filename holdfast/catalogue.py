@@ -14,7 +14,7 @@ _NO_JOBS = ("inputs", "sinks", "_sql")
 
 
 def jobs_in(package: ModuleType) -> dict[str, Job]:
-    """The public functions of the package's modules that take ``(spark, data_dir)``."""
+    """The public functions of the package's modules that need just ``(spark, data_dir)``."""
     names = (found.name for found in pkgutil.iter_modules(package.__path__) if not found.name.endswith(_NO_JOBS))
     return {
         name: function
@@ -22,7 +22,7 @@ def jobs_in(package: ModuleType) -> dict[str, Job]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and _required_arguments(function) == ["spark", "data_dir"]
     }
 
 
@@ -34,3 +34,8 @@ def stores_output(job: Job) -> bool:
 def purpose(job: Job) -> str:
     """The first line of the job's documentation."""
     return inspect.getdoc(job).splitlines()[0]
+
+
+def _required_arguments(job: Job) -> list[str]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -25,6 +25,8 @@ from holdfast.session import checkpoint
 OK, NOT_FOUND, MALFORMED, EMPTY, MISSING_COLUMNS = "ok", "not_found", "malformed", "empty", "missing_columns"
 LINE_KEY = ("file_id", "line_no")
 
+_MAX_LISTED_IDS = 5_000
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -100,10 +102,12 @@ class Deliveries:
         )
 
 
-def lines_in_range(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines within the files' range of ids, as a filter that lets the scan skip older deliveries."""
-    first_id, last_id = files.agg(F.min("file_id"), F.max("file_id")).first()
-    return lines.where(F.col("file_id").between(first_id, last_id))
+def prune_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Filter by the files' ids, or for many files by their range, so that the scan skips other deliveries."""
+    ids = [str(file.file_id) for file in files.select("file_id").take(_MAX_LISTED_IDS + 1)]
+    if len(ids) <= _MAX_LISTED_IDS:
+        return lines.where(f"file_id IN ({', '.join(ids) or 'NULL'})")
+    return lines.where(F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first()))
 
 
 def layouts(lines: DataFrame) -> DataFrame:

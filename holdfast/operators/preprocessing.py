@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -33,6 +34,8 @@ VECTOR = "features"
 
 # Larger vocabularies are encoded by a loop instead of one generated comparison per category.
 _MAX_INLINE_SLOTS = 64
+# Trees read dense vectors faster, but a long tail of categories would fill them with zeros.
+_MAX_DENSE_SLOTS = 256
 
 
 class Scaler(NamedTuple):
@@ -111,21 +114,44 @@ class PreprocessorModel(Model, _DeriveParam, DefaultParamsReadable, DefaultParam
 
     def to_arrays(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` as an array of doubles; ``transform`` gives it as an MLlib vector."""
+        scaled, positions = self._scale_and_look_up(rows)
+        one_hot = [_one_hot(name, len(encoder.categories) - 1) for name, encoder in zip(positions, self.encoders)]
+        slots = F.concat(F.array(*scaled.values()).cast("array<double>"), *one_hot)
+        return rows.withColumns(positions).withColumn(VECTOR, slots).drop(*positions)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        n_slots = len(self.slot_names)
+        if n_slots > _MAX_DENSE_SLOTS:
+            return self._to_sparse_vectors(dataset)
+        vector = array_to_vector(F.col(VECTOR)).alias(VECTOR, metadata={"ml_attr": {"num_attrs": n_slots}})
+        return self.to_arrays(dataset).withColumn(VECTOR, vector)
+
+    def _to_sparse_vectors(self, rows: DataFrame) -> DataFrame:
+        scaled, positions = self._scale_and_look_up(rows)
+        sizes = {name: len(encoder.categories) for name, encoder in zip(positions, self.encoders)}
+        # MLlib leaves out the last index, so "no slot" moves there. Given the sizes, its fit reads nothing.
+        indices = [
+            F.pmod(positions[name] - 1, size).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+            for name, size in sizes.items()
+        ]
+        indexed = rows.withColumns(scaled).select("*", *indices)
+        one_hot = {name: f"{name}_slots" for name, size in sizes.items() if size > 1}
+        encoder = OneHotEncoder(inputCols=list(one_hot), outputCols=list(one_hot.values())).fit(indexed)
+        assembler = VectorAssembler(inputCols=[*scaled, *one_hot.values()], outputCol=VECTOR)
+        return assembler.transform(encoder.transform(indexed)).drop(*scaled, *positions, *one_hot.values())
+
+    def _scale_and_look_up(self, rows: DataFrame) -> tuple[dict[str, Column], dict[str, Column]]:
+        """Under working names: each scaled number, and each text's slot counting from 1, or 0 for none."""
         inputs = self.inputs(rows)
-        scaled = [(inputs[feature] - center) / spread for feature, _, center, spread in self.scalers]
-        # Each text is looked up once; its slots then only compare the position that was found.
+        scaled = {
+            f"_scaled_{index}": (inputs[scaler.feature] - scaler.center) / scaler.spread
+            for index, scaler in enumerate(self.scalers)
+        }
         positions = {
             f"_position_{index}": F.array_position(text_array(encoder.categories[1:]), inputs[encoder.feature])
             for index, encoder in enumerate(self.encoders)
         }
-        one_hot = [_one_hot(name, len(encoder.categories) - 1) for name, encoder in zip(positions, self.encoders)]
-        slots = F.concat(F.array(*scaled).cast("array<double>"), *one_hot)
-        return rows.withColumns(positions).withColumn(VECTOR, slots).drop(*positions)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        vector = array_to_vector(F.col(VECTOR))
-        metadata = {"ml_attr": {"num_attrs": len(self.slot_names)}}
-        return self.to_arrays(dataset).withColumn(VECTOR, vector.alias(VECTOR, metadata=metadata))
+        return scaled, positions
 
 
 class Preprocessor(Estimator, _DeriveParam, DefaultParamsReadable, DefaultParamsWritable):

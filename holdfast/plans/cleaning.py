@@ -102,6 +102,9 @@ def check_campaign_rows(spark: SparkSession, data_dir: str, output_dir: str | No
     """Hold scoring rows against the record's constraints; writes them as ``valid`` and ``rejects``."""
     checked = validation.check_rows(read_table(spark, data_dir, "campaign_rows"))
     with publish(spark, output_dir, "checked_rows") as folder:
-        checked.where("is_valid").drop("is_valid", "errors").write.parquet(f"{folder}/valid")
-        checked.where("NOT is_valid").drop("is_valid").write.parquet(f"{folder}/rejects")
+        run_together(
+            spark,
+            lambda: checked.where("is_valid").drop("is_valid", "errors").write.parquet(f"{folder}/valid"),
+            lambda: checked.where("NOT is_valid").drop("is_valid").write.parquet(f"{folder}/rejects"),
+        )
     return checked.select("row_id", "is_valid", "errors")

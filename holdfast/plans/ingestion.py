@@ -53,7 +53,7 @@ def load_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None = N
     with zone.new_version() as folder:
         if zone.versions():
             files = checkpoint(files.join(zone.read_all("loaded_files"), "file_id", "left_anti"))
-            lines = deliveries.lines_in_range(files, lines)
+            lines = deliveries.prune_lines(files, lines)
         judged = Deliveries.judge(files, lines)
         rows = deliveries.raw_customers(judged)
         rows.write.parquet(f"{folder}/rows")
@@ -102,7 +102,7 @@ def check_scoring_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_customers_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the subscribers as CSV, and return what reading those files gives back."""
-    subscribers = read_table(spark, data_dir, "subscribers")
+    subscribers = read_table(spark, data_dir, "subscribers", spread_by=[CUSTOMER_ID])
     with publish(spark, output_dir, "customers_csv") as folder:
         csv_files.write_csv(subscribers, folder)
     return csv_files.read_written_csv(spark, folder, subscribers.schema)

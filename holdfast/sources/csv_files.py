@@ -17,6 +17,9 @@ from holdfast.sources.tables import load
 # A quote that stays open for more lines than this is taken as stray, which makes its file malformed.
 MAX_LINES_PER_RECORD = 10_000
 
+# A file that may hold quoted line breaks is read by one task, so none is written very large.
+_ROWS_PER_FILE = 250_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -32,7 +35,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header and doubled inner quotes into a new folder; NaN is left empty."""
     fractional = [name for name, data_type in rows.dtypes if data_type in ("double", "float")]
     without_nan = rows.withColumns({name: F.when(~F.isnan(column(name)), column(name)) for name in fractional})
-    without_nan.write.options(**_DIALECT).csv(path, lineSep="\n")
+    without_nan.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, lineSep="\n")
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -26,7 +26,7 @@ def stream_ingest_extracts(
     def commit(announced: DataFrame, batch_id: int) -> None:
         files = checkpoint(announced)
         lines = read_table(spark, data_dir, "extract_lines", deliveries.LINE_KEY)
-        judged = deliveries.Deliveries.judge(files, deliveries.lines_in_range(files, lines))
+        judged = deliveries.Deliveries.judge(files, deliveries.prune_lines(files, lines))
         with zone.new_version(batch_id) as folder:
             run_together(
                 spark,

@@ -67,6 +67,15 @@ def test_a_long_tail_of_categories_is_encoded_in_full_or_refused(spark):
         Preprocessor(derive=False, maxCategories=399).fit(rows)
 
 
+def test_wide_vectors_are_sparse_and_equal_the_arrays(spark):
+    rows = spark.range(400).selectExpr("id AS amount", "string(id) AS plan", "'a' AS brand", "string(id % 2) AS kind")
+    fitted = Preprocessor(derive=False).fit(rows.where("amount < 390"))
+    vectors = fitted.transform(rows)
+    assert vectors.columns == [*rows.columns, "features"]
+    for vector, array in zip(vectors.collect(), fitted.to_arrays(rows).collect(), strict=True):
+        assert len(vector.features.values) <= 3 and vector.features.toArray().tolist() == array.features
+
+
 @pytest.mark.parametrize(
     ("n_rows", "n_churned", "share", "n_test", "n_test_churned"),
     [

@@ -2,8 +2,11 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from holdfast.operators.deliveries import prune_lines
 from holdfast.plans import evaluation, exploration, features, inputs, preprocessing, serving
 
 
@@ -41,6 +44,18 @@ def test_requests_are_filtered_in_the_scan_and_parsed_once(spark, small_dir, pla
     assert plan.count("parseJson") == 1
 
 
+@pytest.mark.parametrize(("n_files", "pushed"), [(20, "In(file_id"), (6000, "LessThanOrEqual(file_id,5999)")])
+def test_new_deliveries_are_picked_out_by_the_scan(spark, small_dir, plan_of, n_files, pushed):
+    _, lines = inputs.extracts(spark, small_dir)
+    assert pushed in plan_of(prune_lines(spark.range(n_files).toDF("file_id"), lines))
+
+
+def test_only_a_single_sizeable_file_is_spread(spark, small_dir, tmp_path, plan_of):
+    pq.write_table(pa.table({"row_id": range(400_000)}), tmp_path / "campaign_rows.parquet")
+    assert "Exchange" in plan_of(inputs.campaign_rows(spark, str(tmp_path)))
+    assert "Exchange" not in plan_of(inputs.campaign_rows(spark, small_dir))
+
+
 def test_a_filter_on_the_score_does_not_score_again(spark, small_dir, plan_of):
     scored = inputs.served_model(spark, small_dir).score(inputs.campaign_rows(spark, small_dir))
     plan = plan_of(scored.where("raw_probability BETWEEN 0.2 AND 0.8"))
