@@ -84,7 +84,10 @@ def _choose_cuts(rows: DataFrame, place: Column) -> SortedRows | None:
         return None
     per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
     sample = rows.select(place.alias("place")).select("place.*").sample(per_slice / slice_rows, defaults.SEED)
-    ends_slice = F.row_number().over(Window.partitionBy("group").orderBy("order")) % per_slice == 0
+    in_group = Window.partitionBy("group")
+    position, size = F.row_number().over(in_group.orderBy("order")), F.count("*").over(in_group)
+    # A rest of less than half a slice stays with the slice before it.
+    ends_slice = (position % per_slice == 0) & (2 * (size - position) >= per_slice)
     cuts = SortedRows.of(sample.withColumn("is_cut", ends_slice).where("is_cut").drop("is_cut"), "cuts")
     return cuts if cuts.entries else None
 
