@@ -60,13 +60,15 @@ def predict(
     ]
 
 
-def score_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score delivered files with the served model, whatever the case and order of their columns.
+def score_extract_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Scorer | None = None
+) -> DataFrame:
+    """Score delivered files, whatever the case and order of their columns, by default with the served model.
 
-    Writes ``scored`` as CSV and ``refused_files``. Without a served model no line is scored.
+    Writes ``scored`` as CSV and ``refused_files``. Without any model no line is scored.
     """
     judged = deliveries.Deliveries.judge_for_scoring(*inputs.extracts(spark, data_dir))
-    rows = scoring.with_probability(deliveries.scoring_rows(judged), inputs.served_model(spark, data_dir))
+    rows = scoring.with_probability(deliveries.scoring_rows(judged), model or inputs.served_model(spark, data_dir))
     scored = checkpoint(scoring.with_decision(rows.dropna(subset=["model_id"])).drop(PROBABILITY, "model_id"))
     with publish(spark, output_dir, "scored_files") as folder:
         write_csv(scored, f"{folder}/scored")

@@ -22,7 +22,8 @@ def stream_latest_risk(
 ) -> DataFrame:
     """Keep every customer's churn risk as of their latest snapshot; a late older one only counts.
 
-    Without a served model nothing is read, so the snapshots wait until there is one.
+    A snapshot is scored once, by the model that was served when the job started. Without a served
+    model nothing is read, so the snapshots wait until there is one.
     """
     model = inputs.served_model(spark, data_dir)
     if model is None:

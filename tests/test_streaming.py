@@ -13,7 +13,7 @@ from holdfast.plans.scoring import predict
 from holdfast.sources import filesystem
 from holdfast.sources.model_store import ModelStore
 from holdfast.streaming import ingestion, monitoring, serving
-from holdfast.streaming.sinks import Pace
+from holdfast.streaming.sinks import STATE_DEFAULTS, Pace
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import CUSTOMER, awkward_tables, saved_model, write_tables
 from tests.statements import STATEMENTS
@@ -82,6 +82,12 @@ def test_late_rows_and_crashes_around_a_commit_change_nothing(session, tmp_path,
     assert_same_rows(resumed.toArrow(), run_sql(STATEMENTS[job], data_dir))
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(session, small_dir, tmp_path):
+    monitoring.stream_running_metrics(session, small_dir, str(tmp_path))
+    assert any(tmp_path.glob("_checkpoint/state/**/*.changelog"))
+    assert [session.conf.get(name, None) for name in STATE_DEFAULTS] == [None, None]
+
+
 def test_a_model_saved_while_the_stream_runs_answers_the_next_batch(session, two_requests, monkeypatch):
     def save(model_id: int) -> None:
         write_tables(two_requests, {"saved_models": [saved_model(model_id, "best_model", datetime(2026, model_id, 1))]})
