@@ -4,6 +4,7 @@ MLlib's own stages would give other numbers: its imputer takes an approximate me
 the sample standard deviation, and its encoder drops the last category instead of the first.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -244,7 +245,11 @@ def encoder_table(rows: DataFrame, features: Sequence[str], first_slot: int, rar
 def _fit_scalers(rows: DataFrame, features: Sequence[str], max_missing_share: float) -> list[Scaler]:
     if not features:
         return []
-    fitted = sorted(scaler_table(rows, features, max_missing_share).dropna().collect(), key=lambda row: row.slot_no)
+    with_values = scaler_table(rows, features, max_missing_share).dropna(subset=["fill_number"])
+    fitted = sorted(with_values.collect(), key=lambda row: row.slot_no)
+    overflowing = [row.feature for row in fitted if not math.isfinite(row.center) or math.isnan(row.spread)]
+    if overflowing:
+        raise InvalidInputError(f"These columns hold numbers too large to scale: {', '.join(overflowing)}")
     return [Scaler(row.feature, row.fill_number, row.center, row.spread) for row in fitted]
 
 

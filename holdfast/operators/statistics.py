@@ -52,15 +52,16 @@ def numeric_statistics(
     )
     mean = F.try_divide("sum_total", "present_total")
     deviation = value - mean
+    # Rounding in the sums must not give a constant column a spread.
+    is_constant = F.min(value) == F.max(value)
     return ranked.groupBy(*keys).agg(
         F.sum(n).alias("n_rows"),
         F.max("present_total").alias("n_values"),
         F.min(value).alias("minimum"),
         F.max(value).alias("maximum"),
-        # Summing can push the mean of a constant column an ulp outside its range.
-        F.least(F.greatest(F.max(mean), F.min(value)), F.max(value)).alias("mean"),
-        _zero_if_constant(F.sum(n * deviation * deviation)).alias("squares"),
-        _zero_if_constant(F.sum(n * deviation * deviation * deviation)).alias("cubes"),
+        F.when(is_constant, F.min(value)).otherwise(F.max(mean)).alias("mean"),
+        F.when(is_constant, 0.0).otherwise(F.sum(n * deviation * deviation)).alias("squares"),
+        F.when(is_constant, 0.0).otherwise(F.sum(n * deviation * deviation * deviation)).alias("cubes"),
         *(_quantile(share).alias(name) for name, share in quantiles.items()),
     )
 
@@ -93,10 +94,6 @@ def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.unionByName(zeros, allowMissingColumns=True)
 
 
-def _zero_if_constant(moment: Column) -> Column:
-    return F.when(F.min("value") == F.max("value"), 0.0).otherwise(moment)
-
-
 def _quantile(share: float) -> Column:
     """Aggregate the value at position ``share * (n - 1)`` of the sorted values."""
     position = (F.col("present_total") - 1) * share

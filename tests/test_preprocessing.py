@@ -52,6 +52,11 @@ def test_fitting_needs_the_target(spark):
         preprocess_table(local_table(spark, ROWS, SCHEMA).drop("churn"))
 
 
+def test_numbers_whose_sum_overflows_are_refused(spark):
+    with pytest.raises(InvalidInputError, match="amount"):
+        Preprocessor(derive=False).fit(local_table(spark, [(1.7e308,), (1.6e308,), (1.0,)], "amount double"))
+
+
 def test_the_preprocessor_is_a_stage_of_an_mllib_pipeline(spark, tmp_path):
     rows = local_table(spark, ROWS, SCHEMA)
     fitted = Pipeline(stages=[Preprocessor(["amount", "plan"], derive=False)]).fit(rows)
