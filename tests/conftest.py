@@ -23,7 +23,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session("holdfast-tests", SETTINGS)
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("holdfast-tests", SETTINGS | warehouse)
     apply_defaults(session, {SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared"))})
     shared_folder(session)
     session.sparkContext.setLogLevel("ERROR")
