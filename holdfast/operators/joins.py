@@ -29,14 +29,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if _size_in_bytes(table) <= limit:
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how)
+    return salted_join(rows, table, key, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """:func:`lookup` in a table that grows with the data, and is therefore never broadcast."""
     n_lanes = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_LANES)
     is_hot = F.col(key).isin(_hot_keys(rows, key))
     # The lane follows from the task that holds the row. That also separates identical rows, and
@@ -47,6 +44,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataF
     return rows.withColumn(_LANE, lane).join(copies, [key, _LANE], how).drop(_LANE)
 
 
+def _size_in_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list:
     """Keys worth spreading. The sample steers only the partitioning, never the result."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +26,17 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in file_system.listStatus(location, matching))
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its parent folders; fail if the file exists."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark understands it: absolute, and with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file and its parent folders; fail if the file exists."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:

@@ -79,7 +79,7 @@ class VersionedFolder:
         yield f"{self.path}/{name}"
         if self.has_version(number):
             raise ConcurrentWriteError(f"Version {number} of {self.path} was written by another job.")
-        filesystem.create_empty_file(self.spark, f"{self.path}/_committed/{name}")
+        filesystem.create_file(self.spark, f"{self.path}/_committed/{name}")
 
     def _markers(self, pattern: str) -> list[str]:
         return filesystem.list_names(self.spark, f"{self.path}/_committed", pattern)

@@ -62,7 +62,7 @@ def test_deliveries_can_come_late_and_twice_and_a_run_can_stop(spark, tmp_path,
 
     write_tables(tmp_path / "in", {"extract_files": late})
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(filesystem, "create_empty_file", Mock(side_effect=OSError("stopped")))
+        patch.setattr(filesystem, "create_file", Mock(side_effect=OSError("stopped")))
         job(spark, data_dir, output_dir)
     assert published(spark, output_dir) == before
     assert_same_rows(job(spark, data_dir, output_dir).toArrow(), run_sql(statement, data_dir))

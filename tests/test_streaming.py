@@ -49,15 +49,15 @@ def two_requests(tmp_path):
 
 def at_next_commit(monkeypatch, before=lambda: None, after=lambda: None) -> None:
     """Run the given steps around the writing of the next commit marker."""
-    write_marker = filesystem.create_empty_file
+    write_marker = filesystem.create_file
 
     def intercept(spark, path: str) -> None:
-        monkeypatch.setattr(filesystem, "create_empty_file", write_marker)
+        monkeypatch.setattr(filesystem, "create_file", write_marker)
         before()
         write_marker(spark, path)
         after()
 
-    monkeypatch.setattr(filesystem, "create_empty_file", intercept)
+    monkeypatch.setattr(filesystem, "create_file", intercept)
 
 
 def crash() -> None:
