@@ -5,13 +5,13 @@ use each pattern, and a knapsack over its dual prices finds the patterns that wo
 The work depends on the number of sizes and on the capacity, but not on the number of pieces.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
-# The search ends within this share of the optimum. Every step is feasible, so ending early only costs padding.
-_OPTIMALITY_GAP = 2e-4
-_MAX_PRICINGS = 1_000
+# The search ends within this share of the optimum, or after so many pricings. Every step is
+# feasible, so ending early only costs padding.
+_OPTIMALITY_GAP = 1e-4
+_MAX_PRICINGS = 100
+_SMOOTHING = 0.9
 _TOLERANCE = 1e-7
 
 
@@ -39,26 +39,41 @@ def solve(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np
 
 def relax(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Solve the linear program by the revised simplex method: its patterns, and their fractional numbers of bins."""
-    patterns = np.diag(capacity // sizes)
+    patterns = _greedy_basis(sizes, counts, capacity)
     lower_bound = sizes @ counts / capacity
     for _ in range(_MAX_PRICINGS):
         # Inverting afresh clears the rounding errors of the pivots before.
         inverse = np.linalg.inv(patterns.T)
         n_bins, prices = np.maximum(inverse @ counts, 0), inverse.sum(axis=0)
-        candidates = np.array(list(_dearest_patterns(sizes, prices, capacity)), float)
-        worth = candidates @ prices
-        lower_bound = max(lower_bound, n_bins.sum() / worth.max())
-        if n_bins.sum() <= lower_bound * (1 + _OPTIMALITY_GAP):
+        dearest = _dearest_patterns(sizes, prices, capacity)
+        lower_bound = max(lower_bound, n_bins.sum() / (dearest @ prices).max())
+        if n_bins.sum() <= np.ceil(lower_bound * (1 + _OPTIMALITY_GAP)):
             break
-        for _ in sizes:
-            if worth.max() <= 1 + _TOLERANCE:
-                break
-            entering = candidates[worth.argmax()]
-            patterns[_pivot(inverse, n_bins, entering)] = entering
-            worth = candidates @ inverse.sum(axis=0)
+        # Prices swing widely between steps. Drawn towards each size's share of a bin, they find patterns that last.
+        steady = _dearest_patterns(sizes, _SMOOTHING * sizes / capacity + (1 - _SMOOTHING) * prices, capacity)
+        for candidates in (steady, dearest):
+            for _ in sizes:
+                worth = candidates @ inverse.sum(axis=0)
+                if worth.max() <= 1 + _TOLERANCE:
+                    break
+                entering = candidates[worth.argmax()]
+                patterns[_pivot(inverse, n_bins, entering)] = entering
     return patterns, n_bins
 
 
+def _greedy_basis(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
+    """A feasible start. Each pattern is used until one more size runs out, which makes them independent."""
+    patterns, left, is_open = [], counts.astype(float), np.ones(len(sizes), bool)
+    for _ in sizes:
+        pattern = _largest_first(sizes, is_open * capacity, capacity)
+        used = np.flatnonzero(pattern)
+        exhausted = used[(left[used] / pattern[used]).argmin()]
+        left -= left[exhausted] / pattern[exhausted] * pattern
+        is_open[exhausted] = False
+        patterns.append(pattern)
+    return np.array(patterns)
+
+
 def _pivot(inverse: np.ndarray, n_bins: np.ndarray, entering: np.ndarray) -> int:
     """Bring a pattern into the basis, updating both arrays in place, and return the place that it takes."""
     direction = inverse @ entering
@@ -73,7 +88,7 @@ def _pivot(inverse: np.ndarray, n_bins: np.ndarray, entering: np.ndarray) -> int
     return leaving
 
 
-def _dearest_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[np.ndarray]:
+def _dearest_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size the dearest pattern that holds it, all from one table of the unbounded knapsack."""
     best, last_added = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for kind, (size, price) in enumerate(zip(sizes.tolist(), prices.tolist())):
@@ -85,13 +100,11 @@ def _dearest_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> I
             last_added[size:][extended > best[size:]] = kind
             np.maximum(best[size:], extended, out=best[size:])
             size, price = 2 * size, 2 * price
-    for kind in range(len(sizes)):
-        pattern, room = np.zeros(len(sizes), np.int64), capacity
-        while kind >= 0:
-            pattern[kind] += 1
-            room -= sizes[kind]
-            kind = last_added[room]
-        yield pattern
+    fillings = np.zeros((capacity + 1, len(sizes)))
+    for room in np.flatnonzero(last_added >= 0):
+        fillings[room] = fillings[room - sizes[last_added[room]]]
+        fillings[room, last_added[room]] += 1
+    return np.eye(len(sizes)) + fillings[capacity - sizes]
 
 
 def _largest_first(sizes: np.ndarray, counts: np.ndarray, room: int) -> np.ndarray:

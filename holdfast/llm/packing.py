@@ -22,9 +22,9 @@ from holdfast.llm.tasks import Batches, map_batches, prepare, text_bytes
 from holdfast.llm.tokenization import SharedTokenizer
 from holdfast.session import stage
 
-# Lengths are rounded up by at most a 32nd of themselves and a 256th of a sequence, to keep the program small.
-_LENGTH_PRECISION = 32
-_SEQUENCE_PRECISION = 256
+# Lengths are rounded up by at most a 64th of themselves and a 512th of a sequence, to keep the program small.
+_LENGTH_PRECISION = 64
+_SEQUENCE_PRECISION = 512
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PART = 2**33
 
