@@ -39,12 +39,10 @@ def solve(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np
 
 def relax(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Solve the linear program by the revised simplex method: its patterns, and their fractional numbers of bins."""
-    patterns = _greedy_basis(sizes, counts, capacity)
+    patterns, inverse, n_bins = _greedy_basis(sizes, counts, capacity)
     lower_bound = sizes @ counts / capacity
     for _ in range(_MAX_PRICINGS):
-        # Inverting afresh clears the rounding errors of the pivots before.
-        inverse = np.linalg.inv(patterns.T)
-        n_bins, prices = np.maximum(inverse @ counts, 0), inverse.sum(axis=0)
+        prices = inverse.sum(axis=0)
         dearest = _dearest_patterns(sizes, prices, capacity)
         lower_bound = max(lower_bound, n_bins.sum() / (dearest @ prices).max())
         if n_bins.sum() <= np.ceil(lower_bound * (1 + _OPTIMALITY_GAP)):
@@ -61,17 +59,19 @@ def relax(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndar
     return patterns, n_bins
 
 
-def _greedy_basis(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
-    """A feasible start. Each pattern is used until one more size runs out, which makes them independent."""
-    patterns, left, is_open = [], counts.astype(float), np.ones(len(sizes), bool)
+def _greedy_basis(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A feasible start: patterns, the inverse of their matrix, and their numbers of bins.
+
+    At first every piece has a bin to itself, and each greedy pattern takes over until one more size
+    runs out. Pivots keep the inverse, because ``numpy.linalg.inv`` can deadlock once Spark has forked.
+    """
+    patterns, inverse, n_bins = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes)), counts.astype(float)
+    is_open = np.ones(len(sizes), bool)
     for _ in sizes:
         pattern = _largest_first(sizes, is_open * capacity, capacity)
-        used = np.flatnonzero(pattern)
-        exhausted = used[(left[used] / pattern[used]).argmin()]
-        left -= left[exhausted] / pattern[exhausted] * pattern
-        is_open[exhausted] = False
-        patterns.append(pattern)
-    return np.array(patterns)
+        exhausted = _pivot(inverse, n_bins, pattern)
+        patterns[exhausted], is_open[exhausted] = pattern, False
+    return patterns, inverse, n_bins
 
 
 def _pivot(inverse: np.ndarray, n_bins: np.ndarray, entering: np.ndarray) -> int:
