@@ -57,7 +57,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the offsets between the texts."""
         data, offsets = unpack(texts)
-        is_cut = _word_cuts(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_cuts(data, offsets) if self._cuts_words else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
@@ -115,9 +115,12 @@ def _is_space_safe(definition: dict) -> bool:
     )
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut before the space that leads a word, and on both sides of a line break before a word."""
-    before_word = ~_MAY_BEGIN_SPACE[data[1:]]
+    begins_word = np.append(~_MAY_BEGIN_SPACE[data], False)
+    # White space at the end of a text does not lead the first word of the next.
+    begins_word[offsets] = False
+    before_word = begins_word[1:-1]
     line_breaks = before_word & (data[:-1] == ord("\n"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = line_breaks | before_word & (data[:-1] == ord(" "))
