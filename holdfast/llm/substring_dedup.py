@@ -122,13 +122,19 @@ def _store_and_cut(docs: DataFrame, folder: str, window_words: int) -> DataFrame
 
 
 def _passages(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The starts, lengths and anchors of passages that hold every window exactly once."""
+    """The starts, lengths and anchors of passages that hold every window exactly once.
+
+    A passage can repeat a window of its own only if its anchor outlasts an occurrence of its
+    phrase. It is cut where that first happens, so that it is not alone in its block.
+    """
     phrase_words = max(1, window_words // 4)
-    smallest = _sliding_minimum(phrase_hashes(words.hashes(), phrase_words), window_words - phrase_words + 1)
+    phrases = phrase_hashes(words.hashes(), phrase_words).view(np.int64)
     owners, windows = expand(words.bounds[:-1], np.maximum(np.diff(words.bounds) - window_words + 1, 0))
-    anchors = smallest[windows].view(np.int64)
+    anchors = _sliding_minimum(phrases, window_words - phrase_words + 1)[windows]
     is_first = (windows - words.bounds[owners]) % _MAX_PASSAGE_WINDOWS == 0
     is_first[1:] |= anchors[1:] != anchors[:-1]
+    outlasting = np.flatnonzero(~is_first & (phrases[windows - 1] == anchors))
+    is_first[outlasting[np.unique(np.cumsum(is_first)[outlasting], return_index=True)[1]]] = True
     firsts = np.flatnonzero(is_first)
     return windows[firsts], np.diff(firsts, append=len(windows)) + window_words - 1, anchors[firsts]
 
