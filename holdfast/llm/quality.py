@@ -1,9 +1,9 @@
 """A quality classifier in which the nearest labelled documents vote, in a latent semantic space.
 
 A text is a bag of terms: its bytes, its hashed words, the shapes of its words, and how soon words
-and phrases come again. The TF-IDF matrix of a bounded sample of labelled texts is reduced by a
-singular value decomposition. The sample's vectors are broadcast, and tasks multiply them with
-blocks of documents, so neighbours are exact and scoring shuffles nothing.
+and phrases come again. The TF-IDF matrix of a bounded sample of labelled texts is centred and
+reduced by a singular value decomposition. The sample's vectors are broadcast, and tasks multiply
+them with blocks of documents, so neighbours are exact and scoring shuffles nothing.
 """
 
 import string
@@ -30,11 +30,36 @@ _KIND_OF_BYTE = np.array([sum(n * (chr(byte) in kind) for n, kind in enumerate(_
 _GRID = 2.0**-24
 
 
+@dataclass(frozen=True)
+class LatentSpace:
+    """Each term's ``rarity``, the ``centre`` of the weighted examples, and the ``axes`` along which they vary most."""
+
+    rarity: np.ndarray
+    centre: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def fit(cls, weights: np.ndarray, dimensions: int) -> "LatentSpace":
+        """Decompose the examples' term weights. Without centring, what all texts share would make all similar."""
+        rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
+        matrix = _unit_rows(weights * rarity)
+        centre = matrix.mean(axis=0)
+        matrix -= centre
+        # The right singular vectors of a matrix are the eigenvectors of its Gram matrix.
+        strengths, directions = np.linalg.eigh(matrix.T @ matrix)
+        return cls(rarity, centre, directions[:, strengths > _GRID][:, -dimensions:])
+
+    def embed(self, weights: np.ndarray) -> np.ndarray:
+        """A unit vector for each row of term weights; zero if the space does not see the row."""
+        vectors = _unit_rows((_unit_rows(weights * self.rarity) - self.centre) @ self.axes)
+        return np.round(vectors / _GRID) * _GRID
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``projection`` from terms to the latent space, and the unit ``vectors`` and ``labels`` of the examples."""
+    """The ``vectors`` and ``labels`` of the examples in a latent ``space``, which is ``None`` without examples."""
 
-    projection: np.ndarray
+    space: LatentSpace | None
     vectors: np.ndarray
     labels: np.ndarray
     n_neighbours: int
@@ -57,15 +82,11 @@ class QualityModel:
         terms = over_texts(docs.sparkSession, lambda batch: list(_term_weights(batch).astype("f4")), "array<float>")
         examples = texts.select("doc_id", "label", terms.alias("terms")).toArrow().sort_by("doc_id")
         if not len(examples):
-            return cls(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), n_neighbours)
+            return cls(None, np.empty((0, 0)), np.empty(0), n_neighbours)
 
         weights = np.stack(examples["terms"].to_numpy(), dtype=float)
-        rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
-        matrix = _unit_rows(weights * rarity)
-        # The right singular vectors of a matrix are the eigenvectors of its Gram matrix.
-        strengths, directions = np.linalg.eigh(matrix.T @ matrix)
-        projection = rarity[:, None] * directions[:, strengths > _GRID][:, -dimensions:]
-        return cls(projection, _latent(weights, projection), examples["label"].to_numpy(), n_neighbours)
+        space = LatentSpace.fit(weights, dimensions)
+        return cls(space, space.embed(weights), examples["label"].to_numpy(), n_neighbours)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The mean label of each text's nearest examples, weighted by cosine similarity.
@@ -79,7 +100,7 @@ class QualityModel:
         last_place = max(len(self.labels) - self.n_neighbours, 0)
         for first in range(0, len(texts), _BLOCK_TEXTS):
             block = slice(first, first + _BLOCK_TEXTS)
-            cosines = _latent(_term_weights(texts[block]), self.projection) @ self.vectors.T
+            cosines = self.space.embed(_term_weights(texts[block])) @ self.vectors.T
             least = np.maximum(np.partition(cosines, last_place)[:, last_place], _GRID)
             rows, neighbours = np.nonzero(cosines >= least[:, None])
             votes = cosines[rows, neighbours]
@@ -143,10 +164,6 @@ def _gaps(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.minimum(gaps, _N_GAPS - 1)
 
 
-def _latent(weights: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    return np.round(_unit_rows(weights @ projection) / _GRID) * _GRID
-
-
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
     return np.divide(matrix, norms, out=np.zeros_like(matrix), where=norms > _GRID)
