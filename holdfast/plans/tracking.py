@@ -33,19 +33,19 @@ def register_best_models(
 ) -> DataFrame:
     """List each finished session's winner, and give those that pass the gate a registry version.
 
-    A session that already has a version in the tracking folder keeps it.
+    A session that already has a version in the tracking folder keeps it, and is listed with the run
+    and the results that were registered, whatever scores have arrived since.
     """
     tracking = TrackingStore(spark, output_folder(spark, output_dir, "tracking"))
     winners = checkpoint(runs.winners(*_evaluated_runs(spark, data_dir, gate)))
     passed = winners.where(F.col("gate") == PASSED)
-    tracking.register(passed.selectExpr("session_id", "run_id", "ended_at", "string(null) AS model_path"))
-
-    versions = tracking.registry().select("session_id", "run_id", "registered_name", "model_version")
-    return (
-        winners.select("session_id", "run_id", "run_name", "roc_auc", "recall", "gate")
-        .join(versions, ["session_id", "run_id"], "left")
-        .withColumn("is_latest", F.col("model_version").eqNullSafe(tracking.latest_version()))
-    )
+    listed = ["session_id", "run_id", "run_name", "roc_auc", "recall"]
+    tracking.register(passed.selectExpr(*listed, "ended_at", "string(null) AS model_path"))
+
+    registry = tracking.registry().select(*listed, F.lit(PASSED).alias("gate"), "registered_name", "model_version")
+    unregistered = winners.join(registry, "session_id", "left_anti").select(*listed, "gate")
+    is_latest = F.col("model_version").eqNullSafe(tracking.latest_version())
+    return registry.unionByName(unregistered, allowMissingColumns=True).withColumn("is_latest", is_latest)
 
 
 def _evaluated_runs(

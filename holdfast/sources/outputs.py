@@ -5,9 +5,14 @@ that folder. Readers only follow markers. So a stopped job leaves the earlier ou
 rerun replaces it without deleting anything, and no rename has to be atomic::
 
     <output>/v00000000-3fa85f64/...          the files of one run or micro-batch
-    <output>/_committed/v00000000-3fa85f64   its marker
+    <output>/_committed/v00000000/3fa85f64   its marker
+
+Versions are numbered from 0 without gaps and markers are looked up by name, so nothing lists them
+all. Where versions add to each other, every 16th also holds the last 16 merged, every 256th the
+last 256, and so on. A row is thus rewritten, and a reader opens folders, a logarithmic number of times.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,7 +27,8 @@ from holdfast.session import new_folder
 from holdfast.sources import filesystem
 
 _VERSION = "_version"
-_SNAPSHOT_EVERY = 16
+_MERGED = "merged"
+_MERGE_EVERY = 16
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -37,31 +43,31 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def versions(self) -> dict[int, str]:
-        """The folders of the committed versions by number, oldest first."""
-        return {int(name[1:].split("-")[0]): f"{self.path}/{name}" for name in self._markers("v*")}
-
-    def has_version(self, number: int) -> bool:
-        """Whether the version with this number is committed."""
-        return bool(self._markers(f"v{number:08d}-*"))
+    def version(self, number: int) -> str | None:
+        """The folder of the version with this number, if it is committed."""
+        markers = filesystem.list_names(self.spark, f"{self.path}/_committed/v{number:08d}")
+        return f"{self.path}/v{number:08d}-{markers[0]}" if markers else None
 
     def next_number(self) -> int:
         """The number after that of the newest version; the first is 0."""
-        return max(self.versions(), default=-1) + 1
+        limit = 1
+        while self.version(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, limit // 2, key=lambda number: not self.version(number))
 
     def latest(self) -> str:
         """The newest version: the content of an output that every run replaces."""
-        versions = self.versions()
-        if not versions:
+        n_versions = self.next_number()
+        if not n_versions:
             raise NotFoundError(f"Committed output not found in {self.path}")
-        return versions[max(versions)]
+        return self.version(n_versions - 1)
 
     def read_all(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """One Parquet table over all versions: the content of an output that every run adds to.
+        """One Parquet table over all versions, which :meth:`append` wrote.
 
         With a ``schema``, an output that has no version yet reads as empty.
         """
-        return self.read_parts([f"{folder}/{table}" for folder in self.versions().values()], schema)
+        return self.read_parts([f"{folder}/{table}" for folder in self._appended(0, self.next_number())], schema)
 
     def read_parts(self, paths: Sequence[str], schema: StructType | str | None) -> DataFrame:
         """Read some of this output's Parquet folders as one table."""
@@ -75,14 +81,29 @@ class VersionedFolder:
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give a folder to write into, and commit it if the block ends without an error."""
         number = self.next_number() if number is None else number
-        name = f"v{number:08d}-{uuid4().hex[:8]}"
-        yield f"{self.path}/{name}"
-        if self.has_version(number):
+        attempt = uuid4().hex[:8]
+        yield f"{self.path}/v{number:08d}-{attempt}"
+        if self.version(number):
             raise ConcurrentWriteError(f"Version {number} of {self.path} was written by another job.")
-        filesystem.create_file(self.spark, f"{self.path}/_committed/{name}")
+        filesystem.create_file(self.spark, f"{self.path}/_committed/v{number:08d}/{attempt}")
+
+    @contextmanager
+    def append(self, number: int | None = None) -> Iterator[str]:
+        """:meth:`new_version` for Parquet tables, a folder each, that add to those of the versions before."""
+        number = self.next_number() if number is None else number
+        with self.new_version(number) as folder:
+            yield folder
+            earlier = self._appended(_first_merged(number), number)
+            for table in filesystem.list_names(self.spark, folder) if earlier else ():
+                rows = self.spark.read.parquet(*(f"{part}/{table}" for part in (*earlier, folder)))
+                rows.write.parquet(f"{folder}/{_MERGED}/{table}")
 
-    def _markers(self, pattern: str) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.path}/_committed", pattern)
+    def _appended(self, first: int, end: int) -> list[str]:
+        """The folders whose tables together hold the versions from ``first`` up to ``end``."""
+        return [
+            self.version(number) if _first_merged(number) == number else f"{self.version(number)}/{_MERGED}"
+            for number in _covering(first, end)
+        ]
 
 
 @contextmanager
@@ -101,8 +122,8 @@ def published(spark: SparkSession, output_dir: str) -> str:
 class KeyedTable:
     """A stored table with one row per key, in which later rows replace earlier ones.
 
-    An upsert writes only the rows that changed. Every sixteenth version holds the whole table
-    again, which bounds both the folders to read and the rows to compare per key.
+    An upsert writes only the rows that changed, merged with the earlier versions that are due.
+    That bounds both the folders to read and the rows to compare per key.
     """
 
     folder: VersionedFolder
@@ -112,22 +133,35 @@ class KeyedTable:
         """Insert or replace ``rows``, which hold each key once, as the next version."""
         number = self.folder.next_number() if number is None else number
         rows = rows.withColumn(_VERSION, F.lit(number).cast("long"))
-        if number and number % _SNAPSHOT_EVERY == 0:
-            rows = self._newest(rows.unionByName(self.folder.read_parts(self._since_snapshot(), rows.schema)))
+        if earlier := self._parts(_first_merged(number), number):
+            rows = self._newest(rows.unionByName(self.folder.read_parts(earlier, rows.schema)))
         with self.folder.new_version(number) as path:
             rows.write.parquet(path)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. With a ``schema``, a table that has no version yet reads as empty."""
-        paths = self._since_snapshot()
+        paths = self._parts(0, self.folder.next_number())
         stored = self.folder.read_parts(paths, schema and StructType([*schema, StructField(_VERSION, LongType())]))
         return (self._newest(stored) if len(paths) > 1 else stored).drop(_VERSION)
 
-    def _since_snapshot(self) -> list[str]:
-        versions = self.folder.versions()
-        snapshot = max(versions, default=0) // _SNAPSHOT_EVERY * _SNAPSHOT_EVERY
-        return [path for number, path in versions.items() if number >= snapshot]
+    def _parts(self, first: int, end: int) -> list[str]:
+        return [self.folder.version(number) for number in _covering(first, end)]
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         return stored.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _first_merged(number: int) -> int:
+    """The earliest version whose rows version ``number`` holds too."""
+    n_merged = 1
+    while (number + 1) % (n_merged * _MERGE_EVERY) == 0:
+        n_merged *= _MERGE_EVERY
+    return number + 1 - n_merged
+
+
+def _covering(first: int, end: int) -> Iterator[int]:
+    """The fewest versions that together hold the rows of those from ``first`` up to ``end``."""
+    while end > first:
+        yield end - 1
+        end = _first_merged(end - 1)

@@ -27,7 +27,7 @@ def stream_ingest_extracts(
         files = checkpoint(announced)
         lines = read_table(spark, data_dir, "extract_lines", deliveries.LINE_KEY)
         judged = deliveries.Deliveries.judge(files, deliveries.prune_lines(files, lines))
-        with zone.new_version(batch_id) as folder:
+        with zone.append(batch_id) as folder:
             run_together(
                 spark,
                 lambda: deliveries.raw_customers(judged).write.parquet(f"{folder}/rows"),

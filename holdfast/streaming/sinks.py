@@ -33,18 +33,23 @@ def run_batches(
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if output.has_version(batch_id):
+        if output.version(batch_id):
             # The batch must still be computed, since that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
             commit(batch, batch_id)
 
+    run_stream(stream, output, commit_once, pace)
+
+
+def run_stream(stream: DataFrame, output: VersionedFolder, store: Callable[[DataFrame, int], None], pace: Pace) -> None:
+    """Run or resume the stream of ``output``; after a stop, ``store`` may get the last micro-batch again."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output.path}/_checkpoint")
     # A stream copies the session's settings as it starts, so other streams need not share these.
     applied = apply_defaults(stream.sparkSession, STATE_DEFAULTS)
     try:
-        query = writer.foreachBatch(commit_once).trigger(**trigger).start()
+        query = writer.foreachBatch(store).trigger(**trigger).start()
     finally:
         for name in applied:
             stream.sparkSession.conf.unset(name)
