@@ -28,10 +28,15 @@ def split_record(line: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return (
         F.when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(_RECORD), F.transform(fields, _unquoted))
+        .when(is_well_quoted(line), F.transform(fields, _unquoted))
     )
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether :func:`split_record` can read the line."""
+    return line.rlike(_RECORD)
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

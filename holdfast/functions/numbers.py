@@ -33,9 +33,9 @@ def is_integer_text(text: Column) -> Column:
     return text.rlike(_INTEGER_TEXT)
 
 
-def integer_value(text: Column) -> Column:
-    """The exact value of integer text, or null if it is something else or does not fit 64 bits."""
-    return F.get(F.regexp_extract_all(text, F.lit(_INTEGER_TEXT)), 0).try_cast("long")
+def integer_value(text: Column, data_type: str = "long") -> Column:
+    """The exact value of integer text, or null if it is something else or does not fit the type."""
+    return F.get(F.regexp_extract_all(text, F.lit(_INTEGER_TEXT)), 0).try_cast(data_type)
 
 
 def whole_number(number: Column) -> Column:

@@ -1,5 +1,6 @@
 """Jobs that take in delivered CSV files and keep the raw customer table."""
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_ID, REQUIRED_NAMES
 from holdfast.session import checkpoint, run_together, stage, write_parquet
 from holdfast.sources import csv_files
+from holdfast.sources.datasets import Source
 from holdfast.sources.outputs import VersionedFolder, output_folder, publish
 from holdfast.sources.tables import read_table
 
@@ -27,18 +29,17 @@ def ingest_extracts(
 
 
 def ingest_path(
-    spark: SparkSession, path: str, output_dir: str | None = None, required: Sequence[str] = REQUIRED_NAMES
+    spark: SparkSession, path: Source, output_dir: str | None = None, required: Sequence[str] = REQUIRED_NAMES
 ) -> DataFrame:
     """:func:`ingest_extracts` for a CSV file or folder. If the only file is refused, that is an error."""
-    judged = Deliveries.judge(*csv_files.read_deliveries(spark, path), required)
+    judged = Deliveries.judge(*csv_files.read_deliveries(spark, os.fspath(path)), required)
     audit = _write_audit(judged, output_dir, keep=["file_path"])
     files = audit.take(2)
     if len(files) == 2 or files and files[0].outcome == deliveries.OK:
         return audit
     if files and files[0].outcome == deliveries.MISSING_COLUMNS:
         raise MissingColumnsError(files[0].missing_columns, path)
-    if files and files[0].outcome == deliveries.MALFORMED:
-        raise InvalidInputError(f"{path} has a line with bad quoting or with more fields than its header.")
+    csv_files.require_readable(judged)
     raise InvalidInputError(f"There are zero rows in {path}.")
 
 
@@ -49,12 +50,8 @@ def load_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None = N
     that earlier runs list, so no file is loaded twice or by half.
     """
     zone = VersionedFolder(spark, output_folder(spark, output_dir, "raw_zone"))
-    files, lines = inputs.extracts(spark, data_dir)
-    with zone.new_version() as folder:
-        if zone.versions():
-            files = checkpoint(files.join(zone.read_all("loaded_files"), "file_id", "left_anti"))
-            lines = deliveries.prune_lines(files, lines)
-        judged = Deliveries.judge(files, lines)
+    with zone.append() as folder:
+        judged = _judge_new(spark, data_dir, zone.read_all("loaded_files") if zone.next_number() else None)
         rows = deliveries.raw_customers(judged)
         rows.write.parquet(f"{folder}/rows")
         judged.accepted().select("file_id").write.parquet(f"{folder}/loaded_files")
@@ -62,25 +59,34 @@ def load_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def upsert_customer_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the accepted deliveries into the stored customer table, which starts as the subscribers.
+    """Merge the subscribers and the accepted deliveries into the stored customer table.
 
-    Each run commits a whole new ``customers`` table, with ``rows_without_id`` and
-    ``refused_files`` beside it; until then readers see the table before.
+    Each run commits a whole new ``customers`` table, with ``rows_without_id``, ``refused_files`` and
+    ``merged_files`` beside it; until then readers see the table before. It parses only the files
+    that are not merged yet, and takes the subscribers as they are now, so it ends like a first run would.
     """
     store = VersionedFolder(spark, output_folder(spark, output_dir, "customer_table"))
-    judged = Deliveries.judge(*inputs.extracts(spark, data_dir))
+    number = store.next_number()
+
+    def stored(table: str) -> DataFrame:
+        return spark.read.parquet(f"{store.version(number - 1)}/{table}")
+
+    judged = _judge_new(spark, data_dir, stored("merged_files") if number else None)
     delivered = stage(deliveries.raw_customers(judged, keep=["exported_at"]))
-    with store.new_version() as folder:
-        if store.versions():
-            table = spark.read.parquet(f"{store.latest()}/customers")
-        else:
-            table = merging.as_customer_table(read_table(spark, data_dir, "subscribers"))
-        merged = merging.merge_customers(table, delivered.dropna(subset=[CUSTOMER_ID]))
+    merged_files = judged.accepted().select("file_id")
+    if number:
+        earlier_winners = stored("customers").dropna(subset=["file_id"]).drop("in_base")
+        delivered = delivered.unionByName(earlier_winners).unionByName(stored("rows_without_id"))
+        merged_files = merged_files.union(stored("merged_files"))
+    base = merging.as_customer_table(read_table(spark, data_dir, "subscribers"))
+    merged = merging.merge_customers(base, delivered.dropna(subset=[CUSTOMER_ID]))
+    with store.new_version(number) as folder:
         customers, *_ = run_together(
             spark,
             lambda: write_parquet(merged, f"{folder}/customers"),
             lambda: delivered.where(F.isnull(CUSTOMER_ID)).write.parquet(f"{folder}/rows_without_id"),
             lambda: judged.refused().write.parquet(f"{folder}/refused_files"),
+            lambda: merged_files.write.parquet(f"{folder}/merged_files"),
         )
     return merging.with_change_kind(customers)
 
@@ -108,6 +114,15 @@ def export_customers_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     return csv_files.read_written_csv(spark, folder, subscribers.schema)
 
 
+def _judge_new(spark: SparkSession, data_dir: str, taken_files: DataFrame | None) -> Deliveries:
+    """Judge the announced files but those that earlier runs have taken."""
+    files, lines = inputs.extracts(spark, data_dir)
+    if taken_files is None:
+        return Deliveries.judge(files, lines)
+    files = checkpoint(files.join(taken_files, "file_id", "left_anti"))
+    return Deliveries.judge(files, deliveries.prune_lines(files, lines))
+
+
 def _write_audit(judged: Deliveries, output_dir: str | None, keep: Sequence[str] = ()) -> DataFrame:
     spark = judged.lines.sparkSession
     with publish(spark, output_dir, "ingestion") as folder:

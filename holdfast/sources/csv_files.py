@@ -1,21 +1,23 @@
 """Customer CSV files on a file system."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.functions.csv_fields import inferred_type, null_if_missing
+from holdfast.errors import InvalidInputError
+from holdfast.functions.csv_fields import inferred_type, is_well_quoted, null_if_missing, split_record
 from holdfast.functions.numbers import decimal_value, integer_value
 from holdfast.functions.text import column, standard_column_name
+from holdfast.operators.deliveries import LINE_KEY, MALFORMED, Deliveries
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import numbered
-from holdfast.operators.validation import require_rows
 from holdfast.schema import CUSTOMER_ID, TEXT_FEATURES
-from holdfast.session import checkpoint, local_table
+from holdfast.session import checkpoint, stage
+from holdfast.sources import filesystem
 from holdfast.sources.tables import load
 
-# A quote that stays open for more lines than this is taken as stray, which makes its file malformed.
-MAX_LINES_PER_RECORD = 10_000
+# Whole numbers take the first of these types that holds all of a column's values, else they stay text.
+_INTEGER_TYPES = ("long", "decimal(38, 0)")
 
 # A file that may hold quoted line breaks is read by one task, so none is written very large.
 _ROWS_PER_FILE = 250_000
@@ -46,22 +48,40 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, inferring types from all values.
 
-    The usual spellings of "no value" become null. Ids stay text, so they keep leading zeros.
-    Damaged lines are read as well as possible; :func:`read_deliveries` is the way to notice them.
+    The usual spellings of "no value", and the fields that a short line lacks, become null. Ids stay
+    text, so they keep leading zeros. Nothing is skipped or repaired: bad quoting or a line with too
+    many fields is an error that names the file and line. Files are read in parallel blocks even if
+    they hold quoted line breaks, and the fields are stored so that later passes need not parse them.
     """
-    # Allowing line breaks inside quotes makes Spark read each file in one task, so look for them first.
-    has_breaks = not _unbalanced(load(spark.read.format("text"), path), "value").isEmpty()
-    text = load(spark.read.format("csv").options(**_READING, multiLine=has_breaks, enforceSchema=False), path)
-    fields = text.select(*(null_if_missing(column(name)).alias(name) for name in text.columns))
-    require_rows(fields, path)
-    open_columns = [name for name in text.columns if standard_column_name(name) not in (CUSTOMER_ID, *TEXT_FEATURES)]
-    if not open_columns:
-        return fields
-    types = fields.agg(*(inferred_type(column(name)) for name in open_columns)).first()
-    readers = {"integer": integer_value, "float": decimal_value}
-    return fields.withColumns(
-        {name: readers[kind](column(name)) for name, kind in zip(open_columns, types) if kind in readers}
-    )
+    judged = Deliveries.judge(*read_deliveries(spark, path), required=())
+    require_readable(judged)
+    headers = judged.accepted().groupBy("names").agg(F.min("file_path").alias("file_path")).take(2)
+    if not headers:
+        raise InvalidInputError(f"There are zero rows in {path}.")
+    if len(headers) > 1:
+        raise InvalidInputError(f"{headers[0].file_path} and {headers[1].file_path} have different headers.")
+
+    names = {f"_c{position}": name or f"_c{position}" for position, name in enumerate(headers[0].names)}
+    picked = (null_if_missing(F.get("fields", position)).alias(field) for position, field in enumerate(names))
+    fields = stage(judged.data_lines().select(*LINE_KEY, *picked))
+    stay_text = (CUSTOMER_ID, *TEXT_FEATURES)
+    open_fields = [field for field, name in names.items() if standard_column_name(name) not in stay_text]
+    # Catalyst leaves out the sort wherever the order of the lines cannot show, as below an aggregate.
+    in_order = fields.orderBy(*LINE_KEY).drop(*LINE_KEY)
+    return in_order.withColumns(_inferred_numbers(fields, open_fields)).toDF(*names.values())
+
+
+def require_readable(judged: Deliveries) -> None:
+    """Fail, naming the first file and line, if any record misuses quotes or has more fields than its header."""
+    malformed = judged.verdicts.where(F.col("outcome") == MALFORMED).orderBy("file_path").first()
+    if malformed is None:
+        return
+    lines = judged.lines.where(F.col("file_id") == malformed.file_id)
+    sized = lines.select("line_no", F.array_size(split_record(F.col("line_text"))).alias("n_fields"))
+    n_names = sized.where(F.col("line_no") == malformed.header_line_no).first().n_fields
+    line_no, n_fields = sized.where(F.isnull("n_fields") | (F.col("n_fields") > n_names)).orderBy("line_no").first()
+    fault = "bad quoting" if n_fields is None else f"{n_fields} fields, but its header has {n_names}"
+    raise InvalidInputError(f"Line {line_no} of {malformed.file_path} has {fault}.")
 
 
 def read_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +91,7 @@ def read_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     parallel blocks.
     """
     text = load(spark.read.format("text").options(lineSep="\n", recursiveFileLookup=True), path)
-    files = local_table(spark, [(name,) for name in text.inputFiles()], "file_path string")
+    files = filesystem.input_files(text)
     physical = checkpoint(
         text.select(
             F.xxhash64(F.input_file_name()).alias("file_id"),
@@ -85,9 +105,22 @@ def read_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     return files.select(F.xxhash64("file_path").alias("file_id"), "file_path"), without_line_end
 
 
-def _unbalanced(lines: DataFrame, text: str) -> DataFrame:
-    """The lines that leave a quote open, or close one from an earlier line."""
-    return lines.where(~F.col(text).rlike(r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+\z'))
+def _inferred_numbers(fields: DataFrame, names: list[str]) -> dict[str, Column]:
+    """Those of the named text columns that hold only numbers, each as a type that loses none of them."""
+    if not names:
+        return {}
+
+    def facts(field: Column) -> Column:
+        fits = (F.every(integer_value(field, data_type).isNotNull()) for data_type in _INTEGER_TYPES)
+        return F.struct(inferred_type(field), F.array(*fits))
+
+    numbers = {}
+    for name, (kind, fits) in zip(names, fields.agg(*(facts(F.col(name)) for name in names)).first()):
+        if kind == "float":
+            numbers[name] = decimal_value(F.col(name))
+        elif any(fits):
+            numbers[name] = integer_value(F.col(name), _INTEGER_TYPES[fits.index(True)])
+    return numbers
 
 
 def _number_lines(physical: DataFrame) -> DataFrame:
@@ -104,19 +137,25 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Rejoin records that have line breaks inside quotes.
 
     Such a record begins and ends with a line that has an odd number of quotes, so within a file
-    those lines pair up in order.
+    those lines pair up in order. Only a pair that properly opens and closes a field is joined, so two
+    stray quotes do not gather all lines between them; they stay unreadable lines of their own.
     """
-    unbalanced = _unbalanced(lines, "line_text").select("file_id", "line_no")
+    unbalanced = lines.where(~F.col("line_text").rlike(r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+\z'))
     if unbalanced.isEmpty():
         return lines
-    spans = (
-        numbered(unbalanced, ["file_id"], ["line_no"], "quote_no")
+    quote, text = F.lit('"'), F.regexp_replace("line_text", r"\r\z", "")
+    ends = unbalanced.withColumns(
+        {"opens": is_well_quoted(F.concat(text, quote)), "closes": is_well_quoted(F.concat(quote, text))}
+    )
+    spans = checkpoint(
+        numbered(ends.drop("line_text"), ["file_id"], ["line_no"], "quote_no")
+        .where("if(quote_no % 2 = 1, opens, closes)")
         .groupBy("file_id", F.ceil(F.col("quote_no") / 2))
         .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
-        .where(F.col("end") - F.col("start") < MAX_LINES_PER_RECORD)
     )
-    members = spans.select("file_id", "start", F.explode(F.sequence("start", "end")).alias("line_no"))
-    marked = checkpoint(lines.join(members.hint("merge"), ["file_id", "line_no"], "left"))
+    line_key = F.concat_ws("/", "file_id", "line_no").alias("line_key")
+    members = spans.withColumn("line_no", F.explode(F.sequence("start", "end"))).select(line_key, "start")
+    marked = lookup(lines.select("*", line_key), members, "line_key")
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     joined = marked.dropna(subset=["start"]).groupBy("file_id", "start").agg(F.array_join(parts, "\n"))
-    return marked.where(F.isnull("start")).drop("start").union(joined)
+    return checkpoint(marked.where(F.isnull("start")).select(lines.columns).union(joined))

@@ -1,5 +1,6 @@
 """Reading customers from wherever the caller has them."""
 
+import os
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -12,17 +13,19 @@ from holdfast.session import local_table
 from holdfast.sources.csv_files import read_csv
 from holdfast.sources.tables import load
 
+Source = str | os.PathLike
 Records = Mapping[str, Any] | Sequence[Mapping[str, Any]]
 
 FORMATS = ("csv", "json", "parquet", "orc", "table")
 _FORMAT_BY_SUFFIX = {"json": "json", "jsonl": "json", "parquet": "parquet", "orc": "orc"}
 
 
-def read_dataset(spark: SparkSession, source: str, file_format: str | None = None) -> DataFrame:
+def read_dataset(spark: SparkSession, source: Source, file_format: str | None = None) -> DataFrame:
     """Read a path or, with format ``table``, a catalog table.
 
     Without a format the path's suffix decides, and anything unknown is read as CSV.
     """
+    source = os.fspath(source)
     file_format = file_format or _FORMAT_BY_SUFFIX.get(source.rstrip("/").rpartition(".")[2], "csv")
     if file_format not in FORMATS:
         raise InvalidInputError(f"The format must be one of {FORMATS}, but is {file_format}.")
@@ -36,7 +39,7 @@ def read_dataset(spark: SparkSession, source: str, file_format: str | None = Non
 
 
 def ingest(
-    spark: SparkSession, source: str, file_format: str | None = None, required: Sequence[str] = REQUIRED_NAMES
+    spark: SparkSession, source: Source, file_format: str | None = None, required: Sequence[str] = REQUIRED_NAMES
 ) -> DataFrame:
     """Read a dataset that must have rows and the ``required`` columns; none switches that check off."""
     rows = read_dataset(spark, source, file_format)

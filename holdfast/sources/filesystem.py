@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,6 +26,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in file_system.listStatus(location, matching))
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that ``rows`` are read from, empty ones too, without a copy in Python."""
+    spark = rows.sparkSession
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    as_strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_strings).toDF(), spark).toDF("file_path")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as Spark understands it: absolute, and with the scheme of its file system."""
     file_system, location = _locate(spark, path)

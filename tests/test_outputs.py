@@ -10,7 +10,7 @@ from holdfast.errors import ConcurrentWriteError, ConfigurationError, NotFoundEr
 from holdfast.functions.metrics import QualityGate
 from holdfast.plans import evaluation, ingestion, ingestion_sql, tracking, tracking_sql
 from holdfast.session import SHARED_FOLDER_SETTING, checkpoint, local_table, shared_folder, stage
-from holdfast.sources import filesystem
+from holdfast.sources import filesystem, outputs
 from holdfast.sources.outputs import KeyedTable, VersionedFolder, publish, published
 from holdfast.sources.tracking import RELEASE_SCHEMA, TrackingStore
 from tests.comparison import assert_same_rows, run_sql
@@ -45,6 +45,45 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key_across_snapshots(spark,
             assert (dict(rows), len(rows)) == (expected, len(expected))
 
 
+def test_appended_versions_are_merged_in_tiers_and_found_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "_MERGE_EVERY", 3)
+    log = VersionedFolder(spark, str(tmp_path))
+    for number in range(13):
+        assert log.next_number() == number
+        with log.append() as folder:
+            spark.range(number, number + 1, numPartitions=1).write.parquet(f"{folder}/rows")
+
+    monkeypatch.setattr(filesystem, "list_names", listings := Mock(wraps=filesystem.list_names))
+    rows = log.read_all("rows")
+    assert sorted(row.id for row in rows.collect()) == list(range(13))
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 3
+    assert all(Path(call.args[1]).parent.name == "_committed" for call in listings.call_args_list)
+
+
+def test_a_rerun_of_the_upsert_takes_in_new_subscribers_and_parses_no_file_again(spark, tmp_path):
+    tables, output_dir = awkward_tables(), str(tmp_path / "out")
+    early = write_tables(tmp_path / "early", tables | {"subscribers": tables["subscribers"][:3]})
+    ingestion.upsert_customer_table(spark, early, output_dir)
+    without_id = spark.read.parquet(f"{published(spark, output_dir)}/rows_without_id").count()
+
+    without_lines = write_tables(tmp_path / "late", tables | {"extract_lines": []})
+    rerun = ingestion.upsert_customer_table(spark, without_lines, output_dir)
+    assert_same_rows(rerun.toArrow(), run_sql(ingestion_sql.CUSTOMER_TABLE, write_tables(tmp_path / "all", tables)))
+    assert spark.read.parquet(f"{published(spark, output_dir)}/rows_without_id").count() == without_id > 0
+
+
+def test_late_scores_do_not_change_what_was_registered(spark, tmp_path):
+    common = {"experiment": "e", "run_state": "FINISHED", "started_at": datetime(2026, 1, 1)}
+    runs = [common | {"run_id": n, "parent_run_id": 1 if n > 1 else None, "run_name": f"run {n}"} for n in (1, 2, 3)]
+
+    def perfect_scores(run_id: int) -> list[dict]:
+        return [{"run_id": run_id, "churned": churned, "score": float(churned)} for churned in (0, 1)]
+
+    for tables in ({"tracked_runs": runs, "holdout_scores": perfect_scores(3)}, {"holdout_scores": perfect_scores(2)}):
+        listed = tracking.register_best_models(spark, write_tables(tmp_path / "in", tables), str(tmp_path / "out"))
+        assert listed.collect() == [(1, 3, "run 3", 1.0, 1.0, "passed", "churn_best_model", 1, True)]
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
@@ -83,7 +122,8 @@ def test_tracking_the_same_sessions_again_adds_nothing(spark, awkward_dir, tmp_p
 
 def test_a_late_session_takes_the_next_version_and_renumbers_nothing(spark, tmp_path):
     store = TrackingStore(spark, str(tmp_path))
-    releases = [(1, 10, None, None), (2, 20, datetime(2026, 3, 1), None), (3, 30, datetime(2026, 1, 1), None)]
+    ends = {1: None, 2: datetime(2026, 3, 1), 3: datetime(2026, 1, 1)}
+    releases = [(session, 10 * session, end, None, "random_forest", 0.8, 0.7) for session, end in ends.items()]
     store.register(local_table(spark, releases[:2], RELEASE_SCHEMA))
     store.register(local_table(spark, releases, RELEASE_SCHEMA))
     assert sorted(store.registry().select("model_version", "session_id").collect()) == [(1, 2), (2, 1), (3, 3)]

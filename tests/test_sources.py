@@ -1,6 +1,7 @@
 """Reading customers from files, tables and dicts. The files, also the damaged ones, are made up."""
 
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -60,6 +61,43 @@ def test_a_single_unusable_file_is_an_error(spark, csv_file, tmp_path, read):
         read(spark, csv_file(TWO_CUSTOMERS.replace("tenure", "Tenure").replace("Churn", "left")))
 
 
+@pytest.mark.parametrize("read", [datasets.ingest, ingest_path])
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        ({10: '10,"unclosed'}, "Line 11 of .*customers.csv has bad quoting"),
+        ({10: '10,"unclosed', 900: '900,"again'}, "Line 11 of .*customers.csv has bad quoting"),
+        ({500: "500,1,204.50"}, "Line 501 of .*customers.csv has 3 fields, but its header has 2"),
+    ],
+)
+def test_a_damaged_line_is_reported_with_its_file_and_number(spark, csv_file, read, damage, complaint):
+    lines = {0: "id,total"} | {number: f"{number},9.5" for number in range(1, 1001)} | damage
+    with pytest.raises(InvalidInputError, match=complaint):
+        read(spark, Path(csv_file("\n".join(lines.values()))), required=())
+
+
+def test_long_notes_and_large_integers_are_loaded_exactly(spark, csv_file):
+    note = "line\r\n" * 10_001
+    rows = datasets.ingest(spark, Path(csv_file(f'a,b,note\r\n{10**19 + 1},{10**40 + 1},"{note}"\r\n1,2')), required=())
+    assert rows.orderBy("a").collect() == [(1, "2", None), (10**19 + 1, str(10**40 + 1), note)]
+
+
+def test_a_file_with_quoted_line_breaks_is_parsed_by_several_tasks(spark, csv_file):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    expected = [(number, 'two\n"lines"' if number % 3 == 0 else "plain") for number in range(300)]
+    records = (f'''{number},"{note.replace('"', '""')}"''' for number, note in expected)
+    rows = read_csv(session, csv_file("\n".join(["number,note", *records])))
+    assert rows.orderBy("number").collect() == expected and len(rows.inputFiles()) > 3
+
+
+def test_files_with_different_headers_are_not_mixed(spark, csv_file, tmp_path):
+    csv_file("a,b\n1,2\n", "one.csv")
+    csv_file("b,a\n1,2\n", "two.csv")
+    with pytest.raises(InvalidInputError, match="different headers"):
+        read_csv(spark, str(tmp_path / "in"))
+
+
 def test_the_required_names_can_be_replaced_or_waived(spark, csv_file):
     path = csv_file("left,right\n1,2\n3,\n")
     assert datasets.ingest(spark, path, required=()).count() == 2
