@@ -13,7 +13,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -32,6 +32,8 @@ from holdfast.schema import CUSTOMER_ID, DERIVED_TYPES, LABEL
 from holdfast.session import checkpoint, run_together
 
 VECTOR = "features"
+MAX_CATEGORIES_SETTING = "spark.holdfast.preprocess.maxCategories"
+DEFAULT_MAX_CATEGORIES = 100_000
 
 # Larger vocabularies are encoded by a loop instead of one generated comparison per category.
 _MAX_INLINE_SLOTS = 64
@@ -123,9 +125,11 @@ class PreprocessorModel(Model, _DeriveParam, DefaultParamsReadable, DefaultParam
     def _transform(self, dataset: DataFrame) -> DataFrame:
         n_slots = len(self.slot_names)
         if n_slots > _MAX_DENSE_SLOTS:
-            return self._to_sparse_vectors(dataset)
-        vector = array_to_vector(F.col(VECTOR)).alias(VECTOR, metadata={"ml_attr": {"num_attrs": n_slots}})
-        return self.to_arrays(dataset).withColumn(VECTOR, vector)
+            rows, vector = self._to_sparse_vectors(dataset), F.col(VECTOR)
+        else:
+            rows, vector = self.to_arrays(dataset), array_to_vector(F.col(VECTOR))
+        # Trees treat slots by their metadata, which must therefore not tell how the vectors are stored.
+        return rows.withColumn(VECTOR, vector.alias(VECTOR, metadata={"ml_attr": {"num_attrs": n_slots}}))
 
     def _to_sparse_vectors(self, rows: DataFrame) -> DataFrame:
         scaled, positions = self._scale_and_look_up(rows)
@@ -159,7 +163,8 @@ class Preprocessor(Estimator, _DeriveParam, DefaultParamsReadable, DefaultParams
     """Learns fill values, scalers and vocabularies; usable as a stage of an MLlib ``Pipeline``.
 
     Without ``inputCols`` it reads every number and text column but the id, label and subset. A
-    column that is mostly missing gets no slots and counts as missing for everyone.
+    column that is mostly missing gets no slots and counts as missing for everyone. Without
+    ``maxCategories``, the session's ``spark.holdfast.preprocess.maxCategories`` holds.
     """
 
     inputCols = Param(Params._dummy(), "inputCols", "the columns to read, or none for all suitable ones")
@@ -171,7 +176,7 @@ class Preprocessor(Estimator, _DeriveParam, DefaultParamsReadable, DefaultParams
         inputCols: Sequence[str] = (),
         derive: bool = True,
         maxMissingShare: float = defaults.MAX_MISSING_SHARE,
-        maxCategories: int = 100_000,
+        maxCategories: int | None = None,
     ) -> None:
         super().__init__()
         self._set(
@@ -192,11 +197,12 @@ class Preprocessor(Estimator, _DeriveParam, DefaultParamsReadable, DefaultParams
 
     def _fit_columns(self, rows: DataFrame) -> list[list]:
         limit = self.getOrDefault(self.maxMissingShare)
+        configured = int(rows.sparkSession.conf.get(MAX_CATEGORIES_SETTING, str(DEFAULT_MAX_CATEGORIES)))
         numeric, text = column_types(rows, exclude=())
         return run_together(
             rows.sparkSession,
             lambda: _fit_scalers(rows, numeric, limit),
-            lambda: _fit_encoders(rows, text, limit, self.getOrDefault(self.maxCategories)),
+            lambda: _fit_encoders(rows, text, limit, self.getOrDefault(self.maxCategories) or configured),
         )
 
 
@@ -254,22 +260,26 @@ def _fit_scalers(rows: DataFrame, features: Sequence[str], max_missing_share: fl
 
 
 def _fit_encoders(rows: DataFrame, text: Sequence[str], max_missing_share: float, max_categories: int) -> list[Encoder]:
-    shares = missing_shares(rows.select(*map(quoted, text)))
-    features = [name for name in text if shares[name] <= max_missing_share]
-    counts = value_counts(rows, features).dropna().take(max_categories + 1)
-    if len(counts) > max_categories:
+    # Beside its categories, each column may have a count of nulls.
+    most_counts = max_categories + len(text)
+    counts = value_counts(rows, text).take(most_counts + 1)
+    if sum(count.value is not None for count in counts) > max_categories:
+        shares = missing_shares(rows.select(*map(quoted, text)))
+        kept = [name for name in text if shares[name] <= max_missing_share]
+        if len(kept) < len(text):
+            return _fit_encoders(rows, kept, max_missing_share, max_categories)
         raise InvalidInputError(
             f"The text columns have more than {max_categories} categories, each of which would widen the model. "
-            "Leave ids and free text out of inputCols, or raise maxCategories."
+            f"Leave ids and free text out, or raise {MAX_CATEGORIES_SETTING} (--max-categories)."
         )
-    by_feature: dict[str, list[Row]] = {feature: [] for feature in features}
-    for count in sorted(counts, key=lambda count: count.value):
-        by_feature[count.column_name].append(count)
-    return [
-        Encoder(feature, max(own, key=lambda count: count.n).value, [count.value for count in own])
-        for feature, own in by_feature.items()
-        if own
-    ]
+
+    encoders = []
+    for feature in text:
+        own = {count.value: count.n for count in counts if count.column_name == feature}
+        n_rows, n_missing = sum(own.values()), own.pop(None, 0)
+        if own and n_missing / n_rows <= max_missing_share:
+            encoders.append(Encoder(feature, max(sorted(own), key=own.get), sorted(own)))
+    return encoders
 
 
 def _as_text(field: StructField) -> Column:

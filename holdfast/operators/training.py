@@ -35,12 +35,12 @@ CLASSIFIERS = {
 }
 
 _WEIGHT = "class_weight"
-# A fit runs hundreds of short stages, which smaller partitions would spend on scheduling.
+# A fit runs hundreds of short stages, which smaller partitions would spend on scheduling. MLlib samples
+# per partition, so their number follows from the data alone, and a seed gives one model on any cluster.
 _MIN_ROWS_PER_TREE_TASK = 10_000
 _MIN_ROWS_PER_LINEAR_TASK = 60_000
+_MAX_SMALL_TASKS = 256
 _MAX_ROWS_PER_TASK = 1_000_000
-# This ends within about 0.001% of the least objective, in half the passes that MLlib's default takes.
-_SOLVER_TOLERANCE = 1e-5
 
 
 class MissingClassError(InvalidInputError):
@@ -69,7 +69,7 @@ class Candidate:
                 regParam=1 / (settings["C"] * n_rows),
                 standardization=False,
                 maxIter=settings["max_iter"],
-                tol=_SOLVER_TOLERANCE,
+                tol=settings["tol"],
             )
         if self.kind == RANDOM_FOREST:
             return RandomForestClassifier(
@@ -94,7 +94,7 @@ class Candidate:
 
 # The three models that a training session compares, with their usual settings.
 CANDIDATES = {
-    LOGISTIC_REGRESSION: Candidate(LOGISTIC_REGRESSION, {"C": 1.0, "max_iter": 1000}),
+    LOGISTIC_REGRESSION: Candidate(LOGISTIC_REGRESSION, {"C": 1.0, "max_iter": 1000, "tol": 1e-6}),
     RANDOM_FOREST: Candidate(RANDOM_FOREST, {"n_trees": 200, "max_depth": 10}),
     GRADIENT_BOOSTING: Candidate(GRADIENT_BOOSTING, {"n_trees": 200, "max_depth": 4, "learning_rate": 0.05}),
 }
@@ -143,7 +143,7 @@ class TrainingSet:
         preprocessor = Preprocessor(FEATURES, derive).fit(rows)
         # MLlib samples by row position, so a repeatable fit needs rows placed by their content.
         hashed = rows.select(*FEATURES, LABEL, F.xxhash64(F.struct("*")).alias("row_hash"))
-        n_tasks = _n_tasks(rows, n_rows, _MIN_ROWS_PER_TREE_TASK)
+        n_tasks = _n_tasks(n_rows, _MIN_ROWS_PER_TREE_TASK)
         spread = hashed.repartition(n_tasks, "row_hash").sortWithinPartitions("row_hash")
         vectors = preprocessor.transform(spread).select(LABEL, balanced_weight(sizes).alias(_WEIGHT), VECTOR)
         return cls(preprocessor, checkpoint(vectors), n_rows)
@@ -152,7 +152,7 @@ class TrainingSet:
         """Fit one candidate on all rows."""
         vectors = self.vectors
         if candidate.kind == LOGISTIC_REGRESSION:
-            vectors = vectors.coalesce(_n_tasks(vectors, self.n_rows, _MIN_ROWS_PER_LINEAR_TASK))
+            vectors = vectors.coalesce(_n_tasks(self.n_rows, _MIN_ROWS_PER_LINEAR_TASK))
         return TrainedModel(self.preprocessor, candidate.estimator(self.n_rows, seed).fit(vectors))
 
     def fit_all(self, candidates: Sequence[Candidate], seed: int = defaults.SEED) -> list[TrainedModel]:
@@ -184,6 +184,5 @@ def boosting_losses(model: TrainedModel, vectors: DataFrame) -> list[float]:
     return [deviance / 2 for deviance in model.classifier.evaluateEachIteration(vectors)]
 
 
-def _n_tasks(rows: DataFrame, n_rows: int, min_rows_per_task: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, n_rows // min_rows_per_task + 1), n_rows // _MAX_ROWS_PER_TASK)
+def _n_tasks(n_rows: int, min_rows_per_task: int) -> int:
+    return max(min(_MAX_SMALL_TASKS, n_rows // min_rows_per_task + 1), n_rows // _MAX_ROWS_PER_TASK)

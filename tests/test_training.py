@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from holdfast.errors import NotFoundError, QualityGateError
 from holdfast.functions.metrics import QualityGate
@@ -22,7 +23,7 @@ from holdfast.operators.training import (
 )
 from holdfast.plans import inputs, inputs_sql, preprocessing_sql, selection, selection_sql, training
 from holdfast.schema import PROBABILITY
-from holdfast.sources.model_store import ModelStore, as_saved_model
+from holdfast.sources.model_store import ModelStore, as_saved_model, load_model
 from holdfast.sources.outputs import published
 from holdfast.sources.tables import read_table
 from holdfast.sources.tracking import TrackingStore
@@ -44,9 +45,10 @@ def outcome(spark, small_dir, medium_dir, tmp_path_factory):
         training.retrain_and_rescore: small_dir,
     }
     folders = {job: str(tmp_path_factory.mktemp(job.__name__)) for job in data_dirs}
-    with ThreadPoolExecutor(len(data_dirs)) as pool:
+    with ThreadPoolExecutor(len(data_dirs) + 1) as pool:
         futures = {job: pool.submit(job, spark, data_dirs[job], folders[job]) for job in data_dirs}
-        yield lambda job: (futures[job].result(), folders[job])
+        futures[training.boosting_loss_curve] = pool.submit(training.boosting_loss_curve, spark, small_dir)
+        yield lambda job: (futures[job].result(), folders.get(job))
 
 
 @pytest.fixture(scope="module")
@@ -203,6 +205,27 @@ def test_a_save_that_stops_midway_leaves_the_earlier_pair_usable(spark, train, t
         store.load()
 
 
+def test_a_seed_gives_one_forest_however_vectors_are_stored_and_cores_are_counted(split, monkeypatch):
+    def probabilities(max_dense_slots: int, cores: int) -> list:
+        monkeypatch.setattr("holdfast.operators.preprocessing._MAX_DENSE_SLOTS", max_dense_slots)
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = TrainingSet.prepare(split).fit(FEW_TREES[RANDOM_FOREST])
+        return forest.score(split).select(PROBABILITY).collect()
+
+    monkeypatch.setattr("holdfast.operators.training._MIN_ROWS_PER_TREE_TASK", 200)
+    assert probabilities(1000, cores=1) == probabilities(1000, cores=4) == probabilities(0, cores=4)
+
+
+def test_an_earlier_version_can_be_loaded_by_its_number(spark, train, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    for candidate in (BASELINE.varied(max_iter=2), FEW_TREES[RANDOM_FOREST].varied(max_depth=1)):
+        store.save(train.fit(candidate))
+    loaded = [(model.model_id, model.kind) for model in (store.load(version=1), store.load())]
+    assert loaded == [(1, LOGISTIC_REGRESSION), (2, RANDOM_FOREST)]
+    with pytest.raises(NotFoundError, match="version 3"):
+        store.load(version=3)
+
+
 def test_training_needs_both_classes(split):
     with pytest.raises(MissingClassError):
         TrainingSet.prepare(split.where("churn = 0"))
@@ -245,3 +268,13 @@ def test_the_best_of_three_models_is_tracked_saved_and_registered(spark, outcome
     assert dict(runs[GRADIENT_BOOSTING].params) == {"n_trees": "200", "max_depth": "4", "learning_rate": "0.05"}
     registered = tracking.registry().select("run_id", "model_version", "model_path").collect()
     assert registered == [(runs[best.model_kind].run_id, 1, store.info().folder)]
+    assert tracking.load_version(1).kind == best.model_kind
+    assert all(load_model(spark, run.tags["model_path"]).kind == kind for kind, run in runs.items())
+
+
+def test_the_loss_curve_of_all_two_hundred_trees_ends_at_the_released_model(outcome):
+    (curve, _), (scored, _) = outcome(training.boosting_loss_curve), outcome(training.train_boosted_trees)
+    last = curve.where("round_no = 200").first()
+    assert curve.count() == 200
+    for subset, rows in scored.toPandas().groupby("subset"):
+        assert last[f"{subset}_loss"] == pytest.approx(log_loss(rows.churn, rows.probability))
