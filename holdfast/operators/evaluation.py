@@ -52,11 +52,11 @@ def ranking(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``n_churned`` and ``n_stayed`` count the rows at the score, ``churned_so_far`` and
     ``stayed_so_far`` those at or above it, and ``churned_total`` and ``stayed_total`` all.
-    ``scored`` is read more than once, so store it first if it is costly to compute.
+    ``scored`` is read once.
     """
-    counts = scored.where(is_usable()).groupBy(*keys, "score").agg(*_class_counts())
+    counts = checkpoint(scored.where(is_usable()).groupBy(*keys, "score").agg(*_class_counts()))
     amounts = {"churned": F.col("n_churned"), "stayed": F.col("n_stayed"), "points": F.lit(1)}
-    ranked = running_totals(counts, keys, [F.negative("score")], amounts, source=scored)
+    ranked = running_totals(counts, keys, [F.negative("score")], amounts)
     return ranked.withColumnRenamed("points_so_far", "point_no").drop("points_total")
 
 

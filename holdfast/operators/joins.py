@@ -1,9 +1,11 @@
 """Looking rows up in a table when a single key may hold a large part of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from holdfast import defaults
+from holdfast.functions.text import column
 
 BROADCAST_LIMIT_SETTING = "spark.holdfast.lookup.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.holdfast.lookup.hotKeyRows"
@@ -16,6 +18,7 @@ _MAX_HOT_KEYS = 1_000
 _MAX_LANES = 8_192
 # How many rows of a key that is just hot are expected in the sample.
 _SAMPLED_PER_HOT_KEY = 100
+_SLOT_BYTES = 8
 _LANE = "_lane"
 
 
@@ -26,8 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     the rows of frequent keys spread over many tasks. Either side may be read twice, so checkpoint
     one that is costly to compute.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(table) <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how)
 
@@ -44,8 +46,20 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return rows.withColumn(_LANE, lane).join(copies, [key, _LANE], how).drop(_LANE)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether the table is within the session's limit for a broadcast."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (table.agg(F.sum(sum(map(_size_in_bytes, table.schema)))).first()[0] or 0) <= limit
+
+
+def _size_in_bytes(field: StructField) -> Column:
+    """A value's slot in a row, and about as much as it takes beyond that."""
+    value = column(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(_SLOT_BYTES)
+    return _SLOT_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
 
 
 def _hot_keys(rows: DataFrame, key: str) -> list:

@@ -19,27 +19,25 @@ SLICE_ROWS_SETTING = "spark.holdfast.ordering.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
 # In a table that would give more slices than this, the slices grow instead.
-_MAX_SLICES = 16_384
+MAX_SLICES_SETTING = "spark.holdfast.ordering.maxSlices"
+DEFAULT_MAX_SLICES = 16_384
+
 _SAMPLED_PER_SLICE = 40
 _GROUP, _PLACE, _SLICE = "_group", "_place", "_slice"
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
-    source: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add ``<name>_so_far``, up to and including the row, and ``<name>_total`` for each amount.
 
     ``order`` ascends with nulls first and must tell the rows of a group apart; amounts are never
     null. Null keys form a group like any other. The cuts are sampled from ``rows``, which should
-    therefore be stored, or from the stored ``source`` that they are aggregated from.
+    therefore be stored.
     """
     group = F.struct(*keys)
     place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-    cuts = _choose_cuts(rows if source is None else source, place)
+    cuts = _choose_cuts(rows, place)
     if cuts is None:
         return _window_totals(rows, keys, order, amounts)
 
@@ -79,7 +77,8 @@ def _choose_cuts(rows: DataFrame, place: Column) -> SortedRows | None:
     """The places at which to cut the groups that are larger than a slice; ``None`` if there are none."""
     n_rows = rows.count()
     configured = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(configured, n_rows // _MAX_SLICES)
+    max_slices = int(rows.sparkSession.conf.get(MAX_SLICES_SETTING, str(DEFAULT_MAX_SLICES)))
+    slice_rows = max(configured, n_rows // max_slices)
     if n_rows < 2 * slice_rows:
         return None
     per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
@@ -88,7 +87,7 @@ def _choose_cuts(rows: DataFrame, place: Column) -> SortedRows | None:
     position, size = F.row_number().over(in_group.orderBy("order")), F.count("*").over(in_group)
     # A rest of less than half a slice stays with the slice before it.
     ends_slice = (position % per_slice == 0) & (2 * (size - position) >= per_slice)
-    cuts = SortedRows.of(sample.withColumn("is_cut", ends_slice).where("is_cut").drop("is_cut"), "cuts")
+    cuts = SortedRows.of(sample.withColumn("is_cut", ends_slice).where("is_cut").drop("is_cut"))
     return cuts if cuts.entries else None
 
 

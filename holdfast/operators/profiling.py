@@ -4,6 +4,7 @@ Windows without a partition appear here only over a preview or over one row per
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
@@ -14,9 +15,9 @@ from pyspark.sql.types import FractionalType, IntegralType, StringType, StructFi
 from holdfast.functions.numbers import as_number, ratio, round_half_even
 from holdfast.functions.text import column, is_blank, quoted, text_array
 from holdfast.operators.cleaning import column_types, label_of
-from holdfast.operators.statistics import QUARTILES, long_form, numeric_statistics, text_statistics
+from holdfast.operators.statistics import QUARTILES, describe_counts, long_form, summarise_counts, with_every_column
 from holdfast.schema import LABEL, NUMERIC_FEATURES
-from holdfast.session import checkpoint, local_table, run_together
+from holdfast.session import checkpoint, local_table, run_together, stage
 
 CONTINUOUS_FEATURES = ("tenure", "monthlycharges", "totalcharges")
 
@@ -36,6 +37,44 @@ _LANES = 1024
 _KINDS = {IntegralType: "integer", FractionalType: "float", StringType: "text"}
 
 
+@dataclass(frozen=True)
+class Values:
+    """A raw table's numeric features and text columns as rows of ``churn, column_name, value`` and a count ``n``."""
+
+    numbers: DataFrame
+    texts: DataFrame
+    text_columns: Sequence[str]
+
+    @classmethod
+    def of(cls, raw: DataFrame) -> "Values":
+        """One row per cell, read anew by every use: the cheapest source of a single report."""
+        _, text = column_types(raw)
+        typed = _numbers(raw, NUMERIC_FEATURES, _label(raw))
+        numbers = long_form(typed, NUMERIC_FEATURES, [LABEL])
+        texts = long_form(raw.withColumn(LABEL, _label(raw)), text, [LABEL])
+        return cls(numbers.withColumn("n", F.lit(1)), texts.withColumn("n", F.lit(1)), text)
+
+    @classmethod
+    def counted(cls, raw: DataFrame) -> "Values":
+        """Equal cells counted together in one scan and stored, as the source of many reports."""
+
+        def cell(name: str, number: Column | None = None, text: Column | None = None) -> Column:
+            parts = F.struct(F.lit(name), F.lit(text is None), F.lit(number), F.lit(text))
+            return parts.cast("struct<column_name string, is_number boolean, number double, text string>")
+
+        _, text = column_types(raw)
+        cells = [cell(name, number=as_number(raw.schema[name])) for name in NUMERIC_FEATURES]
+        cells += [cell(name, text=column(name)) for name in text]
+        rows = raw.select(_label(raw), F.inline(F.array(*cells)))
+        counts = stage(rows.groupBy(rows.columns).agg(F.count("*").alias("n")))
+        numbers = counts.where("is_number").selectExpr(LABEL, "column_name", "number AS value", "n")
+        return cls(numbers, counts.where("NOT is_number").selectExpr(LABEL, "column_name", "text AS value", "n"), text)
+
+    def present(self, features: Sequence[str]) -> DataFrame:
+        """The ``numbers`` of some features, without the missing ones."""
+        return self.numbers.where(F.col("column_name").isin(*features) & F.isnotnull("value"))
+
+
 def dataset_summary(raw: DataFrame) -> DataFrame:
     """One row: ``n_rows``, ``n_cols``, ``n_missing``, ``churn_rate_pct`` and ``source_columns``.
 
@@ -73,11 +112,11 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def describe_numeric(raw: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def describe_numeric(values: Values) -> DataFrame:
     """Exact count, mean, sample deviation, range, quartiles and bias-corrected skew per feature."""
     n, squares = F.col("n_values").cast("double"), F.col("squares")
     skew = F.col("cubes") / F.pow(squares, 1.5) * n * F.sqrt(n - 1) / (n - 2)
-    return numeric_statistics(_numbers(raw, features), features, quantiles=QUARTILES).select(
+    return describe_counts(_summed(values.numbers), NUMERIC_FEATURES, quantiles=QUARTILES).select(
         F.col("column_name").alias("feature"),
         "n_values",
         "mean",
@@ -110,52 +149,52 @@ def approximate_quantiles(
     return local_table(raw.sparkSession, rows, "feature string, quantile_pct int, n_values bigint, estimate double")
 
 
-def histograms(raw: DataFrame, features: Sequence[str] = CONTINUOUS_FEATURES, n_bins: int = 30) -> DataFrame:
+def histograms(values: Values, features: Sequence[str] = CONTINUOUS_FEATURES, n_bins: int = 30) -> DataFrame:
     """Equal-width bins from each feature's smallest to its largest value, empty bins included."""
-    values = _number_rows(raw, features)
+    cells = values.present(features)
     widening = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ranges = checkpoint(
-        values.groupBy("feature").agg((F.min("value") - widening).alias("lo"), (F.max("value") + widening).alias("hi"))
+        cells.groupBy("column_name").agg(
+            (F.min("value") - widening).alias("lo"), (F.max("value") + widening).alias("hi")
+        )
     )
     lo, width, bin_no = F.col("lo"), F.col("hi") - F.col("lo"), F.col("bin_no")
     position = F.least(F.try_divide((F.col("value") - lo) * n_bins, width), F.lit(n_bins - 1))
     # There is one range per feature.
-    binned = values.join(F.broadcast(ranges), "feature").withColumn("bin_no", position.cast("int"))
+    binned = cells.join(F.broadcast(ranges), "column_name").withColumn("bin_no", position.cast("int"))
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))))
     return (
         binned.unionByName(every_bin, allowMissingColumns=True)
-        .groupBy("feature", "bin_no", "lo", "hi")
+        .groupBy(F.col("column_name").alias("feature"), "bin_no", "lo", "hi")
         .agg(
             (lo + bin_no * width / n_bins).alias("bin_start"),
             (lo + (bin_no + 1) * width / n_bins).alias("bin_end"),
-            F.count("value").alias("n_values"),
+            _count_where(F.isnotnull("value")).alias("n_values"),
         )
         .drop("lo", "hi")
     )
 
 
-def boxplots(raw: DataFrame, features: Sequence[str] = CONTINUOUS_FEATURES) -> DataFrame:
+def boxplots(values: Values, features: Sequence[str] = CONTINUOUS_FEATURES) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of each feature, per class."""
-    labelled = _numbers(raw, features, _label(raw)).dropna(subset=[LABEL])
+    labelled = values.present(features).dropna(subset=[LABEL])
     keys = ["column_name", LABEL]
-    quartiles = numeric_statistics(labelled, features, [LABEL], QUARTILES).select(*keys, *QUARTILES)
+    quartiles = describe_counts(_summed(labelled, LABEL), features, [LABEL], QUARTILES).select(*keys, *QUARTILES)
 
     value, q25, q75 = F.col("value"), F.col("q25"), F.col("q75")
     reach = WHISKER_REACH * (q75 - q25)
     is_low, is_high = value < q25 - reach - _FENCE_TOLERANCE, value > q75 + reach + _FENCE_TOLERANCE
     inside = F.when(~is_low & ~is_high, value)
     return (
-        long_form(labelled, features, keep=[LABEL])
-        .dropna(subset=["value"])
         # There are two rows of quartiles per feature.
-        .join(F.broadcast(quartiles), keys)
+        labelled.join(F.broadcast(quartiles), keys)
         .groupBy(F.col("column_name").alias("feature"), LABEL, *QUARTILES)
         .agg(
-            F.count("*").alias("n_values"),
+            F.sum("n").alias("n_values"),
             F.least(F.min(inside), q25).alias("whisker_low"),
             F.greatest(F.max(inside), q75).alias("whisker_high"),
-            F.count_if(is_low).alias("n_low_outliers"),
-            F.count_if(is_high).alias("n_high_outliers"),
+            _count_where(is_low).alias("n_low_outliers"),
+            _count_where(is_high).alias("n_high_outliers"),
         )
         .select("feature", LABEL, "n_values", *QUARTILES, *_WHISKER_COLUMNS)
     )
@@ -182,11 +221,10 @@ def correlations(raw: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) ->
     )
 
 
-def categorical_summary(raw: DataFrame) -> DataFrame:
+def categorical_summary(values: Values) -> DataFrame:
     """Per text column: distinct values, and the most frequent one with its share."""
-    _, text = column_types(raw)
-    table_order = F.array_position(text_array(text), F.col("column_name"))
-    return text_statistics(raw, text).select(
+    table_order = F.array_position(text_array(values.text_columns), F.col("column_name"))
+    return summarise_counts(with_every_column(_summed(values.texts), values.text_columns)).select(
         "column_name",
         "n_distinct",
         F.coalesce("mode", F.lit("N/A")).alias("top_value"),
@@ -220,22 +258,21 @@ def approximate_cardinality(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
     return estimates.withColumn("high_cardinality", F.col("approx_distinct") > HIGH_CARDINALITY)
 
 
-def category_by_churn(raw: DataFrame, max_categories: int = 6) -> DataFrame:
+def category_by_churn(values: Values, max_categories: int = 6) -> DataFrame:
     """Churners and non-churners for each value of the text columns that have few values."""
-    _, text = column_types(raw)
     # A rough first pass keeps ids and free text out of the shuffle; the exact count then decides.
-    rough = long_form(raw, text).groupBy("column_name").agg(F.approx_count_distinct("value")).collect()
+    rough = values.texts.groupBy("column_name").agg(F.approx_count_distinct("value")).collect()
     narrow = [name for name, estimate in rough if estimate <= 2 * max_categories + 2]
 
     label = F.col(LABEL)
     counts = (
-        long_form(raw.withColumn(LABEL, _label(raw)), narrow, keep=[LABEL])
+        values.texts.where(F.col("column_name").isin(narrow))
         .dropna(subset=["value"])
         .groupBy("column_name", F.col("value").alias("category"))
         .agg(
-            F.count_if(label == 1).alias("n_churned"),
-            F.count_if(label == 0).alias("n_stayed"),
-            F.count_if(label.isNull()).alias("n_unlabelled"),
+            _count_where(label == 1).alias("n_churned"),
+            _count_where(label == 0).alias("n_stayed"),
+            _count_where(label.isNull()).alias("n_unlabelled"),
             F.avg(label).alias("churn_rate"),
         )
     )
@@ -245,7 +282,16 @@ def category_by_churn(raw: DataFrame, max_categories: int = 6) -> DataFrame:
 
 def class_balance(raw: DataFrame) -> DataFrame:
     """Rows and share per class, and how severe the imbalance between the classes is."""
-    classes = raw.select(_label(raw)).dropna().groupBy(LABEL).agg(F.count("*").alias("n_rows"))
+    return _balance(raw.select(_label(raw), F.lit(1).alias("n")))
+
+
+def counted_class_balance(values: Values) -> DataFrame:
+    """:func:`class_balance` from the cells of one feature, of which every row has one."""
+    return _balance(values.numbers.where(F.col("column_name") == NUMERIC_FEATURES[0]))
+
+
+def _balance(labels: DataFrame) -> DataFrame:
+    classes = labels.dropna(subset=[LABEL]).groupBy(LABEL).agg(F.sum("n").alias("n_rows"))
     both = Window.partitionBy()
     imbalance = F.max("n_rows").over(both) / F.min("n_rows").over(both)
     verdict = F.when(imbalance < MODERATE_IMBALANCE, "mild").when(imbalance < SEVERE_IMBALANCE, "moderate")
@@ -330,5 +376,9 @@ def _numbers(raw: DataFrame, features: Sequence[str], *others: Column) -> DataFr
     return raw.select(*(as_number(raw.schema[name]).alias(name) for name in features), *others)
 
 
-def _number_rows(raw: DataFrame, features: Sequence[str]) -> DataFrame:
-    return long_form(_numbers(raw, features), features).dropna().withColumnRenamed("column_name", "feature")
+def _summed(cells: DataFrame, *by: str) -> DataFrame:
+    return cells.groupBy(*by, "column_name", "value").agg(F.sum("n").alias("n"))
+
+
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))

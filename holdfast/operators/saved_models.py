@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from holdfast import defaults
 from holdfast.functions.numbers import as_number
-from holdfast.operators.joins import lookup
+from holdfast.operators.joins import fits_broadcast, lookup
 from holdfast.operators.ordering import greatest_per_key
 from holdfast.operators.preprocessing import PreprocessorModel, model_inputs
 from holdfast.operators.projection import compute_once
-from holdfast.operators.search import SortedRows
+from holdfast.operators.training import LOGISTIC_REGRESSION
 from holdfast.operators.validation import require_columns
 from holdfast.schema import ENCODED_INPUTS, FEATURES, NUMERIC_FEATURES, PROBABILITY, SCALED_INPUTS
 
@@ -46,6 +46,7 @@ class SavedModel:
     model_id: int
     preprocessor: PreprocessorModel
     scorecard_json: str
+    kind: str = LOGISTIC_REGRESSION
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each row's unrounded churn probability. Works on streams too."""
@@ -88,20 +89,27 @@ def score_by_model_id(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
 
 
 def score_with_each(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
-    """One row per input row and saved model, with ``model_id``, from a single pass over the input."""
-    models = SortedRows.of(saved_models.select("model_id"), "saved models")
-    return score_by_model_id(rows.withColumn("model_id", F.explode(models.column("model_id"))), saved_models)
-
-
-def with_model_at(
-    rows: DataFrame, saved_models: DataFrame, time: str, name: str = defaults.SERVED_MODEL, or_first: bool = False
-) -> DataFrame:
-    """Add the ``model_id`` that ``name`` served at each row's ``time``; before any was saved null, ``or_first``."""
-    versions = saved_models.where(F.col("model_name") == name).select("saved_at", "model_id")
-    history = SortedRows.of(versions, f"versions of {name}")
-    dated = history.count_leading(rows, "_n_saved", lambda version: version["saved_at"] <= F.col(time))
-    n_saved = F.greatest("_n_saved", F.lit(1)) if or_first else F.col("_n_saved")
-    return dated.withColumn("model_id", F.get(history.column("model_id"), n_saved - 1)).drop("_n_saved")
+    """One row per input row and saved model, with ``model_id``; one pass over the input unless models abound."""
+    model_ids = saved_models.select("model_id")
+    paired = rows.crossJoin(F.broadcast(model_ids) if fits_broadcast(model_ids) else model_ids)
+    return score_by_model_id(paired, saved_models)
+
+
+def with_model_at(rows: DataFrame, saved_models: DataFrame, time: str, name: str = defaults.SERVED_MODEL) -> DataFrame:
+    """Add the ``model_id`` that ``name`` served at each row's ``time``; null before any was saved.
+
+    Each version is listed under the days on which it served, so a row looks up its day and chooses
+    among few. The last day of saving stands for all later ones.
+    """
+    versions = saved_models.where(F.col("model_name") == name)
+    replaced_at = F.lead("saved_at").over(Window.partitionBy("model_name").orderBy("saved_at", "model_id"))
+    days = F.sequence(F.to_date("saved_at"), F.to_date(F.coalesce(replaced_at, "saved_at")))
+    served = versions.withColumn("_day", days).withColumn("_day", F.explode("_day"))
+    by_day = served.groupBy("_day").agg(F.collect_list(F.struct("saved_at", "model_id")).alias("_versions"))
+    last_day = versions.agg(F.max(F.to_date("saved_at"))).first()[0]
+    dated = lookup(rows.withColumn("_day", F.least(F.to_date(time), F.lit(last_day))), by_day, "_day")
+    live = F.array_max(F.filter("_versions", lambda version: version["saved_at"] <= F.col(time)))
+    return dated.withColumn("model_id", live["model_id"]).drop("_day", "_versions")
 
 
 def inventory(saved_models: DataFrame) -> DataFrame:

@@ -7,11 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from holdfast.errors import InvalidInputError
 from holdfast.operators.projection import compute_once
 
-MAX_ROWS = 100_000
-
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -26,11 +23,9 @@ class SortedRows:
     schema: StructType
 
     @classmethod
-    def of(cls, rows: DataFrame, what: str) -> "SortedRows":
-        """Read ``rows``, and fail, calling them ``what``, if there are more than :data:`MAX_ROWS`."""
-        found = rows.orderBy(*rows.columns).select(F.to_json(F.struct("*"), _EXACT_TIMES)).take(MAX_ROWS + 1)
-        if len(found) > MAX_ROWS:
-            raise InvalidInputError(f"There are more than {MAX_ROWS} {what}; select the ones to use.")
+    def of(cls, rows: DataFrame) -> "SortedRows":
+        """Read ``rows``, whose number the caller has bounded."""
+        found = rows.orderBy(*rows.columns).select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()
         return cls([entry for (entry,) in found], rows.schema)
 
     def column(self, name: str) -> Column:

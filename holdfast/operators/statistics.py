@@ -36,16 +36,23 @@ def numeric_statistics(
     by: Sequence[str] = (),
     quantiles: Mapping[str, float] = MEDIAN,
 ) -> DataFrame:
-    """Describe number columns whose missing values are null.
+    """Describe number columns whose missing values are null; see :func:`describe_counts`."""
+    return describe_counts(value_counts(rows, columns, by), columns, by, quantiles)
+
+
+def describe_counts(
+    counts: DataFrame, columns: Sequence[str], by: Sequence[str] = (), quantiles: Mapping[str, float] = MEDIAN
+) -> DataFrame:
+    """Describe number columns from their :func:`value_counts`.
 
     Gives ``n_rows``, ``n_values``, ``minimum``, ``maximum``, ``mean``, the sums of squared and
     cubed deviations ``squares`` and ``cubes``, and the linearly interpolated ``quantiles``.
     """
     keys = [*by, "column_name"]
     value, n = F.col("value"), F.col("n")
-    counts = value_counts(rows, columns, by).withColumn("value", value.cast("double"))
+    counts = counts.withColumn("value", value.cast("double"))
     ranked = running_totals(
-        checkpoint(counts if by else _with_every_column(counts, columns)),
+        checkpoint(counts if by else with_every_column(counts, columns)),
         keys,
         ["value"],
         {"present": F.when(value.isNotNull(), n).otherwise(0), "sum": F.coalesce(n * value, F.lit(0.0))},
@@ -69,7 +76,7 @@ def numeric_statistics(
 def text_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Describe text columns; see :func:`summarise_counts`."""
     counts = value_counts(rows, columns, by)
-    return summarise_counts(counts if by else _with_every_column(counts, columns), by)
+    return summarise_counts(counts if by else with_every_column(counts, columns), by)
 
 
 def summarise_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +94,7 @@ def summarise_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a count of zero nulls per column, so that an empty table still lists its columns."""
     names = F.explode(text_array(columns)).alias("column_name")
     zeros = counts.sparkSession.range(0, 1, 1, 1).select(names, F.lit(0).alias("n"))

@@ -7,22 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import profiling
 from holdfast.operators.cleaning import standardise_columns
+from holdfast.operators.profiling import Values
 from holdfast.operators.validation import require_columns
 from holdfast.schema import CUSTOMER_ID, LABEL, NUMERIC_FEATURES
 from holdfast.session import run_together, write_parquet
 from holdfast.sources.outputs import publish
 from holdfast.sources.tables import read_table
 
-REPORT_SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
+_FROM_VALUES: dict[str, Callable[[Values], DataFrame]] = {
     "numeric": profiling.describe_numeric,
     "boxplots": profiling.boxplots,
     "histograms": profiling.histograms,
     "categories": profiling.categorical_summary,
     "categories_by_churn": profiling.category_by_churn,
+    "classes": profiling.counted_class_balance,
+}
+_FROM_ROWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "columns": profiling.profile_columns,
     "correlations": profiling.correlations,
-    "classes": profiling.class_balance,
 }
+REPORT_SECTIONS = (*_FROM_VALUES, *_FROM_ROWS)
 
 
 def eda_checklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,13 +35,18 @@ def eda_checklist(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def explore_table(raw: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write all :data:`REPORT_SECTIONS` and the ``checklist`` of their findings, which is returned."""
+    """Write all :data:`REPORT_SECTIONS` and the ``checklist`` of their findings, which is returned.
+
+    The table is scanned three times: for the counts of its values, its column profile and its correlations.
+    """
     named = standardise_columns(raw)
     require_columns(named, [*NUMERIC_FEATURES, LABEL])
+    values = Values.counted(named)
     with publish(raw.sparkSession, output_dir, "exploration") as folder:
 
         def write_section(name: str) -> tuple[str, DataFrame]:
-            return name, write_parquet(REPORT_SECTIONS[name](named), f"{folder}/{name}")
+            section = _FROM_ROWS[name](named) if name in _FROM_ROWS else _FROM_VALUES[name](values)
+            return name, write_parquet(section, f"{folder}/{name}")
 
         report = dict(run_together(raw.sparkSession, *(partial(write_section, name) for name in REPORT_SECTIONS)))
         findings = profiling.checklist(report["columns"], report["numeric"], report["categories"], report["classes"])
@@ -56,7 +65,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics and skew of the numeric features."""
-    return profiling.describe_numeric(_subscribers(spark, data_dir))
+    return profiling.describe_numeric(Values.of(_subscribers(spark, data_dir)))
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +75,12 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-bin histograms of tenure, monthly charges and total charges."""
-    return profiling.histograms(_subscribers(spark, data_dir))
+    return profiling.histograms(Values.of(_subscribers(spark, data_dir)))
 
 
 def boxplots_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of tenure and charges, for churners and non-churners."""
-    return profiling.boxplots(_subscribers(spark, data_dir))
+    return profiling.boxplots(Values.of(_subscribers(spark, data_dir)))
 
 
 def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +90,7 @@ def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text column's number of distinct values, its most frequent value and that value's share."""
-    return profiling.categorical_summary(_subscribers(spark, data_dir))
+    return profiling.categorical_summary(Values.of(_subscribers(spark, data_dir)))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +100,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners and non-churners for each value of every text column that has at most six values."""
-    return profiling.category_by_churn(_subscribers(spark, data_dir))
+    return profiling.category_by_churn(Values.of(_subscribers(spark, data_dir)))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

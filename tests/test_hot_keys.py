@@ -86,7 +86,7 @@ def test_the_greatest_row_counts_null_as_oldest(spark):
 @pytest.mark.parametrize("size", [0, 1, 8, 13])
 def test_bisection_tells_microseconds_apart(spark, size):
     times = [datetime(2026, 3, 1) + timedelta(microseconds=step) for step in range(-1, 15)]
-    entries = SortedRows.of(local_table(spark, zip(times[size:0:-1]), "at timestamp_ntz"), "times")
+    entries = SortedRows.of(local_table(spark, zip(times[size:0:-1]), "at timestamp_ntz"))
     probes = local_table(spark, zip(times), "time timestamp_ntz")
     counted = entries.count_leading(probes, "n", lambda entry: entry["at"] <= F.col("time"))
     assert [row.n for row in counted.collect()] == [min(n, size) for n in range(len(times))]

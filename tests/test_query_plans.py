@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast.operators.deliveries import prune_lines
+from holdfast.operators.evaluation import evaluate
 from holdfast.plans import evaluation, exploration, features, inputs, preprocessing, serving
+from holdfast.sources.tables import read_table
 
 
 @pytest.fixture
@@ -22,15 +24,36 @@ def plan_of(capsys):
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
-        (exploration.class_balance, {"churn"}),
-        (preprocessing.approx_stratified_split, {"customerid", "churn"}),
-        (evaluation.roc_curve_points, {"run_id", "churned", "score"}),
-        (serving.answer_status_requests, {"request_id", "received_at", "endpoint"}),
+        (exploration.class_balance, [{"churn"}]),
+        (preprocessing.approx_stratified_split, [{"customerid", "churn"}]),
+        (evaluation.roc_curve_points, [{"run_id", "churned", "score"}]),
+        (
+            serving.answer_status_requests,
+            [{"request_id", "received_at", "endpoint"}, {"model_id", "model_name", "saved_at"}],
+        ),
     ],
 )
-def test_only_the_needed_columns_are_read(spark, small_dir, plan_of, job, columns):
-    (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(job(spark, small_dir)))
-    assert set(re.findall(r"(\w+):", read)) == columns
+def test_only_the_needed_columns_are_read(spark, small_dir, plan_of, monkeypatch, job, columns):
+    # Left unstored, the score counts show their scan in the final plan.
+    monkeypatch.setattr("holdfast.operators.evaluation.checkpoint", lambda rows: rows)
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(job(spark, small_dir)))
+    assert [set(re.findall(r"(\w+):", read)) for read in scans] == columns
+
+
+@pytest.mark.parametrize(
+    ("table", "job", "n_scans"),
+    [("subscribers", exploration.explore_table, 3), ("holdout_scores", lambda rows: evaluate(rows, ["run_id"]), 1)],
+)
+def test_the_input_is_scanned_no_more_often_than_needed(spark, small_dir, table, job, n_scans):
+    rows, n_read = read_table(spark, small_dir, table), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    job(rows.mapInArrow(counting, rows.schema)).collect()
+    assert n_read.value == n_scans * rows.count()
 
 
 @pytest.mark.parametrize("job", [features.derive_features_unfilled, preprocessing.apply_saved_preprocessor])
