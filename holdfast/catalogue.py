@@ -26,9 +26,9 @@ def jobs_in(package: ModuleType) -> dict[str, Job]:
     }
 
 
-def stores_output(job: Job) -> bool:
-    """Whether the job writes files of its own."""
-    return "output_dir" in inspect.signature(job).parameters
+def takes(job: Job, argument: str) -> bool:
+    """Whether the job has an argument, such as ``output_dir`` if it writes files of its own."""
+    return argument in inspect.signature(job).parameters
 
 
 def purpose(job: Job) -> str:

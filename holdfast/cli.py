@@ -1,5 +1,6 @@
 """The command line. A command prints the start of its result, and exits with 1 if it is refused."""
 
+import json
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
@@ -8,17 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import catalogue, defaults, plans, streaming
-from holdfast.errors import HoldfastError, QualityGateError
+from holdfast.errors import HoldfastError, InvalidInputError, QualityGateError
 from holdfast.functions.metrics import QualityGate
 from holdfast.operators.gaps import NUMERIC_STRATEGIES, TEXT_STRATEGIES
+from holdfast.operators.preprocessing import MAX_CATEGORIES_SETTING
 from holdfast.operators.scoring import summary
-from holdfast.operators.training import CANDIDATES, LOGISTIC_REGRESSION
+from holdfast.operators.training import CANDIDATES, LOGISTIC_REGRESSION, Candidate, TrainedModel
 from holdfast.plans import cleaning, evaluation, exploration, features, ingestion, preprocessing, scoring, selection
 from holdfast.schema import LABEL, REQUIRED_NAMES
 from holdfast.session import build_session, write_parquet
 from holdfast.sources import datasets
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.outputs import publish
+from holdfast.sources.tables import read_as_stored
 from holdfast.streaming.sinks import Pace
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -33,8 +36,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
+    settings = {MAX_CATEGORIES_SETTING: str(args.max_categories)} if getattr(args, "max_categories", None) else {}
     try:
-        args.command(build_session(), args).show(truncate=60)
+        args.command(build_session(settings=settings), args).show(truncate=60)
     except HoldfastError as error:
         print(f"holdfast: {error}", file=sys.stderr)
         return 1
@@ -53,12 +57,13 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean a raw customer table and write it as CSV."""
-    return cleaning.clean_table(_source(spark, args), args.output, args.fill_numbers, args.fill_text, args.drop)
+    treatment = args.fill_numbers, args.fill_text, args.drop, args.max_missing_share
+    return cleaning.clean_table(_source(spark, args), args.output, *treatment)
 
 
 def _features(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean a raw customer table and write it with the derived features."""
-    return features.feature_table(_source(spark, args), args.output)
+    return features.feature_table(_source(spark, args), args.output, args.max_missing_share)
 
 
 def _preprocess(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,7 +78,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
         args.output,
         args.experiment,
         args.tracking,
-        candidates=[CANDIDATES[kind] for kind in args.kinds],
+        candidates=_candidates(args),
         gate=_gate(args) if args.enforce else None,
         test_share=args.test_share,
         seed=args.seed,
@@ -82,8 +87,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _release(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train from the delivered files, and fail unless the model passes the quality gate."""
-    candidates = [CANDIDATES[kind] for kind in args.kinds]
-    result = selection.gated_release_from_extracts(spark, args.data_dir, args.output, candidates, _gate(args))
+    result = selection.gated_release_from_extracts(spark, args.data_dir, args.output, _candidates(args), _gate(args))
     outcome = result.first()
     if not outcome.registered:
         reason = _gate(args).explain(outcome.gate, outcome.roc_auc, outcome.recall)
@@ -94,36 +98,71 @@ def _release(spark: SparkSession, args: Namespace) -> DataFrame:
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the evaluation report of a trained model, or of a table with the columns churned and score."""
     if args.models:
-        model, rows = ModelStore(spark, args.models).load(args.model_name), _source(spark, args)
+        model, rows = _model(spark, args), _source(spark, args)
         return evaluation.evaluate_model(rows, model, args.output, _gate(args), args.enforce, args.model_name)
     return evaluation.evaluate_scores(_source(spark, args), args.key, args.output, _gate(args), args.enforce)
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score customers with a trained model."""
-    model = ModelStore(spark, args.models).load(args.model_name)
+    model = _model(spark, args)
     return summary(scoring.score_table(_source(spark, args), model, args.output, args.threshold))
 
 
 def _score_campaigns(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score customers by the campaigns and saved models of a data folder."""
-    rows = _source(spark, args)
-    return summary(scoring.score_batch(spark, args.data_dir, args.output, args.model_name, args.threshold, rows))
+    decision = args.model_name, args.threshold
+    rows, model = _source(spark, args), _model(spark, args) if args.models else None
+    return summary(scoring.score_batch(spark, args.data_dir, args.output, *decision, rows, model))
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run any batch job over a data folder; a report that stores nothing itself is written as Parquet."""
     job = catalogue.jobs_in(plans)[args.job]
-    if catalogue.stores_output(job):
-        return job(spark, args.data_dir, output_dir=args.output)
+    options = _model_options(spark, args, job)
+    if job is scoring.score_batch:
+        # Rows that are passed in are refused if there are none.
+        options["rows"] = read_as_stored(spark, args.data_dir, "campaign_rows")
+    if catalogue.takes(job, "output_dir"):
+        return job(spark, args.data_dir, output_dir=args.output, **options)
     with publish(spark, args.output) as folder:
-        return write_parquet(job(spark, args.data_dir), folder)
+        return write_parquet(job(spark, args.data_dir, **options), folder)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or resume a streaming job over a data folder."""
     job = catalogue.jobs_in(streaming)[args.job]
-    return job(spark, args.data_dir, args.output, Pace(args.interval, args.files_per_batch))
+    pace = Pace(args.interval, args.files_per_batch)
+    return job(spark, args.data_dir, args.output, pace, **_model_options(spark, args, job))
+
+
+def _model(spark: SparkSession, args: Namespace) -> TrainedModel:
+    return ModelStore(spark, args.models).load(args.model_name, args.model_version)
+
+
+def _model_options(spark: SparkSession, args: Namespace, job: catalogue.Job) -> dict[str, object]:
+    if not args.models:
+        return {}
+    if catalogue.takes(job, "model"):
+        return {"model": _model(spark, args)}
+    if catalogue.takes(job, "store") and args.model_version is None:
+        return {"store": ModelStore(spark, args.models), "model_name": args.model_name}
+    raise InvalidInputError(f"{args.job} cannot be given a fixed model.")
+
+
+def _candidates(args: Namespace) -> list[Candidate]:
+    chosen = {kind: CANDIDATES[kind] for kind in args.kinds}
+    for kind, name, value in args.set:
+        if kind not in chosen or name not in chosen[kind].settings:
+            raise InvalidInputError(f"No model to train has the setting {kind}.{name}.")
+        chosen[kind] = chosen[kind].varied(**{name: value})
+    return list(chosen.values())
+
+
+def _setting(text: str) -> tuple[str, str, float]:
+    place, value = text.split("=")
+    kind, name = place.split(".")
+    return kind, name, json.loads(value)
 
 
 def _source(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -157,15 +196,15 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--required", nargs="*", default=REQUIRED_NAMES, help="column names; none skips the check")
 
     add("explore", _explore, _add_source)
-    add("features", _features, _add_source)
-    add("preprocess", _preprocess, _add_source).add_argument("--target", default=LABEL)
+    add("features", _features, _add_source, _add_missing_share)
+    add("preprocess", _preprocess, _add_source, _add_category_limit).add_argument("--target", default=LABEL)
 
-    clean = add("clean", _clean, _add_source)
+    clean = add("clean", _clean, _add_source, _add_missing_share)
     clean.add_argument("--fill-numbers", choices=NUMERIC_STRATEGIES, default="median")
     clean.add_argument("--fill-text", choices=TEXT_STRATEGIES, default="most_frequent")
     clean.add_argument("--drop", nargs="*", default=(), help="columns to leave out, by standard name")
 
-    train = add("train", _train, _add_source, _add_gate)
+    train = add("train", _train, _add_source, _add_gate, _add_settings, _add_category_limit)
     train.add_argument("--kinds", nargs="+", choices=CANDIDATES, default=list(CANDIDATES))
     train.add_argument("--experiment", default=defaults.EXPERIMENT)
     train.add_argument("--tracking", help="tracking folder; by default inside the output folder")
@@ -173,21 +212,21 @@ def _parser() -> ArgumentParser:
     train.add_argument("--seed", type=int, default=defaults.SEED)
     train.add_argument("--enforce", action="store_true", help="release nothing that misses the gate")
 
-    release = add("release", _release, _add_data_dir, _add_gate)
+    release = add("release", _release, _add_data_dir, _add_gate, _add_settings, _add_category_limit)
     release.add_argument("--kinds", nargs="+", choices=CANDIDATES, default=[LOGISTIC_REGRESSION])
 
-    evaluate = add("evaluate", _evaluate, _add_source, _add_gate)
+    evaluate = add("evaluate", _evaluate, _add_source, _add_gate, _add_model_choice)
     evaluate.add_argument("--models", help="a models folder, if the source holds labelled customers")
-    evaluate.add_argument("--model-name", default=defaults.SERVED_MODEL)
     evaluate.add_argument("--key", default="run_id", help="in a table of scores, the column that names the model")
     evaluate.add_argument("--enforce", action="store_true", help="fail if a model misses the gate")
 
     score = add("score", _score, _add_source, _add_decision)
     score.add_argument("--models", required=True, help="the models folder that training wrote")
-    add("score-campaigns", _score_campaigns, _add_source, _add_data_dir, _add_decision)
+    add("score-campaigns", _score_campaigns, _add_source, _add_data_dir, _add_decision, _add_models)
 
-    add("run", _run, _add_data_dir).add_argument("job", choices=catalogue.jobs_in(plans), metavar="JOB")
-    stream = add("stream", _stream, _add_data_dir)
+    run = add("run", _run, _add_data_dir, _add_models, _add_model_choice, _add_category_limit)
+    run.add_argument("job", choices=catalogue.jobs_in(plans), metavar="JOB")
+    stream = add("stream", _stream, _add_data_dir, _add_models, _add_model_choice)
     stream.add_argument("job", choices=catalogue.jobs_in(streaming), metavar="JOB")
     stream.add_argument("--interval", help="such as '1 minute'; without it the job stops once caught up")
     stream.add_argument("--files-per-batch", type=int)
@@ -208,6 +247,29 @@ def _add_gate(parser: ArgumentParser) -> None:
     parser.add_argument("--min-recall", type=float, default=defaults.MIN_RECALL)
 
 
-def _add_decision(parser: ArgumentParser) -> None:
+def _add_missing_share(parser: ArgumentParser) -> None:
+    purpose = "drop the columns with a larger share of missing values"
+    parser.add_argument("--max-missing-share", type=float, default=defaults.MAX_MISSING_SHARE, help=purpose)
+
+
+def _add_category_limit(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-categories", type=int, help="most categories that a preprocessor may learn")
+
+
+def _add_settings(parser: ArgumentParser) -> None:
+    example = "such as random_forest.n_trees=500 or logistic_regression.tol=1e-5"
+    parser.add_argument("--set", nargs="+", type=_setting, default=(), metavar="KIND.NAME=VALUE", help=example)
+
+
+def _add_models(parser: ArgumentParser) -> None:
+    parser.add_argument("--models", help="a models folder that training wrote, to serve instead of the saved models")
+
+
+def _add_model_choice(parser: ArgumentParser) -> None:
     parser.add_argument("--model-name", default=defaults.SERVED_MODEL)
+    parser.add_argument("--model-version", type=int, help="a version in the models folder; by default the newest")
+
+
+def _add_decision(parser: ArgumentParser) -> None:
+    _add_model_choice(parser)
     parser.add_argument("--threshold", type=float, default=defaults.THRESHOLD)

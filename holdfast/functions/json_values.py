@@ -1,5 +1,7 @@
 """Strict reading of JSON through Spark's variant type, which remembers each value's JSON type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +12,39 @@ STRING_ONLY = "binary"
 
 _ROOT = "$[0]"
 
+# Spark's parser refuses numbers of over 1,000 digits, names of over 50,000 characters and strings of over 20 million.
+_SHORTEST_OVERSIZED = 1_000
+# A number that is cut to this many digits is still beyond the range and precision of a double.
+_KEPT_LENGTH = 320
+_CHARACTER = r"""(?>[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
+
+
+def parse_strict(text: Column, known_keys: Sequence[str]) -> Column:
+    """A document for :func:`read`, or null unless ``text`` is exactly one value of strict JSON.
+
+    A refused text may merely exceed the parser's limits. So it is tried again with its long names,
+    strings and numbers cut short, except those that are values of the ``known_keys``.
+    """
+
+    def attempt(document: Column, is_retry: Column) -> Column:
+        retried = F.when(document.isNull() & (F.octet_length(text) > _SHORTEST_OVERSIZED), _shortened(text, known_keys))
+        return F.coalesce(document, _parse(F.when(is_retry, retried).otherwise(text)))
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt)
+
+
+def _shortened(text: Column, known_keys: Sequence[str]) -> Column:
+    """Keep only the groups of these tokens, which leaves valid JSON valid and invalid JSON invalid."""
+    tokens = (
+        rf'("(?:{"|".join(known_keys)})"\s*+:\s*+(?:"{_CHARACTER}*+"|[-+.eE0-9]++))',
+        rf'("{_CHARACTER}{{0,{_KEPT_LENGTH}}}+){_CHARACTER}*+(")',
+        r'(?s:(".*+))',
+        rf"([0-9]{{1,{_KEPT_LENGTH}}}+)[0-9]*+",
+    )
+    return F.regexp_replace(text, "|".join(tokens), "$1$2$3$4$5")
+
 
-def parse_strict(text: Column) -> Column:
-    """A document for :func:`read`, or null unless ``text`` is exactly one value of strict JSON."""
+def _parse(text: Column) -> Column:
     # Spark stops reading after the first value and would accept ``{} junk``. So the text is read
     # as the first element of an array whose second element, a checksum, must be reached intact.
     checksum = F.xxhash64(text).cast("string")

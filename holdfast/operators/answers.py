@@ -47,11 +47,21 @@ def envelopes(answered: DataFrame) -> DataFrame:
     )
 
 
-def status_answers(probes: DataFrame) -> DataFrame:
-    """The answers to probes that know the ``model_id`` being served: without one the service is degraded."""
-    is_ready = F.isnotnull("model_id")
-    status = F.when(is_ready, "ok").otherwise("degraded")
-    return probes.select("request_id", "endpoint", status.alias("status"), is_ready.alias("model_ready"), "model_id")
+def status_answers(probes: DataFrame, model_name: str) -> DataFrame:
+    """The answers to probes that know the ``model_id`` and ``model_type`` served; without a model it is degraded.
+
+    A model and its preprocessor are stored as one, so both are loaded or neither is.
+    """
+    is_ready = F.isnotnull("model_type")
+    return probes.select(
+        "request_id",
+        "endpoint",
+        F.when(is_ready, "ok").otherwise("degraded").alias("status"),
+        *(is_ready.alias(name) for name in ("model_ready", "model_loaded", "preprocessor_loaded")),
+        "model_id",
+        F.when(is_ready, model_name).alias("model_name"),
+        "model_type",
+    )
 
 
 def hourly_health(answered: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from holdfast.functions.metrics import confusion_counts, confusion_metrics
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import greatest_per_key, numbered
 from holdfast.operators.saved_models import apply_scorecards, current_scorecards
-from holdfast.operators.scoring import with_decision
+from holdfast.operators.scoring import Scorer, with_decision, with_probability
 from holdfast.operators.validation import require_threshold
 from holdfast.schema import CUSTOMER_ID, LABEL, PROBABILITY
 
@@ -25,11 +25,13 @@ def score_campaigns(
     saved_models: DataFrame,
     default_model: str = defaults.SERVED_MODEL,
     default_threshold: float = defaults.THRESHOLD,
+    model: Scorer | None = None,
 ) -> DataFrame:
     """Score every row; the defaults stand in for a null setting and for an unlisted campaign.
 
     Adds ``is_listed``, ``outcome``, ``model_id``, ``threshold``, the unrounded probability and the
     result columns. A campaign with unusable settings gets nulls and never stops the others.
+    A ``model`` of any kind takes the place of whatever is saved under the name ``default_model``.
     """
     require_threshold(default_threshold)
     if "campaign_id" not in rows.columns:
@@ -40,8 +42,15 @@ def score_campaigns(
     model_name = F.when(is_valid, F.coalesce("model_name", F.lit(default_model)))
     configured = lookup(rows, settings, "campaign_id").withColumn("model_name", model_name)
 
-    has_model = F.isnotnull("model_id")
-    scored = apply_scorecards(lookup(configured, current_scorecards(saved_models), "model_name")).withColumns(
+    scored = apply_scorecards(lookup(configured, current_scorecards(saved_models), "model_name"))
+    if model:
+        is_default, names = F.col("model_name") == default_model, ("model_id", PROBABILITY)
+        both = with_probability(scored.withColumn("_saved", F.struct(*names)).drop(*names), model)
+        chosen = {name: F.when(is_default, F.col(name)).otherwise(F.col("_saved")[name]) for name in names}
+        scored = both.withColumns(chosen).drop("_saved")
+
+    has_model = F.isnotnull(PROBABILITY)
+    scored = scored.withColumns(
         {
             "outcome": F.when(has_model, SCORED).when(is_valid, NO_MODEL).otherwise(BAD_THRESHOLD),
             "threshold": F.when(has_model, threshold),
@@ -54,7 +63,7 @@ def score_summary(scored: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per listed campaign, the rows scored and flagged, by its own threshold and by the default."""
     counts = {
         "n_rows": F.count("*"),
-        "n_scored": F.count("model_id"),
+        "n_scored": F.count(PROBABILITY),
         "n_flagged": F.sum("churn_prediction"),
         "n_flagged_default": F.sum(decide(F.col(PROBABILITY), defaults.THRESHOLD).churn),
     }

@@ -25,9 +25,14 @@ class Customers:
     unlabelled: DataFrame
 
 
-def prepare_customers(raw: DataFrame, target: str = LABEL) -> Customers:
-    """Standardise names, count identical rows once, and set rows without a label aside."""
+def prepare_customers(raw: DataFrame, target: str = LABEL, require_target: bool = True) -> Customers:
+    """Standardise names, count identical rows once, and set rows without a label aside.
+
+    Without ``require_target`` the table may lack that column, and then no row is set aside.
+    """
     named = standardise_columns(raw)
+    if target not in named.columns and not require_target:
+        return Customers(stage(cast_features(named.distinct())), named.limit(0))
     require_columns(named, [target])
     label = label_of(named.schema[target])
     labelled = cast_features(named.where(label.isNotNull()).distinct(), exclude=[target]).withColumn(target, label)

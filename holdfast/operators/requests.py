@@ -14,6 +14,7 @@ from holdfast.functions.text import text_array
 from holdfast.operators.projection import compute_once
 from holdfast.operators.validation import MISSING, TOO_LARGE, TOO_SMALL, range_error
 from holdfast.schema import FEATURE_MAXIMUM, FEATURE_TYPES, NUMERIC_FEATURES, TEXT_FEATURES, WHOLE_FEATURES
+from holdfast.session import apply_defaults
 
 SINGLE, BATCH = "/predict", "/predict-batch"
 PATH_SEPARATOR = " → "
@@ -46,9 +47,9 @@ def distinct_calls(log: DataFrame, *endpoints: str) -> DataFrame:
 def validate(calls: DataFrame) -> DataFrame:
     """Add each request's field ``errors``; one without any trades its payload for ``threshold`` and ``records``.
 
-    Makes the session accept JSON objects that repeat a key, of which the last then counts.
+    Unless the session has chosen otherwise, JSON objects may repeat a key, of which the last counts.
     """
-    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    apply_defaults(calls.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     document, is_batch = F.col("_document"), F.col("endpoint") == BATCH
     body = json_values.read(document, "struct<threshold variant>")
     sent = (
@@ -60,7 +61,7 @@ def validate(calls: DataFrame) -> DataFrame:
         .when(~is_batch & F.isnotnull("threshold_param"), decimal_value(F.col("threshold_param")))
         .otherwise(defaults.THRESHOLD)
     )
-    parsed = calls.withColumn("_document", json_values.parse_strict(F.col("payload")))
+    parsed = calls.withColumn("_document", json_values.parse_strict(F.col("payload"), [*_SENT_TYPES, "threshold"]))
     typed = parsed.withColumns({"records": F.transform(sent, _typed_record), "threshold": threshold})
     errors = F.concat(_request_errors(document, body, is_batch), _record_errors(document, is_batch))
     is_valid = F.size("errors") == 0

@@ -18,6 +18,7 @@ class Scorer(Protocol):
     """A model with its preprocessor, such as a ``SavedModel`` or a ``TrainedModel``."""
 
     model_id: int | None
+    kind: str
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded churn probability to ``rows``."""

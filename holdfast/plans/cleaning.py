@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import defaults
 from holdfast.operators import cleaning, gaps, validation
 from holdfast.plans import inputs
 from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_ID, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
@@ -35,15 +36,16 @@ def clean_table(
     numeric_strategy: str = "median",
     text_strategy: str = "most_frequent",
     drop_columns: Sequence[str] = (),
+    max_missing_share: float = defaults.MAX_MISSING_SHARE,
 ) -> DataFrame:
-    """Clean any raw customer table: names, repeats, types, label, mostly empty columns and gaps.
+    """Clean any raw customer table: names, repeats, types, the label if it has one, mostly empty columns and gaps.
 
     Writes ``processed`` as CSV, the raw ``unlabelled`` rows, and a ``report`` of what was removed.
     """
     spark = raw.sparkSession
-    customers = cleaning.prepare_customers(raw)
+    customers = cleaning.prepare_customers(raw, require_target=False)
     labelled = customers.labelled.drop(*drop_columns)
-    fills = gaps.choose_fills(labelled, numeric_strategy, text_strategy)
+    fills = gaps.choose_fills(labelled, numeric_strategy, text_strategy, max_missing_share)
     cleaned = fills.apply(labelled)
 
     def write_removals(folder: str) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import defaults
 from holdfast.functions.features import FEATURE_INPUTS
 from holdfast.operators import cleaning, deliveries, features, gaps
 from holdfast.plans import inputs
@@ -21,10 +22,13 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
     return features.derive_features(cleaning.with_all_features(stored)).select(*CUSTOMER_COLUMNS, *DERIVED_FEATURES)
 
 
-def feature_table(raw: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Clean any raw customer table, add the features that its columns allow, and write it as Parquet."""
-    customers = cleaning.prepare_customers(raw).labelled
-    featured = features.derive_features(gaps.choose_fills(customers).apply(customers))
+def feature_table(
+    raw: DataFrame, output_dir: str | None = None, max_missing_share: float = defaults.MAX_MISSING_SHARE
+) -> DataFrame:
+    """Clean any raw customer table, labelled or not, add the features that its columns allow, and write it."""
+    customers = cleaning.prepare_customers(raw, require_target=False).labelled
+    fills = gaps.choose_fills(customers, max_missing_share=max_missing_share)
+    featured = features.derive_features(fills.apply(customers))
     with publish(raw.sparkSession, output_dir, "feature_table") as folder:
         return write_parquet(featured, folder)
 

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import defaults
-from holdfast.operators.cleaning import prepare_customers, with_all_features
+from holdfast.operators.cleaning import prepare_customers, standardise_columns, with_all_features
 from holdfast.operators.deliveries import LINE_KEY
 from holdfast.operators.features import derive_features
 from holdfast.operators.gaps import choose_fills
 from holdfast.operators.saved_models import SavedModel, load_current
 from holdfast.operators.splitting import split_exactly
-from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL
-from holdfast.sources.tables import read_table
+from holdfast.operators.validation import require_columns
+from holdfast.schema import CUSTOMER_ID, FEATURES, LABEL, NUMERIC_FEATURES
+from holdfast.sources.tables import read_as_stored, read_table, spread, table_path
 
 
 def extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -25,6 +26,13 @@ def campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaign_rows", spread_by=["row_id"])
 
 
+def stored_campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`campaign_rows` with all stored columns under their standard names; refused if features are absent."""
+    rows = standardise_columns(read_as_stored(spark, data_dir, "campaign_rows"))
+    require_columns(rows, FEATURES, table_path(data_dir, "campaign_rows"))
+    return spread(rows, table_path(data_dir, "campaign_rows"), NUMERIC_FEATURES)
+
+
 def labelled_customers(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Each labelled subscriber once, typed but with gaps, holding the id, the label and ``columns``.
 
@@ -46,6 +54,6 @@ def split_customers(
     return split_exactly(labelled_customers(spark, data_dir), test_share, seed)
 
 
-def served_model(spark: SparkSession, data_dir: str) -> SavedModel | None:
+def served_model(spark: SparkSession, data_dir: str, name: str = defaults.SERVED_MODEL) -> SavedModel | None:
     """The model that is being served, or ``None`` if none is saved."""
-    return load_current(read_table(spark, data_dir, "saved_models"))
+    return load_current(read_table(spark, data_dir, "saved_models"), name)

@@ -1,13 +1,14 @@
 """Jobs that score campaign rows and delivered files, and the campaign reports that follow."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast import defaults
 from holdfast.operators import campaigns, deliveries, scoring
 from holdfast.operators.cleaning import customer_labels
 from holdfast.operators.scoring import RESULT_COLUMNS, Scorer
 from holdfast.plans import inputs
-from holdfast.schema import CUSTOMER_ID, PROBABILITY
+from holdfast.schema import CUSTOMER_ID, FEATURES, PROBABILITY
 from holdfast.session import checkpoint, write_parquet
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.datasets import Records, from_records
@@ -22,18 +23,27 @@ def score_batch(
     default_model: str = defaults.SERVED_MODEL,
     default_threshold: float = defaults.THRESHOLD,
     rows: DataFrame | None = None,
+    model: Scorer | None = None,
 ) -> DataFrame:
     """Give every campaign row a probability, decision and label by its campaign's model and threshold.
 
-    Writes all input columns with the results appended. ``rows`` are scored instead of the stored
-    campaign rows if given, and are refused if they are empty or lack features.
+    ``rows`` are scored instead of the stored campaign rows if given, and are refused if they are
+    empty; either is refused if it lacks features. A trained ``model`` serves as ``default_model``.
+
+    Writes all input columns, then ``outcome``, ``model_id`` and ``threshold`` (prefixed ``scoring_``
+    where the input has the name), and the three results, which replace those of an earlier scoring.
     """
-    rows = inputs.campaign_rows(spark, data_dir) if rows is None else scoring.check_input(rows)
-    scored = campaigns.score_campaigns(rows, *_settings_and_models(spark, data_dir), default_model, default_threshold)
-    results = ["outcome", "model_id", "threshold", *RESULT_COLUMNS]
+    rows = inputs.stored_campaign_rows(spark, data_dir) if rows is None else scoring.check_input(rows)
+    keys = [name for name in ("row_id", "campaign_id", CUSTOMER_ID) if name in rows.columns]
+    # The input's columns travel in one struct, where they cannot clash with working columns.
+    packed = rows.drop(*RESULT_COLUMNS).select(F.struct("*").alias("input"), *keys, *FEATURES)
+    settings = _settings_and_models(spark, data_dir)
+    scored = campaigns.score_campaigns(packed, *settings, default_model, default_threshold, model)
+    used = {name: _unused_name(name, rows.columns) for name in ("outcome", "model_id", "threshold")}
+    written = scored.withColumnsRenamed(used).select("input.*", *used.values(), *RESULT_COLUMNS)
     with publish(spark, output_dir, "scored_batch") as folder:
-        stored = write_parquet(scored.select(*rows.columns, *results), folder)
-    return stored.select(*(name for name in ("row_id", "campaign_id", CUSTOMER_ID) if name in rows.columns), *results)
+        stored = write_parquet(written, folder)
+    return stored.select(*keys, *(F.col(own).alias(name) for name, own in used.items()), *RESULT_COLUMNS)
 
 
 def score_table(
@@ -69,39 +79,46 @@ def score_extract_files(
     """
     judged = deliveries.Deliveries.judge_for_scoring(*inputs.extracts(spark, data_dir))
     rows = scoring.with_probability(deliveries.scoring_rows(judged), model or inputs.served_model(spark, data_dir))
-    scored = checkpoint(scoring.with_decision(rows.dropna(subset=["model_id"])).drop(PROBABILITY, "model_id"))
+    scored = checkpoint(scoring.with_decision(rows.dropna(subset=[PROBABILITY])).drop(PROBABILITY, "model_id"))
     with publish(spark, output_dir, "scored_files") as folder:
         write_csv(scored, f"{folder}/scored")
         judged.refused().write.parquet(f"{folder}/refused_files")
     return scored.select(*deliveries.LINE_KEY, CUSTOMER_ID, *RESULT_COLUMNS)
 
 
-def campaign_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_score_summary(spark: SparkSession, data_dir: str, model: Scorer | None = None) -> DataFrame:
     """Per campaign, the rows scored and flagged, and how its threshold changes the reach."""
-    return campaigns.score_summary(_scored_rows(spark, data_dir), read_table(spark, data_dir, "campaigns"))
+    return campaigns.score_summary(_scored_rows(spark, data_dir, model), read_table(spark, data_dir, "campaigns"))
 
 
-def campaign_outreach_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def campaign_outreach_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Scorer | None = None
+) -> DataFrame:
     """Each campaign's flagged customers, once each and in order of risk; writes a folder per campaign."""
-    calls = campaigns.outreach_list(_scored_rows(spark, data_dir))
+    calls = campaigns.outreach_list(_scored_rows(spark, data_dir, model))
     with publish(spark, output_dir, "outreach") as folder:
         calls.sortWithinPartitions("campaign_id", "priority").write.partitionBy("campaign_id").parquet(folder)
     return calls
 
 
-def campaign_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_hit_rates(spark: SparkSession, data_dir: str, model: Scorer | None = None) -> DataFrame:
     """Hold each campaign's decisions against the real outcomes: wasted offers and missed churners."""
     labels = customer_labels(read_table(spark, data_dir, "subscribers"))
-    return campaigns.hit_rates(_scored_rows(spark, data_dir), labels)
+    return campaigns.hit_rates(_scored_rows(spark, data_dir, model), labels)
 
 
-def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_campaign_reach(spark: SparkSession, data_dir: str, model: Scorer | None = None) -> DataFrame:
     """Estimate how many different customers each campaign scores and flags per month."""
-    return campaigns.monthly_reach(_scored_rows(spark, data_dir))
+    return campaigns.monthly_reach(_scored_rows(spark, data_dir, model))
+
+
+def _unused_name(name: str, taken: list[str]) -> str:
+    return _unused_name(f"scoring_{name}", taken) if name in taken else name
 
 
-def _scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaigns.score_campaigns(inputs.campaign_rows(spark, data_dir), *_settings_and_models(spark, data_dir))
+def _scored_rows(spark: SparkSession, data_dir: str, model: Scorer | None) -> DataFrame:
+    rows = inputs.campaign_rows(spark, data_dir)
+    return campaigns.score_campaigns(rows, *_settings_and_models(spark, data_dir), model=model)
 
 
 def _settings_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

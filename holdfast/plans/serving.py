@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import defaults
 from holdfast.operators import answers, requests, saved_models
-from holdfast.operators.answers import ANSWER_COLUMNS, REJECTED, STATUS_ENDPOINTS
+from holdfast.operators.answers import ANSWER_COLUMNS, ANSWERED, STATUS_ENDPOINTS, UNAVAILABLE
 from holdfast.operators.requests import BATCH, SINGLE
 from holdfast.operators.scoring import Scorer
 from holdfast.plans import inputs
@@ -19,7 +20,8 @@ def answer_single_requests(
 ) -> DataFrame:
     """Validate and score every single-customer request, by default with the served model.
 
-    Writes ``responses`` as JSON lines, and ``rejects`` with their payload and field errors.
+    Writes ``responses`` as JSON lines, ``rejects`` with their payload and field errors, and the valid
+    requests that found no model as ``unavailable``.
     """
     validated = checkpoint(_validated(spark, data_dir, SINGLE))
     answered = answers.answer(validated, model or inputs.served_model(spark, data_dir))
@@ -32,18 +34,25 @@ def answer_batch_requests(
 ) -> DataFrame:
     """Validate and score every batch request; one bad record rejects its whole request.
 
-    Writes one JSON envelope per accepted request as ``responses``, and the others as ``rejects``.
+    Writes one JSON envelope per answered request as ``responses``, and the others as ``rejects`` or ``unavailable``.
     """
     validated = checkpoint(_validated(spark, data_dir, BATCH))
     answered = answers.answer(validated, model or inputs.served_model(spark, data_dir))
     return _deliver(answers.envelopes(answered), validated, output_dir)
 
 
-def answer_status_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every health and model-info probe with the model, if any, that was served when it came."""
+def answer_status_requests(
+    spark: SparkSession, data_dir: str, model: Scorer | None = None, model_name: str = defaults.SERVED_MODEL
+) -> DataFrame:
+    """Answer every health and model-info probe, by default with the saved model that was served when it came."""
     probes = requests.distinct_calls(read_table(spark, data_dir, "score_requests"), *STATUS_ENDPOINTS)
-    models = read_table(spark, data_dir, "saved_models")
-    return answers.status_answers(saved_models.with_model_at(probes, models, "received_at"))
+    if model:
+        served = probes.withColumns({"model_id": F.lit(model.model_id).cast("bigint"), "model_type": F.lit(model.kind)})
+    else:
+        models = read_table(spark, data_dir, "saved_models")
+        dated = saved_models.with_model_at(probes, models, "received_at", model_name)
+        served = dated.withColumn("model_type", F.when(F.isnotnull("model_id"), saved_models.SavedModel.kind))
+    return answers.status_answers(served, model_name)
 
 
 def parse_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +85,13 @@ def _validated(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame
 
 def _deliver(responses: DataFrame, validated: DataFrame, output_dir: str | None) -> DataFrame:
     spark, responses = responses.sparkSession, checkpoint(responses)
-    accepted = responses.where(F.col("http_status") != REJECTED).drop("n_errors")
+    accepted = responses.where(F.col("http_status") == ANSWERED).drop("n_errors")
+    unserved = responses.where(F.col("http_status") == UNAVAILABLE).select("request_id", "http_status")
     with publish(spark, output_dir, "responses") as folder:
         run_together(
             spark,
             lambda: accepted.write.json(f"{folder}/responses"),
+            lambda: unserved.write.json(f"{folder}/unavailable"),
             lambda: requests.rejects(validated).write.parquet(f"{folder}/rejects"),
         )
     return responses

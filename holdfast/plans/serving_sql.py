@@ -116,7 +116,8 @@ FROM ({answers()}) WHERE endpoint = '/predict-batch' GROUP BY request_id, http_s
 
 STATUS_ANSWERS = f"""
 SELECT request_id, endpoint, if(model_id IS NULL, 'degraded', 'ok') AS status, model_id IS NOT NULL AS model_ready,
-    model_id
+    model_ready AS model_loaded, model_ready AS preprocessor_loaded, model_id,
+    if(model_ready, 'best_model', NULL) AS model_name, if(model_ready, 'logistic_regression', NULL) AS model_type
 FROM (
     SELECT DISTINCT request_id, endpoint, {model_at('received_at')} AS model_id
     FROM score_requests WHERE endpoint IN ('/health', '/model-info'))"""

@@ -60,7 +60,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequenc
     Jobs that work hard on each row name columns to ``spread_by``, in case the table is one small file.
     """
     path = table_path(data_dir, name)
-    return _spread(load(spark.read.format("parquet").schema(SCHEMAS[name]), path), path, spread_by)
+    return spread(load(spark.read.format("parquet").schema(SCHEMAS[name]), path), path, spread_by)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,7 +82,7 @@ def stream_table(
     if filesystem.file_size(spark, path) is None:
         return reader.parquet(path)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), path, spread_by)
+    return spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), path, spread_by)
 
 
 def load(reader: DataFrameReader, path: str) -> DataFrame:
@@ -99,7 +99,7 @@ def load(reader: DataFrameReader, path: str) -> DataFrame:
     return rows
 
 
-def _spread(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
     """Share out a file that is likely one row group, and so one task; larger tables are not shuffled."""
     size = filesystem.file_size(rows.sparkSession, path) if columns else None
     if size is None or size > _ROW_GROUP_BYTES:

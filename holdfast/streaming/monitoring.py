@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import confusion_metrics
 from holdfast.operators import evaluation, monitoring, scoring
+from holdfast.operators.scoring import RESULT_COLUMNS, Scorer
 from holdfast.plans import inputs
-from holdfast.schema import CUSTOMER_ID, PROBABILITY
+from holdfast.schema import CUSTOMER_ID, FEATURES
 from holdfast.session import local_table
-from holdfast.sources.outputs import output_folder
+from holdfast.sources.outputs import KeyedTable, VersionedFolder, output_folder
 from holdfast.sources.tables import stream_table
-from holdfast.streaming.sinks import Pace, run_upserts
+from holdfast.streaming.sinks import Pace, run_stream, run_upserts
 
 _RISK_SCHEMA = """
     customerid string, n_snapshots bigint, row_id bigint,
@@ -18,22 +19,35 @@ _RISK_SCHEMA = """
 
 
 def stream_latest_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), model: Scorer | None = None
 ) -> DataFrame:
     """Keep every customer's churn risk as of their latest snapshot; a late older one only counts.
 
-    A snapshot is scored once, by the model that was served when the job started. Without a served
-    model nothing is read, so the snapshots wait until there is one.
+    The state and the stored table keep that snapshot's features. So every start first rescores the
+    table with its model, by default the served one, and updates the rows whose risk differs. Without
+    a model nothing is read, so the snapshots wait until there is one.
     """
-    model = inputs.served_model(spark, data_dir)
+    model = model or inputs.served_model(spark, data_dir)
     if model is None:
         return local_table(spark, [], _RISK_SCHEMA)
-    snapshots = stream_table(spark, data_dir, "campaign_rows", pace.files_per_batch, spread_by=["row_id"])
-    latest = model.score(snapshots.dropna(subset=[CUSTOMER_ID])).groupBy(CUSTOMER_ID).agg(
-        F.count("*").alias("n_snapshots"), F.max(F.struct("snapshot_at", "row_id", PROBABILITY)).alias("latest")
-    )
-    risk = scoring.with_decision(latest.select(CUSTOMER_ID, "n_snapshots", "latest.*")).drop("snapshot_at", PROBABILITY)
-    return run_upserts(risk, [CUSTOMER_ID], output_folder(spark, output_dir, "latest_risk"), pace)
+
+    def scored(customers: DataFrame) -> DataFrame:
+        return scoring.score_rows(customers, model)
+
+    table = KeyedTable(VersionedFolder(spark, output_folder(spark, output_dir, "latest_risk")), [CUSTOMER_ID])
+    if table.folder.next_number():
+        risk = F.struct(*RESULT_COLUMNS)
+        changed = scored(table.read().withColumn("before", risk)).where(risk != F.col("before")).drop("before")
+        if not changed.isEmpty():
+            table.upsert(changed)
+
+    snapshots = stream_table(spark, data_dir, "campaign_rows", pace.files_per_batch).dropna(subset=[CUSTOMER_ID])
+    newest = F.max_by(F.struct("row_id", *FEATURES), F.struct("snapshot_at", "row_id"))
+    latest = snapshots.groupBy(CUSTOMER_ID).agg(F.count("*").alias("n_snapshots"), newest.alias("latest"))
+    updates = scored(latest.select(CUSTOMER_ID, "n_snapshots", "latest.*"))
+    # A batch that comes again after a stop holds the same totals, so storing it twice does no harm.
+    run_stream(updates, table.folder, lambda batch, _: table.upsert(batch), pace)
+    return table.read(updates.schema).select(CUSTOMER_ID, "n_snapshots", "row_id", *RESULT_COLUMNS)
 
 
 def stream_input_quality(

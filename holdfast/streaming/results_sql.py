@@ -3,11 +3,9 @@
 from holdfast.plans.evaluation_sql import IS_USABLE, cell_metrics, cells
 from holdfast.plans.ingestion_sql import DELIVERY_AUDIT
 from holdfast.plans.inputs_sql import SERVED_CAMPAIGN_ROWS, TYPED_CAMPAIGN_ROWS, decision, trimmed, union_all
-from holdfast.plans.serving_sql import answers, model_at
+from holdfast.plans.serving_sql import answers
 from holdfast.schema import FEATURES, NUMERIC_FEATURES
 
-_FIRST_MODEL = "(SELECT model_id FROM saved_models WHERE model_name = 'best_model' ORDER BY saved_at, model_id LIMIT 1)"
-
 
 def _delivered(answered: str) -> str:
     return f"""
@@ -34,8 +32,6 @@ FROM extract_files JOIN ({DELIVERY_AUDIT}) USING (file_id) GROUP BY feed, export
 
 ANSWERS = _delivered(answers())
 
-LIVE_ANSWERS = _delivered(answers(f"coalesce({model_at('logged_at')}, {_FIRST_MODEL})"))
-
 SERVICE_HEALTH = f"""
 SELECT received_at::DATE AS request_day, hour(received_at)::INT AS request_hour, endpoint,
     count(DISTINCT request_id) AS n_requests, count(*) FILTER (n_errors > 0) AS n_rejected, count(p) AS n_scored,

@@ -1,17 +1,20 @@
 """The scoring service as a stream over its request log."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import answers, requests, saved_models
+from holdfast import defaults
+from holdfast.operators import answers, requests
 from holdfast.operators.scoring import Scorer
 from holdfast.plans import inputs
 from holdfast.sources.model_store import ModelInfo, ModelStore
 from holdfast.sources.outputs import VersionedFolder, output_folder
-from holdfast.sources.tables import read_table, stream_table
+from holdfast.sources.tables import stream_table
 from holdfast.streaming.sinks import Pace, run_batches, run_upserts
 
 ANSWER_TYPES = {
@@ -25,8 +28,6 @@ ANSWER_TYPES = {
     "threshold": "double",
 }
 
-_COPY_LANES = 1024
-
 
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), model: Scorer | None = None
@@ -46,37 +47,33 @@ def stream_live_model_reload(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     store: ModelStore | None = None,
+    model_name: str = defaults.SERVED_MODEL,
 ) -> DataFrame:
     """:func:`stream_score_requests`, picking up retrained models without a restart.
 
-    Every micro-batch reads the saved models anew. A request gets the newest model that had been
-    saved when it reached the log, so a backlog is answered as it would have been live; one that
-    came before any model gets the first. With a ``store``, its newest trained model is used instead.
-    A model and its preprocessor are always stored as one unit, so they change together.
+    A micro-batch is answered by the newest model when it starts, or with 503 if there is none. Models
+    come from the saved models or else from a ``store``, which holds trained models of any kind. A model
+    and its preprocessor are always stored as one unit, so they change together.
     """
 
-    def from_saved_models(batch: DataFrame) -> DataFrame:
-        models = read_table(spark, data_dir, "saved_models")
-        items = saved_models.with_model_at(requests.items(batch), models, "logged_at", or_first=True)
-        return answers.with_answers(saved_models.score_by_model_id(items, models))
-
     @lru_cache(maxsize=1)
     def stored_model(newest: ModelInfo | None) -> Scorer | None:
-        return newest and store.load()
+        return newest and store.load(model_name, newest.version)
 
-    def from_store(batch: DataFrame) -> DataFrame:
-        return answers.answer(batch, stored_model(store.info()))
+    def answer(batch: DataFrame) -> DataFrame:
+        model = stored_model(store.info(model_name)) if store else inputs.served_model(spark, data_dir, model_name)
+        return answers.answer(batch, model)
 
     folder = output_folder(spark, output_dir, "live_answers")
-    return _serve(_first_arrivals(spark, data_dir, pace), from_store if store else from_saved_models, folder, pace)
+    return _serve(_first_arrivals(spark, data_dir, pace), answer, folder, pace)
 
 
 def stream_service_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), model: Scorer | None = None
 ) -> DataFrame:
     """Keep per hour and endpoint the calls, rejections, records scored and customers flagged."""
     validated = requests.validate(_first_arrivals(spark, data_dir, pace))
-    health = answers.hourly_health(answers.answer(validated, inputs.served_model(spark, data_dir)))
+    health = answers.hourly_health(answers.answer(validated, model or inputs.served_model(spark, data_dir)))
     keys = ["request_day", "request_hour", "endpoint"]
     return run_upserts(health, keys, output_folder(spark, output_dir, "service_health"), pace)
 
@@ -85,11 +82,16 @@ def _first_arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame
     """Each scoring request once, however late a copy of it is logged.
 
     Streaming deduplication combines nothing before its shuffle, so a flood of copies would land in
-    one task. A first step thins them out per input task.
+    one task. They are first thinned out within each Arrow batch, which takes no state and no shuffle.
     """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["request_id"].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(ids, return_index=True)[1])
+
     calls = requests.scoring_calls(stream_table(spark, data_dir, "score_requests", pace.files_per_batch))
-    thinned = calls.withColumn("lane", F.spark_partition_id() % _COPY_LANES).dropDuplicates(["request_id", "lane"])
-    return thinned.drop("lane").dropDuplicates(["request_id"])
+    return calls.mapInArrow(thin, calls.schema).dropDuplicates(["request_id"])
 
 
 def _serve(calls: DataFrame, answer: Callable[[DataFrame], DataFrame], folder: str, pace: Pace) -> DataFrame:
@@ -102,7 +104,7 @@ def _serve(calls: DataFrame, answer: Callable[[DataFrame], DataFrame], folder: s
     def commit(validated: DataFrame, batch_id: int) -> None:
         validated.persist()
         try:
-            with output.new_version(batch_id) as path:
+            with output.append(batch_id) as path:
                 answer(validated).where(is_delivered).select(*ANSWER_TYPES).write.parquet(f"{path}/answers")
                 requests.rejects(validated).write.parquet(f"{path}/rejects")
         finally:

@@ -104,6 +104,12 @@ def degenerate_tables() -> dict[str, list[dict]]:
     return tables
 
 
+def request(request_id: int, endpoint: str, payload: object, at: datetime = _START, **columns: object) -> dict:
+    """A row of the request log; a payload that is not text is sent as JSON."""
+    body = payload if isinstance(payload, str) else json.dumps(payload)
+    return dict(request_id=request_id, received_at=at, logged_at=at, endpoint=endpoint, payload=body, **columns)
+
+
 def saved_model(model_id: int, name: str, saved_at: datetime) -> dict:
     """A complete model whose categories and weights depend on its id."""
     random = Random(model_id)

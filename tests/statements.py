@@ -98,7 +98,7 @@ STATEMENTS = {
     monitoring.unseen_categories: monitoring_sql.UNSEEN_CATEGORIES,
     streaming_ingestion.stream_ingest_extracts: results_sql.DAILY_DELIVERIES,
     streaming_serving.stream_score_requests: results_sql.ANSWERS,
-    streaming_serving.stream_live_model_reload: results_sql.LIVE_ANSWERS,
+    streaming_serving.stream_live_model_reload: results_sql.ANSWERS,
     streaming_serving.stream_service_health: results_sql.SERVICE_HEALTH,
     streaming_monitoring.stream_latest_risk: results_sql.LATEST_RISK,
     streaming_monitoring.stream_input_quality: results_sql.INPUT_QUALITY,

@@ -6,11 +6,14 @@ import pytest
 
 from holdfast.cli import main
 from holdfast.plans.exploration import REPORT_SECTIONS
-from holdfast.schema import CUSTOMER_COLUMNS, REQUIRED_NAMES
+from holdfast.schema import CUSTOMER_COLUMNS, PROBABILITY, REQUIRED_NAMES
 from holdfast.sources.csv_files import write_csv
+from holdfast.sources.datasets import from_records
+from holdfast.sources.model_store import ModelStore
 from holdfast.sources.outputs import published
 from holdfast.sources.tables import read_table, table_path
 from holdfast.sources.tracking import TrackingStore
+from tests.made_up import CUSTOMER, request, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +42,55 @@ def test_a_model_trained_from_csv_scores_and_is_evaluated(spark, small_dir, expo
     assert spark.read.json(f"{published(spark, f'{tmp_path}/report')}/metrics").first().model == "best_model"
 
 
+@pytest.fixture(scope="module")
+def forest_folder(export, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("forest")
+    assert run("train", export, "--output", folder, "--kinds", "random_forest", "--set", "random_forest.n_trees=5") == 0
+    return str(folder / "models")
+
+
+@pytest.mark.parametrize(
+    ("command", "job"),
+    [
+        ("run", "score_batch"),
+        ("run", "answer_single_requests"),
+        ("run", "answer_batch_requests"),
+        ("run", "answer_status_requests"),
+        ("stream", "stream_score_requests"),
+        ("stream", "stream_live_model_reload"),
+        ("stream", "stream_service_health"),
+        ("stream", "stream_latest_risk"),
+    ],
+)
+def test_a_trained_forest_is_served_by_every_scoring_job(spark, forest_folder, tmp_path, capsys, command, job):
+    payloads = {"/predict": CUSTOMER, "/predict-batch": {"customers": [CUSTOMER]}, "/model-info": None}
+    log = [request(number, endpoint, payload) for number, (endpoint, payload) in enumerate(payloads.items())]
+    rows = [CUSTOMER | {"row_id": 1, "customerid": "a"}]
+    write_tables(tmp_path, {"score_requests": log, "campaign_rows": rows, "campaigns": [], "saved_models": []})
+    assert run(command, job, "--data-dir", tmp_path, "--models", forest_folder, "--output", tmp_path / "out") == 0
+
+    exact = ModelStore(spark, forest_folder).load().score(from_records(spark, CUSTOMER)).first()[PROBABILITY]
+    shown = {"answer_status_requests": "random_forest", "stream_service_health": str(exact)[:10]}
+    assert shown.get(job, str(round(exact, 4))) in capsys.readouterr().out
+
+
+def test_cleaning_and_deriving_need_no_label_and_take_the_drop_share(spark, tmp_path):
+    customers = [CUSTOMER | {"tenure": tenure} for tenure in (1, 2, 2)] + [CUSTOMER | {"gender": None}]
+    write_csv(from_records(spark, customers), source := str(tmp_path / "in"))
+    assert run("clean", source, "--output", tmp_path / "clean") == 0
+    cleaned = spark.read.csv(f"{published(spark, f'{tmp_path}/clean')}/processed", header=True)
+    assert [row.gender for row in cleaned.collect()] == ["Female"] * 3
+
+    assert run("features", source, "--output", tmp_path / "features", "--max-missing-share", 0.3) == 0
+    featured = spark.read.parquet(published(spark, f"{tmp_path}/features"))
+    assert "gender" not in featured.columns and featured.first().tenure_group == "0-1yr"
+
+
+def test_the_batch_scoring_command_refuses_an_empty_table(empty_dir, tmp_path, capsys):
+    assert run("run", "score_batch", "--data-dir", empty_dir, "--output", tmp_path) == 1
+    assert "zero rows" in capsys.readouterr().err
+
+
 def test_exploring_writes_every_section_to_one_folder(spark, export, tmp_path):
     assert run("explore", export, "--output", tmp_path) == 0
     assert {path.name for path in Path(published(spark, str(tmp_path))).iterdir()} == {*REPORT_SECTIONS, "checklist"}

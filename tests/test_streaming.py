@@ -22,6 +22,7 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 STREAMED_TABLES = {
     ingestion.stream_ingest_extracts: "extract_files",
     serving.stream_score_requests: "score_requests",
+    serving.stream_live_model_reload: "score_requests",
     serving.stream_service_health: "score_requests",
     monitoring.stream_latest_risk: "campaign_rows",
     monitoring.stream_input_quality: "campaign_rows",
@@ -88,6 +89,22 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(session, small_di
     assert [session.conf.get(name, None) for name in STATE_DEFAULTS] == [None, None]
 
 
+def test_a_restart_under_a_new_model_rescores_the_customers_it_already_knows(session, tmp_path):
+    tables, output_dir = awkward_tables(), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "in", tables | {"campaign_rows": tables["campaign_rows"][5:]})
+    monitoring.stream_latest_risk(session, data_dir, output_dir)
+
+    newer = saved_model(99, "best_model", datetime(2026, 12, 1))
+    write_tables(tmp_path / "in", {"saved_models": [newer], "campaign_rows": tables["campaign_rows"][:5]})
+    resumed = monitoring.stream_latest_risk(session, data_dir, output_dir)
+    assert_same_rows(resumed.toArrow(), run_sql(STATEMENTS[monitoring.stream_latest_risk], data_dir))
+
+
+def test_request_ids_are_kept_in_a_single_state(session, two_requests, tmp_path):
+    serving.stream_score_requests(session, write_tables(two_requests, {"saved_models": []}), str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/_checkpoint/state/*"))) == 1
+
+
 def test_a_model_saved_while_the_stream_runs_answers_the_next_batch(session, two_requests, monkeypatch):
     def save(model_id: int) -> None:
         write_tables(two_requests, {"saved_models": [saved_model(model_id, "best_model", datetime(2026, model_id, 1))]})
