@@ -7,21 +7,28 @@ asked only for the words that a task has not met recently. The ids are the same
 import hashlib
 import json
 import os
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from holdfast.errors import InvalidInputError
 from holdfast.llm.arrays import pack, unpack
 
-_CACHED_WORDS = 2**19
+# About 150 MB in each Python worker.
+_CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 48
+# A call of the library costs more than a word, so new words are sent joined by a token of their own.
+# No word can hold its string, because texts are cut in the middle of it.
+_WORDS_PER_CALL = 512
+_SEPARATOR = "\x01 \x7f"
 
 # The steps before the model under which no token depends on what lies beyond the space before a word.
 _SPACE_SAFE_NORMALIZERS = (
@@ -40,19 +47,24 @@ _SPACE_SAFE_SPLITTERS = (
 )
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
     """Encodes batches of texts. The strings of special tokens are ordinary text, so documents cannot forge them."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        self._known: dict[bytes, bytes] = {}
         self._cuts_words = _is_space_safe(json.loads(definition))
-        self._cached_ids = lru_cache(_CACHED_WORDS)(self._ids)
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        if self._cuts_words:
+            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the offsets between the texts."""
@@ -61,19 +73,41 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        encoded = [
-            self._cached_ids(word) if len(word) <= _LONGEST_CACHED_WORD else self._ids(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = self._look_up(distinct) if self._cuts_words else [self._packed(self._ids(text)) for text in distinct]
         id_bytes, word_offsets = unpack(pa.array(encoded, pa.large_binary()).take(words.indices))
-        ids, bounds = id_bytes.view(self.id_type), word_offsets[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
+        ids = id_bytes.view(self._id_type)
+        bounds = word_offsets[np.searchsorted(cuts, offsets)] // ids.itemsize
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, self.id_type).tobytes()
+    def _look_up(self, words: np.ndarray) -> list[bytes]:
+        encoded = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, word, ids in zip(new, words[new], self._encode_words(words[new]), strict=True):
+            encoded[place] = ids
+            if len(word) <= _LONGEST_CACHED_WORD:
+                self._known[word] = ids
+        if len(self._known) > _CACHED_WORDS:
+            # Frequent words come early, so it is the latest ones that make room.
+            for _ in range(len(self._known) // 4):
+                self._known.popitem()
+        return encoded
+
+    def _encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        for some in batched(words, _WORDS_PER_CALL):
+            ids = self._ids(_SEPARATOR.encode().join(some))
+            packed, width = self._packed(ids), self._id_type.itemsize
+            gaps = width * np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+            yield from (packed[start:end] for start, end in zip([0, *(gaps + width).tolist()], [*gaps.tolist(), None]))
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, np.int64)
+
+    def _packed(self, ids: np.ndarray) -> bytes:
+        return ids.astype(self._id_type).tobytes()
 
 
 @dataclass(frozen=True)
@@ -116,7 +150,7 @@ def _is_space_safe(definition: dict) -> bool:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut before the space that leads a word, and on both sides of a line break before a word."""
+    """Cut before the space that leads a word, around a line break before a word, and between a letter and a stop."""
     begins_word = np.append(~_MAY_BEGIN_SPACE[data], False)
     # White space at the end of a text does not lead the first word of the next.
     begins_word[offsets] = False
@@ -125,4 +159,6 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = line_breaks | before_word & (data[:-1] == ord(" "))
     is_cut[1:-1] |= line_breaks
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[1 + stops[_IS_LETTER[data[stops]]]] = True
     return is_cut
