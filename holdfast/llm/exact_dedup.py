@@ -45,6 +45,10 @@ class DigestIndex:
             CLUSTERED BY (digest) SORTED BY (digest) INTO {n_buckets} BUCKETS LOCATION '{location}'""")
         return cls(spark, table, n_buckets)
 
+    def close(self) -> None:
+        """Take the index out of the catalog. Its files stay, and so do the results of :meth:`add`."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         """The index as it is now."""
         self.spark.catalog.refreshTable(self.table)

@@ -3,6 +3,8 @@
 Texts, spans and ids appear as digests, so two runs can be compared without moving the corpus.
 """
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """For every document, which of its exact copies stays when the folder is added to a digest index."""
-    return DigestIndex.open(spark, index_dir).add(read_documents(spark, data_dir), batch=data_dir).drop("row_key")
+    with closing(DigestIndex.open(spark, index_dir)) as index:
+        return index.add(read_documents(spark, data_dir), batch=data_dir).drop("row_key")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
