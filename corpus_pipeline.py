@@ -9,6 +9,8 @@ repeated id are judged by their text, and ties go to the smallest id. Long texts
 extra columns are carried along whatever their names, and an empty table passes through every stage.
 """
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm import reports
@@ -30,7 +32,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents that are equal but for their white space."""
-    return drop_exact_copies(docs, DigestIndex.open(spark), batch=sf_dir)
+    with closing(DigestIndex.open(spark)) as index:
+        return drop_exact_copies(docs, index, batch=sf_dir)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
