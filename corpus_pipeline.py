@@ -9,6 +9,8 @@ repeated id are judged by their text, and ties go to the smallest id. Long texts
 extra columns are carried along whatever their names, and an empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +19,12 @@ from holdfast.llm import reports
 from holdfast.llm.decontamination import drop_contaminated
 from holdfast.llm.documents import read_documents
 from holdfast.llm.exact_dedup import DigestIndex, drop_exact_copies
-from holdfast.llm.packing import pack_documents
+from holdfast.llm.packing import assemble_sequences, pack_documents
 from holdfast.llm.quality import drop_low_quality
 from holdfast.llm.simhash import drop_near_copies
 from holdfast.llm.tokenization import SharedTokenizer
-from holdfast.session import stage
+from holdfast.session import build_session, stage
+from holdfast.sources.outputs import publish
 from holdfast.sources.tables import read_as_stored
 
 
@@ -66,3 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and publish its padded training sequences as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    with publish(spark, args.output) as folder:
+        assemble_sequences(run(spark, args.data_dir), pad_id=reports.PACKING_END_ID).write.parquet(folder)
+
+
+if __name__ == "__main__":
+    main()
