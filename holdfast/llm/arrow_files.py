@@ -5,26 +5,29 @@ refer to them. So a lost executor or a speculative task leaves unused files at w
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 
-_FILES_PER_ATTEMPT = 2**24
+NUMBERS_PER_ATTEMPT = 2**24
 
 
-def file_number(ordinal: int) -> int:
-    """A number for the running task attempt's ``ordinal``-th file that no other attempt uses."""
-    return TaskContext.get().taskAttemptId() * _FILES_PER_ATTEMPT + ordinal
+def unique_number(ordinal: int) -> int:
+    """A number for the ``ordinal``-th thing that the running task attempt writes; no other attempt uses it."""
+    return TaskContext.get().taskAttemptId() * NUMBERS_PER_ATTEMPT + ordinal
 
 
-def write(uri: str, table: pa.Table, rows_per_batch: int | None = None, compression: str | None = None) -> None:
+@contextmanager
+def new_file(uri: str, schema: pa.Schema, compression: str | None = None) -> Iterator[pa.ipc.RecordBatchFileWriter]:
     """Write a stream of record batches, followed by the footer that gives random access to them."""
     file_system, path = _locate(uri)
     file_system.create_dir(path.rpartition("/")[0])
     options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
-    with file_system.open_output_stream(path) as sink, pa.ipc.new_file(sink, table.schema, options=options) as writer:
-        writer.write_table(table, rows_per_batch)
+    with file_system.open_output_stream(path) as sink, pa.ipc.new_file(sink, schema, options=options) as writer:
+        yield writer
 
 
 def open_file(uri: str) -> pa.ipc.RecordBatchFileReader:

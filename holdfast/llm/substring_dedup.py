@@ -9,10 +9,12 @@ Documents are cut into overlapping *passages* of windows with one anchor, and th
 anchor are a reference block. No other block can hold a long factor of theirs, and a passage that is
 alone in its block is never even read. Hashes only route text; factors come from comparing words.
 
-The corpus is never shuffled. It is stored once in small *chunks*, which tasks open by number.
+The corpus is never shuffled. It is stored once, a file per task, as record batches called *chunks*
+that later tasks read by number.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from itertools import groupby
 from typing import NamedTuple
 
@@ -111,12 +113,15 @@ def _store_and_cut(docs: DataFrame, folder: str, window_words: int) -> DataFrame
     """Store the chunks, and list their passages and for each chunk an empty stretch, so that none is forgotten."""
 
     def store_and_cut(batches: Batches) -> Batches:
-        for ordinal, batch in enumerate(batches):
-            chunk = arrow_files.file_number(ordinal)
-            arrow_files.write(f"{folder}/{chunk}.arrow", pa.table(batch), compression="zstd")
-            starts, lengths, anchors = _passages(Words.of(batch["text"]), window_words)
-            yield pa.record_batch([np.full(len(starts), chunk), starts, lengths, anchors], _STRETCH_COLUMNS)
-            yield from integer_batches([(chunk, 0, 0, None)], _STRETCH_COLUMNS)
+        with ExitStack() as closing:
+            for ordinal, batch in enumerate(batches):
+                chunk = arrow_files.unique_number(ordinal)
+                if ordinal == 0:
+                    file = closing.enter_context(arrow_files.new_file(f"{folder}/{chunk}.arrow", batch.schema, "zstd"))
+                file.write_batch(batch)
+                starts, lengths, anchors = _passages(Words.of(batch["text"]), window_words)
+                yield pa.record_batch([np.full(len(starts), chunk), starts, lengths, anchors], _STRETCH_COLUMNS)
+                yield from integer_batches([(chunk, 0, 0, None)], _STRETCH_COLUMNS)
 
     return map_batches(docs.select(doc_id(), text_bytes().alias("text")), store_and_cut, _STRETCH_SCHEMA)
 
@@ -182,7 +187,9 @@ def _with_chunks(
     """Apply ``function`` to each stored chunk and its stretches."""
 
     def apply(own: pa.Table) -> pa.Table:
-        return function(arrow_files.open_file(f"{folder}/{own['chunk'][0]}.arrow").get_batch(0), own)
+        chunk = own["chunk"][0].as_py()
+        ordinal = chunk % arrow_files.NUMBERS_PER_ATTEMPT
+        return function(arrow_files.open_file(f"{folder}/{chunk - ordinal}.arrow").get_batch(ordinal), own)
 
     # The work lies in the chunks, so the number of tasks must not follow the size of the few rows.
     spread = stretches.repartition(shuffle_partitions(stretches.sparkSession), "chunk")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import batched
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from holdfast.sources import filesystem
 _TASK_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024)}
 _ROWS_PER_BATCH = 16_384
 _ARCHIVE_NAME = "holdfast-tasks.zip"
+_SENDING = Lock()
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -66,11 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def prepare(spark: SparkSession) -> None:
     """Bound the session's Arrow batches and send the package to executors, which need not have it installed."""
     apply_defaults(spark, _TASK_DEFAULTS)
-    if not any(path.endswith(_ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
-        folder = new_folder(spark, "code")
-        filesystem.create_file(spark, f"{folder}/{_ARCHIVE_NAME}", _package_archive())
-        filesystem.remove_at_exit(spark, folder)
-        spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE_NAME}")
+    with _SENDING:
+        if not any(path.endswith(_ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
+            folder = new_folder(spark, "code")
+            filesystem.create_file(spark, f"{folder}/{_ARCHIVE_NAME}", _package_archive())
+            filesystem.remove_at_exit(spark, folder)
+            spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE_NAME}")
 
 
 @cache

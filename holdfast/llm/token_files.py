@@ -152,7 +152,9 @@ class _ShardWriter:
         mask = np.repeat([True, False], [n_tokens, len(padded) - n_tokens])
         columns = [pa.FixedSizeListArray.from_arrays(values, self.sequence_length) for values in (padded, mask)]
         sequences = pa.table(columns, ["input_ids", "attention_mask"])
-        shard = arrow_files.file_number(ordinal)
-        arrow_files.write(f"{self.folder}/shards/{shard}.arrow", sequences, SEQUENCES_PER_BATCH)
-        arrow_files.write(f"{self.folder}/shards/{shard}.docs.arrow", index)
+        shard = arrow_files.unique_number(ordinal)
+        with arrow_files.new_file(f"{self.folder}/shards/{shard}.arrow", sequences.schema) as file:
+            file.write_table(sequences, SEQUENCES_PER_BATCH)
+        with arrow_files.new_file(f"{self.folder}/shards/{shard}.docs.arrow", index.schema) as file:
+            file.write_table(index)
         return TaskContext.get().partitionId(), shard, len(index), len(sequences), n_tokens

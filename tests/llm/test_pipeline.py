@@ -9,6 +9,7 @@ import corpus_pipeline
 from holdfast.llm import reports, reports_sql
 from holdfast.llm.documents import read_documents
 from holdfast.session import stage
+from holdfast.sources.outputs import published
 from holdfast.sources.tables import read_as_stored, table_path
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import bag, documents, odd_documents
@@ -55,4 +56,6 @@ def test_a_filtering_stage_returns_some_of_its_odd_rows_unchanged(spark, small_d
 def test_an_empty_corpus_passes_through_every_stage(spark, small_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         read_as_stored(spark, small_dir, table).limit(0).write.parquet(table_path(str(tmp_path), table))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main(["--data-dir", str(tmp_path), "--output", f"{tmp_path}/out"])
+    sequences = spark.read.parquet(published(spark, f"{tmp_path}/out"))
+    assert "input_ids" in sequences.columns and sequences.isEmpty()

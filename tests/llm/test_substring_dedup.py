@@ -38,7 +38,9 @@ def test_planted_passages_and_odd_rows(spark):
     rows += [(20, "echo " * 35), (21, "again " * 36), (22, "tick tock " * 900), (23, f"{prose(23, 40)} - " * 2)]
     # These words differ only where the hash that routes them does not look.
     rows += [(30 + n, " ".join(f"prefix-{k:02}-{n}-common-suffix" for k in range(40))) for n in range(3)]
-    assert_matches_brute_force(spark, [*rows, *odd_documents()], 35)
+    in_small_chunks = spark.newSession()
+    in_small_chunks.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    assert_matches_brute_force(in_small_chunks, [*rows, *odd_documents()], 35)
 
 
 @pytest.mark.parametrize(("window", "vocabulary"), [(1, 3000), (6, 4), (13, 2)])
@@ -47,6 +49,12 @@ def test_splitting_frequent_anchors_loses_no_window(cramped_spark, window, vocab
     assert_matches_brute_force(cramped_spark, rows, window, block_passages=2)
 
 
+def test_short_periods_within_one_document_are_found(spark):
+    cycles = [[f"{n}-{place}" for place in range(1 + n % 9)] * 30 for n in range(180)]
+    rows = [(n, f"{prose(n, n % 4)} {' '.join(cycle[: 10 + n // 9])}") for n, cycle in enumerate(cycles)]
+    assert_matches_brute_force(spark, rows, 12)
+
+
 def test_remaining_text_keeps_its_layout_and_spans_are_merged(spark):
     rows = [(1, "Title\n\na b c\td  Rest of\tit\n"), (2, "a b c, b c d a b c")]
     assert sorted(remove_repeated_passages(documents(spark, rows), window_words=3).collect()) == [
