@@ -109,13 +109,10 @@ def _bucket_members(fingerprints: DataFrame, radius: int, bucket_size: int) -> I
 
     A bucket holds the fingerprints that agree on the bits of a mask.
     """
-    crowded = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
-    splits = [(0, mask) for mask in _finer_masks(0, radius, n_agreeing=2)]
+    crowded = fingerprints.withColumn("finer", F.lit(_finer_masks(0, radius, n_agreeing=2)).cast("array<long>"))
     while True:
-        finer = F.broadcast(local_table(fingerprints.sparkSession, splits, "mask long, finer long"))
-        placed = crowded.join(finer, "mask").selectExpr(
-            "fingerprint", "finer AS mask", "xxhash64(finer, fingerprint & finer) AS bucket"
-        )
+        placed = crowded.select("fingerprint", F.explode("finer").alias("mask"))
+        placed = placed.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)"))
         sizes = placed.groupBy("bucket").count().where("count > 1")
         shared = stage(salted_join(placed, sizes, "bucket", "inner"))
         is_crowded = (F.col("count") > bucket_size) & (_BITS - F.bit_count("mask") > radius)
@@ -123,8 +120,9 @@ def _bucket_members(fingerprints: DataFrame, radius: int, bucket_size: int) -> I
         masks = [row.mask for row in shared.where(is_crowded).select("mask").distinct().collect()]
         if not masks:
             return
-        crowded = shared.where(is_crowded).select("fingerprint", "mask")
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius, n_agreeing=1)]
+        splits = [(mask, _finer_masks(mask, radius, n_agreeing=1)) for mask in masks]
+        finer = local_table(fingerprints.sparkSession, splits, "mask long, finer array<long>")
+        crowded = lookup(shared.where(is_crowded), finer, "mask")
 
 
 def _finer_masks(mask: int, radius: int, n_agreeing: int) -> list[int]:
