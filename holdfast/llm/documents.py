@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import greatest_per_key
 from holdfast.session import stage
-from holdfast.sources.tables import read_as_stored
+from holdfast.sources.tables import read_as_stored, spread, table_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table of a data folder, with all its columns."""
-    return read_as_stored(spark, data_dir, "documents")
+    """The ``documents`` table of a data folder, with all its columns; a single small file is shared out."""
+    return spread(read_as_stored(spark, data_dir, "documents"), table_path(data_dir, "documents"), ["doc_id"])
 
 
 def doc_id() -> Column:
