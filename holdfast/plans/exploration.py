@@ -41,14 +41,20 @@ def explore_table(raw: DataFrame, output_dir: str | None = None) -> DataFrame:
     """
     named = standardise_columns(raw)
     require_columns(named, [*NUMERIC_FEATURES, LABEL])
-    values = Values.counted(named)
     with publish(raw.sparkSession, output_dir, "exploration") as folder:
 
-        def write_section(name: str) -> tuple[str, DataFrame]:
-            section = _FROM_ROWS[name](named) if name in _FROM_ROWS else _FROM_VALUES[name](values)
-            return name, write_parquet(section, f"{folder}/{name}")
+        def write_sections(sections: dict[str, Callable], source: DataFrame | Values) -> dict[str, DataFrame]:
+            def write(name: str) -> DataFrame:
+                return write_parquet(sections[name](source), f"{folder}/{name}")
 
-        report = dict(run_together(raw.sparkSession, *(partial(write_section, name) for name in REPORT_SECTIONS)))
+            return dict(zip(sections, run_together(raw.sparkSession, *(partial(write, name) for name in sections))))
+
+        from_values, from_rows = run_together(
+            raw.sparkSession,
+            lambda: write_sections(_FROM_VALUES, Values.counted(named)),
+            lambda: write_sections(_FROM_ROWS, named),
+        )
+        report = from_values | from_rows
         findings = profiling.checklist(report["columns"], report["numeric"], report["categories"], report["classes"])
         return write_parquet(findings, f"{folder}/checklist")
 
