@@ -54,6 +54,16 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
+    def compacted(self, path: str, n_buckets: int | None = None) -> "DigestIndex":
+        """A copy at ``path`` with one sorted file per bucket, to carry on with; this index stays as it is.
+
+        Every batch adds a file to each bucket, and a growing corpus needs more buckets. An
+        interrupted copy is completed by making it again.
+        """
+        copy = DigestIndex.open(self.spark, path, n_buckets or self.n_buckets)
+        copy.unseen(self.entries()).write.insertInto(copy.table)
+        return copy
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, which hold each ``digest`` once, that the index lacks, partitioned like its buckets."""
         return rows.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")

@@ -45,6 +45,20 @@ def test_later_batches_meet_the_stored_index_and_a_replay_changes_nothing(spark,
         assert digests == sorted(digests)
 
 
+@pytest.mark.parametrize("n_buckets", [None, 5])
+def test_a_compacted_index_has_a_sorted_file_per_bucket_and_decides_alike(spark, tmp_path, n_buckets):
+    index = DigestIndex.open(spark, n_buckets=2)
+    for day in range(2):
+        index.add(documents(spark, [(n, f"text {n}") for n in range(50 * day, 50 * day + 60)]), f"day {day}")
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path), n_buckets)
+    files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("buckets-*/*.parquet")]
+    assert len(files) == (n_buckets or 2) and all(digests == sorted(digests) for digests in files)
+    assert bag(copy.entries()) == bag(index.entries())
+    decisions = copy.add(documents(spark, [(200, "text 55"), (201, "unheard of")]), "day 2")
+    assert bag(decisions, "doc_id", "keep_id", "kept") == Counter([(200, 55, False), (201, 201, True)])
+
+
 def test_the_anti_join_merges_and_never_shuffles_the_index(spark, capsys):
     index = DigestIndex.open(spark, n_buckets=4)
     index.unseen(spark.range(9).selectExpr("unhex(sha2(string(id), 256)) AS digest")).explain()
