@@ -8,50 +8,44 @@ can never forge a turn, other text is untouched, and the escaping can be undone.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import InvalidInputError
 from holdfast.llm.tasks import shuffle_partitions
+from holdfast.operators.joins import lookup
+from holdfast.operators.ordering import running_totals
+from holdfast.session import stage
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<say>", "</turn>\n"
 ASSISTANT = "assistant"
 
 _BEFORE_MARKER_NAME = r"(?=\\*+(?:/?turn|say)>)"
+_PART_KEY = ("conv_id", "n_turns", "is_last", "part")
 
 
-def prefix_examples(turns: DataFrame, turns_per_task: int = 64) -> DataFrame:
-    """Expand ``conv_id, turn, role, text`` into ``conv_id, n_turns, is_last, text, loss_start, loss_end``.
+def prefix_examples(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
+    """Expand ``conv_id, turn, role, text`` into ``conv_id, n_turns, is_last, part, text, loss_start, loss_end``.
 
-    The loss span, in code points with the end exclusive, is the text of the example's last turn.
-    A conversation that does not end with the assistant gets one more example with all its turns and
-    a null span, so that no turn is lost; drop those for training.
+    An example is named by ``conv_id, n_turns``, and has a row for every ``turns_per_part`` of its
+    turns, so most are one row. Its text is that of its rows in the order of ``part``. No row or task
+    thus holds more of a conversation than that, and the examples of a long one, which together grow
+    with the square of its length, are written by many tasks.
 
-    A conversation's last example holds all of it, so one conversation must fit into one row. Its
-    examples together grow with the square of its length, and are therefore shared out between
-    tasks, ``turns_per_task`` final turns at a time.
+    The loss span, in code points of the last part with the end exclusive, is the text of the last
+    turn; other parts have a null span. A conversation that does not end with the assistant gets one
+    more example with all its turns and no span, so that no turn is lost; drop those for training.
 
     A null role or text is empty. Rows are ordered by ``turn``, nulls first, then by role and text,
     and a repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation. An empty
     table gives no examples, and other columns are ignored.
     """
-    contents = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct("turn", *contents)))
-    conversations = turns.groupBy("conv_id").agg(F.transform(ordered, _rendered).alias("turns"))
-    shares = conversations.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("turns"), F.lit(turns_per_task))))
-    is_long = F.size("turns") > turns_per_task
-    spread = shares.where(is_long).repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
-
-    last = F.least(F.col("first") + turns_per_task - 1, F.size("turns"))
-    prefixes = shares.where(~is_long).union(spread).withColumn("n_turns", F.explode(F.sequence("first", last)))
-    reply_length = F.element_at("turns", F.col("n_turns"))["reply_length"]
-    is_last = F.col("n_turns") == F.size("turns")
-    examples = prefixes.where(reply_length.isNotNull() | is_last).select(
-        "conv_id",
-        F.col("n_turns").cast("long"),
-        is_last.alias("is_last"),
-        F.array_join(F.slice("turns.formatted", 1, "n_turns"), "").alias("text"),
-        reply_length.alias("reply_length"),
-    )
+    if turns_per_part < 1:
+        raise InvalidInputError(f"A part must hold at least one turn, not {turns_per_part}.")
+    short, long = _blocks(turns, turns_per_part)
+    text = F.array_join(F.slice("turns.formatted", 1, "n_own"), "").alias("text")
+    ends = _example_ends(short.union(long), turns_per_part).select(*_PART_KEY, text, "reply_length")
     loss_end = F.when(F.isnotnull("reply_length"), F.length("text") - len(TURN_END)).cast("long")
     span = {"loss_start": loss_end - F.col("reply_length"), "loss_end": loss_end}
-    return examples.withColumns(span).drop("reply_length")
+    last_parts = ends.withColumns(span).drop("reply_length")
+    return last_parts.unionByName(_context_parts(long, turns_per_part), allowMissingColumns=True)
 
 
 def parse_turns(text: Column | str) -> Column:
@@ -79,6 +73,58 @@ def unescape(content: Column) -> Column:
     return F.regexp_replace(content, rf"<\\{_BEFORE_MARKER_NAME}", "<")
 
 
+def _blocks(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The rendered ``turns`` of each ``part``, for the conversations of one part and for the longer ones.
+
+    Conversations are counted first, so that only the long ones need their turns numbered.
+    """
+    contents = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", _conversation(), F.struct("turn", *contents).alias("turn"))
+    sizes = rows.groupBy("conversation").agg(F.count("*").alias("size"))
+    sized = lookup(rows, stage(sizes.where(F.col("size") > turns_per_part)), "conversation")
+    rendered = F.transform(F.sort_array(F.collect_list("turn")), _rendered).alias("turns")
+    short = sized.where(F.isnull("size")).groupBy("conv_id").agg(F.count("*").alias("size"), rendered)
+
+    long = stage(sized.where(F.isnotnull("size")).withColumn("row", F.monotonically_increasing_id()))
+    counted = running_totals(long, ["conv_id"], ["turn", "row"], {"turns": F.lit(1)})
+    parted = counted.selectExpr("conv_id", "size", "turn", f"(turns_so_far - 1) DIV {turns_per_part} AS part")
+    spread = parted.repartition(shuffle_partitions(turns.sparkSession), "conv_id", "part")
+    long = spread.groupBy("conv_id", "size", "part").agg(rendered)
+    return short.withColumn("part", F.lit(0)).select(long.columns), long
+
+
+def _example_ends(blocks: DataFrame, turns_per_part: int) -> DataFrame:
+    """A block once for each example that ends in it, after ``n_own`` of its turns."""
+    prefixes = blocks.withColumn("n_own", F.explode(F.sequence(F.lit(1), F.size("turns"))))
+    n_turns = F.col("part") * turns_per_part + F.col("n_own")
+    reply_length = F.element_at("turns", F.col("n_own"))["reply_length"]
+    facts = {"n_turns": n_turns, "is_last": n_turns == F.col("size"), "reply_length": reply_length}
+    return prefixes.withColumns(facts).where("reply_length IS NOT NULL OR is_last")
+
+
+def _context_parts(blocks: DataFrame, turns_per_part: int) -> DataFrame:
+    """The whole blocks that lie before each example's last part.
+
+    A block is sent once to each later block, where it meets at most ``turns_per_part`` examples.
+    """
+    ends = _example_ends(blocks.where("part > 0"), turns_per_part).withColumnRenamed("part", "last_part")
+    earlier = F.explode(F.sequence(F.lit(0), F.col("last_part") - 1)).alias("part")
+    wanted = ends.select("conv_id", _conversation(), "n_turns", "is_last", "last_part", earlier)
+
+    final_part = F.expr(f"(size - 1) DIV {turns_per_part}")
+    texts = blocks.where(F.col("part") < final_part).withColumn("text", F.array_join("turns.formatted", ""))
+    later = F.explode(F.sequence(F.col("part") + 1, final_part)).alias("last_part")
+    meeting = ["conversation", "part", "last_part"]
+    sent = texts.select(_conversation(), "part", "text", later)
+    sent = sent.repartition(shuffle_partitions(blocks.sparkSession), *meeting)
+    return wanted.join(sent.hint("merge"), meeting).select(*_PART_KEY, "text")
+
+
+def _conversation() -> Column:
+    # As JSON text, a null id equals itself in a join.
+    return F.to_json(F.array("conv_id")).alias("conversation")
+
+
 def _rendered(turn: Column) -> Column:
     text = escape(turn["text"])
     return F.struct(

@@ -106,18 +106,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
-    """Format conversations, and read back from their examples the turns and the text that is trained on."""
+    """Format conversations, and read back from their examples the turns and the text that is trained on.
+
+    SHA-256 cannot be merged from parts, so unlike the formatting this audit joins each conversation's text.
+    """
 
     def lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    examples = chat.prefix_examples(turns).withColumn("parsed", F.when(F.col("is_last"), chat.parse_turns("text")))
-    replies = F.sort_array(F.collect_list(F.struct("n_turns", chat.trained_text().alias("reply"))))
-    conversations = examples.groupBy("conv_id").agg(
-        F.max(F.array_size("parsed")).cast("long").alias("n_turns"),
-        F.max(F.sha2(F.array_join(F.transform("parsed", lines), ""), 256)).alias("turns_sha256"),
-        F.array_join(replies["reply"], "").alias("trained"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    def joined(text: str, order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.when(F.isnotnull(text), F.struct(order, text))))[text], "")
+
+    parts = chat.prefix_examples(turns).withColumn("parsed", F.when(F.col("is_last"), chat.parse_turns("text")))
+    read_back = parts.select(
+        "conv_id",
+        "n_turns",
+        "part",
+        F.array_size("parsed").alias("n_parsed"),
+        F.array_join(F.transform("parsed", lines), "").alias("lines"),
+        chat.trained_text().alias("reply"),
+        F.length("text").alias("n_chars"),
+    )
+    conversations = read_back.groupBy("conv_id").agg(
+        F.sum("n_parsed").alias("n_turns"),
+        F.sha2(joined("lines", "part"), 256).alias("turns_sha256"),
+        joined("reply", "n_turns").alias("trained"),
+        F.sum("n_chars").alias("formatted_chars"),
     )
     loss = F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256")
     return conversations.select("conv_id", "n_turns", "turns_sha256", *loss, "formatted_chars")

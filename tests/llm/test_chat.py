@@ -2,6 +2,9 @@
 
 import hashlib
 import random
+from collections import Counter
+
+import pytest
 
 from holdfast.llm import chat, reports
 from holdfast.session import local_table
@@ -21,9 +24,9 @@ def test_every_reply_is_an_example_with_all_turns_before_it(spark):
     first = "<turn>user<say>😀</turn>\n<turn>assistant<say><\\/turn></turn>\n"
     second = first + "<turn>assistant<say>a<b</turn>\n"
     assert sorted(chat.prefix_examples(turns_table(spark, rows)).collect()) == [
-        (1, 2, False, first, 44, 52),
-        (1, 3, False, second, 80, 83),
-        (1, 4, True, second + "<turn>user<say>bye</turn>\n", None, None),
+        (1, 2, False, 0, first, 44, 52),
+        (1, 3, False, 0, second, 80, 83),
+        (1, 4, True, 0, second + "<turn>user<say>bye</turn>\n", None, None),
     ]
 
 
@@ -36,6 +39,7 @@ def test_content_that_imitates_the_template_comes_back_unchanged(spark):
 
     conversations = [[(draw.choice(["assistant", noise()]), noise()) for _ in range(1 + n % 5)] for n in range(300)]
     conversations.append([("user", "long " * 100_000), ("assistant", "<" + "\\" * 50_000 + "say>")])
+    conversations.append([(draw.choice(["assistant", "user"]), noise()) for _ in range(600)])
     rows = [(conv_id, n, *turn) for conv_id, turns in enumerate(conversations) for n, turn in enumerate(turns)]
     report = sorted(reports.formatted_conversations(turns_table(spark, rows)).collect())
     for row, turns in zip(report, conversations, strict=True):
@@ -53,9 +57,31 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert chat.prefix_examples(turns_table(spark, [])).isEmpty()
 
 
-def test_sharing_out_a_long_conversation_changes_nothing_and_needs_no_python(spark, capsys):
-    turns = turns_table(spark, [(n // 41, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(44)])
-    shared_out = chat.prefix_examples(turns, turns_per_task=4)
-    assert bag(shared_out) == bag(chat.prefix_examples(turns)) and shared_out.count() == 23
-    shared_out.explain()
+def plain_parts(conv_id, turns, turns_per_part):
+    formatted = [f"<turn>{role}<say>{text}</turn>\n" for role, text in turns]
+    for n_turns, (role, reply) in enumerate(turns, 1):
+        if role != "assistant" and n_turns < len(turns):
+            continue
+        for part, first in enumerate(range(0, n_turns, turns_per_part)):
+            text = "".join(formatted[:n_turns][first : first + turns_per_part])
+            end = len(text) - len("</turn>\n")
+            is_trained = role == "assistant" and first + turns_per_part >= n_turns
+            span = (end - len(reply), end) if is_trained else (None, None)
+            yield conv_id, n_turns, n_turns == len(turns), part, text, *span
+
+
+@pytest.mark.parametrize(("session", "turns_per_part"), [("spark", 1), ("spark", 256), ("cramped_spark", 4)])
+def test_long_conversations_come_in_bounded_parts_without_python(request, capsys, session, turns_per_part):
+    sizes = {1: 41, 2: 3, 3: 4, 4: 5, 5: 8, None: 10}
+    conversations = {
+        conv_id: [(("user", "assistant")[n % 2], f"turn {n}") for n in range(size)] for conv_id, size in sizes.items()
+    }
+    rows = [(conv_id, n * n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
+    conversations[6] = [("assistant", "again")] * 13
+    rows += [(6, 0, *turn) for turn in conversations[6]]
+    random.Random(3).shuffle(rows)
+
+    parts = chat.prefix_examples(turns_table(request.getfixturevalue(session), rows), turns_per_part)
+    assert bag(parts) == Counter(row for own in conversations.items() for row in plain_parts(*own, turns_per_part))
+    parts.explain()
     assert "Python" not in capsys.readouterr().out
