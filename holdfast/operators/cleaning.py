@@ -25,17 +25,21 @@ class Customers:
     unlabelled: DataFrame
 
 
-def prepare_customers(raw: DataFrame, target: str = LABEL, require_target: bool = True) -> Customers:
+def prepare_customers(
+    raw: DataFrame, target: str = LABEL, require_target: bool = True, unread: Sequence[str] = ()
+) -> Customers:
     """Standardise names, count identical rows once, and set rows without a label aside.
 
     Without ``require_target`` the table may lack that column, and then no row is set aside.
+    The ``unread`` columns are neither compared nor kept, except in the rows that are set aside.
     """
     named = standardise_columns(raw)
+    read = named.drop(*unread)
     if target not in named.columns and not require_target:
-        return Customers(stage(cast_features(named.distinct())), named.limit(0))
+        return Customers(stage(cast_features(read.distinct())), named.limit(0))
     require_columns(named, [target])
     label = label_of(named.schema[target])
-    labelled = cast_features(named.where(label.isNotNull()).distinct(), exclude=[target]).withColumn(target, label)
+    labelled = cast_features(read.where(label.isNotNull()).distinct(), exclude=[target]).withColumn(target, label)
     return Customers(stage(labelled), named.where(label.isNull()).distinct())
 
 

@@ -24,9 +24,10 @@ _REPORT_SCHEMA = "n_repeats_removed bigint, dropped_columns array<string>"
 def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One typed row without gaps per labelled subscriber; a dropped feature comes back all null.
 
+    Subscriber rows with one id are copies, so the agents' long notes are dropped before the shuffle.
     See :func:`clean_table` for what is written.
     """
-    cleaned = clean_table(read_as_stored(spark, data_dir, "subscribers"), output_dir)
+    cleaned = clean_table(read_as_stored(spark, data_dir, "subscribers"), output_dir, unread=["agent_note"])
     return cleaning.with_all_features(cleaned).select(*CUSTOMER_COLUMNS)
 
 
@@ -37,22 +38,25 @@ def clean_table(
     text_strategy: str = "most_frequent",
     drop_columns: Sequence[str] = (),
     max_missing_share: float = defaults.MAX_MISSING_SHARE,
+    unread: Sequence[str] = (),
 ) -> DataFrame:
     """Clean any raw customer table: names, repeats, types, the label if it has one, mostly empty columns and gaps.
 
+    The ``drop_columns`` still tell rows apart, whereas ``unread`` ones are dropped before rows are compared.
     Writes ``processed`` as CSV, the raw ``unlabelled`` rows, and a ``report`` of what was removed.
     """
     spark = raw.sparkSession
-    customers = cleaning.prepare_customers(raw, require_target=False)
+    customers = cleaning.prepare_customers(raw, require_target=False, unread=unread)
     labelled = customers.labelled.drop(*drop_columns)
     fills = gaps.choose_fills(labelled, numeric_strategy, text_strategy, max_missing_share)
     cleaned = fills.apply(labelled)
+    dropped = [name for name in cleaning.standardise_columns(raw).columns if name in (*fills.dropped, *unread)]
 
     def write_removals(folder: str) -> None:
         unlabelled = write_parquet(customers.unlabelled, f"{folder}/unlabelled")
         n_repeats = raw.count() - labelled.count() - unlabelled.count()
-        log.info("Removed %d repeated rows and dropped the columns %s.", n_repeats, fills.dropped)
-        local_table(spark, [(n_repeats, fills.dropped)], _REPORT_SCHEMA).write.json(f"{folder}/report")
+        log.info("Removed %d repeated rows and dropped the columns %s.", n_repeats, dropped)
+        local_table(spark, [(n_repeats, dropped)], _REPORT_SCHEMA).write.json(f"{folder}/report")
 
     with publish(spark, output_dir, "clean_customers") as folder:
         run_together(spark, lambda: write_csv(cleaned, f"{folder}/processed"), lambda: write_removals(folder))

@@ -39,6 +39,14 @@ def test_cleaning_fills_from_distinct_labelled_rows_and_says_what_it_removed(spa
     assert (report.n_repeats_removed, report.dropped_columns) == (1, ["contract"])
 
 
+def test_an_unread_column_is_reported_as_dropped_and_stays_in_the_quarantine(spark, raw, tmp_path):
+    cleaned = clean_table(raw, str(tmp_path), unread=["price_plan", "absent"])
+    assert sorted(cleaned.collect()) == [("01", 10, 100, 0), ("02", 25, 250.25, 1), ("03", 40, 400.5, 0)]
+    folder = published(spark, str(tmp_path))
+    assert spark.read.json(f"{folder}/report").first().dropped_columns == ["price_plan", "contract"]
+    assert spark.read.parquet(f"{folder}/unlabelled").first().price_plan == "b"
+
+
 def test_the_id_can_be_left_out(raw):
     assert "customerid" not in clean_table(raw, drop_columns=["customerid"]).columns
 
