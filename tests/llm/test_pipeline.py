@@ -19,12 +19,14 @@ from tests.llm.corpora import bag, documents, odd_documents
     ("report", "statement"),
     [
         pytest.param(reports.exact_duplicates, reports_sql.EXACT_DUPLICATES, id="exact_duplicates"),
+        pytest.param(reports.benchmark_overlap, reports_sql.BENCHMARK_OVERLAP, id="benchmark_overlap"),
         pytest.param(reports.repeated_passages, reports_sql.REPEATED_PASSAGES, id="repeated_passages"),
     ],
 )
 def test_report_matches_its_sql(spark, medium_dir, report, statement):
     with duckdb.connect() as connection:
-        connection.read_parquet(table_path(medium_dir, "documents")).create_view("documents")
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(table_path(medium_dir, table)).create_view(table)
         assert_same_rows(report(spark, medium_dir).toArrow(), connection.sql(statement).to_arrow_table())
 
 
