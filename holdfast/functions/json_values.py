@@ -17,17 +17,22 @@ _SHORTEST_OVERSIZED = 1_000
 # A number that is cut to this many digits is still beyond the range and precision of a double.
 _KEPT_LENGTH = 320
 _CHARACTER = r"""(?>[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
+# It also refuses 1,000 levels of nesting, so deeper texts are parsed in bands of this many.
+_LEVELS_PER_BAND = 500
+_UP_TO_BRACKET = r"""(?s)(?>"(?>[^"\\]++|\\.)*+"?|[^\[\]{}"]++)*+[\[\]{}]?"""
 
 
 def parse_strict(text: Column, known_keys: Sequence[str]) -> Column:
     """A document for :func:`read`, or null unless ``text`` is exactly one value of strict JSON.
 
     A refused text may merely exceed the parser's limits. So it is tried again with its long names,
-    strings and numbers cut short, except those that are values of the ``known_keys``.
+    strings and numbers cut short, except those that are values of the ``known_keys``, and with the
+    arrays and objects that lie 500 levels deep emptied.
     """
+    reduced = F.transform(F.array(_shortened(text, known_keys)), _outer_levels)[0]
 
     def attempt(document: Column, is_retry: Column) -> Column:
-        retried = F.when(document.isNull() & (F.octet_length(text) > _SHORTEST_OVERSIZED), _shortened(text, known_keys))
+        retried = F.when(document.isNull() & (F.octet_length(text) > _SHORTEST_OVERSIZED), reduced)
         return F.coalesce(document, _parse(F.when(is_retry, retried).otherwise(text)))
 
     return F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt)
@@ -44,6 +49,44 @@ def _shortened(text: Column, known_keys: Sequence[str]) -> Column:
     return F.regexp_replace(text, "|".join(tokens), "$1$2$3$4$5")
 
 
+def _outer_levels(text: Column) -> Column:
+    """The first band of a text's levels, or null if a deeper band is invalid.
+
+    The text is cut at each bracket that leads into another band. Both sides keep that bracket, so
+    the outer band gets an empty container, and the inner one a list of whole containers.
+    """
+
+    def cut(position: Column, band: Column) -> Column:
+        return F.struct(position.alias("position"), band.alias("band"))
+
+    def walk(position: Column, depth: Column, cuts: Column) -> Column:
+        return F.struct(position.alias("position"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        last, position = F.right(piece, F.lit(1)), so_far.position + F.length(piece)
+        depth = so_far.depth + F.when(last.isin("[", "{"), 1).when(last.isin("]", "}"), -1).otherwise(0)
+        left, entered = ((own / _LEVELS_PER_BAND).cast("int") for own in (so_far.depth, depth))
+        cuts = F.when(left == entered, so_far.cuts).otherwise(F.concat(so_far.cuts, F.array(cut(position, entered))))
+        return walk(position, depth, cuts)
+
+    def finish(walked: Column) -> Column:
+        def band_text(band: Column) -> Column:
+            def stretch(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(walked.cuts, number + 1), cut(walked.position, band))
+                own = F.substring(text, start.position, end.position - start.position + 1)
+                return F.when(start.band == band, F.concat_ws("", own, F.when(end.band < band, ",")))
+
+            return F.array_join(F.transform(walked.cuts, stretch), "")
+
+        def is_valid(band: Column) -> Column:
+            return F.isnotnull(F.try_parse_json(F.format_string("[%s0]", band_text(band))))
+
+        return F.when(F.forall(F.array_except(walked.cuts.band, F.lit([0])), is_valid), band_text(F.lit(0)))
+
+    start = walk(F.lit(0), F.lit(0), F.array(cut(F.lit(1), F.lit(0))))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0), start, step, finish)
+
+
 def _parse(text: Column) -> Column:
     # Spark stops reading after the first value and would accept ``{} junk``. So the text is read
     # as the first element of an array whose second element, a checksum, must be reached intact.

@@ -211,6 +211,27 @@ def test_oversized_values_under_unknown_keys_are_ignored_unless_they_are_damaged
     assert records == [(number, letters, 7) for number in range(3)]
 
 
+def test_deep_nesting_under_unknown_keys_is_ignored_unless_it_is_damaged(result_of):
+    def nested(core: str, depth: int, opening: str = "[", closing: str = "]") -> str:
+        return opening * depth + core + closing * depth
+
+    valid = [
+        *(nested("", depth) for depth in (998, 999, 1000, 1001, 20_000)),
+        nested('"é]\\"}"', 1100, '{"[": [1, ', "]}"),
+        nested(f"{nested('1', 700)}, {{}}, {nested('2', 700)}", 498),
+    ]
+    damaged = [
+        *(nested(core, depth) for core in ("1 2", "1,", "[}", '"') for depth in (998, 999, 1700)),
+        nested(nested("", 700) * 2, 498),
+        nested("", 1200)[:-1],
+        nested("", 1200) + "]",
+    ]
+    body = json.dumps(CUSTOMER)[1:]
+    log = [request(number, "/predict", f'{{"n": {extra}, {body}') for number, extra in enumerate(valid + damaged)]
+    records = result_of(serving.parse_request_records, "request_id tenure", score_requests=log)
+    assert records == [(number, 7) for number in range(len(valid))]
+
+
 def test_requests_that_found_no_model_are_written_apart(spark, tmp_path):
     log = [request(1, "/predict-batch", {"customers": [CUSTOMER]})]
     data_dir = write_tables(tmp_path, {"score_requests": log, "saved_models": []})
