@@ -7,7 +7,6 @@ asked only for the words that a task has not met recently. The ids are the same
 import hashlib
 import json
 import os
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
@@ -21,10 +20,8 @@ from tokenizers import AddedToken, Tokenizer
 
 from holdfast.errors import InvalidInputError
 from holdfast.llm.arrays import pack, unpack
+from holdfast.llm.word_cache import WordCache
 
-# About 150 MB in each Python worker.
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 48
 # A call of the library costs more than a word, so new words are sent joined by a token of their own.
 # No word can hold its string, because texts are cut in the middle of it.
 _WORDS_PER_CALL = 512
@@ -61,7 +58,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
+        self._cache = WordCache(self._encode_words)
         self._cuts_words = _is_space_safe(json.loads(definition))
         if self._cuts_words:
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
@@ -73,42 +70,27 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = self._look_up(distinct) if self._cuts_words else [self._packed(self._ids(text)) for text in distinct]
-        id_bytes, word_offsets = unpack(pa.array(encoded, pa.large_binary()).take(words.indices))
+        encoded = self._cache(words.dictionary) if self._cuts_words else self._encode_texts(words.dictionary)
+        id_bytes, word_offsets = unpack(encoded.cast(pa.large_binary()).take(words.indices))
         ids = id_bytes.view(self._id_type)
         bounds = word_offsets[np.searchsorted(cuts, offsets)] // ids.itemsize
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, word, ids in zip(new, words[new], self._encode_words(words[new]), strict=True):
-            encoded[place] = ids
-            if len(word) <= _LONGEST_CACHED_WORD:
-                self._known[word] = ids
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words come early, so it is the latest ones that make room.
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
-        return encoded
-
-    def _encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        for some in batched(words, _WORDS_PER_CALL):
-            ids = self._ids(_SEPARATOR.encode().join(some))
-            packed, width = self._packed(ids), self._id_type.itemsize
-            gaps = width * np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-            yield from (packed[start:end] for start, end in zip([0, *(gaps + width).tolist()], [*gaps.tolist(), None]))
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text).astype(self._id_type).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = np.concatenate([self._ids(_SEPARATOR.encode().join([*some, b""])) for some in calls])
+        gaps = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return pack(np.delete(ids, gaps).astype(self._id_type), np.append(0, gaps - np.arange(len(gaps))))
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, np.int64)
 
-    def _packed(self, ids: np.ndarray) -> bytes:
-        return ids.astype(self._id_type).tobytes()
-
 
 @dataclass(frozen=True)
 class SharedTokenizer:

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from holdfast.llm.token_counts import TokenRollup, count_tokens, deletes, inserts, revisions
 from holdfast.llm.token_files import TokenShard, read_manifest, read_token_files, write_token_files
 from holdfast.llm.tokenization import Encoder, SharedTokenizer
+from holdfast.llm.word_cache import WordCache
 from holdfast.session import local_table
 from holdfast.sources import filesystem
 from tests.llm.corpora import bag, documents, id_order, odd_documents, plain_tokenizer, prose
@@ -45,6 +46,18 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, changes):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_the_word_cache_stays_within_its_size_and_never_confuses_words():
+    encode = Mock(side_effect=lambda words: pa.array([word[::-1] for word in words.to_pylist()]))
+    cache, draw = WordCache(encode, max_bytes=20_000), random.Random(5)
+    same_hash = [f"beginning{n:03}and-the-end".encode() for n in range(200)]
+    vocabulary = [*(f"w{n}".encode() for n in range(3000)), *same_hash, b"long" * 10_000]
+    for words in [[b"frequent"], [], *(draw.sample(vocabulary, draw.randrange(1500)) for _ in range(40))]:
+        assert cache(pa.array(words, pa.binary())).to_pylist() == [word[::-1] for word in words]
+        assert cache.n_bytes <= 20_000
+    encode.reset_mock()
+    assert cache(pa.array([b"frequent"])).to_pylist() == [b"tneuqerf"] and not encode.called
+
+
 def test_totals_of_odd_rows_match_the_library(spark, tokenizer):
     rows, plain = odd_documents(), plain_tokenizer(BYTE_BPE)
     docs = documents(spark, rows).withColumns({"source": F.lit("web"), "lang": F.lit(None)})
