@@ -1,10 +1,17 @@
-"""A battery of tests of whether a token's characters were drawn independently and evenly from an alphabet."""
+"""A battery of tests of whether a token's characters were drawn independently and evenly from an alphabet.
+
+Web text is full of long tokens, such as links and inline images, so each test judges many at once.
+"""
 
 import math
 import string
-from collections import Counter
 from collections.abc import Callable, Hashable
-from itertools import pairwise
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from holdfast.llm.arrays import unpack
 
 # The alphabets in which keys are usually written, smallest first.
 ENCODINGS = {
@@ -18,63 +25,115 @@ ENCODINGS = {
     "base64url": string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 }
 
-
-def infer_encoding(token: str) -> str | None:
-    """The smallest encoding that holds the token; none for a word or number, which mixes no cases and digits."""
-    if len({_case(character) for character in set(token[1:])} - {"sign"}) < 2:
-        return None
-    return next((name for name, alphabet in ENCODINGS.items() if set(token) <= set(alphabet)), None)
-
-
-def p_value(token: str, encoding: str) -> float:
-    """How often a random token of this length looks at least as regular, by Fisher's combination of all tests."""
-    alphabet = ENCODINGS[encoding]
-    p_values = [
-        uniformity_test(token, alphabet, str),
-        # A short token leaves most characters unused, but pooled cells still tell it from language.
-        uniformity_test(token, alphabet, lambda character: (_case(character), character in "aeiouAEIOU")),
-        runs_test(token, alphabet),
-        serial_correlation_test(token, alphabet),
-    ]
-    return chi_squared_tail(-2 * sum(map(math.log, p_values)), 2 * len(p_values)) if all(p_values) else 0.0
-
-
-def uniformity_test(token: str, alphabet: str, cell_of: Callable[[str], Hashable]) -> float:
-    """The p-value of Pearson's chi-squared test that each cell of the alphabet gets its share of the token."""
-    observed, cell_sizes = Counter(map(cell_of, token)), Counter(map(cell_of, alphabet))
-    expected = {cell: size * len(token) / len(alphabet) for cell, size in cell_sizes.items()}
-    statistic = sum((observed[cell] - count) ** 2 / count for cell, count in expected.items())
-    return chi_squared_tail(statistic, len(expected) - 1)
-
-
-def runs_test(token: str, alphabet: str) -> float:
-    """The two-sided p-value of the number of runs of digits, capitals, small letters and signs."""
-    shares = [size / len(alphabet) for size in Counter(map(_case, alphabet)).values()]
-    two_alike, three_alike = (sum(share**power for share in shares) for power in (2, 3))
-    n_pairs = len(token) - 1
-    n_alike = sum(left == right for left, right in pairwise(map(_case, token)))
-    variance = n_pairs * two_alike * (1 - two_alike) + 2 * (n_pairs - 1) * (three_alike - two_alike**2)
-    return chi_squared_tail((n_alike - n_pairs * two_alike) ** 2 / variance, 1)
-
-
-def serial_correlation_test(token: str, alphabet: str) -> float:
-    """The two-sided p-value of the correlation between the values of neighbouring characters."""
-    mean, variance = (len(alphabet) - 1) / 2, (len(alphabet) ** 2 - 1) / 12
-    products = sum((left - mean) * (right - mean) for left, right in pairwise(map(alphabet.index, token)))
-    return chi_squared_tail((products / variance) ** 2 / (len(token) - 1), 1)
-
-
-def chi_squared_tail(statistic: float, degrees: int) -> float:
-    """The chance that a chi-squared variable with so many degrees of freedom exceeds the statistic."""
-    if statistic <= 0:
-        return 1.0
-    half = statistic / 2
-    powers = (step + degrees % 2 / 2 for step in range(degrees // 2))
-    series = sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
-    return min(1.0, series + degrees % 2 * math.erfc(math.sqrt(half)))
-
-
-def _case(character: str) -> str:
-    if character.isalpha():
-        return "upper" if character.isupper() else "lower"
-    return "digit" if character.isdigit() else "sign"
+_CASES = (string.digits, string.ascii_uppercase, string.ascii_lowercase)
+# A token has a counter for every character of its alphabet.
+_BLOCK_TOKENS = 4096
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """Tokens of at least two characters, as their characters' places in an ``alphabet`` and the offsets between them.
+
+    Each test returns a p-value per token: how often a random one of its length looks at least as regular.
+    """
+
+    alphabet: str
+    values: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: pa.Array, alphabet: str) -> "Tokens":
+        """Read an array of tokens that use only this alphabet."""
+        data, offsets = unpack(tokens)
+        return cls(alphabet, np.array([alphabet.find(chr(byte)) for byte in range(256)], np.int8)[data], offsets)
+
+    def p_values(self) -> np.ndarray:
+        """Fisher's combination of all tests."""
+        p_values = [
+            self.uniformity_test(str),
+            # A short token leaves most characters unused, but pooled cells still tell it from language.
+            self.uniformity_test(lambda character: (_case(character), character in "aeiouAEIOU")),
+            self.runs_test(),
+            self.serial_correlation_test(),
+        ]
+        return chi_squared_tail(-2 * _log(np.stack(p_values)).sum(axis=0), 2 * len(p_values))
+
+    def uniformity_test(self, cell_of: Callable[[str], Hashable]) -> np.ndarray:
+        """Pearson's chi-squared test that each cell of the alphabet gets its share of a token."""
+        (cells, shares), lengths = self._cells(cell_of), np.diff(self.offsets)
+        expected = np.outer(lengths, shares)
+        counters = np.repeat(np.arange(0, expected.size, len(shares)), lengths) + cells
+        observed = np.bincount(counters, minlength=expected.size).reshape(expected.shape)
+        return chi_squared_tail(((observed - expected) ** 2 / expected).sum(axis=1), len(shares) - 1)
+
+    def runs_test(self) -> np.ndarray:
+        """The two-sided test of the number of runs of digits, capitals, small letters and signs."""
+        (cases, shares), n_pairs = self._cells(_case), np.diff(self.offsets) - 1
+        two_alike, three_alike = np.sum(shares**2), np.sum(shares**3)
+        n_alike = self._sum_over_pairs(cases[1:] == cases[:-1])
+        variance = n_pairs * two_alike * (1 - two_alike) + 2 * (n_pairs - 1) * (three_alike - two_alike**2)
+        return chi_squared_tail((n_alike - n_pairs * two_alike) ** 2 / variance, 1)
+
+    def serial_correlation_test(self) -> np.ndarray:
+        """The two-sided test of the correlation between the values of neighbouring characters."""
+        centred, variance = self.values - (len(self.alphabet) - 1) / 2, (len(self.alphabet) ** 2 - 1) / 12
+        products = self._sum_over_pairs(centred[1:] * centred[:-1])
+        return chi_squared_tail((products / variance) ** 2 / (np.diff(self.offsets) - 1), 1)
+
+    def _cells(self, cell_of: Callable[[str], Hashable]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each character's cell, and each cell's share of the alphabet."""
+        numbers = {}
+        cells = np.array([numbers.setdefault(cell, len(numbers)) for cell in map(cell_of, self.alphabet)], np.int8)
+        return cells[self.values], np.bincount(cells) / len(cells)
+
+    def _sum_over_pairs(self, of_neighbours: np.ndarray) -> np.ndarray:
+        """Per token, the sum of a figure of neighbouring characters, without the pairs that straddle two tokens."""
+        figures = np.append(of_neighbours, 0)
+        figures[self.offsets[1:] - 1] = 0
+        return np.add.reduceat(figures, self.offsets[:-1])
+
+
+def judge(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's encoding (see :func:`infer_encodings`) and its p-value there, which is 0 without an encoding."""
+    encodings, p_values = infer_encodings(tokens), np.zeros(len(tokens))
+    for name, alphabet in ENCODINGS.items():
+        own = np.flatnonzero(encodings == name)
+        for first in range(0, len(own), _BLOCK_TOKENS):
+            block = own[first : first + _BLOCK_TOKENS]
+            p_values[block] = Tokens.of(tokens.take(block), alphabet).p_values()
+    return encodings, p_values
+
+
+def infer_encodings(tokens: pa.Array) -> np.ndarray:
+    """The smallest encoding that holds each token; empty for a word or number, which mixes no cases and digits."""
+    data, offsets = unpack(tokens)
+    starts, cases = offsets[:-1], _memberships(*_CASES)[data]
+    # A capital at the start does not make a word a key.
+    cases[starts] = 0
+    is_mixed = np.bitwise_count(np.bitwise_or.reduceat(cases, starts)) > 1
+    fitting = np.bitwise_and.reduceat(_memberships(*ENCODINGS.values())[data], starts) * is_mixed
+    return np.select([fitting >> bit & 1 == 1 for bit in range(len(ENCODINGS))], list(ENCODINGS), "")
+
+
+def chi_squared_tail(statistics: np.ndarray | float, degrees: int) -> np.ndarray:
+    """The chance that a chi-squared variable with so many degrees of freedom exceeds each statistic."""
+    half = statistics / 2
+    powers, log_half = (step + degrees % 2 / 2 for step in range(degrees // 2)), _log(half)
+    series = sum(np.exp(power * log_half - half - math.lgamma(power + 1)) for power in powers)
+    if degrees % 2:
+        series += np.vectorize(math.erfc, otypes=[float])(np.sqrt(half))
+    return np.minimum(series, 1.0)
+
+
+def _log(values: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(values, np.finfo(float).tiny))
+
+
+def _memberships(*alphabets: str) -> np.ndarray:
+    """For every byte, a bit for each alphabet that holds it."""
+    bits = [sum((chr(byte) in alphabet) << bit for bit, alphabet in enumerate(alphabets)) for byte in range(256)]
+    return np.array(bits, np.uint16)
+
+
+def _case(character: str) -> str | None:
+    return next((case for case in _CASES if character in case), None)

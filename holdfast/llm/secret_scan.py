@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -81,12 +82,20 @@ def _clearing_levels(tokens: DataFrame, rate: float) -> Column:
 
 
 def _scan_batch(texts: pa.Array) -> list[tuple[list, list]]:
-    findings = [([], [])] * len(texts)
+    findings, candidates = [([], []) for _ in range(len(texts))], []
     # Every match holds a keyword or a long token, and this search rules out most texts far faster than ``re``.
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, f"{_KEYWORD}|{_LONG_TOKEN}")).to_pylist():
         text = texts[row].as_py().decode(errors="replace")
-        matches = list(_matches(text))
-        findings[row] = matches, list(_tested_tokens(text, matches))
+        matches, _ = findings[row]
+        matches += _matches(text)
+        candidates += [(row, *found.span(), found[1].encode()) for found in _uncovered_tokens(text, matches)]
+
+    encodings, p_values = randomness.judge(pa.array([token for *_, token in candidates], pa.binary()))
+    levels = (-_LEVELS_PER_HALVING * np.log2(np.maximum(p_values, _SMALLEST_P))).astype(int)
+    for (row, start, end, token), encoding, level in zip(candidates, encodings.tolist(), levels.tolist()):
+        if encoding:
+            (_, tested), stratum = findings[row], f"{encoding}:{len(token).bit_length()}"
+            tested.append((start, end, stratum, level, xxh3_64_intdigest(token) - 2**63))
     return findings
 
 
@@ -95,14 +104,10 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= least_length)
 
 
-def _tested_tokens(text: str, matches: list[tuple[str, int, int]]) -> Iterator[tuple]:
-    """The long tokens in some encoding that no match covers."""
+def _uncovered_tokens(text: str, matches: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """The long tokens that no match covers."""
     covered = sorted((start, end) for _, start, end in matches)
     reach = [0, *accumulate((end for _, end in covered), max)]
     for found in _PADDED_TOKEN.finditer(text):
-        token = found[1]
-        is_covered = reach[bisect_right(covered, (found.start(), math.inf))] >= found.end(1)
-        if not is_covered and (encoding := randomness.infer_encoding(token)):
-            level = int(-_LEVELS_PER_HALVING * math.log2(max(randomness.p_value(token, encoding), _SMALLEST_P)))
-            stratum = f"{encoding}:{len(token).bit_length()}"
-            yield *found.span(), stratum, level, xxh3_64_intdigest(token.encode()) - 2**63
+        if reach[bisect_right(covered, (found.start(), math.inf))] < found.end(1):
+            yield found

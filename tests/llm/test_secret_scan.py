@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast.llm import randomness, reports
@@ -17,6 +19,10 @@ def random_token(seed: int, encoding: str, length: int) -> str:
     return "".join(random.Random(seed).choices(randomness.ENCODINGS[encoding], k=length))
 
 
+def tokens_in(encoding: str, *tokens: str) -> randomness.Tokens:
+    return randomness.Tokens.of(pa.array(tokens), randomness.ENCODINGS[encoding])
+
+
 def found_in(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
     rows = sorted(scan_secrets(documents(spark, enumerate(texts))).collect())
     return [[(span.kind, text[span.start : span.end]) for span in row.spans] for row, text in zip(rows, texts)]
@@ -58,7 +64,7 @@ def test_the_battery_adds_random_keys_and_clears_regular_tokens(spark):
 
 def test_a_doubtful_token_is_cleared_only_among_regular_ones_of_its_length(spark):
     candidates = (random_token(seed, "base62", 24) for seed in range(100_000))
-    doubtful = next(token for token in candidates if 0.004 < randomness.p_value(token, "base62") < 0.006)
+    doubtful = next(token for token in candidates if 0.004 < tokens_in("base62", token).p_values()[0] < 0.006)
     keys = [random_token(seed, "base62", 24) for seed in range(5)]
     same_length, longer = ([f"{'aaaaBBBB' * n_repeats}{n}" for n in range(40)] for n_repeats in (3, 9))
     assert found_in(spark, [doubtful, *keys, *longer])[0] == [("random", doubtful)]
@@ -71,10 +77,28 @@ def test_the_chi_squared_tail_matches_the_tabulated_five_percent_points(statisti
 
 
 def test_each_test_sees_its_own_kind_of_regularity():
-    digits = randomness.ENCODINGS["hex"]
-    assert randomness.uniformity_test("0a" * 16, digits, str) < 1e-9 < randomness.uniformity_test(HEX_KEY, digits, str)
-    assert randomness.runs_test("0a1b2c3d4e5f6a7b8c9d0e1f2a3b", digits) < 1e-4
-    assert randomness.serial_correlation_test(HEX_KEY, digits) < 1e-3
+    lopsided, even = tokens_in("hex", "0a" * 16, HEX_KEY).uniformity_test(str)
+    assert lopsided < 1e-9 < even
+    assert tokens_in("hex", "0a1b2c3d4e5f6a7b8c9d0e1f2a3b").runs_test()[0] < 1e-4
+    assert tokens_in("hex", HEX_KEY).serial_correlation_test()[0] < 1e-3
+
+
+def test_a_token_gets_the_smallest_encoding_that_holds_it():
+    expected = {
+        "0a1": "hex", "0A1": "upper_hex", "2Z7": "base32", "0z1": "base36", "0Z1": "upper_base36", "0zZ": "base62",
+        "0z/Z": "base64", "0z_Z": "base64url", "0z_/Z": "", "Capital": "", "2024-10": "",
+    }
+    assert randomness.infer_encodings(pa.array(list(expected))).tolist() == list(expected.values())
+
+
+def test_a_token_is_judged_alike_alone_and_among_others():
+    encodings = [*randomness.ENCODINGS, *["base62"] * 40]
+    tokens = [random_token(seed, encodings[seed % 48], 20 + seed % 50) for seed in range(6000)] + ["aB" * 500_000]
+    names, p_values = randomness.judge(pa.array(tokens))
+    for place in [*range(0, 6000, 37), 6000]:
+        (name,), (p_value,) = randomness.judge(pa.array([tokens[place]]))
+        assert (name, p_value) == (names[place], pytest.approx(p_values[place]))
+    assert np.mean(p_values < 0.01) < 0.03 and p_values[-1] < 1e-100
 
 
 def test_the_report_counts_and_digests_the_spans_of_odd_rows(spark, tmp_path):
