@@ -29,11 +29,13 @@ def parse_strict(text: Column, known_keys: Sequence[str]) -> Column:
     strings and numbers cut short, except those that are values of the ``known_keys``, and with the
     arrays and objects that lie 500 levels deep emptied.
     """
-    reduced = F.transform(F.array(_shortened(text, known_keys)), _outer_levels)[0]
+    bands = F.flatten(F.transform(F.array(_shortened(text, known_keys)), _bands))
 
     def attempt(document: Column, is_retry: Column) -> Column:
-        retried = F.when(document.isNull() & (F.octet_length(text) > _SHORTEST_OVERSIZED), reduced)
-        return F.coalesce(document, _parse(F.when(is_retry, retried).otherwise(text)))
+        retried = F.when(document.isNull() & (F.octet_length(text) > _SHORTEST_OVERSIZED), bands)
+        parsed = F.transform(F.when(is_retry, retried).otherwise(F.array(text)), _parse)
+        all_valid = F.filter(F.array(parsed), lambda parts: F.forall(parts, lambda part: part.isNotNull()))
+        return F.coalesce(document, F.get(F.get(all_valid, 0), 0))
 
     return F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt)
 
@@ -49,8 +51,8 @@ def _shortened(text: Column, known_keys: Sequence[str]) -> Column:
     return F.regexp_replace(text, "|".join(tokens), "$1$2$3$4$5")
 
 
-def _outer_levels(text: Column) -> Column:
-    """The first band of a text's levels, or null if a deeper band is invalid.
+def _bands(text: Column) -> Column:
+    """A text for each band of levels, the outermost first; all are valid JSON exactly if ``text`` is.
 
     The text is cut at each bracket that leads into another band. Both sides keep that bracket, so
     the outer band gets an empty container, and the inner one a list of whole containers.
@@ -76,12 +78,9 @@ def _outer_levels(text: Column) -> Column:
                 own = F.substring(text, start.position, end.position - start.position + 1)
                 return F.when(start.band == band, F.concat_ws("", own, F.when(end.band < band, ",")))
 
-            return F.array_join(F.transform(walked.cuts, stretch), "")
+            return F.concat_ws("", F.when(band != 0, "["), F.transform(walked.cuts, stretch), F.when(band != 0, "0]"))
 
-        def is_valid(band: Column) -> Column:
-            return F.isnotnull(F.try_parse_json(F.format_string("[%s0]", band_text(band))))
-
-        return F.when(F.forall(F.array_except(walked.cuts.band, F.lit([0])), is_valid), band_text(F.lit(0)))
+        return F.transform(F.array_distinct(walked.cuts.band), band_text)
 
     start = walk(F.lit(0), F.lit(0), F.array(cut(F.lit(1), F.lit(0))))
     return F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0), start, step, finish)
