@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +31,17 @@ def found_in(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
 
 def test_known_patterns_give_spans_in_code_points(spark):
     expected = {
-        "😀é PassWord' :  \"hunter2.x\" end": [("assign", "hunter2.x")],
-        "apikey=12345 api_key=123456": [("assign", "123456")],
+        "😀é PassWord' :  \"hunter2.x\" end": [("assign", "PassWord' :  \"hunter2.x")],
+        "apikey=12345 api_key=123456": [("assign", "api_key=123456")],
         "token=token: abcdefgh": [],
         "ſecret=abcdefgh toKen=abcdefgh secret\t=abcdefgh": [],
         f"x{ACCESS_KEY}. {ACCESS_KEY[:-1]}": [("access", ACCESS_KEY)],
         f"{HEX_KEY[:23]} {HEX_KEY[:24]}": [("hex", HEX_KEY[:24])],
         f"secret={HEX_KEY} token={ACCESS_KEY}": [
-            ("assign", HEX_KEY), ("hex", HEX_KEY), ("assign", ACCESS_KEY), ("access", ACCESS_KEY),
+            ("assign", f"secret={HEX_KEY}"), ("hex", HEX_KEY),
+            ("assign", f"token={ACCESS_KEY}"), ("access", ACCESS_KEY),
         ],
-        "word " * 100_000 + "passwd:at-the-end": [("assign", "at-the-end")],
+        "word " * 100_000 + "passwd:at-the-end": [("assign", "passwd:at-the-end")],
     }
     assert found_in(spark, list(expected)) == list(expected.values())
 
@@ -105,8 +107,35 @@ def test_the_report_counts_and_digests_the_spans_of_odd_rows(spark, tmp_path):
     rows = [*odd_documents(), (1, f"token={HEX_KEY}"), (1, f"token={HEX_KEY}")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     report = reports.secret_findings(spark, str(tmp_path)).collect()
-    listed = "assign:6:38,hex:6:38"
+    listed = "assign:0:38,hex:6:38"
     digest = hashlib.sha256(listed.encode()).hexdigest()
     assert len(report) == len(rows)
     assert [row for row in report if row.spans] == [(1, 1, 0, 1, digest, listed)] * 2
     assert found_in(spark, []) == []
+
+
+def test_the_report_digests_the_whole_match_of_every_known_pattern(spark, tmp_path):
+    patterns = {
+        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+
+    def expected(text: str) -> tuple:
+        spans = sorted(
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+            for place, (kind, (pattern, least_length)) in enumerate(patterns.items())
+            for match in re.finditer(pattern, text)
+            if len(match[1]) >= least_length
+        )
+        counts = (sum(span[1] == place for span in spans) for place in range(len(patterns)))
+        return *counts, hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
+
+    # Pieces of credentials, made up for the test.
+    keywords = ["password", "PASSWORD", "pAsswd", "Secret", "TOKEN", "toKen", "apikey", "Api_Key"]
+    pieces = [*keywords, *"==::  \"'é😀ſ\n\0", "abc", "hunter2", ACCESS_KEY, ACCESS_KEY[:-1], HEX_KEY[:23], HEX_KEY]
+    texts = ["".join(random.Random(seed).choices(pieces, k=seed % 30)) for seed in range(5000)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(reports.secret_findings(spark, str(tmp_path)).collect())
+    assert [row[1:4] for row in report] == [expected(text)[:3] for text in texts]
+    assert sum(row.base_sha256 != expected(text)[3] for row, text in zip(report, texts)) == 0
