@@ -7,7 +7,7 @@ from holdfast.operators.training import GRADIENT_BOOSTING
 from holdfast.plans import inputs, training
 from holdfast.session import local_table
 from holdfast.sources.model_store import ModelStore
-from tests.test_training import FEW_TREES, roc_auc
+from tests.test_training import FEW_TREES, log_loss, roc_auc
 
 
 @pytest.fixture(autouse=True)
@@ -33,3 +33,11 @@ def test_boosting_reads_one_number_per_input(spark, medium_dir, tmp_path):
     assert model.classifier.numFeatures == len(model.preprocessor.scalers) + len(model.preprocessor.encoders)
     test = scored[scored.subset == "test"]
     assert scored.probability.between(0, 1).all() and roc_auc(test.churn, test.probability) >= 0.75
+
+
+def test_the_loss_curve_reads_coded_vectors_and_ends_at_the_whole_model(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(PreprocessorModel, "transform", lambda *_: pytest.fail("One-hot vectors were built."))
+    candidate = FEW_TREES[GRADIENT_BOOSTING]
+    last = training.boosting_loss_curve(spark, small_dir, candidate).where("round_no = 12").first()
+    for subset, rows in training.train_candidate(spark, small_dir, candidate).toPandas().groupby("subset"):
+        assert last[f"{subset}_loss"] == pytest.approx(log_loss(rows.churn, rows.probability))
