@@ -3,7 +3,7 @@
 import pytest
 
 from holdfast.operators.preprocessing import CODED_VECTOR, VECTOR, Encoder, PreprocessorModel, Scaler
-from holdfast.operators.training import GRADIENT_BOOSTING
+from holdfast.operators.training import GRADIENT_BOOSTING, RANDOM_FOREST, TrainingSet
 from holdfast.plans import inputs, training
 from holdfast.session import local_table
 from holdfast.sources.model_store import ModelStore
@@ -41,3 +41,17 @@ def test_the_loss_curve_reads_coded_vectors_and_ends_at_the_whole_model(spark, s
     last = training.boosting_loss_curve(spark, small_dir, candidate).where("round_no = 12").first()
     for subset, rows in training.train_candidate(spark, small_dir, candidate).toPandas().groupby("subset"):
         assert last[f"{subset}_loss"] == pytest.approx(log_loss(rows.churn, rows.probability))
+
+
+def test_a_forest_meets_alike_rows_together_however_they_arrive(spark, small_dir):
+    split = inputs.split_customers(spark, small_dir)
+    sets = [TrainingSet.prepare(rows) for rows in (split, split.repartition(5))]
+    first, second = (train.fit(FEW_TREES[RANDOM_FOREST]) for train in sets)
+    assert not first.classifier.getCacheNodeIds()
+
+    scored = first.score_in_any_order(split).collect()
+    assert sorted(scored) == sorted(second.score(split).collect())
+    widest = max(first.preprocessor.encoders, key=lambda encoder: len(encoder.categories))
+    for rows in (scored, sets[0].rows.collect()):
+        values = [widest.fill_text if row[widest.feature] is None else row[widest.feature] for row in rows]
+        assert values == sorted(values)
