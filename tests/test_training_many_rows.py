@@ -4,10 +4,13 @@ import pytest
 
 from holdfast.operators.preprocessing import CODED_VECTOR, VECTOR, Encoder, PreprocessorModel, Scaler
 from holdfast.operators.training import GRADIENT_BOOSTING, RANDOM_FOREST, TrainingSet
-from holdfast.plans import inputs, training
+from holdfast.plans import inputs, selection, training
+from holdfast.schema import PROBABILITY
 from holdfast.session import local_table
-from holdfast.sources.model_store import ModelStore
-from tests.test_training import FEW_TREES, log_loss, roc_auc
+from holdfast.sources.model_store import ModelStore, load_model
+from holdfast.sources.tables import read_table
+from holdfast.sources.tracking import MODEL_PATH_TAG, TrackingStore
+from tests.test_training import BASELINE, FEW_TREES, log_loss, roc_auc
 
 
 @pytest.fixture(autouse=True)
@@ -55,3 +58,17 @@ def test_a_forest_meets_alike_rows_together_however_they_arrive(spark, small_dir
     for rows in (scored, sets[0].rows.collect()):
         values = [widest.fill_text if row[widest.feature] is None else row[widest.feature] for row in rows]
         assert values == sorted(values)
+
+
+def test_every_model_of_a_session_is_reloaded_with_its_own_kind_of_vector(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "subscribers")
+    candidates = [BASELINE.varied(max_iter=5), *FEW_TREES.values()]
+    report = selection.select_model(raw, str(tmp_path), candidates=candidates).collect()
+    runs = {run.run_name: run for run in TrackingStore(spark, f"{tmp_path}/tracking").runs().collect()}
+    test = inputs.split_customers(spark, small_dir).where("subset = 'test'")
+    assert len(report) == len(candidates)
+    for result in report:
+        model = load_model(spark, runs[result.model_kind].tags[MODEL_PATH_TAG])
+        assert model.classifier.getFeaturesCol() == (CODED_VECTOR if model.kind == GRADIENT_BOOSTING else VECTOR)
+        scored = model.score(test).toPandas()
+        assert roc_auc(scored.churn, scored[PROBABILITY]) == pytest.approx(result.roc_auc, abs=5e-5)
